@@ -1,5 +1,6 @@
 """All stored layers under one root, and the daily run over them.
 
+    <root>/requests/             the log of page requests and their answers
     <root>/bronze/               raw snapshots and the log of failed pages
     <root>/silver/history/       every version of every line
     <root>/gold/player_stats/    the player-season table
@@ -22,7 +23,9 @@ from hooplake.plans.gold.teams import LEAGUE_OVERALL, LEAGUE_TOP_FIVE, TEAM_COLU
 from hooplake.plans.reports.players import below_median
 from hooplake.plans.silver.batch import build_batch
 from hooplake.plans.silver.history import LoadReport, history_table, merge_loads
+from hooplake.sources.inputs import INPUT_SCHEMAS
 from hooplake.sources.landing import PROCESSED, REFUSED
+from hooplake.sources.table import Table
 from hooplake.workspace import concurrently
 
 
@@ -31,6 +34,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self.request_log = Table(spark, f"{root}/requests", INPUT_SCHEMAS["api_pages"], ["run_date"])
         self.snapshots = SnapshotStore(spark, f"{root}/bronze")
         self.history = history_table(spark, f"{root}/silver/history")
         self.player_stats = season_table(spark, f"{root}/gold/player_stats", PLAYER_COLUMNS)

@@ -3,10 +3,12 @@
 Frames of files have a `file_path` below the folder and, once read, the file's whole `content`.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hooplake.functions.documents import is_object_array, object_array
 from hooplake.schemas import RECORD_TYPES
@@ -85,7 +87,12 @@ class LandingFolder:
     def _move_listed(self, listing: str, _note: str) -> None:
         move_files(self.spark.read.schema("file_path string, subfolder string").parquet(listing), self.path)
 
-    def _whole_files(self, reader) -> DataFrame:
-        files = reader.load(self.path, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json*")
-        prefix = Storage(self.spark).qualified(self.path) + "/"
-        return files.selectExpr(f"substr(path, {len(prefix) + 1}) AS file_path", "string(content) AS content")
+    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Without the recursive lookup, one name with a glob character makes a stream read the other
+        # files of its batch twice. The filter on file metadata keeps subfolders from being opened.
+        files = reader.load(self.path, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json*", recursiveFileLookup=True)
+        prefix = Storage(self.spark).qualified(self.path).rstrip("/") + "/"
+        depth = len(re.findall("/+", prefix))
+        return files.where(f"regexp_count(_metadata.file_path, '/+') = {depth}").selectExpr(
+            "substring_index(path, '/', -1) AS file_path", "string(content) AS content"
+        )

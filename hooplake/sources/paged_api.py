@@ -7,8 +7,9 @@ the limit before each call, so the lanes need no coordination and a retried task
 import math
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from http.client import HTTPException
 from typing import NamedTuple
@@ -18,14 +19,14 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.documents import announced_pages, page_envelope
 from hooplake.operators.joins import join_groups
 from hooplake.operators.ranking import first_per_key
 from hooplake.operators.shape import union_batches
-from hooplake.workspace import materialize
+from hooplake.workspace import materialize, small_frame
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,9 +82,12 @@ def http_source(base_url: str, timeout: float = 30, open_url: Callable = urlopen
 
 
 def recorded_source(request_log: DataFrame) -> PageSource:
-    """Give each page the last answer that a request log holds for it. Calls are timed but not waited for."""
+    """Answer each page as the last run in a request log saw it. Calls are timed but not waited for.
+
+    The source answers page 0 with page 1, so either may supply the first page.
+    """
     numbered = request_log.withColumn("page", F.expr("IF(page = 0, 1, page)"))
-    last = first_per_key(numbered, PAGE_KEY, [F.desc("run_no"), F.desc("requested_at"), F.desc("request_id")])
+    last = first_per_key(numbered, PAGE_KEY, [F.desc("run_no"), page_envelope().isNull().asc(), F.desc("request_id")])
     # Bodies compress far too well for a file size to show that they would fit a broadcast.
     answers = last.select(*PAGE_KEY, *Answer._fields).hint("merge")
     return PageSource(
@@ -93,6 +97,13 @@ def recorded_source(request_log: DataFrame) -> PageSource:
     )
 
 
+def wanted_downloads(spark: SparkSession, feeds: Sequence[str], seasons: Sequence[int], run_date: date) -> DataFrame:
+    """A day's downloads: for each feed, the stats of each season and the list of players."""
+    endpoints = [*(("stats", season) for season in seasons), ("players", None)]
+    rows = [(feed, endpoint, season, run_date) for feed in feeds for endpoint, season in endpoints]
+    return small_frame(spark, rows, "feed string, endpoint string, season int, run_date date")
+
+
 def download(
     downloads: DataFrame,
     source: PageSource,

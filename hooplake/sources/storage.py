@@ -23,6 +23,10 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
+    def has_match(self, pattern: str) -> bool:
+        file_system, location = self._locate(pattern)
+        return bool(file_system.globStatus(location))
+
     def file_names(self, folder: str) -> list[str]:
         """The files directly in `folder`, empty and hidden ones included."""
         return sorted(entry.getPath().getName() for entry in self._list(folder) if entry.isFile())

@@ -58,7 +58,7 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in declared column order. No table gives no rows."""
         wanted = None if partitions is None else [p for p in partitions if self.holds(p)]
-        if wanted == [] or not self.exists():
+        if wanted == []:
             return self._no_rows()
         rows = self._load(self.path)
         return rows if wanted is None else self.within(rows, wanted)
@@ -99,6 +99,8 @@ class Table:
                 nothing.write.save(f"{self.path}/{subfolder}", self._format, "overwrite")
 
     def _load(self, path: str) -> DataFrame:
+        if not self._storage.has_match(f"{path}/{self.partition_by[0]}=*"):
+            return self._no_rows()
         return self.spark.read.load(path, self._format, self.schema).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

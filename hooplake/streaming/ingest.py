@@ -47,7 +47,9 @@ def store_versions(
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
         arrived = arrivals.advance(batch)
-        stored = history.read({(None,), *history.partitions_of(arrived)})
+        if not (seasons := history.partitions_of(arrived)):
+            return
+        stored = history.read({(None,), *seasons})
         # Rows of one day that differ despite one fingerprint all stay, as they do in a batch load.
         known = F.expr(
             """new.hashed = old.hashed AND (

@@ -57,3 +57,8 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return type(got) is type(wanted) and got == wanted
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*"))
