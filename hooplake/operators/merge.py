@@ -3,7 +3,6 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hooplake.operators.joins import join_groups
 from hooplake.sources.table import Partition, Table

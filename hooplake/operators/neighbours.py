@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import join_groups
-from hooplake.operators.ordering import max_group_rows
 from hooplake.operators.ranking import top_n_per_group
+from hooplake.operators.skew import max_group_rows
 from hooplake.workspace import materialize
 
 # The task code travels with the job, so executors need no copy of this package.

@@ -1,32 +1,24 @@
 """Exact positions, ranks, sliding windows and medians in groups of any size.
 
 Spark evaluates a window or an exact median of one group in one task, which a whole season or a hot
-player would overwhelm. These operators count the groups first. Groups within
-`spark.hooplake.maxGroupRows` take the plain route. Larger ones are range-partitioned into slices
-that are processed side by side and stitched together by the slices' totals.
+player would overwhelm. So only groups of ordinary size take that route. Larger ones are
+range-partitioned into slices that are processed side by side and stitched together by their totals.
 
 The input is read more than once, so materialize it if it is costly.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import join_groups
+from hooplake.operators.skew import max_group_rows, route_by_key_size
 from hooplake.workspace import materialize, written
 
-GROUP_ROWS_SETTING = "spark.hooplake.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
 MAX_SLICES = 50_000
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
 def with_position(
     df: DataFrame,
     by: Sequence[str],
@@ -34,11 +26,13 @@ def with_position(
     name: str,
     neighbours: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     reach: int = 1,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in column `name`. `order` must leave no ties.
 
     `neighbours` receives the group's ordered window and returns further columns to add. They may
     look at most `reach` rows back or ahead, as `lag`, `lead` and sliding sums do.
+    `sized_like` is as in `route_by_key_size`.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -46,8 +40,8 @@ def with_position(
         extra = neighbours(window) if neighbours else {}
         return rows.withColumns({name: F.row_number().over(window).cast("bigint"), **extra})
 
-    def sliced(rows: DataFrame, slices: int) -> DataFrame:
-        numbered = _running_total(rows, by, order, F.lit(1), name, slices)
+    def sliced(rows: DataFrame) -> DataFrame:
+        numbered = _running_total(rows, by, order, F.lit(1), name)
         if not neighbours:
             return numbered
         # Rows near the edge of a chunk are lent to the chunk next to it.
@@ -60,7 +54,7 @@ def with_position(
             .drop("_chunk")
         )
 
-    return _by_group_size(df, by, whole, sliced)
+    return route_by_key_size(df, by, whole, sliced, sized_like)
 
 
 def with_rank(
@@ -77,12 +71,12 @@ def with_rank(
         rank = F.rank().over(Window.partitionBy(*by).orderBy(order))
         return rows.withColumn(name, F.when(has_value, rank.cast("bigint")))
 
-    def sliced(rows: DataFrame, slices: int) -> DataFrame:
-        counted = _counted_values(rows.where(has_value), by, value, order, slices)
+    def sliced(rows: DataFrame) -> DataFrame:
+        counted = _counted_values(rows.where(has_value), by, value, order)
         ranks = counted.selectExpr(*by, value, f"_through - _ties + 1 AS {name}")
         return join_groups(rows, ranks, [*by, value], "left")
 
-    return _by_group_size(df, by, whole, sliced)
+    return route_by_key_size(df, by, whole, sliced)
 
 
 def group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
@@ -91,8 +85,8 @@ def group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "medi
     def whole(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*by).agg(F.median(value).alias(name))
 
-    def sliced(rows: DataFrame, slices: int) -> DataFrame:
-        counted = _counted_values(rows, by, value, F.asc(value), slices)
+    def sliced(rows: DataFrame) -> DataFrame:
+        counted = _counted_values(rows, by, value, F.asc(value))
         sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
         return (
             join_groups(counted, sizes, by)
@@ -101,7 +95,7 @@ def group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "medi
             .agg(F.avg(F.col(value).cast("double")).alias(name))
         )
 
-    return _by_group_size(df.select(*by, value).where(F.col(value).isNotNull()), by, whole, sliced)
+    return route_by_key_size(df.select(*by, value).where(F.col(value).isNotNull()), by, whole, sliced)
 
 
 def with_group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
@@ -114,39 +108,18 @@ def below_group_median(df: DataFrame, value: str, by: Sequence[str], name: str =
     return with_group_median(df, value, by, name).where(F.col(value) < F.col(name))
 
 
-def _by_group_size(
-    df: DataFrame,
-    by: Sequence[str],
-    whole: Callable[[DataFrame], DataFrame],
-    sliced: Callable[[DataFrame, int], DataFrame],
-) -> DataFrame:
-    """Apply `whole` to the groups that fit a task and `sliced` to the rest."""
-    limit = max_group_rows(df.sparkSession)
-    large = df.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-    large_rows = large.agg(F.sum("_size")).first()[0]
-    if not large_rows:
-        return whole(df)
-    keys = written(large.drop("_size"), "large-groups")
-    slices = min(math.ceil(large_rows / limit), MAX_SLICES)
-    return whole(join_groups(df, keys, by, "left_anti")).unionByName(
-        sliced(join_groups(df, keys, by, "left_semi"), slices)
-    )
-
-
-def _counted_values(
-    df: DataFrame, by: Sequence[str], value: str, order: Column, slices: int
-) -> DataFrame:
+def _counted_values(df: DataFrame, by: Sequence[str], value: str, order: Column) -> DataFrame:
     """Each distinct value with `_ties`, its rows, and `_through`, the rows up to and including it."""
     counts = df.groupBy(*by, value).agg(F.count("*").alias("_ties"))
-    return _running_total(counts, by, [order], F.col("_ties"), "_through", slices)
+    return _running_total(counts, by, [order], F.col("_ties"), "_through")
 
 
-def _running_total(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column, name: str, slices: int
-) -> DataFrame:
+def _running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column, name: str) -> DataFrame:
+    rows = written(df, "large-groups")
+    slices = min(1 + rows.count() // max_group_rows(df.sparkSession), MAX_SLICES)
     # The slice bounds come from a sample, so both readers below must see one and the same cut.
     cut = materialize(
-        df.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())
     )
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -40,7 +40,8 @@ def solve_ridge(
     """
     loop = LoopState(equations.sparkSession, "ridge")
     scaled = f"residual / (diagonal + {penalty}D)"
-    state = equations.selectExpr("*", "0D AS solution", "double(rhs) AS residual", "0D AS direction", "0D AS effect")
+    start = ["0D AS solution", "double(rhs) AS residual", "0D AS direction", "0D AS effect"]
+    state = loop.advance(equations).selectExpr("*", *start)
     previous: dict[object, tuple[float, float]] = {}
     for _ in range(max_iterations):
         products = multiply(state.selectExpr(block, key, f"{scaled} AS value"))
@@ -67,8 +68,12 @@ def solve_ridge(
 
         state = (
             stored.withColumns({"step": _per_block(block, steps), "carry": _per_block(block, carries)})
-            .withColumns({"direction": F.expr(f"{scaled} + carry * direction"), "effect": F.expr("response + carry * effect")})
-            .withColumns({"solution": F.expr("solution + step * direction"), "residual": F.expr("residual - step * effect")})
+            .withColumns(
+                {"direction": F.expr(f"{scaled} + carry * direction"), "effect": F.expr("response + carry * effect")}
+            )
+            .withColumns(
+                {"solution": F.expr("solution + step * direction"), "residual": F.expr("residual - step * effect")}
+            )
             .selectExpr(*state.columns)
         )
     raise RuntimeError(f"no solution within {max_iterations} iterations")

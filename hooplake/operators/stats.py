@@ -28,21 +28,24 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     `r` is null where it is undefined: with fewer than two rows, or if either column is constant.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-
-    def cell(x: str, y: str) -> str:
-        both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-        # Rounding can leave a constant column a tiny variance, so its extremes decide.
-        varies = f"min({x}) {both} < max({x}) {both} AND min({y}) {both} < max({y}) {both}"
-        pearson = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) {both} * var_pop({y}) {both}))"
-        r = f"IF({varies}, {'1D' if x == y else pearson}, NULL)"
-        return f"struct('{x}' AS x, '{y}' AS y, count({x}, {y}) AS n, {r} AS r)"
-
-    mirrored = """array_distinct(array(
-        named_struct('metric_x', x, 'metric_y', y), named_struct('metric_x', y, 'metric_y', x)))"""
+    values = ", ".join(
+        f"struct(nvl2({y}, double({x}), NULL) AS x, nvl2({x}, double({y}), NULL) AS y)" for x, y in pairs
+    )
+    names = ", ".join(f"array_distinct(array(struct('{x}', '{y}'), struct('{y}', '{x}')))" for x, y in pairs)
+    # A row of nulls counts for nothing, but gives every pair its result even if there are no others.
+    no_values = df.sparkSession.range(1).selectExpr(*(f"NULL AS {name}" for name in columns))
+    # Rounding can leave a constant column a tiny variance, so its extremes decide.
+    r = """CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN
+        IF(bool_and(x = y), 1D, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))))
+    END AS r"""
     return (
-        df.selectExpr(f"array({', '.join(cell(x, y) for x, y in pairs)}) AS cells")
-        .selectExpr("inline(cells)")
-        .selectExpr(f"inline({mirrored})", "n", "r")
+        df.select(*columns)
+        .union(no_values)
+        .selectExpr(f"posexplode(array({values})) AS (pair, point)")
+        .select("pair", "point.*")
+        .groupBy("pair")
+        .agg(F.count("x").alias("n"), F.expr(r))
+        .selectExpr(f"inline(array({names})[pair]) AS (metric_x, metric_y)", "n", "r")
     )
 
 

@@ -6,7 +6,7 @@ FROM (
            pts != 2 * fgm::BIGINT + fg3m + ftm AS points,
            reb != oreb::BIGINT + dreb AS rebounds,
            fgm > fga OR fg3m > fg3a OR ftm > fta OR fg3m > fgm AS shots,
-           list_min([min, ast, blk, dreb, oreb, reb, stl, pf, pts, turnover, fga, fgm, fg3a, fg3m, fta, ftm]) < 0 AS negative
+           least(min, ast, blk, dreb, oreb, reb, stl, pf, pts, turnover, fga, fgm, fg3a, fg3m, fta, ftm) < 0 AS negative
     FROM latest_stat_lines
 ) UNPIVOT (broken FOR rule_name IN (missing_key, points, rebounds, shots, negative))
 WHERE broken

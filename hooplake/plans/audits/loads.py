@@ -69,11 +69,12 @@ def shared_fingerprints(versions: DataFrame) -> DataFrame:
         for name, type_ in VALUE_COLUMNS.items()
     )
     return (
-        versions.groupBy("hashed")
+        versions.groupBy(F.unhex("hashed").alias("hashed"))
         .agg(
             F.min("source_key").alias("source_key"),
             F.expr(f"count(DISTINCT xxhash64({cuts})) AS n_variants"),
             F.count("*").alias("n_rows"),
         )
         .where("n_variants > 1")
+        .withColumn("hashed", F.lower(F.hex("hashed")))
     )

@@ -1,14 +1,18 @@
 """Data-quality reports over the tables in a data folder."""
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hooplake.operators.quality import duplicate_rows, null_profile
+from hooplake.operators.quality import duplicate_rows, null_profile, null_rows
 from hooplake.operators.shape import union_batches
 from hooplake.plans.audits import lines, loads
 from hooplake.plans.gold.players import player_season_stats
 from hooplake.plans.silver.batch import build_batch, with_identity
-from hooplake.schemas import VALUE_COLUMNS
+from hooplake.plans.silver.history import check_loads
+from hooplake.schemas import VALUE_COLUMNS, ddl
 from hooplake.sources.inputs import read_history, read_input, read_snapshots
+from hooplake.workspace import small_frame
 
 
 def id_uniqueness_check(spark: SparkSession, data_dir: str, stop_on_repeats: bool = False) -> DataFrame:
@@ -16,10 +20,23 @@ def id_uniqueness_check(spark: SparkSession, data_dir: str, stop_on_repeats: boo
     return loads.id_uniqueness(*read_snapshots(spark, data_dir), stop_on_repeats)
 
 
+def load_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the checks before a write: each pending load's repeated ids, rows and hashes."""
+    counts = ["n_rows", "n_ids", "repeated_rows", "null_hashes", "repeated_hashes"]
+    columns = {"ingestion_date": "timestamp_ntz", **dict.fromkeys(counts, "bigint"), "accepted": "boolean"}
+    reports = check_loads(build_batch(*read_snapshots(spark, data_dir)))
+    return small_frame(spark, map(attrgetter(*columns), reports), ddl(columns))
+
+
 def duplicate_stat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that a snapshot file holds more than once."""
     return duplicate_rows(read_input(spark, data_dir, "stat_records")).selectExpr(
-        "file_name", "snapshot_date", "record.id", "record.player.id AS player_id", "record.game.id AS game_id", "copies"
+        "file_name",
+        "snapshot_date",
+        "record.id",
+        "record.player.id AS player_id",
+        "record.game.id AS game_id",
+        "copies",
     )
 
 
@@ -44,6 +61,12 @@ def history_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(read_history(spark, data_dir), list(VALUE_COLUMNS), by=["game_season"])
 
 
+def incomplete_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions that lack one of the values by which the season tables are grouped."""
+    grouping = ["game_id", "game_season", "team_id", "team_full_name", "team_full_name_current"]
+    return null_rows(read_history(spark, data_dir), grouping).select("ingestion_date", "id", "player_id", *grouping)
+
+
 def gold_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-season keys that an upsert would hold back, and what splits them."""
     return lines.split_player_keys(player_season_stats(read_history(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.documents import announced_pages, page_envelope
@@ -40,17 +40,8 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 
 def completeness(pages: DataFrame) -> DataFrame:
     """Per download: the pages announced, how many of them never arrived, and the records that did."""
-    answers = materialize(
-        last_runs(pages)
-        .withColumn("envelope", page_envelope())
-        .select(
-            *DOWNLOAD_KEY,
-            F.expr("CASE WHEN envelope IS NOT NULL THEN IF(page = 0, 1, page) END AS good_page"),
-            announced_pages(F.col("envelope")).alias("announced"),
-            F.expr("transform(envelope.data, record -> from_json(record, 'id string').id) AS ids"),
-        )
-    )
-    announced = answers.groupBy(*DOWNLOAD_KEY).agg(F.max("announced").alias("total_pages"))
+    ids = F.expr("transform(envelope.data, record -> from_json(record, 'id string').id) AS ids")
+    answers, announced = _answers_and_totals(pages, ids)
     arrived = "count(DISTINCT good_page) FILTER (WHERE good_page BETWEEN 1 AND total_pages)"
     return (
         join_groups(answers, announced, DOWNLOAD_KEY)
@@ -63,3 +54,22 @@ def completeness(pages: DataFrame) -> DataFrame:
         )
         .withColumn("is_complete", F.expr("missing_pages <=> 0"))
     )
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """The announced pages for which a download's last run holds no good answer."""
+    answers, announced = _answers_and_totals(pages)
+    every_page = "explode(sequence(1, int(total_pages))) AS page"
+    due = announced.where("total_pages > 0").selectExpr(*DOWNLOAD_KEY, every_page)
+    return join_groups(due, answers.selectExpr(*DOWNLOAD_KEY, "good_page AS page").distinct(), PAGE_KEY, "left_anti")
+
+
+def _answers_and_totals(pages: DataFrame, *further: Column) -> tuple[DataFrame, DataFrame]:
+    """The last runs' requests with the `good_page` that each supplied, and each download's `total_pages`."""
+    good_page = F.expr("CASE WHEN envelope IS NOT NULL THEN IF(page = 0, 1, page) END AS good_page")
+    answers = materialize(
+        last_runs(pages)
+        .withColumn("envelope", page_envelope())
+        .select(*DOWNLOAD_KEY, good_page, announced_pages(F.col("envelope")).alias("announced"), *further)
+    )
+    return answers, answers.groupBy(*DOWNLOAD_KEY).agg(F.max("announced").alias("total_pages"))

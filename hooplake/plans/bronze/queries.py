@@ -27,7 +27,11 @@ def paged_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
     start = last_request.replace(tzinfo=UTC).timestamp() if last_request else 0.0
     log = download(recorded, recorded_source(recorded), not_before=start)
     return log.withColumn("records", page_envelope()["data"]).selectExpr(
-        *PAGE_KEY, "requested_at", "http_status", "zeroifnull(array_size(records)) AS n_records", "records IS NULL AS skipped"
+        *PAGE_KEY,
+        "requested_at",
+        "http_status",
+        "zeroifnull(array_size(records)) AS n_records",
+        "records IS NULL AS skipped",
     )
 
 
@@ -55,6 +59,11 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.completeness(read_input(spark, data_dir, "api_pages"))
 
 
+def missing_page_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very pages that each incomplete download lacks."""
+    return pages.missing_pages(read_input(spark, data_dir, "api_pages"))
+
+
 def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that each landed file feeds, going by its name."""
     return route_files(read_input(spark, data_dir, "landing_files")).selectExpr(
@@ -64,11 +73,14 @@ def landing_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folder and read its pending stat files as one dataset, without the broken ones."""
-    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
-    restore_files(read_input(spark, data_dir, "landing_files"), landing)
-    records = files.scan_pending(landing, "stats", scratch_folder(spark, "unreadable-files"))
     fields = ["id", "min", "pts", "fg_pct", "game_id", "game_season", "game_time", "player_id", "player_last_name"]
-    return flat_records(records).select(archived_path().alias("file_path"), *fields, "team_full_name")
+    return _pending_records(spark, data_dir, "stats").select("file_path", *fields, "team_full_name")
+
+
+def landing_player_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the landing folder and read its pending player lists as one dataset, without the broken ones."""
+    fields = ["id", "first_name", "last_name", "position", "team_id", "team_full_name"]
+    return _pending_records(spark, data_dir, "players").select("file_path", *fields)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +88,13 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schema_drift(spread(read_input(spark, data_dir, "landing_files")), "stats")
 
 
+def _pending_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    restore_files(read_input(spark, data_dir, "landing_files"), landing)
+    records = files.scan_pending(landing, dataset, scratch_folder(spark, "unreadable-files"))
+    return flat_records(records.withColumn("file_path", archived_path()))
+
+
 def _landed_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     store = SnapshotStore(spark, scratch_folder(spark, "snapshots"))
     store.land(read_input(spark, data_dir, "api_pages"), [dataset])

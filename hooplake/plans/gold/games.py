@@ -9,7 +9,7 @@ from hooplake.functions.clock import leading_date
 from hooplake.functions.metrics import contest_winner
 from hooplake.operators.ordering import with_rank
 from hooplake.operators.ranking import first_per_key, top_n_per_group
-from hooplake.plans.silver.versions import current_lines, newest_first
+from hooplake.plans.silver.versions import current_lines_by, newest_first
 from hooplake.workspace import materialize
 
 SCORELINE = ("game_home_team_id", "game_home_team_score", "game_visitor_team_id", "game_visitor_team_score")
@@ -56,7 +56,7 @@ def decided_sides(history: DataFrame) -> DataFrame:
 def sides_with_totals(history: DataFrame, stats: Sequence[str]) -> DataFrame:
     """`decided_sides` with `n_lines` and the totals of its current lines; null for a side without any."""
     totals = (
-        current_lines(history)
+        current_lines_by(history, "game_id")
         .groupBy("game_id", "team_id")
         .agg(F.count("*").alias("n_lines"), *(F.sum(stat).alias(stat) for stat in stats))
     )
@@ -83,6 +83,15 @@ def top_teams(history: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def team_names(history: DataFrame) -> DataFrame:
+    """Each name under which a team id is stored, with the first and last load that used it."""
+    return (
+        history.dropna(subset=["team_id", "team_full_name"])
+        .groupBy("team_id", "team_full_name")
+        .agg(F.min("ingestion_date").alias("first_used"), F.max("ingestion_date").alias("last_used"))
+    )
+
+
 def standings(history: DataFrame) -> DataFrame:
     """Full standings from each game's newest final score, under each team's newest name."""
     records = (
@@ -94,13 +103,8 @@ def standings(history: DataFrame) -> DataFrame:
             F.sum("margin").alias("point_diff"),
         )
     )
-    names_last_used = (
-        history.where("team_full_name IS NOT NULL")
-        .groupBy("team_id", "team_full_name")
-        .agg(F.max("ingestion_date").alias("last_used"))
-    )
-    names = first_per_key(names_last_used, ["team_id"], [F.desc("last_used"), F.asc("team_full_name")])
-    named = materialize(records.join(names.drop("last_used"), "team_id", "left"))
+    names = first_per_key(team_names(history), ["team_id"], [F.desc("last_used"), F.asc("team_full_name")])
+    named = materialize(records.join(names.select("team_id", "team_full_name"), "team_id", "left"))
     return with_rank(named, ["game_season"], "wins", "place", descending=True).selectExpr(
         "game_season",
         "team_id",

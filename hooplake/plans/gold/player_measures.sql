@@ -6,7 +6,9 @@ WITH lines AS (
            TRY_CAST(regexp_extract(game_date, '^\d{4}-\d\d-\d\d') AS DATE) AS game_day
     FROM latest_stat_lines
 ), totals AS (
-    SELECT CASE WHEN grouping(player) = 0 THEN 'table' WHEN grouping(team_id) = 0 THEN 'split' ELSE 'season' END AS grain,
+    SELECT CASE WHEN grouping(player) = 0 THEN 'table'
+                WHEN grouping(team_id) = 0 THEN 'split'
+                ELSE 'season' END AS grain,
            player_id, game_season, team_full_name_current, player, team_id, game_postseason,
            count(game_id) AS gp,
            sum(COLUMNS('^(min|ast|blk|[do]?reb|stl|pf|pts|turnover|(fg|fg3|ft)[am])$'))::DOUBLE

@@ -9,9 +9,9 @@ from hooplake.functions.clock import leading_date
 from hooplake.functions.keys import composite_key, display_name
 from hooplake.functions.metrics import player_measures, true_shooting
 from hooplake.operators.ordering import with_position
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.silver.versions import current_lines_by
 from hooplake.schemas import SUMMED_STATS
-from hooplake.workspace import materialize
+from hooplake.workspace import written
 
 PLAYER_SEASON = ("game_season", "team_full_name_current", "player_id", "player")
 
@@ -61,19 +61,33 @@ def player_season_stats(history: DataFrame) -> DataFrame:
     Rows go by the current team and name that each line carries, so a partly reloaded trade splits
     a player's season over two rows with one `source_key`.
     """
-    return player_rows(stat_totals(with_player_name(current_lines(history)), PLAYER_SEASON))
+    return player_rows(stat_totals(with_player_name(current_lines_by(history, "player_id")), PLAYER_SEASON))
+
+
+def players_ever(history: DataFrame, condition: Column) -> DataFrame:
+    """The `player_id` of each player of whom any version meets `condition`, as a table of known size."""
+    return written(with_player_name(history).where(condition).select("player_id").distinct(), "players")
+
+
+def of_players(history: DataFrame, condition: Column) -> DataFrame:
+    """All versions of the `players_ever` to meet `condition`.
+
+    A filter on the history itself would let superseded versions pass for current ones. This cuts it
+    down before the shuffle and leaves these players' results as they are.
+    """
+    return history.join(players_ever(history, condition), "player_id", "left_semi")
 
 
 def whole_season_stats(history: DataFrame) -> DataFrame:
     """The same measures with exactly one row per `player_id` and `game_season`."""
     by = ["player_id", "game_season"]
-    return stat_totals(current_lines(history), by).select(*by, "gp", *measures(*MEASURES))
+    return stat_totals(current_lines_by(history, "player_id"), by).select(*by, "gp", *measures(*MEASURES))
 
 
 def split_stats(history: DataFrame) -> DataFrame:
     """Each player's season by the team actually played for, and by regular or post-season."""
     by = ["player_id", "game_season", "team_id", "game_postseason"]
-    return stat_totals(current_lines(history), by).select(
+    return stat_totals(current_lines_by(history, "player_id"), by).select(
         *by, "gp", *measures("mpg", "ppg", "per", "efg"), true_shooting(standard=True).alias("ts_standard")
     )
 
@@ -81,19 +95,20 @@ def split_stats(history: DataFrame) -> DataFrame:
 def rolling_form(history: DataFrame, games: int = 5) -> DataFrame:
     """Scoring and efficiency after each dated game, over the player's last `games` of the season."""
     line = ["player_id", "game_id", "game_season", "game_day"]
-    dated = current_lines(history).withColumn("game_day", leading_date("game_date")).dropna(subset=line)
+    dated = current_lines_by(history, "player_id").withColumn("game_day", leading_date("game_date")).dropna(subset=line)
 
     def recent_totals(season: WindowSpec) -> dict[str, Column]:
         recent = season.rowsBetween(1 - games, 0)
         return {"gp": F.count("*").over(recent), **{stat: F.sum(stat).over(recent) for stat in SUMMED_STATS}}
 
     totals = with_position(
-        materialize(dated.selectExpr(*line, *SUMMED_STATS)),
+        dated.selectExpr(*line, *SUMMED_STATS),
         ["player_id", "game_season"],
         [F.asc("game_day"), F.asc("game_id")],
         "game_no",
         recent_totals,
         reach=games - 1,
+        sized_like=history,
     )
     return totals.select(*line, "gp", *measures("ppg", "per")).withColumnsRenamed(
         {"gp": "n_games", "ppg": "form_ppg", "per": "form_per"}

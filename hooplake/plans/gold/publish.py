@@ -10,8 +10,15 @@ from hooplake.functions.clock import ingestion_stamp
 from hooplake.operators.joins import join_groups
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.quality import duplicate_keys
-from hooplake.plans.gold.players import PLAYER_COLUMNS, PLAYER_SEASON, player_rows, stat_totals, with_player_name
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.gold.players import (
+    PLAYER_COLUMNS,
+    PLAYER_SEASON,
+    player_rows,
+    players_ever,
+    stat_totals,
+    with_player_name,
+)
+from hooplake.plans.silver.versions import current_lines_by
 from hooplake.schemas import SUMMED_STATS, ddl
 from hooplake.sources.table import Table
 from hooplake.workspace import materialize
@@ -50,7 +57,7 @@ def publish(table: Table, rows: DataFrame) -> DataFrame:
 
 def tracked_player_rows(history: DataFrame) -> DataFrame:
     """The player table with `TRACKED_PLAYER_COLUMNS`."""
-    lines = with_player_name(current_lines(history))
+    lines = with_player_name(current_lines_by(history, "player_id"))
     totals = stat_totals(lines, PLAYER_SEASON, F.max("ingestion_date").alias("newest_load"))
     return player_rows(totals, F.array(*SUMMED_STATS).alias("stat_totals"), "newest_load")
 
@@ -64,9 +71,9 @@ def refresh_players(table: Table, history: DataFrame) -> DataFrame:
     table.recover()
     stored = table.read()
     if refreshed_to := stored.agg(F.max("newest_load")).first()[0]:
-        touched = history.where(F.col("ingestion_date") > ingestion_stamp(refreshed_to)).select("player_id").distinct()
-        history = join_groups(history, touched, ["player_id"], "left_semi")
-        stored = join_groups(stored, touched, ["player_id"], "left_semi")
+        touched = players_ever(history, F.col("ingestion_date") > ingestion_stamp(refreshed_to))
+        history = history.join(touched, "player_id", "left_semi")
+        stored = stored.join(touched, "player_id", "left_semi")
 
     changes = materialize(
         join_groups(

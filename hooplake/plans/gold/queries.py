@@ -71,6 +71,11 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.newest_results(read_history(spark, data_dir))
 
 
+def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team id with each of its names, and when that name was in use."""
+    return games.team_names(read_history(spark, data_dir))
+
+
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses, point difference and place of every team in every season."""
     return games.standings(read_history(spark, data_dir))

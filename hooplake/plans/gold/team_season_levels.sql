@@ -12,6 +12,7 @@ FROM (
     UNION ALL
     SELECT 'league', 'League Overall', * FROM team_game_totals
     UNION ALL
-    SELECT 'cohort', 'League Top 5', * FROM team_game_totals SEMI JOIN season_top_teams USING (game_season, team_full_name)
+    SELECT 'cohort', 'League Top 5', *
+    FROM team_game_totals SEMI JOIN season_top_teams USING (game_season, team_full_name)
 )
 GROUP BY level, game_season, label

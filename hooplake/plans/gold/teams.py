@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.keys import composite_key
 from hooplake.functions.metrics import PER_GAME, SHOOTING, ratio
 from hooplake.plans.gold.games import top_teams
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.silver.versions import current_lines_by
 
 # The names under which the benchmarks stand among the teams.
 LEAGUE_OVERALL = "League Overall"
@@ -28,7 +28,7 @@ TEAM_COLUMNS = {
 def game_totals(history: DataFrame) -> DataFrame:
     """One box score per game and team played for, summed over the current lines."""
     return (
-        current_lines(history)
+        current_lines_by(history, "game_id")
         .groupBy("game_season", "team_id", "team_full_name", "game_id")
         .agg(*(F.expr(f"sum({stat}) AS {stat}") for stat in TEAM_STATS))
     )
@@ -78,7 +78,7 @@ def division_rollup(history: DataFrame) -> DataFrame:
     level = "CASE grouping_id() WHEN 0 THEN 'division' WHEN 1 THEN 'conference' ELSE 'league' END AS level"
     averages = ("ppg", "rpg", "apg")
     return (
-        current_lines(history)
+        current_lines_by(history, "game_id")
         .groupBy(*hierarchy, "team_id", "game_id")
         .agg(*(F.sum(stat).alias(stat) for stat in ("pts", "reb", "ast", "fgm", "fga")))
         .groupingSets([hierarchy, hierarchy[:2], hierarchy[:1]], *hierarchy)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hooplake.operators.joins import join_groups
 from hooplake.plans.audits.lines import obeys_rules
 from hooplake.plans.models.players import GAME_MINUTES
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.silver.versions import current_lines_by
 from hooplake.workspace import materialize
 
 WATCHED_STATS = ("pts", "fga", "fg3a", "fta", "oreb", "dreb", "ast", "stl", "blk", "turnover", "pf")
@@ -27,32 +27,31 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
     game, and only for being too high.
     """
     line = ["player_id", "game_id", "id", "game_season", "min"]
+    sound = current_lines_by(history, "player_id").where(obeys_rules())
     # Minutes are cut to whole ones, so the true time lies half a minute higher on average.
     lines = materialize(
-        current_lines(history).where(obeys_rules()).selectExpr(*line, "min + 0.5D AS minutes", *WATCHED_STATS)
+        sound.selectExpr(*line, "min + 0.5D AS minutes", f"array({', '.join(WATCHED_STATS)}) AS counts")
     )
     norms = materialize(
-        lines.groupBy("player_id").agg(
-            *(F.expr(f"sum({_taught_events(stat)}) AS {stat}_events") for stat in WATCHED_STATS),
-            *(F.expr(f"sum({_taught_minutes(stat)}) AS {stat}_minutes") for stat in WATCHED_STATS),
-        )
+        _by_stat(lines)
+        .groupBy("player_id", "position")
+        .agg(F.sum("taught_events").alias("events"), F.sum("taught_minutes").alias("minutes"))
     )
-    league = norms.selectExpr(
-        *(f"(zeroifnull(sum({stat}_events)) + 1) / (zeroifnull(sum({stat}_minutes)) + 1)" for stat in WATCHED_STATS)
-    ).first()
-
-    comparisons = ", ".join(
-        f"""'{stat}', {stat},
-            {stat}_events - {_taught_events(stat)} + {rate * GAME_MINUTES}D,
-            {stat}_minutes - {_taught_minutes(stat)} + {GAME_MINUTES}"""
-        for stat, rate in zip(WATCHED_STATS, league, strict=True)
+    league_rate = _per_stat(norms, "(sum(events) + 1) / (sum(minutes) + 1)")
+    # One entry per watched stat, so that the join moves each line once and not once per stat.
+    player_norms = norms.groupBy("player_id").agg(
+        F.expr("sort_array(collect_list(struct(position, events, minutes))) AS norm")
     )
+
     compared = (
-        join_groups(lines, norms, ["player_id"])
+        _by_stat(join_groups(lines, player_norms, ["player_id"]))
         .selectExpr(
             *line,
+            "position",
+            "value",
             f"coalesce(minutes, {GAME_MINUTES}) AS exposure",
-            f"stack({len(WATCHED_STATS)}, {comparisons}) AS (stat, value, norm_events, norm_minutes)",
+            f"norm[position].events - taught_events + {GAME_MINUTES} * {league_rate} AS norm_events",
+            f"norm[position].minutes - taught_minutes + {GAME_MINUTES} AS norm_minutes",
         )
         .selectExpr(
             "*",
@@ -61,26 +60,34 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
             """2 * (IF(value = 0, 0, value * ln(value / exposure / pooled))
                     + norm_events * ln(norm_events / norm_minutes / pooled)) AS deviance""",
         )
-        .where("value IS NOT NULL")
     )
-    scatter = materialize(
-        compared.groupBy("stat").agg(
-            F.expr(f"greatest(1, avg(least(deviance, {MAX_LEARNED_DEVIANCE})) FILTER (WHERE min > 0)) AS scatter")
-        )
+    scatter = _per_stat(
+        compared, f"greatest(1, avg(least(deviance, {MAX_LEARNED_DEVIANCE})) FILTER (WHERE min > 0 AND value >= 0))"
     )
-    # `scatter` has one row per watched stat.
     return (
-        compared.join(F.broadcast(scatter), "stat")
-        .where(f"deviance >= scatter * {threshold**2}D AND (min IS NOT NULL OR value > expected)")
+        compared.where(f"deviance >= {scatter} * {threshold**2}D AND (min IS NOT NULL OR value > expected)")
         .groupBy(*line)
-        .agg(F.expr("max(struct(sqrt(deviance / scatter) AS size, stat, value, expected)) AS worst"))
-        .selectExpr(*line, "worst.stat", "worst.value", "worst.expected", "signum(worst.value - worst.expected) * worst.size AS score")
+        .agg(F.expr(f"max(struct(sqrt(deviance / {scatter}) AS size, position, value, expected)) AS worst"))
+        .select(
+            *line,
+            F.get(F.lit(list(WATCHED_STATS)), "worst.position").alias("stat"),
+            "worst.value",
+            "worst.expected",
+            F.expr("signum(worst.value - worst.expected) * worst.size AS score"),
+        )
     )
 
 
-def _taught_events(stat: str) -> str:
-    return f"IF({stat} IS NULL OR minutes IS NULL, 0, least({stat}, {MAX_LEARNED_RATE} * minutes))"
+def _by_stat(lines: DataFrame) -> DataFrame:
+    """One row per line and `position` in `WATCHED_STATS`, with what its `value` adds to the norm."""
+    return lines.selectExpr("*", "posexplode(counts) AS (position, value)").selectExpr(
+        "*",
+        f"nvl2(value + minutes, least(value, {MAX_LEARNED_RATE} * minutes), 0) AS taught_events",
+        "nvl2(value + minutes, minutes, 0) AS taught_minutes",
+    )
 
 
-def _taught_minutes(stat: str) -> str:
-    return f"IF({stat} IS NULL, 0, zeroifnull(minutes))"
+def _per_stat(rows: DataFrame, aggregate: str) -> str:
+    """Compute one number per watched stat, and return SQL that looks it up by `position`."""
+    numbers = dict(rows.groupBy("position").agg(F.expr(aggregate)).collect())
+    return f"array({', '.join(f'{numbers.get(position, 1)}D' for position in range(len(WATCHED_STATS)))})[position]"

@@ -7,7 +7,7 @@ from hooplake.functions.metrics import efficiency_rating, ratio
 from hooplake.operators.stats import least_squares
 from hooplake.plans.gold.players import measures, stat_totals
 from hooplake.plans.reports.players import in_season, is_qualified
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.silver.versions import current_lines_by
 from hooplake.schemas import SUMMED_STATS
 from hooplake.workspace import materialize
 
@@ -29,7 +29,9 @@ def forecast_efficiency(history: DataFrame, season: int) -> DataFrame:
     seasons = materialize(_records(history).where(is_qualified() & F.col("per").isNotNull()))
     known = seasons.where(F.col("game_season") < season)
     league = known.agg(F.coalesce(ratio("sum(output)", "sum(minutes)"), F.avg("per"), F.lit(0.0))).first()[0]
-    known = known.withColumn("baseline", (F.col("output") + PRIOR_MINUTES * league) / (F.col("minutes") + PRIOR_MINUTES))
+    known = known.withColumn(
+        "baseline", (F.col("output") + PRIOR_MINUTES * league) / (F.col("minutes") + PRIOR_MINUTES)
+    )
 
     examples = known.where(F.col("game_season") < season - 1).withColumn("miss", F.expr("next_per - baseline"))
     correction = least_squares(examples, "miss", ["baseline", "mpg", "shot_rate"], CORRECTION_RIDGE)
@@ -44,8 +46,8 @@ def forecast_efficiency(history: DataFrame, season: int) -> DataFrame:
 def _records(history: DataFrame) -> DataFrame:
     """Per player-season: its measures, the faded `output` and `minutes` up to it, and `next_per`."""
     # Lines without minutes add output but no time, so they are kept out of the record.
-    lines = current_lines(history).where("game_season IS NOT NULL").withColumn("timed", F.expr("min > 0"))
-    parts = stat_totals(lines, ["player_id", "game_season", "timed"]).withColumn(
+    lines = current_lines_by(history, "player_id").withColumn("timed", F.expr("min > 0"))
+    parts = stat_totals(lines.where("game_season IS NOT NULL"), ["player_id", "game_season", "timed"]).withColumn(
         "timed_per", F.when(F.col("timed"), efficiency_rating())
     )
     totals = parts.groupBy("player_id", "game_season").agg(
@@ -54,7 +56,13 @@ def _records(history: DataFrame) -> DataFrame:
         F.expr("zeroifnull(sum(min) FILTER (WHERE timed_per IS NOT NULL)) AS minutes"),
     )
     rows = totals.select(
-        "player_id", "game_season", "gp", "output", "minutes", *measures("mpg", "per"), ratio("fga", "min").alias("shot_rate")
+        "player_id",
+        "game_season",
+        "gp",
+        "output",
+        "minutes",
+        *measures("mpg", "per"),
+        ratio("fga", "min").alias("shot_rate"),
     )
 
     # A player now has one row per season.
@@ -71,5 +79,7 @@ def _records(history: DataFrame) -> DataFrame:
             f"collect_list(struct(game_season, output, minutes)) {career} AS so_far",
             f"IF(lead(game_season) {career} - 1 = game_season, lead(judged_per) {career}, NULL) AS next_per",
         )
-        .selectExpr("player_id", "game_season", "gp", "mpg", "per", "shot_rate", "next_per", faded("output"), faded("minutes"))
+        .selectExpr(
+            "player_id", "game_season", "gp", "mpg", "per", "shot_rate", "next_per", faded("output"), faded("minutes")
+        )
     )

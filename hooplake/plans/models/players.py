@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -36,7 +35,9 @@ def with_profile(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def replacements(whole_seasons: DataFrame, season: int, k: int = 3) -> DataFrame:
     """For each qualified player below the median, the `k` others whose per-game role is most alike."""
-    judged = whole_seasons.where(in_season(season) & is_qualified()).select("game_season", "player_id", "per", *ROLE_METRICS)
+    judged = whole_seasons.where(in_season(season) & is_qualified()).select(
+        "game_season", "player_id", "per", *ROLE_METRICS
+    )
     profiled = with_group_median(with_profile(materialize(judged.dropna()), ROLE_METRICS), "per", ["game_season"])
     players = materialize(profiled.selectExpr("player_id AS id", "profile", "per < median AS seeks"))
     found = nearest_neighbours(players.where("seeks").drop("seeks"), players.where("NOT seeks").drop("seeks"), k)
@@ -57,13 +58,14 @@ def archetypes(stats: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     # On very few profiles a start can draw fewer than k centres; longer seeding then finds them.
-    for seeding_steps in count(2, 4):
+    for seeding_steps in (2, 8, 32):
         k_means = partial(KMeans, k=k, weightCol="weight", initSteps=seeding_steps, maxIter=100, tol=0.02)
         models = concurrently(stats.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(starts)))
         if complete := [model for model in models if min(model.summary.clusterSizes) > 0]:
             best = min(complete, key=lambda model: model.summary.trainingCost)
             styled = best.transform(rows.withColumn("features", array_to_vector("profile")))
             return styled.selectExpr(*PLAYER_SEASON, "prediction AS archetype")
+    raise RuntimeError(f"the profiles are too much alike to give {k} clusters")
 
 
 def margin_impact(history: DataFrame, penalty: float = 10, tolerance: float = 0.005) -> DataFrame:

@@ -44,11 +44,13 @@ def strength_ratings(history: DataFrame, shrinkage: float = 5, tolerance: float
         rated = meetings.join(ratings, list(TEAM_SEASON)).selectExpr("game_season", shares)
         return rated.groupBy(*TEAM_SEASON).agg(F.sum("share").alias("product"))
 
-    solved = solve_ridge(equations, *TEAM_SEASON, rating_gaps, shrinkage, lambda season: season.worst_error <= tolerance)
+    solved = solve_ridge(
+        equations, *TEAM_SEASON, rating_gaps, shrinkage, lambda season: season.worst_error <= tolerance
+    )
     return solved.selectExpr(*TEAM_SEASON, "diagonal AS games", "rhs / diagonal AS mean_margin", "solution AS rating")
 
 
-def elo_ratings(history: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+def elo_ratings(history: DataFrame, tolerance: float = 1e-9, max_passes: int = 400) -> DataFrame:
     """Each team's last and highest Elo rating of each season, moved once per game day.
 
     A walk through the calendar would take one Spark job per day. Instead, each pass replays all days
@@ -66,13 +68,15 @@ def elo_ratings(history: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     )
     loop = LoopState(history.sparkSession, "elo")
     rated = meetings.selectExpr("*", "0D AS own", "0D AS opponent")
-    while True:
+    for _ in range(max_passes):
         days = loop.advance(_replay_days(rated))
         if days.where(F.col("revision") > tolerance).isEmpty():
             break
         own = days.selectExpr(*team_day, "before AS own")
         opponents = days.selectExpr("game_season", "team_id AS opponent_id", "game_day", "before AS opponent")
         rated = meetings.join(own, team_day).join(opponents, ["game_season", "opponent_id", "game_day"])
+    else:
+        raise RuntimeError(f"the ratings did not settle within {max_passes} passes")
 
     return days.groupBy(*TEAM_SEASON).agg(
         F.sum("games").alias("games"),

@@ -36,6 +36,10 @@ def on_team(team: str) -> Column:
     return F.col("team_full_name_current") == team
 
 
+def goes_by(player: str) -> Column:
+    return F.col("player") == player
+
+
 def active(stats: DataFrame, min_mpg: float = ACTIVE_MPG) -> DataFrame:
     """The rows with strictly more than `min_mpg` minutes a game."""
     return stats.where(F.col("mpg") > min_mpg)
@@ -65,7 +69,7 @@ def roster_efficiency(stats: DataFrame, season: int, team: str) -> DataFrame:
 
 def career(stats: DataFrame, player: str) -> DataFrame:
     """Every active season of all players who go by exactly this name."""
-    return active(stats).where(F.col("player") == player)
+    return active(stats).where(goes_by(player))
 
 
 def choice_lists(stats: DataFrame, season: int, team: str) -> DataFrame:
@@ -135,7 +139,9 @@ def season_change(whole_seasons: DataFrame) -> DataFrame:
         .select("player_id", "game_season", "per", F.round("per", 8).alias("level"))
     )
     standings = (
-        join_groups(with_rank(judged, ["game_season"], "level", "place"), judged.groupBy("game_season").count(), ["game_season"])
+        join_groups(
+            with_rank(judged, ["game_season"], "level", "place"), judged.groupBy("game_season").count(), ["game_season"]
+        )
         .selectExpr("player_id", "game_season", "per", "(place - 1) / count AS standing")
     )
     season_before = "PARTITION BY player_id ORDER BY bigint(game_season) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"

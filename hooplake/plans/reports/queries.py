@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.operators import stats
-from hooplake.plans.gold.players import PLAYER_COLUMNS, player_season_stats, whole_season_stats
+from hooplake.operators.ordering import group_median
+from hooplake.plans.gold.players import PLAYER_COLUMNS, of_players, player_season_stats, whole_season_stats
 from hooplake.plans.gold.publish import season_table
 from hooplake.plans.gold.teams import TEAM_COLUMNS, team_season_levels, team_season_stats
 from hooplake.plans.reports import players, teams
 from hooplake.sources.inputs import read_history
-from hooplake.workspace import concurrently, scratch_folder
+from hooplake.workspace import concurrently, materialize, scratch_folder
 
 # What the reports are about unless the caller says otherwise.
 SEASON = 2023
@@ -35,6 +36,12 @@ def below_median_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.below_median(_player_stats(spark, data_dir))
 
 
+def season_efficiency_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar that the reports use: each season's exact median efficiency among qualified players."""
+    judged = players.qualified(_player_stats(spark, data_dir)).select("game_season", "per")
+    return group_median(materialize(judged), "per", ["game_season"], "median_per")
+
+
 def qualified_players(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
     """A season's players with enough games and minutes to be judged."""
     judged = players.qualified(_player_stats(spark, data_dir)).where(players.in_season(season))
@@ -59,12 +66,14 @@ def report_choice_lists(spark: SparkSession, data_dir: str, season: int = SEASON
 
 def player_career_history(spark: SparkSession, data_dir: str, player: str = PLAYER) -> DataFrame:
     """Every active season of the players with one name."""
-    return players.career(_player_stats(spark, data_dir), player)
+    namesakes = of_players(read_history(spark, data_dir), players.goes_by(player))
+    return players.career(player_season_stats(namesakes), player)
 
 
 def team_roster_efficiency(spark: SparkSession, data_dir: str, season: int = SEASON, team: str = TEAM) -> DataFrame:
     """Efficiency and minutes of a team's active players."""
-    return players.roster_efficiency(_player_stats(spark, data_dir), season, team)
+    members = of_players(read_history(spark, data_dir), players.in_season(season) & players.on_team(team))
+    return players.roster_efficiency(player_season_stats(members), season, team)
 
 
 def team_vs_benchmarks(spark: SparkSession, data_dir: str, season: int = SEASON, team: str = TEAM) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.keys import row_fingerprint
+from hooplake.workspace import written
 
 
 def snapshot_changes(stats: DataFrame) -> DataFrame:
@@ -16,13 +17,16 @@ def snapshot_changes(stats: DataFrame) -> DataFrame:
         F.unhex(row_fingerprint(["record"], null_safe=True)).alias("variant"),
     ).where("id IS NOT NULL AND game_season IS NOT NULL")
 
-    # Each day is the newer side of one comparison and the older side of the next.
-    comparisons = (
+    # Each day is the newer side of one comparison and the older side of the next. Written down, this
+    # calendar is known to be small, so the records are not shuffled by season and day to meet it.
+    day_before = F.lag("snapshot_date").over(Window.partitionBy("game_season").orderBy("snapshot_date"))
+    comparisons = written(
         records.select("game_season", F.col("day").alias("snapshot_date"))
         .distinct()
-        .withColumn("previous_date", F.lag("snapshot_date").over(Window.partitionBy("game_season").orderBy("snapshot_date")))
+        .withColumn("previous_date", day_before)
         .where("previous_date IS NOT NULL")
-        .withColumn("day", F.explode(F.array("snapshot_date", "previous_date")))
+        .withColumn("day", F.explode(F.array("snapshot_date", "previous_date"))),
+        "snapshot-days",
     )
     compared_id = ["game_season", "snapshot_date", "previous_date", "id"]
     change = """CASE

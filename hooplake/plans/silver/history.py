@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.clock import ingestion_stamp
 from hooplake.operators.joins import join_groups
 from hooplake.operators.merge import merge_insert_only
+from hooplake.operators.ordering import with_position
 from hooplake.operators.quality import count_values, duplicate_keys, duplicate_rows, require_unique
 from hooplake.plans.silver.batch import with_identity
 from hooplake.schemas import HISTORY_COLUMNS, ddl
@@ -25,6 +26,8 @@ from hooplake.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+ID_IN_LOAD = ("ingestion_date", "id")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -56,25 +59,20 @@ def import_versions(history: Table, versions: DataFrame) -> None:
 
 def check_loads(batch: DataFrame) -> list[LoadReport]:
     """Check and log each load, oldest first. One in which an id occurs twice is not accepted."""
-    loads = (
-        batch.groupBy("ingestion_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            count_values("id").alias("n_ids"),
-            F.expr("count_if(hashed IS NULL) AS null_hashes"),
-            F.expr("count(hashed) - count(DISTINCT hashed) AS repeated_hashes"),
-            F.expr("sort_array(collect_list(DISTINCT game_season)) AS seasons"),
-        )
-        .collect()
+    counts = batch.groupBy("ingestion_date").agg(
+        F.count("*").alias("n_rows"),
+        count_values("id").alias("n_ids"),
+        F.expr("count_if(hashed IS NULL) AS null_hashes"),
+        F.expr("count(hashed) - count(DISTINCT hashed) AS repeated_hashes"),
+        F.expr("sort_array(collect_list(DISTINCT game_season)) AS seasons"),
     )
+    loads = sorted(counts.collect())
     repeated_rows = {}
+    # Equal rows have equal hashes, so whole rows are compared only if the hashes give cause.
     if any(load.null_hashes or load.repeated_hashes for load in loads):
         surplus = duplicate_rows(batch).groupBy("ingestion_date").agg(F.expr("sum(copies - 1)"))
         repeated_rows = dict(surplus.collect())
-    reports = [
-        LoadReport(**load.asDict(), repeated_rows=repeated_rows.get(load.ingestion_date, 0))
-        for load in sorted(loads)
-    ]
+    reports = [LoadReport(**load.asDict(), repeated_rows=repeated_rows.get(load.ingestion_date, 0)) for load in loads]
     for report in reports:
         if report.accepted:
             log.info("accepted %s", report)
@@ -105,26 +103,30 @@ def merge_backlog(history: Table, backlog: DataFrame) -> None:
 def merge_loads_with_quarantine(history: Table, quarantine: Table, batch: DataFrame) -> DataFrame:
     """Like `merge_loads`, but rows with a null or repeated id are set aside and the rest go on.
 
-    Returns the batch with each row's `outcome`: 'quarantined', 'known' or 'inserted'.
+    Returns the keys of each row with its `outcome`: 'quarantined', 'known' or 'inserted'.
     """
     batch = materialize(batch)
-    stored = _stored_hashes(history, check_loads(batch)).distinct().withColumn("_stored", F.lit(True))
-    id_in_load = ["ingestion_date", "id"]
-    counted = join_groups(batch, duplicate_keys(batch, id_in_load), id_in_load, "left")
+    # Outcomes are settled on the keys alone. Whole rows are fetched only for those that are written.
+    keys = batch.select(*ID_IN_LOAD, "source_key", "hashed")
+    stored = _stored_hashes(history, check_loads(batch)).distinct().withColumn("stored", F.lit(True))
+    counted = join_groups(keys, duplicate_keys(keys, ID_IN_LOAD), ID_IN_LOAD, "left")
     conflicting = F.expr("id IS NULL OR copies IS NOT NULL")
-    known = F.expr("_stored OR ingestion_date > min(ingestion_date) OVER (PARTITION BY hashed)")
-    passed = (
-        counted.where(~conflicting)
-        .join(stored, "hashed", "left")
-        .withColumn("outcome", F.when(known, "known").otherwise("inserted"))
-        .drop("_stored")
+    known = F.expr("stored OR ingestion_date > min(ingestion_date) OVER (PARTITION BY hashed)")
+    passed = counted.where(~conflicting).join(stored, "hashed", "left")
+    outcomes = materialize(
+        passed.select(*keys.columns, F.when(known, "known").otherwise("inserted").alias("outcome")).union(
+            counted.where(conflicting).select(*keys.columns, F.lit("quarantined"))
+        )
     )
-    held = counted.where(conflicting).withColumn("outcome", F.lit("quarantined"))
-    outcomes = materialize(held.unionByName(passed).drop("copies"))
+
+    def rows_with(outcome: str) -> DataFrame:
+        chosen = outcomes.where(F.col("outcome") == outcome).select(*ID_IN_LOAD).distinct()
+        return join_groups(batch, chosen, ID_IN_LOAD, "left_semi")
+
     concurrently(
         history.spark,
-        lambda: history.append(outcomes.where("outcome = 'inserted'")),
-        lambda: merge_insert_only(quarantine, outcomes.where("outcome = 'quarantined'"), list(HISTORY_COLUMNS)),
+        lambda: history.append(rows_with("inserted")),
+        lambda: merge_insert_only(quarantine, rows_with("quarantined"), list(HISTORY_COLUMNS)),
     )
     return outcomes
 
@@ -157,19 +159,14 @@ def merge_loads_with_reverts(history: Table, batch: DataFrame) -> DataFrame:
 
 
 def _changed_versions(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    newest = stored.groupBy("id").agg(F.max_by("hashed", "ingestion_date").alias("_newest"))
-    seen = stored.selectExpr("id", "hashed", "true AS _seen").distinct()
-    # Accepted loads hold an id once each, so these windows span at most one row per load.
-    previous = "coalesce(lag(hashed) OVER (PARTITION BY id ORDER BY ingestion_date), _newest)"
-    again = "row_number() OVER (PARTITION BY id, hashed ORDER BY ingestion_date) > 1"
-    changed = (
-        join_groups(loads, newest, ["id"], "left")
-        .withColumns({"_previous": F.expr(previous), "_again": F.expr(again)})
-        .where("NOT hashed <=> _previous")
-    )
-    return join_groups(changed, seen, ["id", "hashed"], "left").selectExpr(
-        *HISTORY_COLUMNS, "_again OR _seen IS NOT NULL AS is_revert"
+    sightings = stored.selectExpr(*ID_IN_LOAD, "hashed", "false AS pending").union(
+        loads.selectExpr(*ID_IN_LOAD, "hashed", "true")
     )
+    order = [F.asc("pending"), F.asc("ingestion_date"), F.asc("hashed")]
+    in_turn = with_position(sightings, ["id"], order, "turn", lambda ids: {"newest": F.lag("hashed").over(ids)})
+    repeats = with_position(in_turn, ["id", "hashed"], order, "sighting", sized_like=sightings)
+    changed = repeats.where("pending AND NOT hashed <=> newest").selectExpr(*ID_IN_LOAD, "sighting > 1 AS is_revert")
+    return join_groups(loads, changed, ID_IN_LOAD)
 
 
 def _rows_of(batch: DataFrame, loads: Iterable[LoadReport]) -> DataFrame:

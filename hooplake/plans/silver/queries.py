@@ -34,8 +34,7 @@ def silver_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each pending row in a merge that sets conflicting ids aside."""
     quarantine = history.history_table(spark, scratch_folder(spark, "quarantine"))
     table = _imported_history(spark, data_dir)
-    outcomes = history.merge_loads_with_quarantine(table, quarantine, silver_batch(spark, data_dir))
-    return outcomes.select("ingestion_date", "id", "source_key", "hashed", "outcome")
+    return history.merge_loads_with_quarantine(table, quarantine, silver_batch(spark, data_dir))
 
 
 def silver_merge_reverts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ WITH held AS (
     FROM steps JOIN held ON held.game_season = steps.game_season AND held.snapshot_date = steps.previous_date
 )
 SELECT game_season, snapshot_date, previous_date, id,
-       CASE WHEN older.records IS NULL THEN 'added' WHEN newer.records IS NULL THEN 'removed' ELSE 'changed' END AS change
+       CASE WHEN older.records IS NULL THEN 'added'
+            WHEN newer.records IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
 FROM newer FULL JOIN older USING (game_season, snapshot_date, previous_date, id)
 WHERE older.records IS DISTINCT FROM newer.records

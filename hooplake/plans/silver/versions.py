@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.clock import LEAGUE_OFFICE_ZONE, wall_clock
 from hooplake.operators.ordering import with_position
 from hooplake.operators.ranking import first_per_key
+from hooplake.operators.skew import keeping_together
 from hooplake.schemas import SUMMED_STATS
 
 LINE_KEY = ("player_id", "game_id")
@@ -22,6 +23,11 @@ def current_lines(history: DataFrame) -> DataFrame:
     return first_per_key(history, LINE_KEY, newest_first())
 
 
+def current_lines_by(history: DataFrame, key: str) -> DataFrame:
+    """`current_lines`, laid out so that summing them by `key`, player or game, takes no second shuffle."""
+    return keeping_together(history, key, current_lines)
+
+
 def version_intervals(history: DataFrame) -> DataFrame:
     """Number each line's versions, and give each the half-open period in which it was current."""
     numbered = with_position(

@@ -1,4 +1,4 @@
-"""Writing and moving many files at once, on the executors."""
+"""Handling many files at once. Writes and moves run on the executors."""
 
 import posixpath
 import sys
@@ -8,9 +8,9 @@ from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.sources.storage import Storage
 
@@ -18,6 +18,13 @@ from hooplake.sources.storage import Storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly in `folder`, including the empty ones that Spark's own listing passes over."""
+    file_system, root = FileSystem.from_uri(_uri(spark, folder))
+    entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
+    return [entry.base_name for entry in entries if entry.is_file]
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to its `file_path` below `folder`."""
     _for_each_row(files.select("file_path", "content"), folder, _write)
@@ -50,10 +57,13 @@ def _move(file_system: FileSystem, root: str, file_path: str, subfolder: str) ->
     file_system.move(f"{root}/{file_path}", next(filter(is_free, names)))
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    scheme, location = Storage(spark).qualified(folder).split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+
+
 def _for_each_row(rows: DataFrame, folder: str, action: Callable[..., None]) -> None:
-    scheme, location = Storage(rows.sparkSession).qualified(folder).split(":", 1)
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
-    done = rows.mapInArrow(partial(_run_task, uri, action), "files bigint")
+    done = rows.mapInArrow(partial(_run_task, _uri(rows.sparkSession, folder), action), "files bigint")
     done.write.format("noop").mode("append").save()
 
 

@@ -1,6 +1,5 @@
 """Finishing, after a stop, a change that takes more than one file operation."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -22,12 +21,12 @@ class Journal:
 
     def run(self, describe: Callable[[str], None], note: str = "") -> None:
         """Let `describe` fill a new entry folder, then make the change and drop the entry."""
-        entry = f"{self._folder}/{uuid.uuid4().hex}"
+        entry = self._storage.working_folder(self._folder)
         describe(entry)
         self._storage.write_text(f"{entry}/_DRAFT", note)
         self._storage.move(f"{entry}/_DRAFT", f"{entry}/_READY")
         self._finish(entry, note)
-        self._storage.discard_own(entry)
+        self._storage.discard(entry)
 
     def resume(self) -> None:
         """Finish what earlier runs began. Their entries are marked as applied and left in place."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hooplake.functions.documents import is_object_array, object_array
 from hooplake.schemas import RECORD_TYPES
-from hooplake.sources.file_tasks import move_files
+from hooplake.sources.file_tasks import file_names, move_files
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage
 from hooplake.workspace import small_frame
@@ -65,7 +65,7 @@ class LandingFolder:
 
     def pending(self) -> DataFrame:
         """The `file_path` and `dataset` of the files that wait to be loaded."""
-        names = [(name,) for name in Storage(self.spark).file_names(self.path) if name[0] not in "_."]
+        names = [(name,) for name in file_names(self.spark, self.path) if name[0] not in "_."]
         return route_files(small_frame(self.spark, names, "file_path string")).where("dataset != 'ignored'")
 
     def contents(self) -> DataFrame:
@@ -73,8 +73,9 @@ class LandingFolder:
         return self._whole_files(self.spark.read)
 
     def arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The same files as a stream."""
-        return self._whole_files(self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch))
+        """The same files as a stream, also those that are copied in with an old modification time."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        return self._whole_files(reader)
 
     def move(self, moves: DataFrame) -> None:
         """Move each `file_path` into its `subfolder`: all of them, if need be after a restart."""

@@ -86,13 +86,17 @@ def recorded_source(request_log: DataFrame) -> PageSource:
 
     The source answers page 0 with page 1, so either may supply the first page.
     """
-    numbered = request_log.withColumn("page", F.expr("IF(page = 0, 1, page)"))
-    last = first_per_key(numbered, PAGE_KEY, [F.desc("run_no"), page_envelope().isNull().asc(), F.desc("request_id")])
-    # Bodies compress far too well for a file size to show that they would fit a broadcast.
-    answers = last.select(*PAGE_KEY, *Answer._fields).hint("merge")
+    answers = request_log.withColumn("page", F.expr("IF(page = 0, 1, page)"))
+    preference = [F.desc_nulls_last("run_no"), page_envelope().isNull().asc(), F.desc("request_id")]
+
+    def with_answers(requests: DataFrame) -> DataFrame:
+        # A bare request ranks last, and stands for a page that was never answered.
+        offers = union_batches([requests, join_groups(answers, requests, PAGE_KEY, "left_semi")])
+        return first_per_key(offers, PAGE_KEY, preference).select(*PAGE_KEY, *Answer._fields)
+
     return PageSource(
         fetch=lambda request: Answer(*(request[field] for field in Answer._fields)),
-        prepare=lambda requests: join_groups(requests, answers, PAGE_KEY, "left"),
+        prepare=with_answers,
         wait_until=lambda instant: instant,
     )
 
@@ -124,28 +128,29 @@ def download(
     """
     lanes = min(lanes, calls_per_minute)
     gap = math.ceil(60_000 / (calls_per_minute // lanes)) / 1000
-    logs = []
-    requests = downloads.select(*DOWNLOAD_KEY).distinct().selectExpr("*", "1 AS page", "true AS is_probe")
-    while True:
+    logs: list[DataFrame] = []
+
+    def ask(requests: DataFrame) -> DataFrame:
+        nonlocal not_before
         lane = partial(_run_lane, source.fetch, source.wait_until, not_before, gap)
         prepared = source.prepare(requests).withColumn("per_page", F.lit(per_page))
         answered = prepared.repartition(lanes).mapInArrow(lane, _ANSWERED).withColumn("envelope", page_envelope())
-        log = materialize(
-            answered.withColumns({"total": announced_pages(F.col("envelope")), "failed": F.isnull("envelope")})
-            .drop("envelope")
-        )
-        logs.append(log)
-        if not skip_failed and (failure := log.where("failed").select(*PAGE_KEY, "http_status", "error").first()):
+        verdict = {"total": announced_pages(F.col("envelope")), "failed": F.isnull("envelope")}
+        logs.append(log := materialize(answered.withColumns(verdict).drop("envelope")))
+        first_failure = f"min(struct({', '.join(PAGE_KEY)}, http_status, error)) FILTER (WHERE failed)"
+        last_call, failure = log.selectExpr("max(asked_at)", first_failure).first()
+        if failure and not skip_failed:
             raise FailedPageError(str(failure.asDict()))
+        not_before = last_call or not_before
+        return log
 
-        last_page = f"int(coalesce(total, least(page + 1, {probes})))"
-        leads_on = f"is_probe AND {last_page} > page"
-        not_before, goes_on = log.selectExpr("max(asked_at)", f"bool_or({leads_on})").first()
-        if not goes_on:
+    unsized = downloads.select(*DOWNLOAD_KEY).distinct()
+    for page in range(1, probes + 1):
+        unsized = ask(unsized.withColumn("page", F.lit(page))).where("total IS NULL").select(*DOWNLOAD_KEY)
+        if unsized.isEmpty():
             break
-        requests = log.where(leads_on).selectExpr(
-            *DOWNLOAD_KEY, f"explode(sequence(page + 1, {last_page})) AS page", "total IS NULL AS is_probe"
-        )
+    sized = union_batches(logs).where("total > page")
+    ask(sized.selectExpr(*DOWNLOAD_KEY, "explode(sequence(page + 1, int(total))) AS page"))
 
     return union_batches(logs).selectExpr(
         f"xxhash64({', '.join(PAGE_KEY)}, {run_no}) AS request_id",
@@ -158,7 +163,7 @@ def download(
 
 
 _ANSWERED = """
-    feed string, endpoint string, season int, run_date date, page int, is_probe boolean,
+    feed string, endpoint string, season int, run_date date, page int,
     asked_at double, http_status int, error string, body string"""
 
 
@@ -172,7 +177,7 @@ def _run_lane(
     added = pa.schema({"asked_at": pa.float64(), "http_status": pa.int32(), "error": pa.string(), "body": pa.string()})
     asked_at = wait_until(not_before)
     for batch in batches:
-        schema = pa.unify_schemas([batch.select([*PAGE_KEY, "is_probe"]).schema, added])
+        schema = pa.unify_schemas([batch.select(list(PAGE_KEY)).schema, added])
         for request in batch.to_pylist():
             asked_at = wait_until(asked_at + gap)
             try:

@@ -40,12 +40,15 @@ def scattered(waves: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(waves))
 
 
-def chronological(rows: DataFrame, waves: int, day: str, *columns: str) -> Column:
-    """A wave for each row that never falls as `day` rises. Given `columns`, a day may straddle waves."""
-    day_number = F.unix_date(F.to_date(day))
-    first, last = rows.select(F.zeroifnull(F.min(day_number)), F.zeroifnull(F.max(day_number))).first()
-    within_day = scattered(waves, *columns) if columns else 0
-    return F.floor(((day_number - first) * waves + within_day) / (last - first + 1))
+def chronological(rows: DataFrame, waves: int, time: str, unit: str, *columns: str) -> Column:
+    """A wave for each row that never falls as `time` rises from one `unit` to the next.
+
+    Given `columns`, the rows of one unit are scattered by them and may straddle two waves.
+    """
+    tick = F.expr(f"timestampdiff({unit}, TIMESTAMP_NTZ '0001-01-01', to_timestamp_ntz({time}))")
+    first, last = rows.select(F.zeroifnull(F.min(tick)), F.zeroifnull(F.max(tick))).first()
+    within_tick = scattered(waves, *columns) if columns else 0
+    return F.floor(((tick - first) * waves + within_tick) / (last - first + 1))
 
 
 class TableReplay:

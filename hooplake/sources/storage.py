@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._working_folders: set[str] = set()
 
     def _locate(self, path: str):
         location = self._path_class(path)
@@ -27,18 +30,11 @@ class Storage:
         file_system, location = self._locate(pattern)
         return bool(file_system.globStatus(location))
 
-    def file_names(self, folder: str) -> list[str]:
-        """The files directly in `folder`, empty and hidden ones included."""
-        return sorted(entry.getPath().getName() for entry in self._list(folder) if entry.isFile())
-
     def folder_names(self, folder: str) -> list[str]:
-        """The folders directly in `folder`."""
-        entries = self._list(folder)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-
-    def _list(self, folder: str):
+        """The folders directly in `folder`, if it exists."""
         file_system, location = self._locate(folder)
-        return file_system.listStatus(location) if file_system.exists(location) else []
+        entries = file_system.listStatus(location) if file_system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def make_folder(self, folder: str) -> None:
         file_system, location = self._locate(folder)
@@ -70,7 +66,14 @@ class Storage:
         finally:
             stream.close()
 
-    def discard_own(self, folder: str) -> None:
-        """Remove a uniquely named working folder that the caller has itself just written."""
+    def working_folder(self, parent: str) -> str:
+        """A new path below `parent`, which `discard` may remove again."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._working_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove one of this object's own working folders. Any other path raises KeyError."""
+        self._working_folders.remove(folder)
         file_system, location = self._locate(folder)
         file_system.delete(location, True)

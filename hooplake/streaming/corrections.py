@@ -47,29 +47,35 @@ class CorrectedTotals:
         self._log = Table(spark, f"{folder}/changes", logged.schema, ["batch_id"])
         nothing = self._signed_amounts(self._log.read([]))
         self._amounts = [name for name in nothing.columns if name not in group]
-        self.table = Table(spark, f"{folder}/totals", finish(nothing.selectExpr("*", "0L AS batch_id")).schema, group[:1])
+        self.table = Table(
+            spark, f"{folder}/totals", finish(nothing.selectExpr("*", "0L AS batch_id")).schema, group[:1]
+        )
 
     def writer(self) -> DataStreamWriter:
-        return self._versions.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self._folder}/progress")
+        return self._versions.writeStream.foreachBatch(self.apply).option(
+            "checkpointLocation", f"{self._folder}/progress"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Repeating the last batch, whole or from the middle, changes nothing."""
         self.table.recover()
+        if not self.table.read().where(F.col("batch_id") == batch_id).isEmpty():
+            return
         self._log.overwrite(self._changes(batch, batch_id))
         amounts = self._signed_amounts(self._log.read([(batch_id,)]))
         partitions = self.table.partitions_of(amounts)
-        stored = self.table.read(partitions).selectExpr(*amounts.columns, "batch_id")
-        # A stored row that bears this batch's id has its changes in it already.
-        totals = [
-            F.expr(f"IF(max(batch_id) = {batch_id}, max_by({name}, batch_id), sum({name})) AS {name}")
-            for name in self._amounts
-        ]
-        updated = union_batches([stored, amounts]).groupBy(*self._group).agg(*totals).where("n_versions > 0")
+        updated = (
+            amounts.union(self.table.read(partitions).selectExpr(*amounts.columns))
+            .groupBy(*self._group)
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in self._amounts))
+            .where("n_versions > 0")
+        )
         self.table.rewrite(partitions, self._finish(updated.selectExpr("*", f"{batch_id}L AS batch_id")))
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         logged = self._log.read().where(f"batch_id < {batch_id} AND sign = 1")
-        rivals = union_batches([join_groups(logged, batch.select(*self._key), self._key, "left_semi"), batch])
+        challenged = join_groups(logged, batch.select(*self._key).distinct(), self._key, "left_semi")
+        rivals = union_batches([challenged, batch])
         values = [name for name in batch.columns if name not in self._key]
         newest = f"min_by(struct({', '.join(values)}), struct({', '.join(self._precedence)}, batch_id IS NULL))"
         return (

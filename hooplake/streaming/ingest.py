@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hooplake.functions.documents import page_envelope
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.ranking import first_per_key
+from hooplake.operators.skew import thin_repeats
 from hooplake.plans.silver.batch import as_history_rows, listed_teams, typed_stats
 from hooplake.sources.landing import LandingFolder, file_records
 from hooplake.sources.table import Table
@@ -30,10 +31,11 @@ def store_versions(
     Each stream must deliver its days in ascending order. Records then wait in the join only until
     both streams have moved on to a later day. One player's stats are spread over `shards` join keys.
     """
-    midnight = F.timestamp_seconds(F.unix_date("snapshot_date").cast("bigint") * 86_400)
+    # Days are counted from the year 1, because a new stream takes anything before 1970 for late.
+    day = F.expr("timestamp_seconds(86400L * (1 + datediff(snapshot_date, DATE '0001-01-01')))")
 
     def by_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("midnight", midnight).withWatermark("midnight", "1 hour")
+        return thin_repeats(rows).withColumn("day", day).withWatermark("day", "1 hour")
 
     lines = by_day(typed_stats(stats)).withColumn("shard", F.expr(f"int(pmod(xxhash64(id, game_id), {shards}))"))
     teams = (
@@ -42,7 +44,7 @@ def store_versions(
         .dropDuplicates()
         .withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
     )
-    versions = as_history_rows(lines.join(teams, ["midnight", "player_id", "shard"]))
+    versions = as_history_rows(lines.join(teams, ["day", "player_id", "shard"]))
     arrivals = LoopState(history.spark, "arrived-versions")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
@@ -75,7 +77,9 @@ def watch_requests(requests: DataFrame, health: Table, checkpoint: str, calls_pe
     No request is too late, so there is no watermark. The state is one small row per minute,
     whatever the traffic. Batches carry totals and not increments, so a replayed one does no harm.
     """
-    minute = F.expr("timestampadd(MINUTE, 60 * hour(requested_at) + minute(requested_at), to_timestamp_ntz(date(requested_at)))")
+    minute = F.expr(
+        "timestampadd(MINUTE, 60 * hour(requested_at) + minute(requested_at), to_timestamp_ntz(date(requested_at)))"
+    )
     minutes = (
         requests.groupBy(minute.alias("minute_start"))
         .agg(

@@ -26,7 +26,7 @@ def stream_ingest_once(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     folder = scratch_folder(spark, "ingest")
     archive = read_input(spark, data_dir, "landing_files")
     landing = LandingFolder(spark, f"{folder}/landing")
-    wave_of_file = chronological(archive, waves, "modified_at")
+    wave_of_file = chronological(archive, waves, "modified_at", "SECOND")
     for wave in range(waves):
         restore_files(archive.where(wave_of_file == wave), landing)
         drain(ingest.ingest_files(landing, "stats", f"{folder}/raw", f"{folder}/progress"))
@@ -44,7 +44,8 @@ def stream_silver_versions(spark: SparkSession, data_dir: str, waves: int = WAVE
     stat_records, player_records = read_snapshots(spark, data_dir)
 
     def in_date_order(records: DataFrame, name: str) -> TableReplay:
-        return TableReplay(records, chronological(records, waves, "snapshot_date", "record.id"), f"{folder}/{name}")
+        wave = chronological(records, waves, "snapshot_date", "DAY", "record.id")
+        return TableReplay(records, wave, f"{folder}/{name}")
 
     stats, players = concurrently(
         spark, lambda: in_date_order(stat_records, "stats"), lambda: in_date_order(player_records, "players")
@@ -58,7 +59,7 @@ def stream_silver_versions(spark: SparkSession, data_dir: str, waves: int = WAVE
 def stream_player_gold(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The live player table after the whole history has streamed in, in no particular order."""
     folder = scratch_folder(spark, "live-players")
-    replay = _history_replay(spark, data_dir, waves, folder)
+    replay = _shuffled(read_history(spark, data_dir).select(*seasons.PLAYER_INPUT), waves, folder)
     live = seasons.live_player_stats(replay.stream(), folder)
     _play(live.writer(), waves, replay)
     return live.table.read().select(*PLAYER_SEASON, "gp", "mpg", "ppg", "per")
@@ -67,7 +68,7 @@ def stream_player_gold(spark: SparkSession, data_dir: str, waves: int = WAVES) -
 def stream_team_wins(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The live standings after the whole history has streamed in, in no particular order."""
     folder = scratch_folder(spark, "live-standings")
-    replay = _history_replay(spark, data_dir, waves, folder)
+    replay = _shuffled(read_history(spark, data_dir).select(*seasons.GAME_INPUT), waves, folder)
     live = seasons.live_standings(replay.stream(), folder)
     _play(live.writer(), waves, replay)
     return live.table.read().select("game_season", "team_id", "wins", "losses")
@@ -82,8 +83,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, waves: int = WAVES)
     return health.read().drop("day")
 
 
-def _history_replay(spark: SparkSession, data_dir: str, waves: int, folder: str) -> TableReplay:
-    return TableReplay(read_history(spark, data_dir), scattered(waves, "id", "ingestion_date"), f"{folder}/input")
+def _shuffled(history: DataFrame, waves: int, folder: str) -> TableReplay:
+    return TableReplay(history, scattered(waves, "id", "ingestion_date"), f"{folder}/input")
 
 
 def _play(writer: DataStreamWriter, waves: int, *inputs: TableReplay) -> None:

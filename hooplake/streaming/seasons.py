@@ -1,7 +1,6 @@
 """Season tables that follow a stream of history rows, corrections included."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hooplake.plans.gold.games import SCORELINE, by_side, is_decided
 from hooplake.plans.gold.players import PLAYER_SEASON, measures, with_player_name
@@ -12,6 +11,13 @@ from hooplake.streaming.corrections import CorrectedTotals
 # Smallest first: the latest load, then the smallest id, with a null id last.
 NEWEST_FIRST = ("TIMESTAMP_NTZ '1970-01-01' - ingestion_date", "id IS NULL", "id")
 
+# The columns of the history that each table needs.
+PLAYER_INPUT = (
+    *LINE_KEY, "id", "ingestion_date", "game_season",
+    "team_full_name_current", "player_first_name", "player_last_name", *SUMMED_STATS,
+)
+GAME_INPUT = ("game_id", "id", "ingestion_date", "game_season", "game_status", *SCORELINE)
+
 
 def live_player_stats(history: DataFrame, folder: str) -> CorrectedTotals:
     """Games, minutes, points and efficiency per player-season."""
@@ -32,7 +38,13 @@ def live_player_stats(history: DataFrame, folder: str) -> CorrectedTotals:
 
     versions = with_player_name(history).selectExpr(*PLAYER_SEASON, "game_id", "id", "ingestion_date", *SUMMED_STATS)
     return CorrectedTotals(
-        versions, folder, key=LINE_KEY, precedence=NEWEST_FIRST, group=PLAYER_SEASON, contribute=contribute, finish=finish
+        versions,
+        folder,
+        key=LINE_KEY,
+        precedence=NEWEST_FIRST,
+        group=PLAYER_SEASON,
+        contribute=contribute,
+        finish=finish,
     )
 
 
@@ -41,11 +53,16 @@ def live_standings(history: DataFrame, folder: str) -> CorrectedTotals:
 
     def contribute(games: DataFrame) -> DataFrame:
         sides = by_side(games.where(is_decided()))
-        return sides.selectExpr("game_season", "team_id", "sign", "int(margin > 0) AS wins", "int(margin < 0) AS losses")
+        return sides.selectExpr(
+            "game_season", "team_id", "sign", "int(margin > 0) AS wins", "int(margin < 0) AS losses"
+        )
 
-    versions = history.where(F.col("game_id").isNotNull()).select(
-        "game_id", "id", "ingestion_date", "game_season", "game_status", *SCORELINE
-    )
+    versions = history.where("game_id IS NOT NULL").select(*GAME_INPUT)
     return CorrectedTotals(
-        versions, folder, key=["game_id"], precedence=NEWEST_FIRST, group=["game_season", "team_id"], contribute=contribute
+        versions,
+        folder,
+        key=["game_id"],
+        precedence=NEWEST_FIRST,
+        group=["game_season", "team_id"],
+        contribute=contribute,
     )

@@ -63,16 +63,17 @@ class LoopState:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
+        self._storage = Storage(spark)
         self._folder = scratch_folder(spark, purpose)
-        self._passes = 0
+        self._newest: str | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Store `df` as the new state. What the previous call returned can no longer be read."""
-        path = f"{self._folder}/{self._passes}"
+        path = self._storage.working_folder(self._folder)
         df.write.parquet(path)
-        if self._passes:
-            Storage(self._spark).discard_own(f"{self._folder}/{self._passes - 1}")
-        self._passes += 1
+        if self._newest:
+            self._storage.discard(self._newest)
+        self._newest = path
         return self._spark.read.schema(df.schema).parquet(path)
 
 

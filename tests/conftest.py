@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from hooplake.operators.ordering import GROUP_ROWS_SETTING
+from hooplake.operators.skew import GROUP_ROWS_SETTING
 from hooplake.session import build_session
 from tests import odd_league, samples
 

@@ -32,7 +32,16 @@ RAW_MINUTES = ["07", " 7 ", "12.7", "34:12", "", "DNP", None, "-3", "+4", ".5",
 RAW_PERCENTAGES = [0.285, 0.005, 999.995, 9999.0, -0.001, 1e-7, None]
 DAMAGED_ARRAYS = ["", "[", '[{"id": 1},', '{"id": 1}', '[{"id": 1}] x', '[{"id": 1}][]', "[{'id': 1}]", "null"]
 FOREIGN_ARRAYS = ["[1]", "[null]", '["{}"]', '[{"id": 1}, 2]', '[[{"id": 1}]]']
-DAMAGED_PAGES = [None, "", "<html>", '{"data": [{"id": 1}]', '{"data": {}}', '{"data": null}', '[{"data": []}]', '{"data": []}}']
+DAMAGED_PAGES = [
+    None,
+    "",
+    "<html>",
+    '{"data": [{"id": 1}]',
+    '{"data": {}}',
+    '{"data": null}',
+    '[{"data": []}]',
+    '{"data": []}}',
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -71,7 +80,10 @@ def _records(rng: random.Random) -> list[dict]:
                 record = stat(len(records) + 1, player, **shots, pts=2 * shots["fgm"] + 2 + shots["ftm"])
                 record |= {name: rng.randint(0, 6) for name in ("ast", "blk", "stl", "turnover", "dreb")}
                 record |= {"reb": record["dreb"] + 1, "min": str(rng.randint(0, 35)), "fg_pct": 0.5, "game": about}
-                record["player"] |= {"first_name": "Tavrin" if player < 2 else None, "last_name": LAST_NAMES[player % 11]}
+                record["player"] |= {
+                    "first_name": "Tavrin" if player < 2 else None,
+                    "last_name": LAST_NAMES[player % 11],
+                }
                 record["team"] = {
                     "id": team,
                     "full_name": TEAM_NAMES[team][0],
@@ -157,11 +169,16 @@ def _players_of_day(rng: random.Random, n: int) -> list[dict]:
 
 def _drifting(rng: random.Random, records: list[dict]) -> list[dict]:
     drifts = [{"min": 12}, {"extra": {"a.b": {"deep": [1], "none": {}}, "": True}}, {"ID": 5}, {"pts": "many"}]
-    return [record | rng.choice(drifts) if record["id"] and record["id"] % 20 == 0 and records.count(record) == 1 else record for record in records]
+    unrepeated = [record for record in records if records.count(record) == 1]
+    drifting = [record for record in unrepeated if record["id"] and record["id"] % 20 == 0]
+    return [record | rng.choice(drifts) if record in drifting else record for record in records]
 
 
 def _files(rng: random.Random, records: list[dict]) -> list[dict]:
-    files = {"processed/old-season2023.json": (0, json.dumps(records[:2])), "lone-season2023.json": (9, json.dumps(records[:2]))}
+    files = {
+        "processed/old-season2023.json": (0, json.dumps(records[:2])),
+        "lone-season2023.json": (9, json.dumps(records[:2])),
+    }
     for n in (1, 2, 4):
         stats = _drifting(rng, _stats_of_day(rng, records, n))
         names = [f"a-season2023-{n}.json", f"_b season+%41:é[{n}].json.gz", f".json-season-{n}"]
@@ -187,7 +204,9 @@ def _pages(rng: random.Random, records: list[dict]) -> list[dict]:
         requests += [{"run_date": day(n), "run_no": 2, "page": page, "body": body} for page, body in enumerate(pages)]
         requests.append({"run_date": day(n), "body": page_body([stat(1, pts=99)], 3)})
         requests.append({"run_date": day(n), "page": 2, "http_status": 429, "body": pages[2]})
-        requests.append({"run_date": day(n), "endpoint": "players", "season": None, "body": page_body(_players_of_day(rng, n))})
+        requests.append(
+            {"run_date": day(n), "endpoint": "players", "season": None, "body": page_body(_players_of_day(rng, n))}
+        )
     unusual = [page_body([], total) for total in (0, -1, 5, "2", 2.5, None)] + ['{"data": [null, 5, "a\\nb", [1], {}]}']
     for body in 5 * [*DAMAGED_PAGES, *unusual]:
         requests.append(

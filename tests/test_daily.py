@@ -89,13 +89,28 @@ def test_files_are_loaded_and_reported_from_the_command_line(spark, tmp_path):
     report = ["report", *root, "--season", "2023", "--team", "Team 1"]
     assert main([*report, "--player", "Player 2", "--out", str(tmp_path / "out")], spark) == 0
     saved = {path.name: pq.read_table(path) for path in (tmp_path / "out").iterdir()}
-    assert {name: len(part) for name, part in saved.items()} == {"inefficient_players": 1, "roster": 2, "benchmarks": 3, "career": 1}
+    assert {name: len(part) for name, part in saved.items()} == {
+        "inefficient_players": 1,
+        "roster": 2,
+        "benchmarks": 3,
+        "career": 1,
+    }
     assert saved["inefficient_players"]["player"].to_pylist() == ["Player 1"]
 
 
 def test_a_refused_load_shows_in_the_exit_status(spark, tmp_path):
-    pq.write_table(arrow_table("api_pages", request_log(*pages_of(1, stat(1), stat(1, pts=0)))), tmp_path / "log.parquet")
-    command = ["refresh", "--root", str(tmp_path), "--run-date", str(day(1)), "--request-log", str(tmp_path / "log.parquet")]
+    pq.write_table(
+        arrow_table("api_pages", request_log(*pages_of(1, stat(1), stat(1, pts=0)))), tmp_path / "log.parquet"
+    )
+    command = [
+        "refresh",
+        "--root",
+        str(tmp_path),
+        "--run-date",
+        str(day(1)),
+        "--request-log",
+        str(tmp_path / "log.parquet"),
+    ]
     assert main(command, spark) == LOAD_REFUSED
     assert (tmp_path / "bronze" / "refused").exists()
     assert not (tmp_path / "silver").exists()

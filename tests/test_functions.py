@@ -2,7 +2,6 @@ import hashlib
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from hooplake.functions.casts import lenient_cast
@@ -41,7 +40,8 @@ def test_local_stamps_run_backwards_when_daylight_saving_ends_but_utc_stamps_do_
     earlier = datetime(2023, 11, 5, 7, 45)
     later = datetime(2023, 11, 5, 10, 15, tzinfo=timezone(timedelta(hours=2)))
     stamps = [ingestion_stamp(at, zone) for zone in ("UTC", "America/Edmonton") for at in (earlier, later)]
-    assert [f"{stamp:%H:%M}" for stamp in spark.range(1).select(*stamps).first()] == ["07:45", "08:15", "01:45", "01:15"]
+    shown = [f"{stamp:%H:%M}" for stamp in spark.range(1).select(*stamps).first()]
+    assert shown == ["07:45", "08:15", "01:45", "01:15"]
 
 
 def test_a_default_stamp_is_the_same_in_every_action(spark):

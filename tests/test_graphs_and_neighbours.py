@@ -5,7 +5,7 @@ import pytest
 
 from hooplake.operators.components import connected_components
 from hooplake.operators.neighbours import nearest_neighbours
-from hooplake.operators.ordering import GROUP_ROWS_SETTING
+from hooplake.operators.skew import GROUP_ROWS_SETTING
 from hooplake.workspace import small_frame
 from tests.compare import assert_same_rows, rows
 
@@ -25,14 +25,18 @@ def profiles(spark, prefix, points):
 
 def brute_force(seekers, candidates, k):
     for n, point in enumerate(seekers):
-        ranked = sorted(zip(np.linalg.norm(candidates - point, axis=1).tolist(), (f"c{m}" for m in range(len(candidates)))))
+        ranked = sorted(
+            zip(np.linalg.norm(candidates - point, axis=1).tolist(), (f"c{m}" for m in range(len(candidates))))
+        )
         yield from ((f"s{n}", place, name, distance) for place, (distance, name) in enumerate(ranked[:k], 1))
 
 
 RNG = np.random.default_rng(3)
 LAYOUTS = {
     "scattered, with far outliers": (RNG.standard_cauchy((400, 5)), RNG.normal(size=(4000, 5))),
-    "mostly equal profiles": (RNG.integers(0, 3, (300, 3)), RNG.integers(0, 5, (900, 3)) * RNG.integers(0, 2, (900, 1))),
+    "mostly equal profiles": (
+        RNG.integers(0, 3, (300, 3)), RNG.integers(0, 5, (900, 3)) * RNG.integers(0, 2, (900, 1))
+    ),
     "all seekers in one spot": (np.zeros((1500, 2)), RNG.normal(size=(300, 2))),
     "fewer candidates than wanted": (RNG.normal(size=(5, 2)), RNG.normal(size=(2, 2))),
 }

@@ -38,7 +38,8 @@ def batch(spark, days):
 
 
 def test_records_that_are_equal_after_typing_come_once(spark):
-    assert rows(batch(spark, {1: [stat(1, min="07"), stat(1, min="7.5")]}), "id", "min", "source_key") == [("1", 7, "1|1")]
+    typed = batch(spark, {1: [stat(1, min="07"), stat(1, min="7.5")]})
+    assert rows(typed, "id", "min", "source_key") == [("1", 7, "1|1")]
 
 
 def test_unlisted_players_drop_out_unless_kept_and_a_stamp_can_be_given(spark):

@@ -75,8 +75,8 @@ def test_elo_matches_it_also_when_three_teams_meet_daily_for_months(spark, tmp_p
 
 def test_player_impacts_come_within_one_percent_of_the_least_loss(spark, data_dir):
     impacts = queries.adjusted_player_impact(spark, data_dir).toPandas().set_index(["game_season", "player_id"])
-    played = sql_frame(data_dir, "latest_stat_lines")[["game_id", "team_id", "player_id", "min"]].dropna().query("min > 0")
-    lines = played.merge(sql_frame(data_dir, "decided_sides"))
+    played = sql_frame(data_dir, "latest_stat_lines")[["game_id", "team_id", "player_id", "min"]].dropna()
+    lines = played.query("min > 0").merge(sql_frame(data_dir, "decided_sides"))
     towards_home = np.where(lines["side"] == "home", 1.0, -1.0)
     lines = lines.assign(weight=towards_home * lines["min"] / 48, margin=towards_home * lines["margin"])
     totals = lines.groupby(["game_season", "player_id"])["min"].agg(["count", "sum"])
@@ -92,7 +92,8 @@ def test_player_impacts_come_within_one_percent_of_the_least_loss(spark, data_di
 
 def test_home_win_odds_match_newtons_method(spark, data_dir):
     stats = ["reb", "ast", "turnover", "fgm", "fga"]
-    totals = sql_frame(data_dir, "latest_stat_lines").groupby(["game_id", "team_id"])[stats].sum(min_count=1).astype(float)
+    lines = sql_frame(data_dir, "latest_stat_lines")
+    totals = lines.groupby(["game_id", "team_id"])[stats].sum(min_count=1).astype(float)
     totals["shooting"] = 100 * totals.pop("fgm") / totals.pop("fga").replace(0, np.nan)
     sides = sql_frame(data_dir, "decided_sides").join(totals, on=["game_id", "team_id"]).set_index(["side", "game_id"])
     edges = (sides.loc["home"][totals.columns] - sides.loc["visitor"][totals.columns]).dropna()
@@ -157,8 +158,17 @@ def test_archetypes_are_as_tight_as_the_best_of_ten_k_means_runs(spark, data_dir
 
 
 def player_seasons(spark, n, kinds):
-    fixed = ["2023 AS game_season", "'' AS team_full_name_current", "'' AS player", "9 AS gp", "20D AS mpg", "id AS per"]
-    return spark.range(n).selectExpr("id AS player_id", *fixed, *(f"double(id % {kinds}) AS {m}" for m in STYLE_METRICS))
+    fixed = [
+        "2023 AS game_season",
+        "'' AS team_full_name_current",
+        "'' AS player",
+        "9 AS gp",
+        "20D AS mpg",
+        "id AS per",
+    ]
+    return spark.range(n).selectExpr(
+        "id AS player_id", *fixed, *(f"double(id % {kinds}) AS {m}" for m in STYLE_METRICS)
+    )
 
 
 @pytest.mark.parametrize("kinds", [1, 5, 6])
@@ -177,7 +187,9 @@ def test_the_efficiency_regression_matches_numpy(spark, data_dir):
     values = core_metrics(data_dir)
     weights, (errors,), *_ = np.linalg.lstsq(np.c_[np.ones(len(values)), values[:, 1:]], values[:, 0])
     fit = queries.efficiency_regression(spark, data_dir).collect()
-    assert {row.term: row.coefficient for row in fit} == pytest.approx(dict(zip(["intercept", *CORE_METRICS[1:]], weights)))
+    assert {row.term: row.coefficient for row in fit} == pytest.approx(
+        dict(zip(["intercept", *CORE_METRICS[1:]], weights))
+    )
     assert (fit[0].n, fit[0].r_squared) == (len(values), pytest.approx(1 - errors / len(values) / values[:, 0].var()))
 
 
@@ -225,7 +237,8 @@ def test_planted_entry_errors_are_flagged_and_little_else(spark):
             minutes = int(rng.integers(5, 40))
             often, seldom = rng.poisson([0.4 * minutes, 0.02 * minutes]).tolist()
             ast, blk = (seldom, often) if player % 2 else (often, seldom)
-            lines[player, game] = line(player, game, **dict.fromkeys(COUNTING_STATS)) | {"min": minutes, "ast": ast, "blk": blk}
+            stats = dict.fromkeys(COUNTING_STATS) | {"min": minutes, "ast": ast, "blk": blk}
+            lines[player, game] = line(player, game, **stats)
     planted = {0: {"blk": 12}, 1: {"ast": 11}, 2: {"ast": 0}, 3: {"ast": 2_000_000_000}, 4: {"blk": 15, "min": None}}
     for player, error in planted.items():
         lines[player, 0] |= {"min": 38, "ast": 1 if player % 2 else 15, "blk": 15 if player % 2 else 1, **error}

@@ -59,7 +59,9 @@ def test_ranks_cross_slices(spark, tiny_tasks, pairs):
         (n, None if value is None else 1 + sum(other > value for other in groups[group]))
         for n, (group, value) in enumerate(pairs)
     ]
-    assert_same_rows(rows(with_rank(numbered(spark, pairs), ["g"], "v", "rank", descending=True), "n", "rank"), expected)
+    assert_same_rows(
+        rows(with_rank(numbered(spark, pairs), ["g"], "v", "rank", descending=True), "n", "rank"), expected
+    )
 
 
 @few_examples

@@ -35,7 +35,12 @@ def test_a_null_stat_counts_as_a_game_for_players_but_not_for_teams(spark):
 
 
 def test_the_newest_version_counts_whole_and_ids_break_ties_as_text(spark):
-    versions = [line(1, 1), line(1, 1, load=2, id="9"), line(1, 1, load=2, id="10", pts=None), line(1, 1, load=2, id=None)]
+    versions = [
+        line(1, 1),
+        line(1, 1, load=2, id="9"),
+        line(1, 1, load=2, id="10", pts=None),
+        line(1, 1, load=2, id=None),
+    ]
     assert rows(current_lines(history(spark, *versions)), "id", "pts") == [("10", None)]
 
 
@@ -72,7 +77,9 @@ def test_cohort_ties_go_to_the_smaller_id_as_text_and_a_renamed_team_takes_two_p
 
 
 def test_being_active_is_strict_and_qualifying_is_inclusive(spark):
-    stats = small_frame(spark, [(1, 9, 2.0), (1, 5, 8.5), (1, 4, 30.0), (1, 9, None)], "game_season int, gp int, mpg double")
+    stats = small_frame(
+        spark, [(1, 9, 2.0), (1, 5, 8.5), (1, 4, 30.0), (1, 9, None)], "game_season int, gp int, mpg double"
+    )
     assert rows(active(stats), "mpg") == [(8.5,), (30.0,)]
     assert rows(qualified(stats), "mpg") == [(8.5,)]
 
@@ -82,7 +89,8 @@ def test_the_median_is_the_whole_leagues_and_a_player_may_be_called_like_the_ext
     stats = small_frame(
         spark,
         [(2023, str(n), 5, 10.0, *player) for n, player in enumerate(players)],
-        "game_season int, player_id string, gp int, mpg double, team_full_name_current string, player string, per double",
+        """game_season int, player_id string, gp int, mpg double,
+           team_full_name_current string, player string, per double""",
     )
     assert rows(inefficient_players(stats, 2023, "Ours"), "per", "median_per") == [(1.0, 6.0), (2.0, 6.0)]
     assert rows(choice_lists(stats, 2023, "Ours")) == [

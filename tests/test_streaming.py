@@ -66,13 +66,23 @@ def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_a
     shown = ["player_id", "game_season", "gp", "ppg"]
     versions.deliver(0)
     drain(live.writer())
-    assert set(rows(live.table.read(), *shown)) == {("1", 2023, 1, 10), ("2", None, 1, 22), ("3", 2023, 1, 22), ("4", 2023, 1, 22)}
+    assert set(rows(live.table.read(), *shown)) == {
+        ("1", 2023, 1, 10),
+        ("2", None, 1, 22),
+        ("3", 2023, 1, 22),
+        ("4", 2023, 1, 22),
+    }
 
     versions.deliver(1)
     drain_and_stop_after(live.writer(), "overwrite")
     drain_and_stop_after(live.writer(), "rewrite")
     drain(live.writer())
-    assert set(rows(live.table.read(), *shown)) == {("1", 2023, 1, 10), ("2", 2023, 1, 22), ("3", 2023, 1, None), ("4", 2023, 2, 12)}
+    assert set(rows(live.table.read(), *shown)) == {
+        ("1", 2023, 1, 10),
+        ("2", 2023, 1, 22),
+        ("3", 2023, 1, None),
+        ("4", 2023, 2, 12),
+    }
 
 
 def test_a_corrected_score_takes_back_the_earlier_result(replay, tmp_path):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hooplake.operators.merge import merge_insert_only, merge_upsert
+from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
 from hooplake.workspace import LoopState, shared_folder, small_frame
 from tests.compare import data_files, rows
@@ -73,12 +74,21 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(table, tmp_path, monkeypat
 
 
 def test_a_loop_keeps_only_its_newest_pass_in_the_shared_folder(spark, setting, tmp_path):
-    with setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False), setting("spark.checkpoint.dir", str(tmp_path)):
+    with (
+        setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False),
+        setting("spark.checkpoint.dir", str(tmp_path)),
+    ):
         loop, state = LoopState(spark, "count"), spark.range(1)
     for _ in range(3):
         state = loop.advance(state.selectExpr("id + 1 AS id"))
     assert rows(state) == [(3,)]
-    assert [path.name for path in tmp_path.glob("count-*/*")] == ["2"]
+    assert len(list(tmp_path.glob("count-*/*"))) == 1
+
+
+def test_only_working_folders_can_be_removed(spark, table):
+    with pytest.raises(KeyError):
+        Storage(spark).discard(table.path)
+    assert table.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
