@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.sources.file_tasks import write_files
@@ -62,9 +62,10 @@ class TableReplay:
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting)
         Storage(self._spark).make_folder(self._delivered)
 
-    def stream(self) -> DataFrame:
-        """The delivered rows, under the table's schema."""
-        return self._spark.readStream.schema(self._schema).parquet(self._delivered, recursiveFileLookup=True)
+    def stream(self, session: SparkSession | None = None) -> DataFrame:
+        """The delivered rows under the table's schema, in the table's own session unless another is given."""
+        reader = (session or self._spark).readStream
+        return reader.schema(self._schema).parquet(self._delivered, recursiveFileLookup=True)
 
     def deliver(self, wave: int) -> None:
         """Let the stream see one more wave."""

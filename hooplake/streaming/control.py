@@ -1,7 +1,35 @@
 """Running streams. The jobs return writers that are ready but not started, so any trigger fits."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+STATE_TUNING = {
+    # State on disk instead of on the heap, uploaded as changes, and in one store per join partition.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No result waits for a watermark, so old state can be dropped with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which to read a stream that keeps state. `spark` itself is unchanged.
+
+    Its own settings win over `STATE_TUNING`. Spark never merges state partitions and commits each
+    one in every batch, so the copy has at most one per core.
+    """
+    session = spark.newSession()
+    for name, value in {**STATE_TUNING, **spark.conf.getAll}.items():
+        if name in STATE_TUNING or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop."""

@@ -15,7 +15,7 @@ from hooplake.sources.inputs import read_history, read_input, read_snapshots
 from hooplake.sources.landing import LandingFolder
 from hooplake.sources.replay import TableReplay, archived_path, chronological, restore_files, scattered
 from hooplake.streaming import ingest, seasons
-from hooplake.streaming.control import drain
+from hooplake.streaming.control import drain, stateful_session
 from hooplake.workspace import concurrently, scratch_folder
 
 WAVES = 3
@@ -51,7 +51,9 @@ def stream_silver_versions(spark: SparkSession, data_dir: str, waves: int = WAVE
         spark, lambda: in_date_order(stat_records, "stats"), lambda: in_date_order(player_records, "players")
     )
     history = history_table(spark, f"{folder}/history")
-    _play(ingest.store_versions(stats.stream(), players.stream(), history, f"{folder}/progress"), waves, stats, players)
+    session = stateful_session(spark)
+    writer = ingest.store_versions(stats.stream(session), players.stream(session), history, f"{folder}/progress")
+    _play(writer, waves, stats, players)
     stored = history.read().select("hashed", "id", "source_key", "ingestion_date")
     return first_per_key(stored, ["hashed"], [F.asc_nulls_last("id"), F.asc("source_key")])
 
@@ -79,7 +81,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, waves: int = WAVES)
     folder = scratch_folder(spark, "fetch-health")
     replay = TableReplay(read_input(spark, data_dir, "api_pages"), scattered(waves, "request_id"), f"{folder}/input")
     health = ingest.health_table(spark, f"{folder}/health")
-    _play(ingest.watch_requests(replay.stream(), health, f"{folder}/progress"), waves, replay)
+    _play(ingest.watch_requests(replay.stream(stateful_session(spark)), health, f"{folder}/progress"), waves, replay)
     return health.read().drop("day")
 
 
