@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.catalog import all_queries
+from hooplake.plans.bronze.pages import completeness
 from hooplake.plans.daily.lake import Lake, refresh
 from hooplake.plans.reports.players import career
 from hooplake.plans.reports.teams import team_report
@@ -21,37 +22,47 @@ from hooplake.sources.paged_api import download, http_source, wanted_downloads
 from hooplake.streaming.control import drain
 from hooplake.streaming.ingest import ingest_files
 
+log = logging.getLogger(__name__)
+
+# Exit statuses of runs that finished but need a look.
 LOAD_REFUSED = 3
+PAGES_MISSING = 4
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is LOAD_REFUSED if a load was refused for repeated ids."""
+    """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hooplake").setLevel(logging.INFO)
     return options.run(spark or build_session(), options) or 0
 
 
-def _download(spark: SparkSession, options: argparse.Namespace) -> None:
+def _download(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch the stats and players pages of a day into the request log."""
-    log = Lake(spark, options.root).request_log
-    earlier_runs = log.read([(options.run_date,)]).agg(F.zeroifnull(F.max("run_no"))).first()[0]
-    wanted = wanted_downloads(spark, options.feeds, options.seasons, options.run_date)
+    day, _ = _run_time(options)
+    request_log = Lake(spark, options.root).request_log
+    earlier_runs = request_log.read([(day,)]).agg(F.zeroifnull(F.max("run_no"))).first()[0]
+    wanted = wanted_downloads(spark, options.feeds, options.seasons, day)
     source = http_source(options.base_url)
-    log.append(download(wanted, source, calls_per_minute=options.calls_per_minute, run_no=earlier_runs + 1))
+    pages = download(wanted, source, calls_per_minute=options.calls_per_minute, run_no=earlier_runs + 1)
+    request_log.append(pages)
+    if incomplete := completeness(pages).where("NOT is_complete").count():
+        log.warning("%d downloads lack pages; their requests are in %s", incomplete, request_log.path)
+    return PAGES_MISSING if incomplete else 0
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land a day's downloaded pages, load them and update the season tables."""
     lake = Lake(spark, options.root)
     pages = spark.read.parquet(options.request_log) if options.request_log else lake.request_log.read()
-    return _status(refresh(spark, options.root, options.run_date, pages))
+    day, at = _run_time(options)
+    return _status(refresh(spark, options.root, day, pages, at))
 
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load and archive the files in a landing folder, and update the season tables."""
     lake = Lake(spark, options.root)
-    reports = load_landed_files(LandingFolder(spark, options.landing), lake.history, options.run_date)
+    reports = load_landed_files(LandingFolder(spark, options.landing), lake.history, *_run_time(options))
     lake.publish_season_tables()
     return _status(reports)
 
@@ -81,6 +92,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data), options.name, options)
 
 
+def _run_time(options: argparse.Namespace) -> tuple[date, datetime | None]:
+    """The day to run, and the present as its stamp unless the day was named."""
+    now = datetime.now(UTC)
+    return (options.run_date, None) if options.run_date else (now.date(), now)
+
+
 def _deliver(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.out:
         result.write.parquet(f"{options.out}/{name}")
@@ -96,7 +113,7 @@ def _status(reports: Sequence[LoadReport]) -> int:
 def _parser() -> argparse.ArgumentParser:
     stored, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--root", required=True, help="folder that holds all stored layers")
-    dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    dated.add_argument("--run-date", type=date.fromisoformat, help="a day to run instead of today")
     shown.add_argument("--out", help="write Parquet below this folder instead of printing")
     shown.add_argument("--rows", type=int, default=50, help="rows to print")
 

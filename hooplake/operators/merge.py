@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from hooplake.operators.joins import join_groups
+from hooplake.operators.quality import require_unique
 from hooplake.sources.table import Partition, Table
 
 
@@ -18,12 +19,15 @@ def merge_insert_only(
     table.append(join_groups(source, table.read(within).select(*on), on, "left_anti"))
 
 
-def merge_upsert(table: Table, source: DataFrame, on: Sequence[str]) -> list[Partition]:
+def merge_upsert(table: Table, source: DataFrame, on: Sequence[str], known_unique: bool = False) -> list[Partition]:
     """Replace the stored rows whose key is in `source`, insert new keys, and keep all other rows.
 
-    `source` must hold each key once. It is read several times, so materialize it if it is costly.
-    Returns the partitions that changed; the others keep their files.
+    Raises RepeatedKeyError before any write if `source` holds a key twice; `known_unique` skips that
+    check. `source` is read several times, so materialize it if it is costly. Returns the partitions
+    that changed; the others keep their files.
     """
+    if not known_unique:
+        require_unique(source, on)
     table.recover()
     affected = source
     if table.exists():

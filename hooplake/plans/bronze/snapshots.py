@@ -59,13 +59,17 @@ class SnapshotStore:
             *(partial(self._land_dataset, pages, dataset) for dataset in datasets),
         )
 
-    def read(self, dataset: str, day: date | None = None) -> DataFrame:
-        """The pending snapshots, or one day's: `feed`, the typed `record` and the folder columns."""
+    def pending_days(self) -> list[date]:
+        """The days with a snapshot that no load has dealt with, oldest first."""
+        names = {name for dataset in FOLDER_COLUMNS for name in self._storage.folder_names(f"{self._root}/{dataset}")}
+        return sorted(date.fromisoformat(name.split("=")[1]) for name in names if name.startswith("snapshot_date="))
+
+    def read(self, dataset: str) -> DataFrame:
+        """The pending snapshots: `feed`, the typed `record` and the folder columns."""
         schema = f"feed string, record {RECORD_TYPES[dataset]}, {ddl(FOLDER_COLUMNS[dataset])}"
         if not self._storage.exists(f"{self._root}/{dataset}"):
             return small_frame(self._spark, [], schema)
-        snapshots = scan_json(self._spark, f"{self._root}/{dataset}", schema)
-        return snapshots.where(F.col("snapshot_date") == day) if day else snapshots
+        return scan_json(self._spark, f"{self._root}/{dataset}", schema)
 
     def archive(self, day: date, subfolder: str) -> None:
         """Move a day's snapshots out of the pending ones. Earlier archives are kept."""

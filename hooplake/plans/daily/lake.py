@@ -10,7 +10,7 @@ The stages pass nothing to each other but what they store, and each is safe to r
 at any point, run the same day again.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +40,12 @@ class Lake:
         self.player_stats = season_table(spark, f"{root}/gold/player_stats", PLAYER_COLUMNS)
         self.team_stats = season_table(spark, f"{root}/gold/team_stats", TEAM_COLUMNS)
 
-    def load_snapshots(self, day: date) -> list[LoadReport]:
+    def load_snapshots(self, day: date, at: datetime | None = None) -> list[LoadReport]:
         """Merge a day's pending snapshots into the history as one load, then archive them."""
-        batch = build_batch(self.snapshots.read("stats", day), self.snapshots.read("players", day))
-        reports = merge_loads(self.history, batch)
+        stats, players = (
+            self.snapshots.read(name).where(F.col("snapshot_date") == day) for name in ("stats", "players")
+        )
+        reports = merge_loads(self.history, build_batch(stats, players, at))
         self.snapshots.archive(day, PROCESSED if all(report.accepted for report in reports) else REFUSED)
         return reports
 
@@ -68,14 +70,20 @@ class Lake:
         return join_groups(players, benchmarks, ["game_season"], "left").drop("game_season")
 
 
-def refresh(spark: SparkSession, root: str, run_date: date, request_log: DataFrame | None = None) -> list[LoadReport]:
+def refresh(
+    spark: SparkSession, root: str, run_date: date, request_log: DataFrame | None = None, at: datetime | None = None
+) -> list[LoadReport]:
     """Run one day: land its pages, load them, and update the season tables.
 
-    Without a `request_log`, the run starts from the snapshots that are already landed.
+    Earlier days that were landed but never loaded go first. Without a `request_log`, the run starts
+    from the snapshots that are already landed. The day's load is stamped `at`, or else at midnight.
     """
     lake = Lake(spark, root)
     if request_log is not None:
         lake.snapshots.land(request_log.where(F.col("run_date") == run_date))
-    reports = lake.load_snapshots(run_date)
+    reports = []
+    for day in lake.snapshots.pending_days():
+        if day <= run_date:
+            reports += lake.load_snapshots(day, at if day == run_date else None)
     lake.publish_season_tables()
     return reports

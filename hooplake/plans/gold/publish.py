@@ -51,7 +51,7 @@ def publish(table: Table, rows: DataFrame) -> DataFrame:
     """
     counted = materialize(rows.withColumn("_copies", F.count("*").over(Window.partitionBy("source_key"))))
     held_back = report_repeated_keys(counted.where("_copies > 1"), table)
-    merge_upsert(table, counted.where("_copies = 1"), ["source_key"])
+    merge_upsert(table, counted.where("_copies = 1"), ["source_key"], known_unique=True)
     return held_back
 
 

@@ -61,9 +61,8 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
                     + norm_events * ln(norm_events / norm_minutes / pooled)) AS deviance""",
         )
     )
-    scatter = _per_stat(
-        compared, f"greatest(1, avg(least(deviance, {MAX_LEARNED_DEVIANCE})) FILTER (WHERE min > 0 AND value >= 0))"
-    )
+    played = compared.where("min > 0 AND value IS NOT NULL")
+    scatter = _per_stat(played, f"greatest(1, avg(least(deviance, {MAX_LEARNED_DEVIANCE})))")
     return (
         compared.where(f"deviance >= {scatter} * {threshold**2}D AND (min IS NOT NULL OR value > expected)")
         .groupBy(*line)

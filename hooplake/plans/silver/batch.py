@@ -3,9 +3,12 @@
 The inputs have a `snapshot_date` and a nested `record`.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.functions.clock import ingestion_stamp
 from hooplake.functions.keys import composite_key, row_fingerprint
 from hooplake.operators.joins import enrich
 from hooplake.operators.ranking import first_per_key
@@ -45,22 +48,24 @@ def with_identity(versions: DataFrame) -> DataFrame:
     return with_source_key(versions).withColumn("hashed", row_fingerprint([*VALUE_COLUMNS, "source_key"]))
 
 
-def as_history_rows(paired: DataFrame, stamp: Column | None = None) -> DataFrame:
-    """Key, fingerprint and stamp typed stats. The default stamp is their snapshot's midnight."""
-    stamp = F.col("snapshot_date").cast("timestamp_ntz") if stamp is None else stamp
+def as_history_rows(paired: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Key, fingerprint and stamp typed stats.
+
+    The stamp is their snapshot's midnight unless `at` is given. Give it if a day may be loaded more
+    than once, so that the later load's versions count as newer.
+    """
+    stamp = ingestion_stamp(at) if at else F.col("snapshot_date").cast("timestamp_ntz")
     return with_identity(paired).withColumn("ingestion_date", stamp).selectExpr(*HISTORY_COLUMNS)
 
 
-def build_batch(
-    stats: DataFrame, players: DataFrame, stamp: Column | None = None, how: str = "inner"
-) -> DataFrame:
+def build_batch(stats: DataFrame, players: DataFrame, at: datetime | None = None, how: str = "inner") -> DataFrame:
     """Typed, de-duplicated history rows that carry each player's team of the snapshot day.
 
     Stats of players who are not listed that day drop out, unless `how` is "left". Repeats are
     removed before the join, so a heavily repeated record collapses before any shuffle.
     """
     paired = enrich(typed_stats(stats).distinct(), listed_teams(players), ["snapshot_date", "player_id"], how)
-    return as_history_rows(paired, stamp)
+    return as_history_rows(paired, at)
 
 
 def build_backlog_batch(stats: DataFrame, players: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The daily load from a landing folder of JSON files."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -10,18 +10,20 @@ from hooplake.sources.landing import PROCESSED, REFUSED, UNREADABLE, LandingFold
 from hooplake.sources.table import Table
 
 
-def load_landed_files(landing: LandingFolder, history: Table, day: date) -> list[LoadReport]:
+def load_landed_files(
+    landing: LandingFolder, history: Table, day: date, at: datetime | None = None
+) -> list[LoadReport]:
     """Load the pending files as the snapshot of `day`, then move them out of the way.
 
     Files move only after the write, and the merge is insert-only, so a run that stops anywhere can
-    simply be started again. Without pending files nothing happens.
+    simply be started again. Without pending files nothing happens. `at` is as in `as_history_rows`.
     """
     landing.finish_moves()
     pending = landing.pending()
     if pending.isEmpty():
         return []
     files = landing.contents().withColumn("snapshot_date", F.lit(day))
-    reports = merge_loads(history, build_batch(file_records(files, "stats"), file_records(files, "players")))
+    reports = merge_loads(history, build_batch(file_records(files, "stats"), file_records(files, "players"), at))
 
     consumed = PROCESSED if all(report.accepted for report in reports) else REFUSED
     subfolder = F.when(F.col("readable"), consumed).otherwise(UNREADABLE)

@@ -93,10 +93,11 @@ class Table:
 
     def _publish(self, staged: str, subfolders: str) -> None:
         self.overwrite(self._load(staged))
+        # Spark only replaces partitions for which it has rows. One that has none left is set aside.
         for subfolder in subfolders.splitlines():
-            if not self._storage.exists(f"{staged}/{subfolder}"):
-                nothing = self._no_rows().drop(*self.partition_by)
-                nothing.write.save(f"{self.path}/{subfolder}", self._format, "overwrite")
+            stored = f"{self.path}/{subfolder}"
+            if self._storage.exists(stored) and not self._storage.exists(f"{staged}/{subfolder}"):
+                self._storage.move(stored, f"{self.path}/_emptied/{uuid.uuid4().hex}/{subfolder}")
 
     def _load(self, path: str) -> DataFrame:
         if not self._storage.has_match(f"{path}/{self.partition_by[0]}=*"):

@@ -47,14 +47,13 @@ class CorrectedTotals:
         self._log = Table(spark, f"{folder}/changes", logged.schema, ["batch_id"])
         nothing = self._signed_amounts(self._log.read([]))
         self._amounts = [name for name in nothing.columns if name not in group]
-        self.table = Table(
-            spark, f"{folder}/totals", finish(nothing.selectExpr("*", "0L AS batch_id")).schema, group[:1]
-        )
+        totals = finish(nothing.selectExpr("*", "0L AS batch_id"))
+        self.table = Table(spark, f"{folder}/totals", totals.schema, group[:1])
 
     def writer(self) -> DataStreamWriter:
-        return self._versions.writeStream.foreachBatch(self.apply).option(
-            "checkpointLocation", f"{self._folder}/progress"
-        )
+        """The stream that keeps the table up to date, not yet started."""
+        writer = self._versions.writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", f"{self._folder}/progress")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Repeating the last batch, whole or from the middle, changes nothing."""
@@ -73,6 +72,7 @@ class CorrectedTotals:
         self.table.rewrite(partitions, self._finish(updated.selectExpr("*", f"{batch_id}L AS batch_id")))
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The versions that this batch makes current (+1) and those that they replace (-1)."""
         logged = self._log.read().where(f"batch_id < {batch_id} AND sign = 1")
         challenged = join_groups(logged, batch.select(*self._key).distinct(), self._key, "left_semi")
         rivals = union_batches([challenged, batch])

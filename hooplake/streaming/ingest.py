@@ -58,9 +58,9 @@ def store_versions(
                 old.ingestion_date < new.ingestion_date OR (old.id <=> new.id AND old.source_key = new.source_key))"""
         )
         first_day = F.rank().over(Window.partitionBy("hashed").orderBy("ingestion_date"))
-        once = first_per_key(arrived, ["hashed", "id", "source_key"], [F.asc("ingestion_date")])
-        unseen = once.alias("new").join(stored.alias("old"), known, "left_anti")
-        history.append(unseen.withColumn("_day", first_day).where("_day = 1"))
+        unseen = arrived.alias("new").join(stored.alias("old"), known, "left_anti")
+        earliest = unseen.withColumn("_day", first_day).where("_day = 1")
+        history.append(first_per_key(earliest, ["hashed", "id", "source_key"], [F.asc("ingestion_date")]))
 
     return versions.writeStream.foreachBatch(append_unseen).option("checkpointLocation", checkpoint)
 
@@ -92,6 +92,6 @@ def watch_requests(requests: DataFrame, health: Table, checkpoint: str, calls_pe
     updates = LoopState(health.spark, "updated-minutes")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_upsert(health, updates.advance(batch), ["minute_start"])
+        merge_upsert(health, updates.advance(batch), ["minute_start"], known_unique=True)
 
     return minutes.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -5,10 +5,12 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from hooplake.cli import LOAD_REFUSED, main
+from hooplake import cli
+from hooplake.cli import LOAD_REFUSED, PAGES_MISSING, main
 from hooplake.plans.bronze.snapshots import SnapshotStore
 from hooplake.plans.daily.lake import Lake, refresh
 from hooplake.plans.daily.queries import daily_refresh_end_to_end
+from hooplake.sources.paged_api import Answer, PageSource
 from hooplake.sources.table import Table
 from hooplake.statements import statement
 from tests.compare import assert_same_rows, duck, rows
@@ -76,6 +78,31 @@ def test_a_day_can_be_run_again_after_a_stop_in_any_stage(spark, tmp_path, monke
     assert list((tmp_path / "bronze" / "processed").glob("20240102-*/stats/*/season=2023/part-*"))
 
 
+def test_a_day_that_was_landed_but_not_loaded_is_caught_up_with_the_next(spark, tmp_path):
+    log = frame(spark, "api_pages", request_log(*pages_of(1, stat(1)), *pages_of(2, stat(2, game=2))))
+    Lake(spark, str(tmp_path)).snapshots.land(log.where(f"run_date = '{day(1)}'"))
+    assert [report.ingestion_date.day for report in refresh(spark, str(tmp_path), day(2), log)] == [1, 2]
+
+
+def test_a_second_download_on_one_day_corrects_the_first(spark, tmp_path, monkeypatch):
+    def answering(**bodies):
+        return lambda _url: PageSource(lambda request: Answer(200, None, bodies[request["endpoint"]]))
+
+    root = ["--root", str(tmp_path)]
+    fetch = ["download", *root, "--base-url", "unused", "--seasons", "2023", "--calls-per-minute", "60000"]
+    for points in (10, 12):
+        bodies = {"stats": page_body([stat(1, pts=points)]), "players": page_body([listing(1)])}
+        monkeypatch.setattr(cli, "http_source", answering(**bodies))
+        assert main(fetch, spark) == main(["refresh", *root], spark) == 0
+    lake = Lake(spark, str(tmp_path))
+    assert [points for _, points in rows(lake.history.read().select("ingestion_date", "pts"))] == [10, 12]
+    assert lake.history.read().select("ingestion_date").distinct().count() == 2
+    assert rows(lake.player_stats.read(), "ppg") == [(12.0,)]
+
+    monkeypatch.setattr(cli, "http_source", answering(stats="", players=""))
+    assert main(fetch, spark) == PAGES_MISSING
+
+
 def test_files_are_loaded_and_reported_from_the_command_line(spark, tmp_path):
     (tmp_path / "in").mkdir()
     games = [stat(10 * player + game, player, game, stl=player) for player in (1, 2) for game in range(5)]

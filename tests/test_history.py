@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pytest
 
-from hooplake.functions.clock import ingestion_stamp
 from hooplake.operators.quality import RepeatedKeyError
 from hooplake.plans.audits.loads import id_uniqueness
 from hooplake.plans.silver.batch import build_backlog_batch, build_batch
@@ -46,7 +45,7 @@ def test_unlisted_players_drop_out_unless_kept_and_a_stamp_can_be_given(spark):
     inputs = snapshots(spark, {1: [stat(1), stat(2, player=2)]})
     assert rows(build_batch(*inputs), "id") == [("1",)]
     at = datetime(2024, 5, 1, 12, 30)
-    kept = build_batch(*inputs, stamp=ingestion_stamp(at), how="left")
+    kept = build_batch(*inputs, at=at, how="left")
     assert rows(kept, "id", "team_full_name_current", "ingestion_date") == [("1", "Team 1", at), ("2", None, at)]
 
 

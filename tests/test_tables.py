@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hooplake.operators.merge import merge_insert_only, merge_upsert
+from hooplake.operators.quality import RepeatedKeyError
 from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
 from hooplake.workspace import LoopState, shared_folder, small_frame
@@ -54,6 +55,13 @@ def test_upsert_replaces_inserts_and_keeps_and_writes_only_what_changed(table):
     assert data_files(table.path) == written
 
 
+def test_upsert_rejects_a_repeated_key_before_writing(table):
+    before = data_files(table.path)
+    with pytest.raises(RepeatedKeyError):
+        upsert(table, (1, "b", 2), (1, "b", 3))
+    assert data_files(table.path) == before
+
+
 def test_a_row_that_changes_partition_leaves_the_old_one_even_if_that_empties_it(table):
     upsert(table, (2, "d", 5))
     assert rows(table.read()) == [(1, "a", 1), (1, "b", 1), (2, "c", 1), (2, "d", 5)]
