@@ -8,4 +8,4 @@ WITH kept AS (
 )
 SELECT kept.*, earlier.per AS previous_per, earlier.standing AS previous_standing
 FROM kept
-LEFT JOIN kept earlier ON earlier.player_id = kept.player_id AND earlier.game_season = kept.game_season - 1
+LEFT JOIN kept earlier ON earlier.player_id = kept.player_id AND earlier.game_season = kept.game_season::BIGINT - 1

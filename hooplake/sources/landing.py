@@ -22,6 +22,9 @@ NAME_PIECES = {"stats": ("season", ".json"), "players": ("player", ".json")}
 
 PROCESSED, REFUSED, UNREADABLE = "processed", "refused", "unreadable"
 
+# The names that Spark's readers pass over.
+_HIDDEN_NAME = re.compile(r"^[._]|\._COPYING_$")
+
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -56,7 +59,7 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: str | Non
 
 
 class LandingFolder:
-    """The files directly in `path`. Names that begin with '_' or '.' count as unfinished uploads."""
+    """The files directly in `path`, except those whose names mark them as hidden or still uploading."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -65,7 +68,7 @@ class LandingFolder:
 
     def pending(self) -> DataFrame:
         """The `file_path` and `dataset` of the files that wait to be loaded."""
-        names = [(name,) for name in file_names(self.spark, self.path) if name[0] not in "_."]
+        names = [(name,) for name in file_names(self.spark, self.path) if not _HIDDEN_NAME.search(name)]
         return route_files(small_frame(self.spark, names, "file_path string")).where("dataset != 'ignored'")
 
     def contents(self) -> DataFrame:

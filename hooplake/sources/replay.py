@@ -17,14 +17,15 @@ def restore_files(archive: DataFrame, landing: LandingFolder) -> None:
     Names that Hadoop would hide or reject, or that would lead out of the folder, are escaped with
     '%'; `archived_path` undoes that.
     """
-    escaped = r"regexp_replace(replace(replace(file_path, '%', '%25'), ':', '%3A'), '(^|/)([._])', '$1%$2')"
+    encoded = "replace(replace(file_path, '%', '%25'), ':', '%3A')"
+    escaped = f"regexp_replace({encoded}, '(?<=^|/)[._/]|_COPYING_', '%$0')"
     Storage(landing.spark).make_folder(landing.path)
     write_files(archive.withColumn("file_path", F.expr(escaped)), landing.path)
 
 
 def archived_path() -> Column:
     """The path that a restored file's `file_path` had in the archive."""
-    return F.expr(r"replace(replace(regexp_replace(file_path, '(^|/)%([._])', '$1$2'), '%3A', ':'), '%25', '%')")
+    return F.expr("replace(replace(regexp_replace(file_path, '%([._/])', '$1'), '%3A', ':'), '%25', '%')")
 
 
 def restore_day_by_day(archive: DataFrame, landing: LandingFolder) -> Iterator[date]:

@@ -188,6 +188,8 @@ def _files(rng: random.Random, records: list[dict]) -> list[dict]:
         files[f"A-SEASON2023-{n}.JSON"] = (n, json.dumps(stats[:2]))
         files[f"player-season-{n}.json"] = (n, '[{"id": 777}]')
         files[f"season-notes-{n}.txt"] = (n, "no JSON")
+    for name in ("/rooted-season.json", "key=value/season.json", "upload-season.json._COPYING_"):
+        files[name] = (9, json.dumps(records[:1]))
     for position, text in enumerate([*DAMAGED_ARRAYS, *FOREIGN_ARRAYS, "[]", "[{}]"]):
         files[f"odd{position}-season2023.json"] = (1, text)
     return [

@@ -48,6 +48,14 @@ def test_a_load_archives_what_it_read_and_sets_broken_files_aside(landing, histo
     assert history.read().count() == 1
 
 
+def test_unfinished_uploads_are_left_alone(landing, history):
+    uploads = [".season.json", "_season.json", "season.json._COPYING_"]
+    for name in uploads:
+        Path(landing.path, name).write_text("[")
+    assert load_landed_files(landing, history, day(1)) == []
+    assert names(landing) == uploads
+
+
 def test_archiving_never_replaces_an_earlier_file(landing, history):
     for n in (1, 2):
         drop_off(landing, season=[stat(n)])
