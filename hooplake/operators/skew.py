@@ -24,6 +24,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def frequent_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that may have more rows than one task is given, with their `sightings` in a sample."""
+    limit = max_group_rows(df.sparkSession)
+    fraction = min(1.0, SIGHTINGS_AT_LIMIT / limit)
+    counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("sightings"))
+    return counts.where(F.col("sightings") > limit * fraction / 2)
+
+
 def route_by_key_size(
     df: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step, sized_like: DataFrame | None = None
 ) -> DataFrame:
@@ -33,10 +41,7 @@ def route_by_key_size(
     result does not depend on the sample. `sized_like` is a cheaper frame to sample instead of `df`,
     in which no key has fewer rows.
     """
-    limit = max_group_rows(df.sparkSession)
-    fraction = min(1.0, SIGHTINGS_AT_LIMIT / limit)
-    sample = (df if sized_like is None else sized_like).select(*keys).sample(fraction, seed=0)
-    frequent = sample.groupBy(*keys).count().where(F.col("count") > limit * fraction / 2).drop("count")
+    frequent = frequent_keys(df if sized_like is None else sized_like, keys).drop("sightings")
     if frequent.isEmpty():
         return ordinary(df)
     # Written down, the keys are the same for both routes, and Spark knows whether they fit a broadcast.

@@ -1,5 +1,7 @@
 """Streams that bring data in: landed files, record versions, and the health of the downloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,12 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from hooplake.functions.documents import page_envelope
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.ranking import first_per_key
-from hooplake.operators.skew import thin_repeats
-from hooplake.plans.silver.batch import as_history_rows, listed_teams, typed_stats
+from hooplake.operators.skew import frequent_keys, thin_repeats
+from hooplake.plans.silver.batch import STAT_COLUMNS, as_history_rows, listed_teams, typed_stats
 from hooplake.sources.landing import LandingFolder, file_records
+from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
 from hooplake.workspace import LoopState
 
+# Any player beyond the busiest thousand has under a thousandth of the rows, and is joined unsplit.
+MAX_BUSY_PLAYERS = 1000
+SHARDS_PER_BUSY_PLAYER = 256
+
 
 def ingest_files(landing: LandingFolder, dataset: str, raw_path: str, checkpoint: str) -> DataStreamWriter:
     """Append each arriving file's whole records, with its `file_path`, to a raw table exactly once.
@@ -23,28 +30,44 @@ def ingest_files(landing: LandingFolder, dataset: str, raw_path: str, checkpoint
     return records.writeStream.format("parquet").options(path=raw_path, checkpointLocation=checkpoint)
 
 
-def store_versions(
-    stats: DataFrame, players: DataFrame, history: Table, checkpoint: str, shards: int = 4
-) -> DataStreamWriter:
-    """Pair two streams of records within their snapshot day, and store each new version once.
+def paired_records(stats: DataFrame, players: DataFrame, busy_players: Sequence[str] = ()) -> DataFrame:
+    """Join two streams of records within their snapshot day, giving a stream of history rows.
 
     Each stream must deliver its days in ascending order. Records then wait in the join only until
-    both streams have moved on to a later day. One player's stats are spread over `shards` join keys.
+    both streams have moved on to a later day. Spark does not split hot keys in a streaming join, so
+    the stats of `busy_players` are dealt to many keys and their listings are copied to each.
     """
     # Days are counted from the year 1, because a new stream takes anything before 1970 for late.
     day = F.expr("timestamp_seconds(86400L * (1 + datediff(snapshot_date, DATE '0001-01-01')))")
+    shards = F.when(F.col("player_id").isin(list(busy_players)), SHARDS_PER_BUSY_PLAYER).otherwise(1)
 
     def by_day(rows: DataFrame) -> DataFrame:
         return thin_repeats(rows).withColumn("day", day).withWatermark("day", "1 hour")
 
-    lines = by_day(typed_stats(stats)).withColumn("shard", F.expr(f"int(pmod(xxhash64(id, game_id), {shards}))"))
+    lines = by_day(typed_stats(stats)).withColumn("shard", F.pmod(F.hash(*STAT_COLUMNS), shards))
     teams = (
         by_day(listed_teams(players))
         .drop("snapshot_date")
         .dropDuplicates()
-        .withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
-    versions = as_history_rows(lines.join(teams, ["day", "player_id", "shard"]))
+    return as_history_rows(lines.join(teams, ["day", "player_id", "shard"]))
+
+
+def store_versions(
+    stats: DataFrame, players: DataFrame, history: Table, checkpoint: str, sized_like: DataFrame | None = None
+) -> DataStreamWriter:
+    """Append each new version among the `paired_records` to the history once.
+
+    The busy players are those of `sized_like`, by default the history itself, at the first start.
+    They are kept with the checkpoint, because the join's state depends on them.
+    """
+    storage, busy_path = Storage(history.spark), f"{checkpoint}/busy_players"
+    if not storage.exists(f"{busy_path}/_SUCCESS"):
+        frequent = frequent_keys(history.read() if sized_like is None else sized_like, ["player_id"])
+        frequent.orderBy(F.desc("sightings")).limit(MAX_BUSY_PLAYERS).write.mode("append").parquet(busy_path)
+    busy = history.spark.read.schema("player_id string").parquet(busy_path).collect()
+    versions = paired_records(stats, players, [player_id for (player_id,) in busy])
     arrivals = LoopState(history.spark, "arrived-versions")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hooplake.operators.ranking import first_per_key
 from hooplake.plans.gold.players import PLAYER_SEASON
+from hooplake.plans.silver.batch import typed_stats
 from hooplake.plans.silver.history import history_table
 from hooplake.schemas import STAT_RECORD
 from hooplake.sources.inputs import read_history, read_input, read_snapshots
@@ -52,7 +53,9 @@ def stream_silver_versions(spark: SparkSession, data_dir: str, waves: int = WAVE
     )
     history = history_table(spark, f"{folder}/history")
     session = stateful_session(spark)
-    writer = ingest.store_versions(stats.stream(session), players.stream(session), history, f"{folder}/progress")
+    writer = ingest.store_versions(
+        stats.stream(session), players.stream(session), history, f"{folder}/progress", typed_stats(stat_records)
+    )
     _play(writer, waves, stats, players)
     stored = history.read().select("hashed", "id", "source_key", "ingestion_date")
     return first_per_key(stored, ["hashed"], [F.asc_nulls_last("id"), F.asc("source_key")])

@@ -9,12 +9,14 @@ from tests.compare import assert_matches_statement
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
-ORDERED_WITHIN_GROUPS = [
+ROUTED_BY_KEY_SIZE = [
     "below_median_players",
     "efficiency_season_change",
     "inefficient_minutes_share",
     "player_rolling_form",
+    "silver_merge_reverts",
     "stat_version_intervals",
+    "stream_silver_versions",
     "team_benchmark_gaps",
 ]
 
@@ -29,7 +31,7 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert_matches_statement(QUERIES[name](spark, odd_dir), odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ORDERED_WITHIN_GROUPS)
+@pytest.mark.parametrize("name", ROUTED_BY_KEY_SIZE)
 def test_with_groups_too_large_for_one_task(spark, odd_dir, tiny_tasks, name):
     assert_matches_statement(QUERIES[name](spark, odd_dir), odd_dir, name)
 
