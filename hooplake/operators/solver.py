@@ -39,6 +39,7 @@ def solve_ridge(
     one reduction per iteration. Only a few numbers per block ever leave the cluster.
     """
     loop = LoopState(equations.sparkSession, "ridge")
+    # With A for the whole matrix: `response` is A times the scaled residual, `effect` is A times `direction`.
     scaled = f"residual / (diagonal + {penalty}D)"
     start = ["0D AS solution", "double(rhs) AS residual", "0D AS direction", "0D AS effect"]
     state = loop.advance(equations).selectExpr("*", *start)
@@ -68,12 +69,10 @@ def solve_ridge(
 
         state = (
             stored.withColumns({"step": _per_block(block, steps), "carry": _per_block(block, carries)})
-            .withColumns(
-                {"direction": F.expr(f"{scaled} + carry * direction"), "effect": F.expr("response + carry * effect")}
-            )
-            .withColumns(
-                {"solution": F.expr("solution + step * direction"), "residual": F.expr("residual - step * effect")}
-            )
+            .withColumn("direction", F.expr(f"{scaled} + carry * direction"))
+            .withColumn("effect", F.expr("response + carry * effect"))
+            .withColumn("solution", F.expr("solution + step * direction"))
+            .withColumn("residual", F.expr("residual - step * effect"))
             .selectExpr(*state.columns)
         )
     raise RuntimeError(f"no solution within {max_iterations} iterations")

@@ -1,3 +1,4 @@
+-- The current lines with missing keys or impossible arithmetic.
 -- uses: latest_stat_lines
 SELECT player_id, game_id, id, rule_name
 FROM (

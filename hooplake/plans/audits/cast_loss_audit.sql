@@ -1,3 +1,4 @@
+-- How many raw values of each stat field are silently lost to typing.
 -- uses: typed_stats
 WITH given AS (
     UNPIVOT (

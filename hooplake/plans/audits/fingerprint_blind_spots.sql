@@ -1,3 +1,4 @@
+-- The fingerprints that different stored or pending rows share.
 -- uses: hashed_history, silver_batch
 WITH variants AS (
     SELECT * EXCLUDE (ingestion_date), count(*) AS copies

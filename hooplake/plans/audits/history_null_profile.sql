@@ -1,3 +1,4 @@
+-- Nulls and blanks in every stored column, by season.
 SELECT season AS game_season, column_name,
        count(*) AS n_rows,
        count(*) FILTER (value IS NULL) AS n_null,

@@ -1,3 +1,4 @@
+-- Whether each pending load would pass the check that gates writes to the history.
 -- uses: silver_batch
 SELECT snapshot_date,
        count(hashed) AS n_rows,

@@ -1,3 +1,4 @@
+-- How long after a game its lines first arrive, and how often they are revised.
 WITH first_versions AS (
     SELECT *, max(ingestion_date) OVER (PARTITION BY player_id, game_id) > ingestion_date AS revised
     FROM stat_history

@@ -1,3 +1,4 @@
+-- A dry run of the checks before a write: each pending load's repeated ids, rows and hashes.
 -- uses: silver_batch
 SELECT ingestion_date,
        count(*) AS n_rows,

@@ -1,3 +1,4 @@
+-- The finished games whose lines do not add up to the score, a sign of lost or stale lines.
 -- uses: decided_sides, latest_stat_lines
 SELECT game_id, side, team_id, decided_sides.game_season, score AS reported_score,
        count(player_id) AS n_lines,

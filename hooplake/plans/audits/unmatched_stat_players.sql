@@ -1,3 +1,4 @@
+-- The players whose stats a load drops because they are not listed that day.
 WITH listed AS (
     SELECT DISTINCT record.id AS player_id, snapshot_date FROM player_records
 ), unmatched AS (

@@ -1,3 +1,4 @@
+-- The main fields of the landed player records.
 -- uses: landed_players
 SELECT feed, snapshot_date,
        TRY_CAST(record ->> '$.id' AS BIGINT) AS id,

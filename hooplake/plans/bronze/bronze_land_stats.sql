@@ -1,3 +1,4 @@
+-- The main fields of the landed stat records.
 -- uses: landed_stats
 SELECT feed, season, snapshot_date,
        TRY_CAST(record ->> '$.id' AS BIGINT) AS id,

@@ -1,3 +1,4 @@
+-- Whether all announced pages of each download arrived.
 -- uses: checked_pages
 WITH downloads AS (
     SELECT feed, endpoint, season, run_date,

@@ -1,3 +1,4 @@
+-- Every request that gave no usable records, why, and whether a rerun made up for it.
 -- uses: checked_pages
 SELECT request_id, feed, endpoint, season, run_date, run_no, page, http_status,
        CASE WHEN http_status IS NULL THEN 'no_answer'

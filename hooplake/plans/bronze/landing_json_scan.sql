@@ -1,3 +1,4 @@
+-- The main fields of the records in the readable pending stat files.
 -- uses: landed_file_records
 SELECT file_path,
        TRY_CAST(record ->> '$.id' AS BIGINT) AS id,

@@ -1,3 +1,4 @@
+-- The fields and JSON types that the pending stat files really hold.
 -- uses: landed_file_records
 WITH RECURSIVE nodes AS (
     SELECT file_path, modified_at, NULL::VARCHAR AS field_path, record AS value

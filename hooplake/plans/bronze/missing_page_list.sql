@@ -1,3 +1,4 @@
+-- The very pages that each incomplete download lacks.
 -- uses: checked_pages, download_completeness
 SELECT feed, endpoint, season, run_date, unnest(generate_series(1, total_pages))::INT AS page
 FROM download_completeness

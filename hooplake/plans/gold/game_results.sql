@@ -1,3 +1,4 @@
+-- Every game with its newest score, its winner, and whether it is decided.
 SELECT game_id, game_season,
        TRY_CAST(regexp_extract(game_date, '^\d{4}-\d\d-\d\d') AS DATE) AS game_day,
        game_status, game_home_team_id, game_home_team_score, game_visitor_team_id, game_visitor_team_score,

@@ -1,3 +1,4 @@
+-- The player rows that the newest load adds, removes or updates in a stored table.
 -- uses: player_measures, player_measures over history_before_newest_load as earlier_measures
 WITH sides AS (
     SELECT *, [gp, min, ast, blk, dreb, oreb, reb, stl, pf, pts, turnover, fga, fgm, fg3a, fg3m, fta, ftm] AS totals

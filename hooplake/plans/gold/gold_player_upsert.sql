@@ -1,3 +1,4 @@
+-- The player table after a run over the loads before December and another over all loads.
 -- uses: gold_player_stats, gold_player_stats over history_before_december as first_run
 SELECT *
 FROM (

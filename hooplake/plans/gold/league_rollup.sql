@@ -1,3 +1,4 @@
+-- Per-game team averages by division, conference and league.
 -- uses: latest_stat_lines
 WITH team_games AS (
     SELECT game_season, team_conference, team_division, sum(COLUMNS(['pts', 'reb', 'ast', 'fgm', 'fga']))

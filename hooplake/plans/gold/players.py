@@ -64,18 +64,14 @@ def player_season_stats(history: DataFrame) -> DataFrame:
     return player_rows(stat_totals(with_player_name(current_lines_by(history, "player_id")), PLAYER_SEASON))
 
 
-def players_ever(history: DataFrame, condition: Column) -> DataFrame:
-    """The `player_id` of each player of whom any version meets `condition`, as a table of known size."""
-    return written(with_player_name(history).where(condition).select("player_id").distinct(), "players")
-
-
 def of_players(history: DataFrame, condition: Column) -> DataFrame:
-    """All versions of the `players_ever` to meet `condition`.
+    """All versions of the players of whom any version meets `condition`.
 
     A filter on the history itself would let superseded versions pass for current ones. This cuts it
     down before the shuffle and leaves these players' results as they are.
     """
-    return history.join(players_ever(history, condition), "player_id", "left_semi")
+    chosen = with_player_name(history).where(condition).select("player_id").distinct()
+    return history.join(written(chosen, "chosen-players"), "player_id", "left_semi")
 
 
 def whole_season_stats(history: DataFrame) -> DataFrame:

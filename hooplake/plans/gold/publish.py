@@ -10,15 +10,8 @@ from hooplake.functions.clock import ingestion_stamp
 from hooplake.operators.joins import join_groups
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.quality import duplicate_keys
-from hooplake.plans.gold.players import (
-    PLAYER_COLUMNS,
-    PLAYER_SEASON,
-    player_rows,
-    players_ever,
-    stat_totals,
-    with_player_name,
-)
-from hooplake.plans.silver.versions import current_lines_by
+from hooplake.plans.gold.players import PLAYER_COLUMNS, PLAYER_SEASON, player_rows, stat_totals, with_player_name
+from hooplake.plans.silver.versions import current_lines_by, seasons_affected
 from hooplake.schemas import SUMMED_STATS, ddl
 from hooplake.sources.table import Table
 from hooplake.workspace import materialize
@@ -63,22 +56,23 @@ def tracked_player_rows(history: DataFrame) -> DataFrame:
 
 
 def refresh_players(table: Table, history: DataFrame) -> DataFrame:
-    """Recompute only the players whom new loads touch, and return the rows that changed.
+    """Recompute only the seasons that new loads affect, and return the rows that changed.
 
     `table` has `TRACKED_PLAYER_COLUMNS`, and afterwards equals a full rebuild. Seasons without
     changes are not written. Loads must reach the history in the order of their stamps.
     """
     table.recover()
-    stored = table.read()
-    if refreshed_to := stored.agg(F.max("newest_load")).first()[0]:
-        touched = players_ever(history, F.col("ingestion_date") > ingestion_stamp(refreshed_to))
-        history = history.join(touched, "player_id", "left_semi")
-        stored = stored.join(touched, "player_id", "left_semi")
+    if refreshed_to := table.read().agg(F.max("newest_load")).first()[0]:
+        affected, needed = seasons_affected(history, F.col("ingestion_date") > ingestion_stamp(refreshed_to))
+        stored = table.read(affected)
+        fresh = table.within(tracked_player_rows(table.within(history, needed)), affected)
+    else:
+        stored, fresh = table.read(), tracked_player_rows(history)
 
     changes = materialize(
         join_groups(
             stored.selectExpr(*PLAYER_SEASON, "struct(*) AS before"),
-            tracked_player_rows(history).selectExpr(*PLAYER_SEASON, "struct(*) AS after"),
+            fresh.selectExpr(*PLAYER_SEASON, "struct(*) AS after"),
             PLAYER_SEASON,
             "full",
         ).where("NOT (before.gp <=> after.gp AND before.stat_totals <=> after.stat_totals)")

@@ -1,3 +1,4 @@
+-- Wins, losses, point difference and place of every team in every season.
 -- uses: decided_sides
 WITH names AS (
     SELECT team_id, first(team_full_name ORDER BY ingestion_date DESC, team_full_name) AS team_full_name

@@ -1,3 +1,4 @@
+-- The five teams behind each season's top-five benchmark.
 WITH scorelines AS (
     SELECT DISTINCT game_season, game_id,
            game_home_team_id, game_home_team_score, game_visitor_team_id, game_visitor_team_score

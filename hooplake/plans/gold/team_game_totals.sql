@@ -1,3 +1,4 @@
+-- One box score per team and game.
 -- uses: latest_stat_lines
 SELECT game_season, team_id, team_full_name, game_id,
        sum(COLUMNS(* EXCLUDE (game_season, team_id, team_full_name, game_id)))::BIGINT

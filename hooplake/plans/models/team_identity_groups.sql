@@ -1,3 +1,4 @@
+-- The team ids and names that renames and shared names tie together.
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT team_id, team_full_name FROM stat_history WHERE team_id IS NOT NULL AND team_full_name IS NOT NULL
 ), reachable AS (

@@ -1,3 +1,4 @@
+-- Qualifying bounds derived from each season's own data, against the fixed ones.
 -- uses: gold_player_stats
 WITH active AS (
     SELECT * FROM gold_player_stats WHERE mpg > 2 AND game_season IS NOT NULL

@@ -1,3 +1,4 @@
+-- Each player's efficiency and standing beside last season's, to tell a bad year from a trend.
 -- uses: player_measures
 WITH kept AS (
     SELECT player_id, game_season, per,

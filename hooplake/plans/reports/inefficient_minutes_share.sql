@@ -1,3 +1,4 @@
+-- How much of each team's court time goes to below-median players.
 -- uses: judged_players
 SELECT game_season, team_full_name_current, count(*) AS n_qualified,
        count(*) FILTER (per < median_per) AS n_below,

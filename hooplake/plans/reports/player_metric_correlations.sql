@@ -1,3 +1,4 @@
+-- How efficiency and the main per-game rates move together, over all active player-seasons.
 -- uses: gold_player_stats
 WITH metrics AS (
     SELECT unnest(['per', 'apg', 'bpg', 'mpg', 'ppg', 'rpg', 'spg', 'tpg']) AS name, unnest(range(1, 9)) AS position

@@ -28,6 +28,7 @@ def is_qualified(min_gp: int = MIN_GP, min_mpg: float = MIN_MPG) -> Column:
 
 
 def in_season(season: int) -> Column:
+    """Whether a row belongs to the season that began in this year."""
     return F.col("game_season") == season
 
 
@@ -37,6 +38,7 @@ def on_team(team: str) -> Column:
 
 
 def goes_by(player: str) -> Column:
+    """Whether the display name is exactly `player`."""
     return F.col("player") == player
 
 
@@ -138,11 +140,9 @@ def season_change(whole_seasons: DataFrame) -> DataFrame:
         .where("per IS NOT NULL")
         .select("player_id", "game_season", "per", F.round("per", 8).alias("level"))
     )
-    standings = (
-        join_groups(
-            with_rank(judged, ["game_season"], "level", "place"), judged.groupBy("game_season").count(), ["game_season"]
-        )
-        .selectExpr("player_id", "game_season", "per", "(place - 1) / count AS standing")
+    ranked = with_rank(judged, ["game_season"], "level", "place")
+    standings = join_groups(ranked, judged.groupBy("game_season").count(), ["game_season"]).selectExpr(
+        "player_id", "game_season", "per", "(place - 1) / count AS standing"
     )
     season_before = "PARTITION BY player_id ORDER BY bigint(game_season) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     return standings.selectExpr(

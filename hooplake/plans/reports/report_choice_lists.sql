@@ -1,3 +1,4 @@
+-- The teams and players that a reader of the report can pick from.
 -- uses: below_median_players, team_efficiency_report
 SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY choice)::INT AS place, choice
 FROM (

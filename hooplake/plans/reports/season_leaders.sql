@@ -1,3 +1,4 @@
+-- Each season's top ten in efficiency, points, rebounds, assists, steals and blocks.
 -- uses: judged_players
 SELECT game_season, metric,
        row_number() OVER (

@@ -1,3 +1,4 @@
+-- Every team against both benchmarks on every measure, with its place.
 -- uses: team_season_levels
 WITH measured AS (
     SELECT * FROM team_season_levels

@@ -1,3 +1,4 @@
+-- One team's players below the league's median efficiency.
 -- uses: below_median_players
 SELECT * EXCLUDE (game_season)
 FROM below_median_players

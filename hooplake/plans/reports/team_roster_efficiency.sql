@@ -1,3 +1,4 @@
+-- Efficiency and minutes of a team's active players.
 -- uses: gold_player_stats
 SELECT team_full_name_current, player_id, player, per, mpg
 FROM gold_player_stats

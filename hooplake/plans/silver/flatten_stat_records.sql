@@ -1,3 +1,4 @@
+-- The raw stat records with one plain column per nested field.
 SELECT file_name, snapshot_date, record.id, record.min,
        record.ast, record.blk, record.dreb, record.oreb, record.reb, record.stl, record.pf, record.pts, record.turnover,
        record.fga, record.fgm, record.fg_pct, record.fg3a, record.fg3m, record.fg3_pct,

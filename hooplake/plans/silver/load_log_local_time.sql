@@ -1,3 +1,4 @@
+-- Each load with its local time and its counts of new and revised lines.
 SELECT ingestion_date,
        (ingestion_date AT TIME ZONE 'UTC') AT TIME ZONE 'America/Edmonton' AS local_time,
        count(*) AS n_rows,

@@ -1,3 +1,4 @@
+-- Each player's spells with a team, from the daily player lists.
 WITH days AS (
     SELECT record.id AS player_id, snapshot_date, min(record.team.id) AS team_id
     FROM player_records

@@ -1,3 +1,4 @@
+-- The table that one catch-up load over all pending days stores: one row per stat id.
 -- uses: typed_stats, listed_teams
 WITH stats AS (
     SELECT * EXCLUDE (origin) FROM typed_stats

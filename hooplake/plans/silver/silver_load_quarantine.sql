@@ -1,3 +1,4 @@
+-- What became of each pending row in a merge that sets conflicting ids aside.
 -- uses: hashed_history, batch_rows
 WITH pending AS (
     SELECT *, id IS NULL OR id_uses > 1 AS conflicting FROM batch_rows WHERE origin = 'snapshots'

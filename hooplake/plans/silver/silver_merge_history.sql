@@ -1,3 +1,4 @@
+-- Every stored version after the pending loads were checked and merged into the history.
 -- uses: hashed_history, first_seen_versions
 SELECT id, source_key, game_season, ingestion_date, hashed FROM hashed_history
 UNION ALL

@@ -1,3 +1,4 @@
+-- The versions added by a merge that also records corrections that were taken back.
 -- uses: hashed_history, batch_rows
 WITH sightings AS (
     SELECT false AS pending, id, source_key, ingestion_date, hashed FROM hashed_history

@@ -1,3 +1,4 @@
+-- The stat ids that differ between consecutive snapshots of a season.
 WITH held AS (
     SELECT record.game.season AS game_season, snapshot_date, record.id AS id,
            list_sort(list(DISTINCT to_json(record)::VARCHAR)) AS records

@@ -1,3 +1,4 @@
+-- Every corrected stat and score, with its old and its new value.
 WITH fields AS (
     SELECT id, ingestion_date, game_status, column_name, value
     FROM stat_history UNPIVOT INCLUDE NULLS (value FOR column_name IN (

@@ -1,3 +1,4 @@
+-- The period in which each stored version was the current one.
 SELECT player_id, game_id, id, pts,
        (row_number() OVER versions)::INT AS version_no,
        ingestion_date AS valid_from,

@@ -8,6 +8,7 @@ from hooplake.operators.ordering import with_position
 from hooplake.operators.ranking import first_per_key
 from hooplake.operators.skew import keeping_together
 from hooplake.schemas import SUMMED_STATS
+from hooplake.sources.table import Partition
 
 LINE_KEY = ("player_id", "game_id")
 CORRECTABLE = (*SUMMED_STATS, "game_home_team_score", "game_visitor_team_score")
@@ -28,6 +29,19 @@ def current_lines_by(history: DataFrame, key: str) -> DataFrame:
     return keeping_together(history, key, current_lines)
 
 
+def seasons_affected(history: DataFrame, is_new: Column) -> tuple[set[Partition], set[Partition]]:
+    """The seasons whose current lines the new versions can change, and those to read to recompute them.
+
+    A correction can move a line to another season, so seasons that share a game depend on each other.
+    """
+    by_game = history.groupBy("game_id", "game_season").agg(F.bool_or(is_new).alias("is_new")).groupBy("game_id")
+    sharing = by_game.agg(F.sort_array(F.collect_list(F.struct("game_season"))), F.bool_or("is_new")).drop("game_id")
+    # One row per combination of seasons, which is hardly more than one per season.
+    combinations = [(set(map(tuple, seasons)), has_news) for seasons, has_news in sharing.distinct().collect()]
+    affected = set().union(*(seasons for seasons, has_news in combinations if has_news))
+    return affected, set().union(*(seasons for seasons, _ in combinations if seasons & affected))
+
+
 def version_intervals(history: DataFrame) -> DataFrame:
     """Number each line's versions, and give each the half-open period in which it was current."""
     numbered = with_position(

@@ -36,6 +36,8 @@ PAGE_KEY = (*DOWNLOAD_KEY, "page")
 
 
 class Answer(NamedTuple):
+    """What one call gave. The status is None if no answer came."""
+
     http_status: int | None
     error: str | None
     body: str | None

@@ -11,6 +11,7 @@ from pathlib import Path
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement called `name`."""
     return name in _texts()
 
 

@@ -1,3 +1,4 @@
+-- Requests, failures and breaches of the rate limit per minute, from the streamed request log.
 -- uses: checked_pages
 SELECT date_trunc('minute', requested_at) AS minute_start,
        count(*) AS n_requests,

@@ -1,3 +1,4 @@
+-- Each fingerprint with the first row that gave it.
 -- uses: silver_batch
 SELECT hashed, id, source_key, ingestion_date
 FROM silver_batch

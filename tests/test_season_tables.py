@@ -2,15 +2,16 @@
 
 import pytest
 
+from hooplake.functions.clock import ingestion_stamp
 from hooplake.plans.gold.games import standings, top_teams
 from hooplake.plans.gold.players import PLAYER_COLUMNS, player_season_stats, split_stats
 from hooplake.plans.gold.publish import TRACKED_PLAYER_COLUMNS, publish, refresh_players, season_table
 from hooplake.plans.gold.teams import team_season_stats
 from hooplake.plans.reports.players import active, choice_lists, inefficient_players, qualified
-from hooplake.plans.silver.versions import current_lines
+from hooplake.plans.silver.versions import current_lines, seasons_affected
 from hooplake.workspace import small_frame
 from tests.compare import assert_same_rows, data_files, rows
-from tests.samples import BENCHED, history, line, scoreline
+from tests.samples import BENCHED, history, line, midnight, scoreline
 
 
 def test_a_good_game_and_a_game_on_the_bench(spark):
@@ -111,6 +112,15 @@ def test_a_partly_reloaded_trade_is_reported_and_leaves_the_stored_row_alone(spa
     assert "1|2023" in caplog.text
 
 
+def test_seasons_that_share_a_game_are_read_together(spark):
+    moved_away = [line(1, 1), line(1, 1, load=2, game_season=2022)]
+    moved_in = [line(1, 2, game_season=None), line(1, 2, load=3)]
+    lines = history(spark, *moved_away, *moved_in, line(1, 3, game_season=2019))
+    affected, needed = seasons_affected(lines, lines["ingestion_date"] == ingestion_stamp(midnight(3)))
+    assert affected == {(2023,), (None,)}
+    assert needed == affected | {(2022,)}
+
+
 def test_an_incremental_refresh_equals_a_rebuild_and_writes_only_changed_seasons(spark, tmp_path):
     table = season_table(spark, str(tmp_path / "players"), TRACKED_PLAYER_COLUMNS)
     before = [line(1, 1, game_season=2022), line(1, 2), line(2, 2, game_season=None), line(3, 2)]

@@ -23,7 +23,10 @@ ROUTED_BY_KEY_SIZE = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_league_data(spark, small_dir, name):
+    settings = spark.conf.getAll
     assert_matches_statement(QUERIES[name](spark, small_dir), small_dir, name)
+    assert spark.conf.getAll == settings
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "nothing may live on executors alone"
 
 
 @pytest.mark.parametrize("name", STATED)
