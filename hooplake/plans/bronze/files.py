@@ -17,7 +17,7 @@ def scan_pending(landing: LandingFolder, dataset: str, quarantine_path: str) ->
     The files that cannot be read give no records, and are added to the list at `quarantine_path`.
     """
     pending = landing.pending().where(F.col("dataset") == dataset)
-    files = landing.contents().where(feeds_dataset(dataset))
+    files = landing.contents([dataset])
     unreadable = with_readability(pending, files).where("NOT readable")
     unreadable.select("file_path").write.mode("append").parquet(quarantine_path)
     return file_records(files, dataset)

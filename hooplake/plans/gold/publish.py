@@ -1,9 +1,11 @@
 """Keeping the stored season tables up to date."""
 
 import logging
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.clock import ingestion_stamp
@@ -28,11 +30,15 @@ def season_table(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 
 
 def report_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The `source_key` values that occur more than once, with their `copies`. Logs a warning if any do."""
-    repeated = duplicate_keys(rows, ["source_key"])
-    n_keys, example = repeated.agg(F.count("*"), F.min("source_key")).first()
-    if n_keys:
-        log.warning("%d source keys, such as %r, repeat in the rows for %s", n_keys, example, table.path)
+    """The `source_key` values that occur more than once, with their `copies`.
+
+    Each call lists them in a new folder beside the table, and warns if the list is not empty.
+    """
+    listing = f"{table.path}_repeated_keys/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    duplicate_keys(rows, ["source_key"]).write.parquet(listing)
+    repeated = table.spark.read.schema("source_key string, copies bigint").parquet(listing)
+    if example := repeated.first():
+        log.warning("source keys such as %r occur more than once; all are listed in %s", example.source_key, listing)
     return repeated
 
 
@@ -42,9 +48,9 @@ def publish(table: Table, rows: DataFrame) -> DataFrame:
     A key that occurs more than once is reported and held back, and its stored row stays as it was.
     Returns those keys.
     """
-    counted = materialize(rows.withColumn("_copies", F.count("*").over(Window.partitionBy("source_key"))))
-    held_back = report_repeated_keys(counted.where("_copies > 1"), table)
-    merge_upsert(table, counted.where("_copies = 1"), ["source_key"], known_unique=True)
+    rows = materialize(rows)
+    held_back = report_repeated_keys(rows, table)
+    merge_upsert(table, rows.join(held_back, "source_key", "left_anti"), ["source_key"], known_unique=True)
     return held_back
 
 

@@ -11,6 +11,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Box scores compress tenfold or more, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # By default, looking up thousands of landed files takes one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Fusing operators over whole 45-column rows gives methods that the JIT compiles too late to pay.
     "spark.sql.codegen.maxFields": "40",
     # The wide projections of one daily run overflow the default cache of 100 generated classes.

@@ -71,14 +71,18 @@ class LandingFolder:
         names = [(name,) for name in file_names(self.spark, self.path) if not _HIDDEN_NAME.search(name)]
         return route_files(small_frame(self.spark, names, "file_path string")).where("dataset != 'ignored'")
 
-    def contents(self) -> DataFrame:
-        """The folder's non-empty JSON files as they are now."""
-        return self._whole_files(self.spark.read)
+    def contents(self, datasets: Sequence[str] = tuple(NAME_PIECES)) -> DataFrame:
+        """The non-empty files that are now pending for any of `datasets`."""
+        # Unlike the folder itself, a pattern does not make Spark list the ever-growing archive.
+        pattern = self.path + "/*{" + ",".join(NAME_PIECES[dataset][0] for dataset in datasets) + "}*"
+        if not Storage(self.spark).has_match(pattern):
+            return small_frame(self.spark, [], "file_path string, content string")
+        return self._whole_files(self.spark.read, pattern)
 
     def arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The same files as a stream, also those that are copied in with an old modification time."""
+        """The folder's JSON files as a stream, also those that are copied in with an old modification time."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return self._whole_files(reader)
+        return self._whole_files(reader, self.path)
 
     def move(self, moves: DataFrame) -> None:
         """Move each `file_path` into its `subfolder`: all of them, if need be after a restart."""
@@ -91,10 +95,10 @@ class LandingFolder:
     def _move_listed(self, listing: str, _note: str) -> None:
         move_files(self.spark.read.schema("file_path string, subfolder string").parquet(listing), self.path)
 
-    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _whole_files(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         # Without the recursive lookup, one name with a glob character makes a stream read the other
         # files of its batch twice. The filter on file metadata keeps subfolders from being opened.
-        files = reader.load(self.path, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json*", recursiveFileLookup=True)
+        files = reader.load(path, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json*", recursiveFileLookup=True)
         prefix = Storage(self.spark).qualified(self.path).rstrip("/") + "/"
         depth = len(re.findall("/+", prefix))
         return files.where(f"regexp_count(_metadata.file_path, '/+') = {depth}").selectExpr(

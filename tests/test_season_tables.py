@@ -110,6 +110,7 @@ def test_a_partly_reloaded_trade_is_reported_and_leaves_the_stored_row_alone(spa
     assert rows(publish(table, player_season_stats(history(spark, *after)))) == [("1|2023", 2)]
     assert rows(table.read(), "source_key", "gp") == [("1|2023", 1), ("2|2023", 2)]
     assert "1|2023" in caplog.text
+    assert rows(spark.read.parquet(f"{table.path}_repeated_keys/*")) == [("1|2023", 2)]
 
 
 def test_seasons_that_share_a_game_are_read_together(spark):
