@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ class Table:
 
     def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Those of `rows` that belong in one of `partitions`."""
-        return rows.where(reduce(operator.or_, map(self._is_partition, partitions), F.lit(False)))
+        return rows.where(_any_of([self._is_partition(partition) for partition in partitions]))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in declared column order. No table gives no rows."""
@@ -111,10 +111,18 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema.toDDL())
 
-    def _is_partition(self, partition: Partition):
+    def _is_partition(self, partition: Partition) -> Column:
         pairs = zip(self.partition_by, partition, strict=True)
         return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in pairs))
 
     def _subfolder(self, partition: Partition) -> str:
         pairs = zip(self.partition_by, partition, strict=True)
         return "/".join(f"{name}={NULL_PARTITION if v is None else v}" for name, v in pairs)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR, because a chain over years of days would overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

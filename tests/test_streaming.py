@@ -11,7 +11,7 @@ from hooplake.sources.landing import LandingFolder
 from hooplake.sources.replay import TableReplay
 from hooplake.sources.table import Table
 from hooplake.streaming import ingest, seasons
-from hooplake.streaming.control import drain
+from hooplake.streaming.control import drain, stateful_session
 from tests.compare import rows
 from tests.samples import frame, line, listing, midnight, page_body, request_log, scoreline, snapshot, stat
 
@@ -46,6 +46,16 @@ def drain_and_stop_after(monkeypatch):
     return run
 
 
+def test_a_stateful_session_keeps_the_callers_choices_and_leaves_the_caller_alone(spark, setting):
+    join_format = "spark.sql.streaming.join.stateFormatVersion"
+    with setting("spark.sql.shuffle.partitions", 5000), setting(join_format, 2):
+        session = stateful_session(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(join_format) == "2"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_each_file_is_consumed_once_across_restarts(spark, tmp_path):
     (tmp_path / "in" / "processed").mkdir(parents=True)
     landing = LandingFolder(spark, str(tmp_path / "in"))

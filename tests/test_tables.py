@@ -36,6 +36,10 @@ def test_reading_keeps_column_order_and_picks_partitions(table):
     assert rows(table.read([(2,), (None,), (9,)])) == [(2, "c", 1), (None, "d", 1)]
 
 
+def test_thousands_of_partitions_can_be_picked_at_once(table):
+    assert rows(table.within(table.read(), [(season,) for season in range(2, 2000)])) == [(2, "c", 1)]
+
+
 def test_insert_only_never_updates_and_a_replay_adds_nothing(table):
     source = small_frame(table.spark, [(1, "a", 9), (3, "e", 9)], SCHEMA)
     for _ in range(2):
