@@ -8,7 +8,7 @@ repeated ids and empty tables are treated as `hooplake.llm` describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.llm.corpus import DOCUMENT_COLUMNS, identified, read_documents, read_labels, stored
+from hooplake.llm.corpus import DOCUMENT_COLUMNS, identified, join_documents, read_documents, read_labels, stored
 from hooplake.llm.line_dedup import drop_frequent_lines
 from hooplake.llm.mixing import mix_to_targets, profile_documents
 from hooplake.llm.near_dedup import near_duplicates
@@ -70,4 +70,4 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = stored(verdicts.where("NOT kept").select("doc_id"), "rejected")
-    return _documents(docs).join(rejected, "doc_id", "left_anti")
+    return join_documents(_documents(docs), rejected, "left_anti")

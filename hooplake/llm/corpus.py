@@ -12,6 +12,9 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
 
+# The most 64-bit words in the filter of `join_documents`.
+FILTER_WORDS = 1 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,6 +50,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, mark: str, max_docs: int
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
+def join_documents(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join large rows on `doc_id` with stored `facts` about some of them, shuffling as few as possible.
+
+    `how` is "inner", "left", "left_semi" or "left_anti". The facts grow with the corpus and are never
+    broadcast. A bit filter of their ids is, since `FILTER_WORDS` bounds it, and rows that it rules out
+    stay where they are. It fills up at some tens of millions of facts, and then lets all rows pass.
+    """
+    block = "xxhash64(shiftright(doc_id, 6))"
+    word, bit = F.expr(f"pmod({block}, {FILTER_WORDS}) AS _word"), f"int((doc_id ^ shiftright({block}, 32)) & 63)"
+    masks = facts.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask"))
+    marked = docs.select("*", word).join(F.broadcast(masks), "_word", "left")
+    possible = F.expr(f"getbit(_mask, {bit}) <=> 1")
+    joined = marked.where(possible).select(*docs.columns).join(facts.hint("shuffle_hash"), "doc_id", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(marked.where(~possible).select(*docs.columns), allowMissingColumns=True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to the shared folder and read it back, freeing the shuffle files that led to it.
 
@@ -54,12 +75,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     of all its steps at once. The setting that frees them holds only during the write.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    before = settings.get(_SHUFFLE_CLEANUP, None)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return written(df, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP)
+        else:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def whole_text() -> Column:

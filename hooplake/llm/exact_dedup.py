@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import SLICE_BYTES, fold_case, segment_sums, sliced, texts_of
-from hooplake.llm.corpus import ascii_lower, identified, let, stored, whole_text
+from hooplake.llm.corpus import ascii_lower, identified, join_documents, let, stored, whole_text
 
 # The two largest primes below 2 ** 31: products of two residues still fit a 64-bit integer.
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -87,7 +87,8 @@ def _chunks(docs: DataFrame, text: Column, size: int) -> DataFrame:
 def _unlike_their_keeper(docs: DataFrame, claims: DataFrame, ignore_case: bool, chunk_bytes: int) -> DataFrame:
     """The ids with a chunk that differs from their keeper's. Equal fingerprints imply equal lengths."""
     text = ascii_lower(whole_text()) if ignore_case else whole_text()
-    chunks = stored(_chunks(docs.join(claims.select("doc_id", "keep_id"), "doc_id"), text, chunk_bytes), "chunks")
+    claimants = join_documents(docs, claims.select("doc_id", "keep_id"))
+    chunks = stored(_chunks(claimants, text, chunk_bytes), "chunks")
     originals = chunks.where("doc_id = keep_id").select("keep_id", "start", F.col("text").alias("original"))
     compared = chunks.where("doc_id != keep_id").join(originals, ["keep_id", "start"])
     return stored(compared.where("text != original").select("doc_id").distinct(), "refuted")

@@ -14,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.llm.corpus import ascii_lower, identified, let, stored, whole_text
+from hooplake.llm.corpus import ascii_lower, identified, join_documents, let, stored, whole_text
+from hooplake.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from hooplake.sources.storage import Storage
 from hooplake.workspace import scratch_folder
 
 BLANKS = " \t\n\x0b\x0c\r"
 LINES_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 100_000
 
 # Two 64-bit hashes, since one alone would collide among the lines of a large corpus.
 _HASH = ["high", "low"]
@@ -99,28 +99,13 @@ class LineIndex:
     def _summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*_HASH).agg(F.sum("n_docs").alias("n_docs"))
 
-    # Spark knows of buckets only through its catalog. The entries below are for external tables and
-    # last for one call; dropping them leaves the files alone.
-
     def _write(self, counts: DataFrame, first: int, end: int) -> None:
-        table = f"line_run_{uuid.uuid4().hex}"
-        staged = self._storage.qualified(f"{self._folder}/staged-{table}")
-        writer = counts.repartition(self._buckets, *_HASH).write.bucketBy(self._buckets, *_HASH).sortBy(*_HASH)
-        writer.saveAsTable(table, format="parquet", path=staged)
-        self._spark.sql(f"DROP TABLE {table}")
+        staged = f"{self._folder}/staged-{uuid.uuid4().hex}"
+        write_bucketed(counts, staged, _HASH, self._buckets)
         self._storage.move(staged, f"{self._folder}/run-{first}-{end}-{self._buckets}")
 
     def _read(self, run: Run) -> DataFrame:
-        table = f"line_run_{uuid.uuid4().hex}"
-        location = self._storage.qualified(run.path).replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (high, low) SORTED BY (high, low) "
-            f"INTO {run.buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            return self._spark.table(table).select(*_HASH, "n_docs")
-        finally:
-            self._spark.sql(f"DROP TABLE {table}")
+        return read_bucketed(self._spark, run.path, _RUN_SCHEMA, _HASH, run.buckets)
 
 
 def drop_frequent_lines(
@@ -170,8 +155,8 @@ def hashed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
 
 def without_lines(docs: DataFrame, lines: DataFrame, hashes: DataFrame) -> DataFrame:
     """`docs` without those of their `hashed_lines` that are among `hashes`, with `n_lines` and `n_dropped`."""
-    # Written down, the hashes have a known size, and Spark can split a line that most documents hold.
-    doomed = lines.join(stored(hashes, "frequent-lines"), _HASH, "left_semi")
+    # Against a stored table, Spark can split the merge of a line that most documents hold.
+    doomed = lines.join(stored(hashes, "frequent-lines").hint("merge"), _HASH, "left_semi")
     numbers = doomed.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
     dropped = F.coalesce(F.col("dropped"), F.array().cast("array<int>"))
 
@@ -185,4 +170,4 @@ def without_lines(docs: DataFrame, lines: DataFrame, hashes: DataFrame) -> DataF
         "n_lines": F.size(parts).cast("bigint"),
         "n_dropped": F.size(dropped).cast("bigint"),
     }
-    return docs.join(stored(numbers, "dropped-lines"), "doc_id", "left").withColumns(columns).drop("dropped")
+    return join_documents(docs, stored(numbers, "dropped-lines"), "left").withColumns(columns).drop("dropped")

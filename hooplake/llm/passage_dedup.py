@@ -33,7 +33,7 @@ from hooplake.llm.arrays import (
     span_hashes,
     texts_of,
 )
-from hooplake.llm.corpus import identified, let, stored, whole_text
+from hooplake.llm.corpus import identified, join_documents, let, stored, whole_text
 from hooplake.llm.suffix_array import permuted_lcp, suffix_array
 
 SHARD_BYTES = 1 << 20
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, owner_passag
     firsts = _first_windows(passages, min_bytes, owner_passages)
     removed = stored(_removed_spans(passages.select("doc_id", "start", "end").union(firsts), min_bytes), "spans")
     spans = F.coalesce("spans", F.array().cast(removed.schema["spans"].dataType))
-    return docs.join(removed, "doc_id", "left").select(
+    return join_documents(docs, removed, "left").select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
@@ -78,7 +78,7 @@ def _passages(docs: DataFrame, width: int) -> DataFrame:
     repeated = stored(counted.where("hits > 1").drop("hits"), "repeated-anchors")
     ranges = F.sort_array(F.collect_list(F.struct("start", "end", "owner"))).alias("ranges")
     wanted = stored(anchors.join(repeated, "anchor").groupBy("doc_id").agg(ranges), "ranges")
-    return docs.join(wanted, "doc_id").mapInArrow(partial(_cut_by_owner, width=width), _PASSAGES)
+    return join_documents(docs, wanted).mapInArrow(partial(_cut_by_owner, width=width), _PASSAGES)
 
 
 def _first_windows(passages: DataFrame, width: int, owner_passages: int) -> DataFrame:
