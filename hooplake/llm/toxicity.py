@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import (
     SLICE_BYTES,
+    list_column,
     mix,
     owners,
     segment_sums,
@@ -31,14 +32,17 @@ from hooplake.llm.arrays import (
     words_of,
 )
 from hooplake.llm.corpus import identified, labelled_sample, stored
+from hooplake.llm.shingles import shingle_sets
 
 MAX_TRAINING_DOCS = 1_000_000
 VOCABULARY_SIZE = 2000
 STEM_BYTES = 4
 DISCOUNT = 0.75
+SELECTIVITY = 0.7
 
 _OTHER, _START = 0, 1
 _SPECIAL_SYMBOLS = 2
+_SKETCHES = "doc_id bigint, label boolean, sketch array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -76,11 +80,15 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Count the whole texts of the documents that `labels.toxic` marks as 0 or 1, `max_docs` of them at most.
 
-    The counts are summed by Spark. What is collected and later sent to the tasks has at most one
-    entry per pair of symbols, so `vocabulary_size` bounds it. Without examples of both classes, or
-    without a word that tells them apart, the model finds nothing toxic.
+    Copies and near copies count once, or the words of one much-copied text would pass for those of
+    its class. The counts are summed by Spark. What is collected and later sent to the tasks has at
+    most one entry per pair of symbols, so `vocabulary_size` bounds it. Without examples of both
+    classes, or without a word that tells them apart, the model finds nothing toxic.
     """
-    examples = labelled_sample(identified(docs, "text"), labels, "toxic", max_docs).select("label", "text")
+    docs = identified(docs, "text")
+    sketched = labelled_sample(docs, labels, "toxic", max_docs).mapInArrow(_sketch, _SKETCHES)
+    chosen = stored(sketched.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id")).drop("sketch"), "examples")
+    examples = docs.join(F.broadcast(chosen), "doc_id").select("label", "text")
     terms = _telling_terms(examples, vocabulary_size)
     size = len(terms) + _SPECIAL_SYMBOLS
     partial_counts = examples.mapInArrow(partial(_count_bigrams, terms=terms), "cell bigint, n bigint")
@@ -94,7 +102,7 @@ def train_toxicity(
     if not len(terms) or typical <= max(usual, 0):
         return ToxicityModel(terms, np.zeros_like(log_ratios), boundary=1.0, scale=0.25)
     # Ordinary texts lie close to their mean, and toxic ones spread widely around theirs.
-    return ToxicityModel(terms, log_ratios, boundary=typical / 4, scale=(typical - usual) / 16)
+    return ToxicityModel(terms, log_ratios, boundary=typical / 6, scale=(typical - usual) / 16)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,7 +114,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarray]:
-    """Each class's probability of a symbol (column) after another (row), from `counts[class, row, column]`."""
+    """Each class's probability of a symbol (column) after another (row), from `counts[class, row, column]`.
+
+    The lower orders count the different contexts that a symbol follows. The first symbol stands for
+    all other words. Within a class, each time that it precedes counts as a different context, and
+    what follows it is predicted by the lower order alone.
+    """
 
     def interpolated(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
         totals = seen.sum(axis=-1, keepdims=True)
@@ -117,14 +130,15 @@ def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarra
         return np.count_nonzero(seen, axis=0).astype(counts.dtype)
 
     shared = interpolated(contexts(counts.any(axis=0)), np.full(counts.shape[2], 1 / counts.shape[2], counts.dtype))
-    return [interpolated(seen, interpolated(contexts(seen), shared)) for seen in counts]
+    lower_orders = [interpolated(seen[_OTHER] + contexts(seen[1:]), shared) for seen in counts]
+    return [np.vstack([lower, interpolated(seen[1:], lower)]) for seen, lower in zip(counts, lower_orders, strict=True)]
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     """The hashes of the words and stems whose document counts differ most between the classes.
 
-    A term's log-likelihood gain must exceed the logarithm of the number of terms, which chance alone
-    seldom gives to any of them.
+    A term's log-likelihood gain must exceed `SELECTIVITY` times the logarithm of the number of terms.
+    Chance alone gives that to very few of them.
     """
     partial_counts = examples.mapInArrow(_count_terms, "term bigint, ordinary bigint, toxic bigint")
     sums = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
@@ -138,8 +152,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
         return F.zeroifnull(F.col(name) * F.log(F.col(name) / expected))
 
     ranked = counts.select("term", (gain("ordinary", ordinary) + gain("toxic", toxic)).alias("gain"))
-    telling = ranked.where(F.col("gain") > float(np.log(n_terms))).orderBy(F.desc("gain"), "term").limit(limit)
-    return np.array([row.term for row in telling.collect()], np.int64)
+    telling = ranked.where(F.col("gain") > SELECTIVITY * float(np.log(n_terms)))
+    return np.array([row.term for row in telling.orderBy(F.desc("gain"), "term").take(limit)], np.int64)
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,6 +175,13 @@ def _bigrams(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return previous[:-1], symbols, bounds
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's two smallest shingle hashes, which its near copies are likely to share."""
+    for batch in sliced(batches):
+        smallest = pc.list_slice(list_column(*shingle_sets(batch["text"], width=5)), 0, 2)
+        yield batch.select(["doc_id", "label"]).append_column("sketch", smallest)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, 8 * SLICE_BYTES):
         words, stems, bounds = _terms(batch["text"])
