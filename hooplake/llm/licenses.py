@@ -12,7 +12,6 @@ import re
 import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
