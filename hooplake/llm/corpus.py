@@ -45,8 +45,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, mark: str, max_docs: int
     Null marks are ignored, and of conflicting ones 1 wins. A hash of the id picks the sample. Its
     bound is what allows the labels to be broadcast, so that no text is shuffled.
     """
-    marks = labels.where(F.col(mark).isNotNull()).groupBy("doc_id").agg(F.max(F.col(mark) == 1).alias("label"))
-    sample = stored(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs), "labels")
+    marked, draw = labels.where(F.col(mark).isNotNull()), uniform(F.col("doc_id"))
+    # Thinning first keeps the ids that meet in the final sort within a multiple of the bound.
+    likely = marked.where(draw * marked.count() < 2 * max_docs)
+    marks = likely.groupBy("doc_id").agg(F.max(F.col(mark) == 1).alias("label"))
+    sample = stored(marks.orderBy(draw, "doc_id").limit(max_docs), "labels")
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
@@ -97,6 +100,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
+def uniform(*keys: Column) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on `keys`."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Inside an array lambda it would be computed per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import fold_case, owners, sliced, span_hashes, texts_of, words_of
-from hooplake.llm.corpus import identified, stored
+from hooplake.llm.corpus import identified, stored, uniform
 from hooplake.workspace import small_frame
 
 TOPICS = 8
@@ -76,7 +76,7 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], budget: float
     sizes = np.array([row.tokens for row in cells], np.float64)
     rates = rake(sizes, levels.T, [shares for _, shares in weights.values()], budget * total)
     table = small_frame(docs.sparkSession, zip(levels.tolist(), rates.tolist()), "levels array<int>, rate double")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), F.lit(seed), docs["doc_id"]), 11) / float(1 << 53)
+    draw = uniform(F.lit("mixing"), F.lit(seed), docs["doc_id"])
     return docs.join(F.broadcast(table), cell == table["levels"]).select(
         *(docs[name] for name in docs.columns), table["rate"].alias("probability"), (draw < table["rate"]).alias("kept")
     )
