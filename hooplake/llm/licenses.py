@@ -7,6 +7,7 @@ joined. Length and positional filters discard what cannot reach the share, and t
 exactly (Xiao et al., 2008). No match is lost.
 """
 
+import json
 import math
 import re
 import string
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.corpus import ascii_lower, identified, let, stored, whole_text
-from hooplake.workspace import small_frame
 
 # Words of lower-cased text: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # A sentence ends at closing punctuation before a blank, or at an empty line. Wrapped lines stay together.
 SENTENCE_BREAK = r"[.!?\n]\s(?<=[.!?]\s|\n\n|\n\r)"
 
+_PREFIXES = """array<struct<
+    word: string, rank: int, rarer: array<string>, template: int, label: string, needed: int, whole: array<string>>>"""
+
 # Phrases that name a licence outright, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -147,13 +150,10 @@ def _containment_join(sentences: DataFrame, templates: list[tuple[str, set[str]]
     prefixes = []
     for number, (label, words) in enumerate(templates):
         ordered, needed = sorted(words, key=rank.get), math.ceil(threshold * len(words))
+        template = {"template": number, "label": label, "needed": needed, "whole": ordered}
         for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
-            prefixes.append((word, rank[word], number, label, needed, ordered[:place], ordered))
-    index = small_frame(
-        sentences.sparkSession,
-        prefixes,
-        "word string, rank int, template int, label string, needed int, rarer array<string>, whole array<string>",
-    )
+            prefixes.append({"word": word, "rank": rank[word], "rarer": ordered[:place], **template})
+    index = sentences.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(prefixes)), _PREFIXES)))
 
     order = F.lit(by_rarity).cast("array<string>")
     from_here_on = F.size(F.filter("words", lambda word: F.array_position(order, word) >= F.col("rank")))
