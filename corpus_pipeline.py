@@ -25,11 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents hold, and recount `n_chars` where any went.
 
-    Every document stays, even one that is left empty. A null text becomes an empty one.
+    A document that loses all its words goes. One that had none stays, and a null text becomes empty.
     """
     stripped = drop_frequent_lines(docs, min_docs=10, carry=("lang", "source", "n_chars"))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return stripped.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return stripped.where(~emptied).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
