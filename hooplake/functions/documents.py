@@ -1,9 +1,13 @@
 """Strict JSON parsing inside the JVM.
 
 On its own, `from_json` forgives too much to tell a whole document from a damaged one: it ignores
-whatever follows the first value, takes a lone object for an array, and accepts single quotes.
+whatever follows the first value, takes a lone object for an array, and accepts single quotes. It
+also passes fractions through a double when it turns them into text, which changes their digits.
 """
 
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,49 +17,77 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A number that no document holds, because its author could not know it.
+_SEAL = 1 << 62 | secrets.randbits(62)
 
-def parse_document(text: Column | str, shape: str) -> Column:
-    """`text` as a value of type `shape`, or null unless it is exactly one such JSON value.
-
-    The text is parsed inside a frame whose last field is only reached if nothing is missing from
-    the value and nothing trails it. A `string` in `shape` takes any JSON value, as its text.
-    """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"items array<{shape}>, closed boolean, damage string", _STRICT)
-
-    def only_item(parsed: Column) -> Column:
-        whole = parsed["damage"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
-
-    # Going through a lambda binds the parsed frame once, however the optimizer moves the expression.
-    return F.get(F.transform(F.array(frame), only_item), 0)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_FRACTION})'
 
 
 def is_object_array(text: Column | str) -> Column:
     """Whether the whole text is one JSON array whose elements are all objects."""
-    objects = parse_document(text, "array<struct<>>")
-    return F.coalesce(F.forall(objects, lambda element: element.isNotNull()), F.lit(False))
+    return _flawless_objects(text, "struct<id: string>").isNotNull()
 
 
 def object_array(text: Column | str, record_type: str) -> Column:
     """The typed records of a text that passes `is_object_array`; null for any other text.
 
-    Fields match by name. Unknown ones are ignored, and absent or mistyped ones are null.
+    `record_type` must have an `id`. Fields match by name. Unknown ones are ignored, and absent or
+    mistyped ones are null. A number in a text field gives its digits as written. Only a damaged or
+    mistyped text is parsed more than once.
     """
-    return F.when(is_object_array(text), F.from_json(text, f"array<{record_type}>"))
+    text_fields = "|".join(sorted(set(re.findall(r"(\w+): string", record_type))))
+    exact = F.regexp_replace(text, rf'("(?:{text_fields})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
+    lenient = F.when(is_object_array(text), F.from_json(exact, f"array<{record_type}>"))
+    return F.coalesce(_flawless_objects(exact, record_type), lenient)
 
 
-def page_envelope(http_status: str = "http_status", body: str = "body") -> Column:
-    """A good page as `data`, its records' JSON texts, and `meta`; null for a failed page.
+def page_envelope(http_status: str = "http_status", body: Column | str = "body") -> Column:
+    """A good page as `data`, its records as JSON, and `meta`; null for a failed page.
 
     A page is good if its status is below 400 and its body is a complete JSON object whose `data`
     is an array.
     """
-    envelope = parse_document(body, "struct<data: array<string>, meta: string>")
+    envelope = _parse_document(body, "struct<data: array<string>, meta: string>", f'{{"meta":{_SEAL}}}')
     with_data = F.filter(F.array(envelope), lambda parsed: parsed["data"].isNotNull())
     return F.when(F.col(http_status) < 400, F.get(with_data, 0))
 
 
+def page_records(http_status: str = "http_status", body: str = "body") -> Column:
+    """The `data` of `page_envelope`, with every number spelled as in the body.
+
+    Fractions pass through the parser as sealed strings.
+    """
+    sealed = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"{_SEAL}$2"')
+    records = page_envelope(http_status, sealed)["data"]
+    return F.transform(records, lambda record: F.regexp_replace(record, f'"{_SEAL}([^"]*+)"|^{_SEAL}', "$1"))
+
+
 def announced_pages(envelope: Column) -> Column:
     """The number of pages that an envelope announces, if it gives an integer."""
     return F.from_json(envelope["meta"], "total_pages bigint")["total_pages"]
+
+
+def _flawless_objects(text: Column | str, record_type: str) -> Column:
+    records = _parse_document(text, f"array<{record_type}>", f'[{{"id":{_SEAL}}}]')
+    return F.get(F.filter(F.array(records), lambda parsed: F.forall(parsed, lambda record: record.isNotNull())), 0)
+
+
+def _parse_document(text: Column | str, shape: str, sealed_value: str) -> Column:
+    """`text` as a value of type `shape`, or null unless it is exactly one such JSON value.
+
+    The text is parsed as the first of two array items. The second, `sealed_value`, is only found in
+    its place if nothing is missing from the text and nothing trails it. A `string` in `shape` takes
+    any JSON value, as its text.
+    """
+    framed = F.concat(F.lit(f'{{"items{_SEAL}":['), text, F.lit(f",{sealed_value}]}}"))
+    frame = F.from_json(framed, f"items{_SEAL} array<{shape}>, damage string", _STRICT)
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed[f"items{_SEAL}"]
+        closed = (F.size(items) == 2) & (F.get(items, 1) == F.from_json(F.lit(sealed_value), shape))
+        return F.when(parsed["damage"].isNull() & closed, F.get(items, 0))
+
+    # Going through a lambda binds the parsed frame once, however the optimizer moves the expression.
+    return F.get(F.transform(F.array(frame), only_item), 0)

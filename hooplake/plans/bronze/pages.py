@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.documents import announced_pages, page_envelope
@@ -19,19 +19,18 @@ def last_runs(pages: DataFrame, download: Sequence[str] = DOWNLOAD_KEY) -> DataF
     return join_groups(pages, newest, [*download, "run_no"], "left_semi")
 
 
-def judged_requests(pages: DataFrame) -> DataFrame:
-    """The requests without their bodies, each with the `reason` why it failed, or null."""
-    reason = (
+def failure_reason(content: Column) -> Column:
+    """Why a request failed, or null. `content` is what was parsed from its body, or null if nothing was."""
+    return (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(page_envelope().isNull(), "bad_body")
+        .when(content.isNull(), "bad_body")
     )
-    return pages.select(*REQUEST_COLUMNS, reason.alias("reason"))
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The failed requests, and whether a later run of the same day `recovered` the page."""
-    requests = materialize(judged_requests(pages))
+    requests = materialize(pages.select(*REQUEST_COLUMNS, failure_reason(page_envelope()).alias("reason")))
     successes = requests.where("reason IS NULL").groupBy(*PAGE_KEY).agg(F.max("run_no").alias("last_good_run"))
     return join_groups(requests.where("reason IS NOT NULL"), successes, PAGE_KEY, "left").selectExpr(
         *requests.columns, "(last_good_run > run_no) IS TRUE AS recovered"
@@ -57,11 +56,13 @@ def completeness(pages: DataFrame) -> DataFrame:
 
 
 def missing_pages(pages: DataFrame) -> DataFrame:
-    """The announced pages for which a download's last run holds no good answer."""
+    """Each gap, from `first_page` to `last_page`, among the good answers of a download's last run."""
     answers, announced = _answers_and_totals(pages)
-    every_page = "explode(sequence(1, int(total_pages))) AS page"
-    due = announced.where("total_pages > 0").selectExpr(*DOWNLOAD_KEY, every_page)
-    return join_groups(due, answers.selectExpr(*DOWNLOAD_KEY, "good_page AS page").distinct(), PAGE_KEY, "left_anti")
+    arrived = join_groups(answers, announced, DOWNLOAD_KEY).where("good_page BETWEEN 1 AND total_pages")
+    # A gap ends just before a good page or at the last page.
+    ends = arrived.selectExpr(*DOWNLOAD_KEY, "good_page - 1L AS last_page").distinct().union(announced)
+    first_page = F.lag(F.col("last_page"), 1, -1).over(Window.partitionBy(*DOWNLOAD_KEY).orderBy("last_page")) + 2
+    return ends.select(*DOWNLOAD_KEY, first_page.alias("first_page"), "last_page").where("first_page <= last_page")
 
 
 def _answers_and_totals(pages: DataFrame, *further: Column) -> tuple[DataFrame, DataFrame]:

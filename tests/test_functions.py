@@ -69,3 +69,16 @@ def test_a_page_needs_a_whole_body_with_a_data_array(spark):
     n_records = F.array_size(page_envelope("status", "x")["data"])
     assert evaluate(spark, n_records, "string", ['{"data": []}', '{"meta": 3, "data": [{}, null]}']) == [0, 2]
     assert set(evaluate(spark, n_records, "string", DAMAGED_PAGES)) == {None}
+
+
+def test_no_text_can_close_the_parsers_frame(spark):
+    # Made-up texts that try to pass for one array.
+    texts = ['[{"id":9}]],"closed":true} junk', '[{"id":9}],[{}]],"x":[[]', '[]],"items":[[{"id":9}]', "[],[]"]
+    assert not any(evaluate(spark, is_object_array("x"), "string", texts))
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    text = '[{"min": 12.50, "pct": 0.50}, {"min" : 12345678.5 }, {"min": "\\"min\\": 1.0,"}, {"id": "x", "min": 1e3}]'
+    (records,) = evaluate(spark, object_array("x", "struct<id: bigint, min: string, pct: double>"), "string", [text])
+    assert [record.min for record in records] == ["12.50", "12345678.5", '"min": 1.0,', "1e3"]
+    assert records[0].pct == 0.5

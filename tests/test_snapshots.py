@@ -46,3 +46,15 @@ def test_a_rerun_without_good_pages_leaves_an_empty_snapshot_and_one_log_entry(l
         land(first_run, {"run_no": 2, "http_status": 500, "body": page_body([stat(2)])})
         assert store.read("stats").isEmpty()
         assert rows(store.failed_pages.read(), "run_no", "reason") == [(2, "http_error")]
+
+
+def test_numbers_are_stored_and_read_back_as_the_source_spelled_them(land, store, tmp_path):
+    records = [
+        '{"id":1,"min":12.50,"novel":[0.12345678901234567890123,-1E+2,7],"note":"\\"a\\":1.50, \\\\"}',
+        '{"id":2,"min":12345678.5}',
+    ]
+    body = f'{{"data": [{", ".join(records)}], "meta": {{"took": 0.10}}}}'
+    land({"body": body}, {"body": '{"data": [{"min": 01.5}]}'})
+    stored = [text for file in data_files(tmp_path / "stats") for text in file.read_text().splitlines()]
+    assert sorted(stored) == [f'{{"feed":"alpha","record":{record}}}' for record in records]
+    assert rows(store.read("stats"), "record.min") == [("12.50",), ("12345678.5",)]
