@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.catalog import all_queries
+from hooplake.operators.compaction import TARGET_FILE_BYTES, compact
 from hooplake.plans.bronze.pages import completeness
 from hooplake.plans.daily.lake import Lake, refresh
 from hooplake.plans.reports.players import career
+from hooplake.plans.reports.season import season_report
 from hooplake.plans.reports.teams import team_report
 from hooplake.plans.silver.files import load_landed_files
 from hooplake.plans.silver.history import LoadReport
@@ -44,7 +47,8 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> int:
     earlier_runs = request_log.read([(day,)]).agg(F.zeroifnull(F.max("run_no"))).first()[0]
     wanted = wanted_downloads(spark, options.feeds, options.seasons, day)
     source = http_source(options.base_url)
-    pages = download(wanted, source, calls_per_minute=options.calls_per_minute, run_no=earlier_runs + 1)
+    pacing = {name: getattr(options, name) for name in ("calls_per_minute", "first_page", "patience")}
+    pages = download(wanted, source, **pacing, run_no=earlier_runs + 1)
     request_log.append(pages)
     if incomplete := completeness(pages).where("NOT is_complete").count():
         log.warning("%d downloads lack pages; their requests are in %s", incomplete, request_log.path)
@@ -61,16 +65,26 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load and archive the files in a landing folder, and update the season tables."""
-    lake = Lake(spark, options.root)
-    reports = load_landed_files(LandingFolder(spark, options.landing), lake.history, *_run_time(options))
+    lake, landing = Lake(spark, options.root), LandingFolder(spark, options.landing)
+    reports = load_landed_files(landing, lake.history, *_run_time(options), options.zone, options.keep_extras)
     lake.publish_season_tables()
+    for ignored in landing.listing().where("dataset = 'ignored'").toLocalIterator():
+        log.warning("passed over %r, whose name fits no dataset", ignored.file_path)
     return _status(reports)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that loads leave in the history."""
+    history = Lake(spark, options.root).history
+    history.recover()
+    log.info("compacted %d seasons", len(compact(history.widened(), options.target_bytes)))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show a team's below-median players, its roster and its benchmarks from the stored tables."""
+    """Show a team's below-median players, roster and benchmarks, and the league report, from the stored tables."""
     lake = Lake(spark, options.root)
     parts = team_report(lake.player_stats, lake.team_stats, options.season, options.team)._asdict()
+    parts |= season_report(spark, options.root, options.season, options.team)._asdict()
     if options.player:
         parts["career"] = career(lake.player_stats.read(), options.player)
     for name, part in parts.items():
@@ -80,11 +94,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream the records of arriving files into a raw table, each file once."""
     raw = f"{options.root}/raw/{options.dataset}"
-    writer = ingest_files(LandingFolder(spark, options.landing), options.dataset, raw, f"{raw}_progress")
-    if options.once:
-        drain(writer)
-    else:
-        writer.start().awaitTermination()
+    while True:
+        drain(ingest_files(LandingFolder(spark, options.landing), options.dataset, raw, f"{raw}_progress"))
+        if options.once:
+            break
+        time.sleep(options.every)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,11 +144,18 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--feeds", nargs="+", default=["main"])
     fetching.add_argument("--seasons", nargs="+", type=int, required=True)
     fetching.add_argument("--calls-per-minute", type=int, default=60)
+    fetching.add_argument("--first-page", type=int, default=1, help="the source's number for its first page")
+    fetching.add_argument("--patience", type=float, default=600, help="seconds to wait for a source that is down")
 
     refreshing = command("refresh", _refresh, stored, dated)
     refreshing.add_argument("--request-log", help="a Parquet request log to use instead of the root's own")
 
-    command("load-files", _load_files, stored, dated).add_argument("--landing", required=True)
+    loading = command("load-files", _load_files, stored, dated)
+    loading.add_argument("--landing", required=True)
+    loading.add_argument("--keep-extras", action="store_true", help="store and fingerprint undeclared fields too")
+    loading.add_argument("--zone", default="UTC", help="time zone of the load stamp")
+
+    command("compact", _compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
     reporting = command("report", _report, stored, shown)
     reporting.add_argument("--season", type=int, required=True)
@@ -145,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--landing", required=True)
     watching.add_argument("--dataset", choices=list(NAME_PIECES), default="stats")
     watching.add_argument("--once", action="store_true", help="stop when all present files are read")
+    watching.add_argument("--every", type=float, default=60, help="seconds between looks at the folder")
 
     querying = command("query", _query, shown)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -16,6 +16,7 @@ def merge_insert_only(
 
     `within` names the only partitions in which a match can lie.
     """
+    table.recover()
     table.append(join_groups(source, table.read(within).select(*on), on, "left_anti"))
 
 
@@ -29,14 +30,9 @@ def merge_upsert(table: Table, source: DataFrame, on: Sequence[str], known_uniqu
     if not known_unique:
         require_unique(source, on)
     table.recover()
-    affected = source
+    touched = table.partitions_of(source)
     if table.exists():
-        row = f"struct({', '.join(table.schema.names)})"
-        stored = table.read().selectExpr(*on, f"{row} AS _stored")
-        changed = join_groups(source, stored, on, "left").where(f"NOT {row} <=> _stored")
-        # A row whose partition value changes must also leave its old partition.
-        affected = changed.selectExpr(f"inline(array({row}, coalesce(_stored, {row})))")
-    touched = table.partitions_of(affected)
+        touched = _changed_partitions(table, source, on, touched)
     kept = join_groups(table.read(touched), source.select(*on), on, "left_anti")
     replace_partitions(table, touched, kept, table.within(source, touched))
     return touched
@@ -44,7 +40,16 @@ def merge_upsert(table: Table, source: DataFrame, on: Sequence[str], known_uniqu
 
 def replace_partitions(table: Table, partitions: Collection[Partition], kept: DataFrame, fresh: DataFrame) -> None:
     """Leave in `partitions` only the `kept` stored rows and the `fresh` ones."""
-    if any(map(table.holds, partitions)):
-        table.rewrite(partitions, kept.unionByName(fresh.selectExpr(*kept.columns)))
-    elif partitions:
-        table.overwrite(fresh)
+    table.rewrite(partitions, kept.unionByName(fresh.selectExpr(*kept.columns)))
+
+
+def _changed_partitions(table: Table, source: DataFrame, on: Sequence[str], own: list[Partition]) -> list[Partition]:
+    """Whole rows are compared in the source's `own` partitions. Elsewhere only the keys are read.
+
+    A key found there has changed its partition value, and must also leave its old partition.
+    """
+    row, home = (f"struct({', '.join(names)})" for names in (table.schema.names, table.partition_by))
+    elsewhere = table.read(set(table.partitions()) - set(own)).selectExpr(*on, f"{home} AS _home", "NULL")
+    stored = table.read(own).selectExpr(*on, f"{home} AS _home", f"{row} AS _stored").union(elsewhere)
+    changed = join_groups(source, stored, on, "left").where(f"NOT {row} <=> _stored")
+    return table.partitions_of(changed.selectExpr(f"inline(array({home}, coalesce(_home, {home})))"))

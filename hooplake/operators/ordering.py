@@ -100,7 +100,8 @@ def group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "medi
 
 def with_group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
     """Put the group's median of `value` beside each row."""
-    return join_groups(df, group_median(df, value, by, name), by, "left")
+    # Written down, the medians have a known size, so few groups do not make Spark shuffle `df` by them.
+    return join_groups(df, written(group_median(df, value, by, name), "medians"), by, "left")
 
 
 def below_group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import join_groups
-from hooplake.workspace import written
+from hooplake.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
+from hooplake.workspace import scratch_folder, written
 
 GROUP_ROWS_SETTING = "spark.hooplake.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
@@ -16,6 +17,8 @@ DEFAULT_GROUP_ROWS = 100_000
 # The chance of overlooking it is below one in ten million.
 SIGHTINGS_AT_LIMIT = 100
 
+ROWS_PER_BUCKET = 2_000_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -60,6 +63,35 @@ def keeping_together(df: DataFrame, key: str, step: Step) -> DataFrame:
     return route_by_key_size(df, [key], lambda rows: step(rows.repartition(key)), step)
 
 
+class LaidOut:
+    """Rows stored by `keys` for many joins, each of which then shuffles only its other side.
+
+    A hot key's rows are dealt to several buckets, and its row of the other side is copied to each.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        self._keys = list(keys)
+        hot = frequent_keys(rows, keys).selectExpr(*keys, f"int(ceil(2 * sightings / {SIGHTINGS_AT_LIMIT})) AS _parts")
+        self._hot = None if hot.isEmpty() else written(hot, "hot-keys")
+        salted = self._with_parts(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns), "_parts")).drop("_parts")
+        buckets = min(max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_BUCKET), MAX_BUCKETS)
+        path = scratch_folder(spark, "laid-out")
+        write_bucketed(salted, path, [*keys, "_salt"], buckets)
+        schema = ", ".join(f"{name} {type_}" for name, type_ in salted.dtypes)
+        self._rows = read_bucketed(spark, path, schema, [*keys, "_salt"], buckets)
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join with `other` on the keys."""
+        copies = self._with_parts(other).selectExpr("*", "explode(sequence(0, _parts - 1)) AS _salt")
+        return self._rows.join(copies, [*self._keys, "_salt"]).drop("_parts", "_salt")
+
+    def _with_parts(self, df: DataFrame) -> DataFrame:
+        if self._hot is None:
+            return df.withColumn("_parts", F.lit(1))
+        return df.join(self._hot, self._keys, "left").fillna({"_parts": 1})
+
+
 def thin_repeats(df: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch, without a shuffle.
 
@@ -72,3 +104,16 @@ def thin_repeats(df: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return df.mapInArrow(distinct, df.schema)
+
+
+def thin_to_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep only each key's first row by the `order` columns within each Arrow batch, without a shuffle."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in order])
+            numbered = pa.table(ordered).select(list(keys)).append_column("_row", pa.array(range(len(batch)), "int64"))
+            chosen = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield ordered.take(chosen.combine_chunks())
+
+    return df.mapInArrow(firsts, df.schema)

@@ -27,26 +27,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     `r` is null where it is undefined: with fewer than two rows, or if either column is constant.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    values = ", ".join(
-        f"struct(nvl2({y}, double({x}), NULL) AS x, nvl2({x}, double({y}), NULL) AS y)" for x, y in pairs
-    )
-    names = ", ".join(f"array_distinct(array(struct('{x}', '{y}'), struct('{y}', '{x}')))" for x, y in pairs)
-    # A row of nulls counts for nothing, but gives every pair its result even if there are no others.
-    no_values = df.sparkSession.range(1).selectExpr(*(f"NULL AS {name}" for name in columns))
-    # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    r = """CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN
-        IF(bool_and(x = y), 1D, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))))
-    END AS r"""
-    return (
-        df.select(*columns)
-        .union(no_values)
-        .selectExpr(f"posexplode(array({values})) AS (pair, point)")
-        .select("pair", "point.*")
-        .groupBy("pair")
-        .agg(F.count("x").alias("n"), F.expr(r))
-        .selectExpr(f"inline(array({names})[pair]) AS (metric_x, metric_y)", "n", "r")
-    )
+
+    def cell(x: str, y: str) -> str:
+        # Both orders of a pair use the same aggregates, which Spark then computes once.
+        first, second = sorted([x, y])
+        n, xy, xx, yy = (f"regr_{name}({second}, {first})" for name in ("count", "sxy", "sxx", "syy"))
+        # Rounding can leave a constant column a spread in the last bits of its values.
+        noise = {name: f"{n} * pow(1E-14 * max(abs(double({name}))), 2)" for name in (first, second)}
+        r = "1D" if x == y else f"{xy} / sqrt({xx} * {yy})"
+        r = f"IF({xx} > {noise[first]} AND {yy} > {noise[second]}, {r}, NULL)"
+        return f"struct('{x}' AS metric_x, '{y}' AS metric_y, {n} AS n, {r} AS r)"
+
+    cells = ", ".join(cell(x, y) for x in columns for y in columns)
+    return df.selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
 
 
 @dataclass(frozen=True)

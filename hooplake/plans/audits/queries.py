@@ -21,8 +21,8 @@ def id_uniqueness_check(spark: SparkSession, data_dir: str, stop_on_repeats: boo
 
 
 def load_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the checks before a write: each pending load's repeated ids, rows and hashes."""
-    counts = ["n_rows", "n_ids", "repeated_rows", "null_hashes", "repeated_hashes"]
+    """A dry run of the checks before a write: each pending load's repeated ids and hashes."""
+    counts = ["n_rows", "n_ids", "repeated_hashes"]
     columns = {"ingestion_date": "timestamp_ntz", **dict.fromkeys(counts, "bigint"), "accepted": "boolean"}
     reports = check_loads(build_batch(*read_snapshots(spark, data_dir)))
     return small_frame(spark, map(attrgetter(*columns), reports), ddl(columns))

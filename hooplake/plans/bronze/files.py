@@ -8,7 +8,8 @@ from hooplake.functions.documents import is_object_array
 from hooplake.operators.json_fields import leaf_counts
 from hooplake.operators.shape import field_paths
 from hooplake.schemas import RECORD_TYPES
-from hooplake.sources.landing import LandingFolder, feeds_dataset, file_records, with_readability
+from hooplake.sources.landing import LandingFolder, feeds_dataset, file_records, parse_files
+from hooplake.workspace import written
 
 
 def scan_pending(landing: LandingFolder, dataset: str, quarantine_path: str) -> DataFrame:
@@ -16,10 +17,8 @@ def scan_pending(landing: LandingFolder, dataset: str, quarantine_path: str) ->
 
     The files that cannot be read give no records, and are added to the list at `quarantine_path`.
     """
-    pending = landing.pending().where(F.col("dataset") == dataset)
-    files = landing.contents([dataset])
-    unreadable = with_readability(pending, files).where("NOT readable")
-    unreadable.select("file_path").write.mode("append").parquet(quarantine_path)
+    files = written(parse_files(landing.contents([dataset]), [dataset]), "landed-files")
+    files.where("NOT readable").select("file_path").write.mode("append").parquet(quarantine_path)
     return file_records(files, dataset)
 
 

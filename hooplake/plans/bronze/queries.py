@@ -13,26 +13,22 @@ from hooplake.plans.silver.batch import flat_records
 from hooplake.sources.inputs import read_input
 from hooplake.sources.landing import LandingFolder, route_files
 from hooplake.sources.paged_api import PAGE_KEY, download, recorded_source
-from hooplake.sources.replay import archived_path, restore_files
+from hooplake.sources.replay import restore_files
 from hooplake.workspace import scratch_folder
 
 
 def paged_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every logged download again, paced and in parallel, against the answers that were recorded.
 
-    Gives one row per page asked: when it was due, its records, and whether it was skipped as failed.
+    Gives one row per page asked: when it was due, its records, whether it was skipped as failed, and
+    why its download was given up, if it was.
     """
-    recorded = read_input(spark, data_dir, "api_pages")
-    last_request = recorded.agg(F.max("requested_at")).first()[0]
-    start = last_request.replace(tzinfo=UTC).timestamp() if last_request else 0.0
-    log = download(recorded, recorded_source(recorded), not_before=start)
-    return log.withColumn("records", page_envelope()["data"]).selectExpr(
-        *PAGE_KEY,
-        "requested_at",
-        "http_status",
-        "zeroifnull(array_size(records)) AS n_records",
-        "records IS NULL AS skipped",
-    )
+    return _replayed_downloads(read_input(spark, data_dir, "api_pages"))
+
+
+def backfill_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a backfill's long downloads again, through bursts of refusals and totals that grow or cannot be true."""
+    return _replayed_downloads(read_input(spark, data_dir, "backfill_pages"))
 
 
 def bronze_land_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +56,7 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_page_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The very pages that each incomplete download lacks."""
+    """The ranges of pages that each incomplete download lacks."""
     return pages.missing_pages(read_input(spark, data_dir, "api_pages"))
 
 
@@ -88,11 +84,24 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schema_drift(spread(read_input(spark, data_dir, "landing_files")), "stats")
 
 
+def _replayed_downloads(recorded: DataFrame) -> DataFrame:
+    last_request = recorded.agg(F.max("requested_at")).first()[0]
+    start = last_request.replace(tzinfo=UTC).timestamp() if last_request else 0.0
+    log = download(recorded, recorded_source(recorded), not_before=start)
+    return log.withColumn("records", page_envelope()["data"]).selectExpr(
+        *PAGE_KEY,
+        "requested_at",
+        "http_status",
+        "zeroifnull(array_size(records)) AS n_records",
+        "records IS NULL AS skipped",
+        "download_failure",
+    )
+
+
 def _pending_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     landing = LandingFolder(spark, scratch_folder(spark, "landing"))
     restore_files(read_input(spark, data_dir, "landing_files"), landing)
-    records = files.scan_pending(landing, dataset, scratch_folder(spark, "unreadable-files"))
-    return flat_records(records.withColumn("file_path", archived_path()))
+    return flat_records(files.scan_pending(landing, dataset, scratch_folder(spark, "unreadable-files")))
 
 
 def _landed_records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

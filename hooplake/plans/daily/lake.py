@@ -5,11 +5,13 @@
     <root>/silver/history/       every version of every line
     <root>/gold/player_stats/    the player-season table
     <root>/gold/team_stats/      the team-season table
+    <root>/gold/published/       the state of the history that each run has published
 
 The stages pass nothing to each other but what they store, and each is safe to repeat. After a stop
 at any point, run the same day again.
 """
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,19 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.joins import join_groups
 from hooplake.plans.bronze.snapshots import SnapshotStore
+from hooplake.plans.gold.games import top_teams
 from hooplake.plans.gold.players import PLAYER_COLUMNS, player_season_stats
 from hooplake.plans.gold.publish import publish, season_table
 from hooplake.plans.gold.teams import LEAGUE_OVERALL, LEAGUE_TOP_FIVE, TEAM_COLUMNS, team_season_stats
 from hooplake.plans.reports.players import below_median
 from hooplake.plans.silver.batch import build_batch
 from hooplake.plans.silver.history import LoadReport, history_table, merge_loads
+from hooplake.plans.silver.versions import seasons_affected
 from hooplake.sources.inputs import INPUT_SCHEMAS
 from hooplake.sources.landing import PROCESSED, REFUSED
-from hooplake.sources.table import Table
-from hooplake.workspace import concurrently
+from hooplake.sources.storage import Storage
+from hooplake.sources.table import Partition, Table
+from hooplake.workspace import concurrently, small_frame
 
 
 class Lake:
@@ -34,6 +39,8 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._storage = Storage(spark)
+        self._published = f"{root}/gold/published"
         self.request_log = Table(spark, f"{root}/requests", INPUT_SCHEMAS["api_pages"], ["run_date"])
         self.snapshots = SnapshotStore(spark, f"{root}/bronze")
         self.history = history_table(spark, f"{root}/silver/history")
@@ -50,13 +57,38 @@ class Lake:
         return reports
 
     def publish_season_tables(self) -> None:
-        """Compute both season tables from the history so far and upsert them."""
+        """Recompute and upsert the seasons that have changed since the last complete run, if any.
+
+        The history only grows, so a season has changed if its files have. Seasons that share a game
+        with it are rebuilt too, and so are team seasons whose top five a new team name has shifted.
+        Of all other seasons only the columns that name games and teams are read.
+        """
+        self.history.recover()
+        runs = self._storage.folder_names(self._published)
+        last = json.loads(self._storage.read_text(f"{self._published}/{runs[-1]}/state.json")) if runs else {}
+        files = [[*season, *usage] for season, usage in self.history.usage().items()]
+        if not (changed := _differing_seasons(files, last.get("files", []))):
+            return
         history = self.history.read()
+        top_five = top_teams(history).select("game_season", "team_full_name")
+        cohort = [list(team) for team in top_five.collect()]
+        changed |= _differing_seasons(cohort, last.get("cohort", []))
+        if len(changed) < len(files):
+            changed, needed = seasons_affected(history, self.history.belongs_in(changed))
+            history = self.history.within(history, needed)
+
+        def upsert(table: Table, rows: DataFrame) -> None:
+            publish(table, table.within(rows, changed))
+
+        top_five = small_frame(self._spark, cohort, "game_season int, team_full_name string")
         concurrently(
             self._spark,
-            lambda: publish(self.player_stats, player_season_stats(history)),
-            lambda: publish(self.team_stats, team_season_stats(history)),
+            lambda: upsert(self.player_stats, player_season_stats(history)),
+            lambda: upsert(self.team_stats, team_season_stats(history, top_five)),
         )
+        draft = self._storage.working_folder(f"{self._published}_drafts")
+        self._storage.write_text(f"{draft}/state.json", json.dumps({"files": files, "cohort": cohort}))
+        self._storage.move(draft, f"{self._published}/{int(runs[-1]) + 1 if runs else 0:08}")
 
     def watch_list(self, season: int) -> DataFrame:
         """A season's below-median players, with their team's, the league's and the top five's scoring."""
@@ -87,3 +119,8 @@ def refresh(
             reports += lake.load_snapshots(day, at if day == run_date else None)
     lake.publish_season_tables()
     return reports
+
+
+def _differing_seasons(now: list[list], before: list[list]) -> set[Partition]:
+    """The seasons, named first in each entry, whose entries are not the same in both lists."""
+    return {entry[:1] for entry in set(map(tuple, now)) ^ set(map(tuple, before))}

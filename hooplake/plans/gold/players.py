@@ -9,7 +9,7 @@ from hooplake.functions.clock import leading_date
 from hooplake.functions.keys import composite_key, display_name
 from hooplake.functions.metrics import player_measures, true_shooting
 from hooplake.operators.ordering import with_position
-from hooplake.plans.silver.versions import current_lines_by
+from hooplake.plans.silver.versions import current_lines_by, versions_deciding
 from hooplake.schemas import SUMMED_STATS
 from hooplake.workspace import written
 
@@ -64,6 +64,11 @@ def player_season_stats(history: DataFrame) -> DataFrame:
     return player_rows(stat_totals(with_player_name(current_lines_by(history, "player_id")), PLAYER_SEASON))
 
 
+def one_season_stats(history: DataFrame, season: int) -> DataFrame:
+    """One season of the player table, without reading the stats of any other."""
+    return player_season_stats(versions_deciding(history, season)).where(F.col("game_season") == season)
+
+
 def of_players(history: DataFrame, condition: Column) -> DataFrame:
     """All versions of the players of whom any version meets `condition`.
 

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from hooplake.plans.gold.players import PLAYER_COLUMNS, PLAYER_SEASON, player_ro
 from hooplake.plans.silver.versions import current_lines_by, seasons_affected
 from hooplake.schemas import SUMMED_STATS, ddl
 from hooplake.sources.table import Table
-from hooplake.workspace import materialize
+from hooplake.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,15 @@ def season_table(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 def report_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The `source_key` values that occur more than once, with their `copies`.
 
-    Each call lists them in a new folder beside the table, and warns if the list is not empty.
+    If there are any, they are listed in a new folder beside the table, with a warning.
     """
+    schema, repeated = "source_key string, copies bigint", duplicate_keys(rows, ["source_key"])
+    if not (example := repeated.first()):
+        return small_frame(table.spark, [], schema)
     listing = f"{table.path}_repeated_keys/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    duplicate_keys(rows, ["source_key"]).write.parquet(listing)
-    repeated = table.spark.read.schema("source_key string, copies bigint").parquet(listing)
-    if example := repeated.first():
-        log.warning("source keys such as %r occur more than once; all are listed in %s", example.source_key, listing)
-    return repeated
+    repeated.write.parquet(listing)
+    log.warning("source keys such as %r occur more than once; all are listed in %s", example.source_key, listing)
+    return table.spark.read.schema(schema).parquet(listing)
 
 
 def publish(table: Table, rows: DataFrame) -> DataFrame:
@@ -54,6 +55,19 @@ def publish(table: Table, rows: DataFrame) -> DataFrame:
     return held_back
 
 
+def publish_twice(
+    table: Table, history: DataFrame, first_run_at: datetime, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Publish what was known before `first_run_at`, then all of `history`, and return the table.
+
+    If the table has a `last_run`, that tells which of the two runs merged a row's key last.
+    """
+    known_earlier = history.where(F.col("ingestion_date") < ingestion_stamp(first_run_at))
+    for run, known in enumerate([known_earlier, history], start=1):
+        publish(table, build(known).withColumn("last_run", F.lit(run)))
+    return table.read()
+
+
 def tracked_player_rows(history: DataFrame) -> DataFrame:
     """The player table with `TRACKED_PLAYER_COLUMNS`."""
     lines = with_player_name(current_lines_by(history, "player_id"))

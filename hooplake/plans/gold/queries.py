@@ -1,6 +1,6 @@
 """Games and season tables over the history in a data folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.clock import ingestion_stamp
 from hooplake.plans.gold import games, players, publish, teams
 from hooplake.sources.inputs import read_history
+from hooplake.sources.table import Table
 from hooplake.workspace import scratch_folder
 
 FIRST_RUN_AT = datetime(2023, 12, 1)
@@ -32,14 +33,14 @@ def gold_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_player_upsert(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The player table after one publishing run at `first_run_at` and another over all loads."""
-    history = read_history(spark, data_dir)
-    return _publish_twice(history, first_run_at, players.player_season_stats, players.PLAYER_COLUMNS)
+    table = _table_of_runs(spark, players.PLAYER_COLUMNS)
+    return publish.publish_twice(table, read_history(spark, data_dir), first_run_at, players.player_season_stats)
 
 
 def gold_team_upsert(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The team table after one publishing run at `first_run_at` and another over all loads."""
-    history = read_history(spark, data_dir)
-    return _publish_twice(history, first_run_at, teams.team_season_stats, teams.TEAM_COLUMNS)
+    table = _table_of_runs(spark, teams.TEAM_COLUMNS)
+    return publish.publish_twice(table, read_history(spark, data_dir), first_run_at, teams.team_season_stats)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,11 @@ def league_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.division_rollup(read_history(spark, data_dir))
 
 
+def team_possession_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's pace, and its points scored and allowed per 100 possessions."""
+    return teams.possession_ratings(read_history(spark, data_dir))
+
+
 def season_top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five teams behind each season's top-five benchmark."""
     return games.top_teams(read_history(spark, data_dir))
@@ -91,16 +97,5 @@ def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.rolling_form(read_history(spark, data_dir))
 
 
-def _publish_twice(
-    history: DataFrame,
-    first_run_at: datetime,
-    build: Callable[[DataFrame], DataFrame],
-    columns: Mapping[str, str],
-) -> DataFrame:
-    """`last_run` tells which of the two runs merged a row's key last."""
-    spark = history.sparkSession
-    table = publish.season_table(spark, scratch_folder(spark, "season-table"), {**columns, "last_run": "int"})
-    known_earlier = history.where(F.col("ingestion_date") < ingestion_stamp(first_run_at))
-    for run, known in enumerate([known_earlier, history], start=1):
-        publish.publish(table, build(known).withColumn("last_run", F.lit(run)))
-    return table.read()
+def _table_of_runs(spark: SparkSession, columns: Mapping[str, str]) -> Table:
+    return publish.season_table(spark, scratch_folder(spark, "season-table"), {**columns, "last_run": "int"})

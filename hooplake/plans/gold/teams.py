@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.keys import composite_key
-from hooplake.functions.metrics import PER_GAME, SHOOTING, ratio
-from hooplake.plans.gold.games import top_teams
+from hooplake.functions.metrics import FREE_THROW_WEIGHT, PER_GAME, SHOOTING, ratio
+from hooplake.plans.gold.games import sides_with_totals, top_teams
 from hooplake.plans.silver.versions import current_lines_by
 
 # The names under which the benchmarks stand among the teams.
@@ -66,10 +66,44 @@ def team_season_levels(history: DataFrame) -> DataFrame:
     return season_averages(game_totals(history), top_teams(history))
 
 
-def team_season_stats(history: DataFrame) -> DataFrame:
-    """The team table: each team name's season averages, and two benchmark rows per season."""
-    key = composite_key("team_full_name", "game_season")
-    return team_season_levels(history).drop("level").withColumn("source_key", key)
+def team_season_stats(history: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """The team table: each team name's season averages, and two benchmark rows per season.
+
+    The top five depend on the names that teams had in any season. So where `history` is only a part
+    of all versions, pass the `top_teams` of the whole as `cohort`.
+    """
+    levels = season_averages(game_totals(history), top_teams(history) if cohort is None else cohort)
+    return levels.drop("level").withColumn("source_key", composite_key("team_full_name", "game_season"))
+
+
+def possession_ratings(history: DataFrame) -> DataFrame:
+    """Per team and season: its `pace` in possessions a game, and its points for and against per 100 of them.
+
+    Possessions are estimated from the lines, and a game has the mean of its two sides'. A decided game
+    counts if both sides have points and a positive estimate.
+    """
+    sides = sides_with_totals(history, ["pts", "fga", "fta", "oreb", "turnover"])
+    game = "PARTITION BY game_id"
+    return (
+        sides.selectExpr("*", f"fga + {FREE_THROW_WEIGHT}D * fta - oreb + turnover AS estimate")
+        .where("pts IS NOT NULL AND estimate > 0")
+        .selectExpr(
+            "game_season",
+            "team_id",
+            "pts",
+            f"sum(pts) OVER ({game}) - pts AS allowed",
+            f"avg(estimate) OVER ({game}) AS possessions",
+            f"count(*) OVER ({game}) AS sides",
+        )
+        .where("sides = 2")
+        .groupBy("game_season", "team_id")
+        .agg(
+            F.count("*").alias("games"),
+            F.avg("possessions").alias("pace"),
+            F.expr("100D * sum(pts) / sum(possessions) AS off_rating"),
+            F.expr("100D * sum(allowed) / sum(possessions) AS def_rating"),
+        )
+    )
 
 
 def division_rollup(history: DataFrame) -> DataFrame:

@@ -11,13 +11,10 @@ from hooplake.workspace import materialize
 
 WATCHED_STATS = ("pts", "fga", "fg3a", "fta", "oreb", "dreb", "ast", "stl", "blk", "turnover", "pf")
 
-# No line teaches a rate above this many events a minute, so one wild entry cannot spoil a norm.
-MAX_LEARNED_RATE = 3
-# Likewise, no line counts for more than this squared score in a stat's usual scatter.
-MAX_LEARNED_DEVIANCE = 25
 
-
-def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
+def unusual_lines(
+    history: DataFrame, threshold: float = 4.5, max_learned_rate: float = 3, max_learned_deviance: float = 25
+) -> DataFrame:
     """The current lines in which a stat lies at least `threshold` deviations from the player's norm.
 
     The norm is the player's rate per minute in all their other lines, plus one game at the league's
@@ -25,6 +22,10 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
     ratio between line and norm, scaled by how much that stat scatters in the league. Each flagged
     line comes once, with its most surprising `stat`. A line without minutes is held against a full
     game, and only for being too high.
+
+    Every line is judged on its full values, but what it teaches is limited, so that one wild entry
+    cannot hide others. It adds at most `max_learned_rate` events a minute to its player's norm, and
+    a squared score of at most `max_learned_deviance` to the stat's scatter. Infinity lifts a limit.
     """
     line = ["player_id", "game_id", "id", "game_season", "min"]
     sound = current_lines_by(history, "player_id").where(obeys_rules())
@@ -33,7 +34,7 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
         sound.selectExpr(*line, "min + 0.5D AS minutes", f"array({', '.join(WATCHED_STATS)}) AS counts")
     )
     norms = materialize(
-        _by_stat(lines)
+        _by_stat(lines, max_learned_rate)
         .groupBy("player_id", "position")
         .agg(F.sum("taught_events").alias("events"), F.sum("taught_minutes").alias("minutes"))
     )
@@ -44,7 +45,7 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
     )
 
     compared = (
-        _by_stat(join_groups(lines, player_norms, ["player_id"]))
+        _by_stat(join_groups(lines, player_norms, ["player_id"]), max_learned_rate)
         .selectExpr(
             *line,
             "position",
@@ -62,7 +63,7 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
         )
     )
     played = compared.where("min > 0 AND value IS NOT NULL")
-    scatter = _per_stat(played, f"greatest(1, avg(least(deviance, {MAX_LEARNED_DEVIANCE})))")
+    scatter = _per_stat(played, f"greatest(1, avg(least(deviance, double('{max_learned_deviance}'))))")
     return (
         compared.where(f"deviance >= {scatter} * {threshold**2}D AND (min IS NOT NULL OR value > expected)")
         .groupBy(*line)
@@ -77,11 +78,11 @@ def unusual_lines(history: DataFrame, threshold: float = 4.5) -> DataFrame:
     )
 
 
-def _by_stat(lines: DataFrame) -> DataFrame:
+def _by_stat(lines: DataFrame, max_rate: float) -> DataFrame:
     """One row per line and `position` in `WATCHED_STATS`, with what its `value` adds to the norm."""
     return lines.selectExpr("*", "posexplode(counts) AS (position, value)").selectExpr(
         "*",
-        f"nvl2(value + minutes, least(value, {MAX_LEARNED_RATE} * minutes), 0) AS taught_events",
+        f"nvl2(value + minutes, least(value, double('{max_rate}') * minutes), 0) AS taught_events",
         "nvl2(value + minutes, minutes, 0) AS taught_minutes",
     )
 

@@ -8,10 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import join_groups
 from hooplake.operators.neighbours import nearest_neighbours
 from hooplake.operators.ordering import with_group_median
 from hooplake.operators.ranking import preview
+from hooplake.operators.skew import LaidOut
 from hooplake.operators.solver import Progress, solve_ridge
 from hooplake.operators.stats import moments
 from hooplake.plans.gold.games import decided_sides
@@ -95,9 +95,12 @@ def margin_impact(history: DataFrame, penalty: float = 10, tolerance: float = 0.
     margins = lines.select(*game, "home_margin").distinct()
     loss_at_zero = dict(margins.groupBy("game_season").agg(F.expr("sum(home_margin * home_margin)")).collect())
 
+    weights = lines.select(*game, "player_id", "weight")
+    by_player, by_game = concurrently(lines.sparkSession, *(partial(LaidOut, weights, key) for key in (player, game)))
+
     def through_games(impacts: DataFrame) -> DataFrame:
-        predicted = lines.join(impacts, player).groupBy(*game).agg(F.expr("sum(weight * value) AS predicted"))
-        return join_groups(lines, predicted, game).groupBy(*player).agg(F.expr("sum(weight * predicted) AS product"))
+        predicted = by_player.join(impacts).groupBy(*game).agg(F.expr("sum(weight * value) AS predicted"))
+        return by_game.join(predicted).groupBy(*player).agg(F.expr("sum(weight * predicted) AS product"))
 
     def close_enough(season: Progress) -> bool:
         most_left_to_gain = season.squared_residual / penalty

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hooplake.plans.gold.players import player_season_stats, whole_season_stats
 from hooplake.plans.models import anomalies, forecast, metrics, players, teams
 from hooplake.plans.reports.queries import SEASON
+from hooplake.plans.silver.versions import versions_deciding
 from hooplake.sources.inputs import read_history
 
 
@@ -35,7 +36,7 @@ def adjusted_player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_replacement_players(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
     """Three efficient players with a like role for each below-median player."""
-    return players.replacements(whole_season_stats(read_history(spark, data_dir)), season)
+    return players.replacements(whole_season_stats(versions_deciding(read_history(spark, data_dir), season)), season)
 
 
 def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

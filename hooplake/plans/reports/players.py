@@ -8,7 +8,7 @@ from hooplake.operators.ordering import below_group_median, with_group_median, w
 from hooplake.operators.ranking import top_n_per_group
 from hooplake.operators.shape import union_batches
 from hooplake.plans.gold.players import PLAYER_SEASON
-from hooplake.workspace import materialize, small_frame
+from hooplake.workspace import materialize, small_frame, written
 
 # Players are active above ACTIVE_MPG minutes a game, and judged from MIN_GP games of MIN_MPG on.
 ACTIVE_MPG = 2.0
@@ -90,12 +90,13 @@ def derived_thresholds(stats: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per season: qualifying bounds one deviation below the active players' mean, and who passes them."""
     rows = materialize(active(stats).where("game_season IS NOT NULL").select("game_season", "gp", "mpg"))
     # Fixed once: a recomputed mean may differ in its last bit, and the bounds are group keys below.
-    bounds = materialize(
+    bounds = written(
         rows.groupBy("game_season").agg(
             F.count("*").alias("n_active"),
             F.expr("avg(gp) - stddev_samp(gp) AS min_gp"),
             F.expr("avg(mpg) - stddev_samp(mpg) AS min_mpg"),
-        )
+        ),
+        "bounds",
     )
     passes = F.expr(f"gp >= min_gp - {tolerance}D AND mpg >= min_mpg - {tolerance}D")
     return (
@@ -141,7 +142,8 @@ def season_change(whole_seasons: DataFrame) -> DataFrame:
         .select("player_id", "game_season", "per", F.round("per", 8).alias("level"))
     )
     ranked = with_rank(judged, ["game_season"], "level", "place")
-    standings = join_groups(ranked, judged.groupBy("game_season").count(), ["game_season"]).selectExpr(
+    sizes = written(judged.groupBy("game_season").count(), "season-sizes")
+    standings = join_groups(ranked, sizes, ["game_season"]).selectExpr(
         "player_id", "game_season", "per", "(place - 1) / count AS standing"
     )
     season_before = "PARTITION BY player_id ORDER BY bigint(game_season) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"

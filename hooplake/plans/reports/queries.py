@@ -4,10 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.operators import stats
 from hooplake.operators.ordering import group_median
-from hooplake.plans.gold.players import PLAYER_COLUMNS, of_players, player_season_stats, whole_season_stats
-from hooplake.plans.gold.publish import season_table
+from hooplake.plans.daily.lake import Lake
+from hooplake.plans.gold.games import top_teams
+from hooplake.plans.gold.players import (
+    PLAYER_COLUMNS,
+    of_players,
+    one_season_stats,
+    player_season_stats,
+    whole_season_stats,
+)
+from hooplake.plans.gold.publish import publish_twice, season_table
+from hooplake.plans.gold.queries import FIRST_RUN_AT
 from hooplake.plans.gold.teams import TEAM_COLUMNS, team_season_levels, team_season_stats
 from hooplake.plans.reports import players, teams
+from hooplake.plans.reports.season import season_report
+from hooplake.plans.reports.timeline import listing_changes
+from hooplake.plans.silver.versions import versions_deciding
 from hooplake.sources.inputs import read_history
 from hooplake.workspace import concurrently, materialize, scratch_folder
 
@@ -36,6 +48,18 @@ def below_median_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.below_median(_player_stats(spark, data_dir))
 
 
+def below_median_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads at which each player entered or left the below-median list, and whether only the median moved."""
+    return listing_changes(read_history(spark, data_dir))
+
+
+def stored_season_report(spark: SparkSession, data_dir: str, season: int = SEASON, team: str = TEAM) -> DataFrame:
+    """Publish the player table in two runs, save a season's league report from it, and return all its sections."""
+    root = scratch_folder(spark, "lake")
+    publish_twice(Lake(spark, root).player_stats, read_history(spark, data_dir), FIRST_RUN_AT, player_season_stats)
+    return season_report(spark, root, season, team).save(f"{root}/report").stacked()
+
+
 def season_efficiency_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar that the reports use: each season's exact median efficiency among qualified players."""
     judged = players.qualified(_player_stats(spark, data_dir)).select("game_season", "per")
@@ -44,13 +68,13 @@ def season_efficiency_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_players(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
     """A season's players with enough games and minutes to be judged."""
-    judged = players.qualified(_player_stats(spark, data_dir)).where(players.in_season(season))
+    judged = players.qualified(one_season_stats(read_history(spark, data_dir), season))
     return judged.select("team_full_name_current", "player_id", "player", "gp", "mpg", "per")
 
 
 def active_player_summary(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
     """How minutes and games are spread over a season's active players."""
-    active = players.active(_player_stats(spark, data_dir)).where(players.in_season(season))
+    active = players.active(one_season_stats(read_history(spark, data_dir), season))
     return stats.summary_stats(active, ["mpg", "gp"])
 
 
@@ -61,7 +85,7 @@ def player_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_choice_lists(spark: SparkSession, data_dir: str, season: int = SEASON, team: str = TEAM) -> DataFrame:
     """The teams and players that a reader of the report can pick from."""
-    return players.choice_lists(_player_stats(spark, data_dir), season, team)
+    return players.choice_lists(one_season_stats(read_history(spark, data_dir), season), season, team)
 
 
 def player_career_history(spark: SparkSession, data_dir: str, player: str = PLAYER) -> DataFrame:
@@ -78,7 +102,9 @@ def team_roster_efficiency(spark: SparkSession, data_dir: str, season: int = SEA
 
 def team_vs_benchmarks(spark: SparkSession, data_dir: str, season: int = SEASON, team: str = TEAM) -> DataFrame:
     """A team's season averages beside the league's and the top five's."""
-    return teams.beside_benchmarks(team_season_stats(read_history(spark, data_dir)), season, team)
+    history = read_history(spark, data_dir)
+    cohort = top_teams(history).where(players.in_season(season))
+    return teams.beside_benchmarks(team_season_stats(versions_deciding(history, season), cohort), season, team)
 
 
 def team_benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reports that hold teams against the league."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from hooplake.operators.ordering import with_rank
 from hooplake.plans.gold.teams import LEAGUE_OVERALL, LEAGUE_TOP_FIVE, TEAM_MEASURES
 from hooplake.plans.reports.players import in_season, inefficient_players, roster_efficiency
 from hooplake.sources.table import Table
-from hooplake.workspace import concurrently, materialize
+from hooplake.workspace import materialize, saved_tables, written
 
 
 class TeamReport(NamedTuple):
@@ -23,10 +22,7 @@ class TeamReport(NamedTuple):
 
     def save(self, folder: str) -> "TeamReport":
         """Write each part to a new folder of its name, and return the report as saved."""
-        spark = self.roster.sparkSession
-        parts = {f"{folder}/{name}": part for name, part in self._asdict().items()}
-        concurrently(spark, *(partial(part.write.parquet, path) for path, part in parts.items()))
-        return TeamReport(*(spark.read.schema(part.schema).parquet(path) for path, part in parts.items()))
+        return TeamReport(**saved_tables(self._asdict(), folder))
 
 
 def team_report(player_table: Table, team_table: Table, season: int, team: str) -> TeamReport:
@@ -62,7 +58,7 @@ def benchmark_gaps(levels: DataFrame) -> DataFrame:
         )
     )
     ranked = with_rank(values.where("level = 'team'"), measure, "team_value", "place", descending=True)
-    return join_groups(ranked, benchmarks, measure, "left").selectExpr(
+    return join_groups(ranked, written(benchmarks, "benchmarks"), measure, "left").selectExpr(
         "game_season",
         "team_full_name",
         "metric",

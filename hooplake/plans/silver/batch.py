@@ -3,12 +3,13 @@
 The inputs have a `snapshot_date` and a nested `record`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.clock import ingestion_stamp
+from hooplake.functions.clock import ingestion_stamp, wall_clock
 from hooplake.functions.keys import composite_key, row_fingerprint
 from hooplake.operators.joins import enrich
 from hooplake.operators.ranking import first_per_key
@@ -23,9 +24,9 @@ def flat_records(records: DataFrame) -> DataFrame:
     return flatten_nested(records.select("*", "record.*").drop("record"))
 
 
-def typed_stats(stats: DataFrame) -> DataFrame:
-    """Stat records under the history's names and types, with their `snapshot_date`."""
-    flat = flat_records(stats).selectExpr("snapshot_date", *STAT_COLUMNS)
+def typed_stats(stats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Stat records under the history's names and types, with their `snapshot_date` and the `carry` columns."""
+    flat = flat_records(stats).selectExpr("snapshot_date", *STAT_COLUMNS, *carry)
     return conform_schema(flat, STAT_COLUMNS)
 
 
@@ -48,30 +49,42 @@ def with_identity(versions: DataFrame) -> DataFrame:
     return with_source_key(versions).withColumn("hashed", row_fingerprint([*VALUE_COLUMNS, "source_key"]))
 
 
-def as_history_rows(paired: DataFrame, at: datetime | None = None) -> DataFrame:
+def as_history_rows(
+    paired: DataFrame, at: datetime | None = None, zone: str = "UTC", carry: Sequence[str] = ()
+) -> DataFrame:
     """Key, fingerprint and stamp typed stats.
 
-    The stamp is their snapshot's midnight unless `at` is given. Give it if a day may be loaded more
-    than once, so that the later load's versions count as newer.
+    The stamp is their snapshot's UTC midnight unless `at` is given. Give it if a day may be loaded
+    more than once, so that the later load's versions count as newer. It is stored as a clock in
+    `zone` showed it; all loads of one history must use the same zone.
     """
-    stamp = ingestion_stamp(at) if at else F.col("snapshot_date").cast("timestamp_ntz")
-    return with_identity(paired).withColumn("ingestion_date", stamp).selectExpr(*HISTORY_COLUMNS)
-
-
-def build_batch(stats: DataFrame, players: DataFrame, at: datetime | None = None, how: str = "inner") -> DataFrame:
+    stamp = ingestion_stamp(at, zone) if at else wall_clock(F.col("snapshot_date").cast("timestamp_ntz"), zone)
+    return with_identity(paired).withColumn("ingestion_date", stamp).selectExpr(*HISTORY_COLUMNS, *carry)
+
+
+def build_batch(
+    stats: DataFrame,
+    players: DataFrame,
+    at: datetime | None = None,
+    how: str = "inner",
+    zone: str = "UTC",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Typed, de-duplicated history rows that carry each player's team of the snapshot day.
 
     Stats of players who are not listed that day drop out, unless `how` is "left". Repeats are
-    removed before the join, so a heavily repeated record collapses before any shuffle.
+    removed before the join, so a heavily repeated record collapses before any shuffle. `carry`
+    names further columns of `stats` to keep.
     """
-    paired = enrich(typed_stats(stats).distinct(), listed_teams(players), ["snapshot_date", "player_id"], how)
-    return as_history_rows(paired, at)
+    paired = enrich(typed_stats(stats, carry).distinct(), listed_teams(players), ["snapshot_date", "player_id"], how)
+    return as_history_rows(paired, at, zone, carry)
 
 
-def build_backlog_batch(stats: DataFrame, players: DataFrame) -> DataFrame:
+def build_backlog_batch(stats: DataFrame, players: DataFrame, at: datetime | None = None) -> DataFrame:
     """One history row per stat id out of many days: its newest record, with the player's newest team.
 
-    Where the newest day still disagrees with itself, the smallest fingerprint wins.
+    Where the newest day still disagrees with itself, the smallest fingerprint wins. All rows are one
+    load, stamped `at` or else with the present. Each also has its record's `snapshot_date`.
     """
     listings = listed_teams(players).where("player_id IS NOT NULL").distinct()
     newest_days = listings.groupBy("player_id").agg(F.max("snapshot_date").alias("snapshot_date"))
@@ -84,6 +97,6 @@ def build_backlog_batch(stats: DataFrame, players: DataFrame) -> DataFrame:
     return (
         first_per_key(paired, ["id"], preference)
         .where("listed")
-        .withColumn("ingestion_date", F.col("snapshot_date").cast("timestamp_ntz"))
-        .selectExpr(*HISTORY_COLUMNS)
+        .withColumn("ingestion_date", ingestion_stamp(at))
+        .selectExpr(*HISTORY_COLUMNS, "snapshot_date")
     )

@@ -5,27 +5,55 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from hooplake.plans.silver.batch import build_batch
+from hooplake.plans.silver.extras import spread_extras, with_extras
 from hooplake.plans.silver.history import LoadReport, merge_loads
-from hooplake.sources.landing import PROCESSED, REFUSED, UNREADABLE, LandingFolder, file_records, with_readability
+from hooplake.sources.landing import (
+    PROCESSED,
+    REFUSED,
+    UNREADABLE,
+    LandingFolder,
+    feeds_dataset,
+    file_records,
+    parse_files,
+)
 from hooplake.sources.table import Table
+from hooplake.workspace import written
 
 
 def load_landed_files(
-    landing: LandingFolder, history: Table, day: date, at: datetime | None = None
+    landing: LandingFolder,
+    history: Table,
+    day: date,
+    at: datetime | None = None,
+    zone: str = "UTC",
+    keep_extras: bool = False,
 ) -> list[LoadReport]:
     """Load the pending files as the snapshot of `day`, then move them out of the way.
 
-    Files move only after the write, and the merge is insert-only, so a run that stops anywhere can
-    simply be started again. Without pending files nothing happens. `at` is as in `as_history_rows`.
+    Each file is read once. Files move only after the write, and the merge is insert-only, so a run
+    that stops anywhere can simply be started again. Without pending files nothing happens. `at` and
+    `zone` are as in `as_history_rows`. With `keep_extras`, undeclared fields of the stat records
+    become columns of the history and count in its fingerprints.
     """
     landing.finish_moves()
-    pending = landing.pending()
-    if pending.isEmpty():
+    contents = landing.contents()
+    if keep_extras:
+        contents = contents.withColumn("json", F.when(feeds_dataset("stats"), F.from_json("content", "array<string>")))
+    files = written(parse_files(contents), "landed-files")
+    if files.isEmpty():
         return []
-    files = landing.contents().withColumn("snapshot_date", F.lit(day))
-    reports = merge_loads(history, build_batch(file_records(files, "stats"), file_records(files, "players"), at))
+
+    dated = {"snapshot_date": F.lit(day)}
+    players = file_records(files, "players").withColumns(dated)
+    if keep_extras:
+        stats, names = with_extras(files.selectExpr("inline(arrays_zip(stats, json)) AS (record, json)"))
+        batch = spread_extras(build_batch(stats.withColumns(dated), players, at, zone=zone, carry=["extras"]), names)
+        history = history.with_schema(batch.schema)
+    else:
+        batch = build_batch(file_records(files, "stats").withColumns(dated), players, at, zone=zone)
+    reports = merge_loads(history, batch)
 
     consumed = PROCESSED if all(report.accepted for report in reports) else REFUSED
     subfolder = F.when(F.col("readable"), consumed).otherwise(UNREADABLE)
-    landing.move(with_readability(pending, files).select("file_path", subfolder.alias("subfolder")))
+    landing.move(files.select("file_path", subfolder.alias("subfolder")))
     return reports

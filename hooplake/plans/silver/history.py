@@ -21,7 +21,7 @@ from hooplake.plans.silver.batch import with_identity
 from hooplake.schemas import HISTORY_COLUMNS, ddl
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage
-from hooplake.sources.table import Partition, Table
+from hooplake.sources.table import Table
 from hooplake.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,6 @@ class LoadReport:
     null_hashes: int
     repeated_hashes: int
     repeated_rows: int
-    seasons: list[int]
 
     @property
     def accepted(self) -> bool:
@@ -64,7 +63,6 @@ def check_loads(batch: DataFrame) -> list[LoadReport]:
         count_values("id").alias("n_ids"),
         F.expr("count_if(hashed IS NULL) AS null_hashes"),
         F.expr("count(hashed) - count(DISTINCT hashed) AS repeated_hashes"),
-        F.expr("sort_array(collect_list(DISTINCT game_season)) AS seasons"),
     )
     loads = sorted(counts.collect())
     repeated_rows = {}
@@ -90,14 +88,16 @@ def merge_loads(history: Table, batch: DataFrame) -> list[LoadReport]:
     reports = check_loads(batch)
     if accepted := [report for report in reports if report.accepted]:
         oldest_load = F.rank().over(Window.partitionBy("hashed").orderBy("ingestion_date"))
-        unseen = _rows_of(batch, accepted).join(_stored_hashes(history, accepted), "hashed", "left_anti")
+        unseen = _rows_of(batch, accepted).join(_stored_hashes(history), "hashed", "left_anti")
         history.append(unseen.withColumn("_load", oldest_load).where("_load = 1"))
     return reports
 
 
-def merge_backlog(history: Table, backlog: DataFrame) -> None:
-    """Add a batch of `build_backlog_batch` as one load. Raises RepeatedKeyError if an id repeats."""
-    merge_insert_only(history, require_unique(materialize(backlog), ["id"]), ["hashed"])
+def merge_backlog(history: Table, backlog: DataFrame) -> DataFrame:
+    """Add a batch of `build_backlog_batch` as one load, and return it. Raises RepeatedKeyError if an id repeats."""
+    backlog = require_unique(materialize(backlog), ["id"])
+    merge_insert_only(history, backlog, ["hashed"])
+    return backlog
 
 
 def merge_loads_with_quarantine(history: Table, quarantine: Table, batch: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def merge_loads_with_quarantine(history: Table, quarantine: Table, batch: DataFr
     batch = materialize(batch)
     # Outcomes are settled on the keys alone. Whole rows are fetched only for those that are written.
     keys = batch.select(*ID_IN_LOAD, "source_key", "hashed")
-    stored = _stored_hashes(history, check_loads(batch)).distinct().withColumn("stored", F.lit(True))
+    stored = _stored_hashes(history).distinct().withColumn("stored", F.lit(True))
     counted = join_groups(keys, duplicate_keys(keys, ID_IN_LOAD), ID_IN_LOAD, "left")
     conflicting = F.expr("id IS NULL OR copies IS NOT NULL")
     known = F.expr("stored OR ingestion_date > min(ingestion_date) OVER (PARTITION BY hashed)")
@@ -149,6 +149,7 @@ def merge_loads_with_reverts(history: Table, batch: DataFrame) -> DataFrame:
             storage.make_folder(f"{history.path}/{name}")
 
     journal = Journal(history.spark, f"{history.path}/_load_journal", store)
+    history.recover()
     journal.resume()
     batch = materialize(batch)
     due = [r for r in check_loads(batch) if r.accepted and not storage.exists(f"{history.path}/{mark(r)}")]
@@ -173,7 +174,7 @@ def _rows_of(batch: DataFrame, loads: Iterable[LoadReport]) -> DataFrame:
     return batch.where(F.col("ingestion_date").isin([ingestion_stamp(load.ingestion_date) for load in loads]))
 
 
-def _stored_hashes(history: Table, loads: Iterable[LoadReport]) -> DataFrame:
-    """The season is part of the fingerprint, so only the loads' own seasons need to be read."""
-    seasons: set[Partition] = {(None,), *((season,) for load in loads for season in load.seasons)}
-    return history.read(seasons).select("hashed")
+def _stored_hashes(history: Table) -> DataFrame:
+    """Those of all seasons: a fingerprint skips nulls, so rows of different seasons can share one."""
+    history.recover()
+    return history.read().select("hashed")

@@ -1,16 +1,21 @@
 """Loads and history views over the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hooplake.functions.clock import LEAGUE_OFFICE_ZONE
+from hooplake.operators.compaction import TARGET_FILE_BYTES, compact
+from hooplake.operators.joins import join_groups
 from hooplake.operators.ranking import preview
 from hooplake.plans.silver import batch, changes, history, versions
+from hooplake.plans.silver.extras import listed_extras
 from hooplake.plans.silver.files import load_landed_files
 from hooplake.schemas import VALUE_COLUMNS
 from hooplake.sources.inputs import read_history, read_input, read_snapshots
 from hooplake.sources.landing import LandingFolder
-from hooplake.sources.replay import restore_day_by_day
+from hooplake.sources.replay import as_loaded, restore_day_by_day
 from hooplake.sources.table import Table
-from hooplake.workspace import scratch_folder
+from hooplake.workspace import scratch_folder, small_frame
 
 
 def flatten_stat_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +51,9 @@ def silver_merge_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that one catch-up load over all pending days stores: one row per stat id."""
     table = history.history_table(spark, scratch_folder(spark, "history"))
-    history.merge_backlog(table, batch.build_backlog_batch(*read_snapshots(spark, data_dir)))
-    return table.read().selectExpr(
-        "id", "date(ingestion_date) AS snapshot_date", "source_key", "team_full_name_current", "hashed"
-    )
+    merged = history.merge_backlog(table, batch.build_backlog_batch(*read_snapshots(spark, data_dir)))
+    stored = table.read().join(merged.select("id", "snapshot_date"), "id")
+    return stored.select("id", "snapshot_date", "source_key", "team_full_name_current", "hashed")
 
 
 def silver_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,33 @@ def silver_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("id", "source_key", "game_season", "team_full_name_current", "ingestion_date", "hashed")
 
 
+def silver_load_open_schema(spark: SparkSession, data_dir: str, zone: str = LEAGUE_OFFICE_ZONE) -> DataFrame:
+    """The history that the daily file load builds when it keeps the fields that the source adds."""
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    table = history.history_table(spark, scratch_folder(spark, "history"))
+    for day in restore_day_by_day(read_input(spark, data_dir, "landing_files"), landing):
+        load_landed_files(landing, table, day, zone=zone, keep_extras=True)
+    rows = table.widened().read()
+    extras = listed_extras(rows).alias("extras")
+    return rows.select("id", "source_key", "game_season", "ingestion_date", extras, "hashed")
+
+
+def history_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store the history in the files that its loads left, compact it, and account for each season."""
+    table = history.history_table(spark, scratch_folder(spark, "history"))
+    history.import_versions(table, as_loaded(read_history(spark, data_dir)))
+    before = table.usage()
+    compact(table, target_bytes)
+    usage = [(*season, before[season].files, *after) for season, after in table.usage().items()]
+    files = small_frame(spark, usage, "game_season int, files_before bigint, files_after bigint, bytes_after bigint")
+    counts = table.read().groupBy("game_season").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("ingestion_date").alias("n_loads"),
+        F.count_distinct("hashed").alias("n_hashes"),
+    )
+    return join_groups(counts, files, ["game_season"])
+
+
 def latest_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every player-game line."""
     lines = batch.with_source_key(versions.current_lines(read_history(spark, data_dir)))

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.clock import LEAGUE_OFFICE_ZONE, wall_clock
+from hooplake.operators.joins import join_groups
 from hooplake.operators.ordering import with_position
 from hooplake.operators.ranking import first_per_key
+from hooplake.operators.shape import union_batches
 from hooplake.operators.skew import keeping_together
 from hooplake.schemas import SUMMED_STATS
 from hooplake.sources.table import Partition
+from hooplake.workspace import written
 
 LINE_KEY = ("player_id", "game_id")
 CORRECTABLE = (*SUMMED_STATS, "game_home_team_score", "game_visitor_team_score")
@@ -29,6 +32,21 @@ def current_lines_by(history: DataFrame, key: str) -> DataFrame:
     return keeping_together(history, key, current_lines)
 
 
+def versions_deciding(history: DataFrame, season: int) -> DataFrame:
+    """The versions from which a season's current lines follow. Results for other seasons must be dropped.
+
+    A plain filter would let a line pass for current that a correction has moved to another season.
+    So the versions of games that other seasons share come along, but without their stats.
+    """
+    inside = F.col("game_season").eqNullSafe(season)
+    own = history.where(F.col("game_season") == season)
+    shared = history.groupBy("game_id").agg((F.bool_or(inside) & ~F.bool_and(inside)).alias("shared")).where("shared")
+    if shared.isEmpty():
+        return own
+    others = history.where(~inside).select(*LINE_KEY, "game_season", "ingestion_date", "id")
+    return union_batches([own, join_groups(others, written(shared, "shared-games"), ["game_id"], "left_semi")])
+
+
 def seasons_affected(history: DataFrame, is_new: Column) -> tuple[set[Partition], set[Partition]]:
     """The seasons whose current lines the new versions can change, and those to read to recompute them.
 

@@ -1,14 +1,15 @@
-"""Handling many files at once. Writes and moves run on the executors."""
+"""Handling many files at once, under any names. Listing, reading, writing and moving run on the executors."""
 
+import os
 import posixpath
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,23 @@ from hooplake.sources.storage import Storage
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_NAMES_PER_BATCH = 10_000
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The files directly in `folder`, including the empty ones that Spark's own listing passes over."""
-    file_system, root = FileSystem.from_uri(_uri(spark, folder))
-    entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.is_file]
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of every file directly in `folder`.
+
+    Spark's own listing passes over empty files and names that start with '_' or '.', fails on a ':',
+    and keeps all names in the application's memory.
+    """
+    return spark.range(0, 1, 1, 1).mapInArrow(partial(_list, _uri(spark, folder)), "file_path string")
+
+
+def read_files(names: DataFrame, folder: str) -> DataFrame:
+    """Each row's `file_path` in `folder` with its whole `content`."""
+    reader = partial(_read, _uri(names.sparkSession, folder))
+    files = names.select("file_path").mapInArrow(reader, "file_path string, content binary")
+    return files.selectExpr("file_path", "string(content) AS content")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -31,12 +43,32 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def move_files(moves: DataFrame, folder: str) -> None:
-    """Move each row's `file_path` in `folder` into its `subfolder`.
+    """Move each row's `file_path` to its `new_path`, both below `folder`.
 
     A file that is gone already is skipped, so the moves can be repeated. No file is replaced: a
     name that is taken gets a numbered suffix.
     """
-    _for_each_row(moves.select("file_path", "subfolder"), folder, _move)
+    _for_each_row(moves.select("file_path", "new_path"), folder, _move)
+
+
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for _ in batches:
+        if isinstance(file_system, LocalFileSystem) and os.path.isdir(root):
+            names = (entry.name for entry in os.scandir(root) if entry.is_file())
+        else:
+            entries = file_system.get_file_info(FileSelector(root, allow_not_found=True))
+            names = (entry.base_name for entry in entries if entry.is_file)
+        while some := list(islice(names, _NAMES_PER_BATCH)):
+            yield pa.record_batch({"file_path": some})
+
+
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name in batch["file_path"].to_pylist():
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                yield pa.record_batch({"file_path": [name], "content": [stream.read()]})
 
 
 def _write(file_system: FileSystem, root: str, file_path: str, content: str) -> None:
@@ -46,14 +78,14 @@ def _write(file_system: FileSystem, root: str, file_path: str, content: str) ->
         stream.write(content.encode())
 
 
-def _move(file_system: FileSystem, root: str, file_path: str, subfolder: str) -> None:
+def _move(file_system: FileSystem, root: str, file_path: str, new_path: str) -> None:
     def is_free(path: str) -> bool:
         return file_system.get_file_info(path).type == FileType.NotFound
 
     if is_free(f"{root}/{file_path}"):
         return
-    file_system.create_dir(f"{root}/{subfolder}")
-    names = (f"{root}/{subfolder}/{file_path}" + (f".{n}" if n else "") for n in count())
+    file_system.create_dir(posixpath.dirname(f"{root}/{new_path}"))
+    names = (f"{root}/{new_path}" + (f".{n}" if n else "") for n in count())
     file_system.move(f"{root}/{file_path}", next(filter(is_free, names)))
 
 

@@ -1,14 +1,17 @@
-"""The five input tables, each stored as `<name>.parquet` in one data folder."""
+"""The input tables, each stored as `<name>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.schemas import PLAYER_RECORD, STAT_RECORD, VALUE_COLUMNS, ddl
 
+_REQUEST_LOG = """
+    request_id bigint, feed string, endpoint string, season int, run_date date, run_no int,
+    page int, requested_at timestamp_ntz, http_status int, error string, body string"""
+
 INPUT_SCHEMAS = {
-    # The log of page requests and their answers.
-    "api_pages": """
-        request_id bigint, feed string, endpoint string, season int, run_date date, run_no int,
-        page int, requested_at timestamp_ntz, http_status int, error string, body string""",
+    # The logs of page requests and their answers: of the daily runs, and of a backfill.
+    "api_pages": _REQUEST_LOG,
+    "backfill_pages": _REQUEST_LOG,
     # An archive of a landing folder, one row per file.
     "landing_files": "file_path string, modified_at timestamp_ntz, content string",
     # Parsed snapshots that wait to be loaded.

@@ -3,29 +3,28 @@
 Frames of files have a `file_path` below the folder and, once read, the file's whole `content`.
 """
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from hooplake.functions.documents import is_object_array, object_array
+from hooplake.functions.documents import object_array
 from hooplake.schemas import RECORD_TYPES
-from hooplake.sources.file_tasks import file_names, move_files
+from hooplake.sources.file_tasks import list_files, move_files, read_files
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage
-from hooplake.workspace import small_frame
 
 # A file feeds a dataset if its name contains all of the dataset's pieces.
 NAME_PIECES = {"stats": ("season", ".json"), "players": ("player", ".json")}
 
 PROCESSED, REFUSED, UNREADABLE = "processed", "refused", "unreadable"
 
-# The names that Spark's readers pass over.
-_HIDDEN_NAME = re.compile(r"^[._]|\._COPYING_$")
-
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The names that Spark's file stream passes over or fails on, and the prefix of their stand-ins.
+_UNSTREAMABLE = r"^[._]|:|\._COPYING_$"
+_ESCAPED = "%~"
 
 
 def feeds_dataset(dataset: str) -> Column:
@@ -40,17 +39,22 @@ def route_files(files: DataFrame) -> DataFrame:
     return files.withColumn("dataset", F.explode_outer(fed)).fillna({"dataset": "ignored"})
 
 
-def file_records(files: DataFrame, dataset: str) -> DataFrame:
-    """One `record` per array element of the dataset's readable files, in place of their content."""
-    records = F.explode(object_array("content", RECORD_TYPES[dataset]))
-    return files.where(feeds_dataset(dataset)).withColumn("record", records).drop("content")
+def parse_files(files: DataFrame, datasets: Sequence[str] = tuple(NAME_PIECES)) -> DataFrame:
+    """Replace `content` with one array of records per dataset, and tell whether the file is `readable`.
+
+    A readable file is exactly one JSON array of objects. An array is null if the file is not, or
+    does not feed that dataset.
+    """
+    records = {name: F.when(feeds_dataset(name), object_array("content", RECORD_TYPES[name])) for name in datasets}
+    readable = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in datasets))
+    return files.withColumns(records).drop("content").withColumn("readable", readable)
 
 
-def with_readability(pending: DataFrame, files: DataFrame) -> DataFrame:
-    """Tell for each pending file whether it is `readable`: exactly one JSON array of objects."""
-    verdicts = files.select("file_path", is_object_array("content").alias("readable"))
-    # Spark's scan passes over empty files, which is why the verdicts are joined to the listing.
-    return pending.select("file_path").distinct().join(verdicts, "file_path", "left").fillna({"readable": False})
+def file_records(parsed: DataFrame, dataset: str) -> DataFrame:
+    """One row per `record` of a dataset among the `parse_files`, with its `file_path`."""
+    # A plain explode would get a filter on the array's size, which parses each file once more.
+    records = parsed.select("file_path", F.explode_outer(dataset).alias("record"))
+    return records.where("record IS NOT NULL")
 
 
 def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: str | None = None) -> DataFrame:
@@ -59,30 +63,55 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: str | Non
 
 
 class LandingFolder:
-    """The files directly in `path`, except those whose names mark them as hidden or still uploading."""
+    """The files directly in `path`. Uploads must get a name that feeds a dataset only once they are complete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._journal = Journal(spark, f"{self.path}/_moves", self._move_listed)
 
-    def pending(self) -> DataFrame:
-        """The `file_path` and `dataset` of the files that wait to be loaded."""
-        names = [(name,) for name in file_names(self.spark, self.path) if not _HIDDEN_NAME.search(name)]
-        return route_files(small_frame(self.spark, names, "file_path string")).where("dataset != 'ignored'")
+    def listing(self) -> DataFrame:
+        """Every `file_path` with the `dataset` that it waits for, or 'ignored' if loads pass it over."""
+        return route_files(list_files(self.spark, self.path))
 
     def contents(self, datasets: Sequence[str] = tuple(NAME_PIECES)) -> DataFrame:
-        """The non-empty files that are now pending for any of `datasets`."""
-        # Unlike the folder itself, a pattern does not make Spark list the ever-growing archive.
-        pattern = self.path + "/*{" + ",".join(NAME_PIECES[dataset][0] for dataset in datasets) + "}*"
-        if not Storage(self.spark).has_match(pattern):
-            return small_frame(self.spark, [], "file_path string, content string")
-        return self._whole_files(self.spark.read, pattern)
-
-    def arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The folder's JSON files as a stream, also those that are copied in with an old modification time."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return self._whole_files(reader, self.path)
+        """The files that are pending for any of `datasets`, empty ones too. No other file is opened.
+
+        Every action lists and reads the folder anew, so store what is needed more than once.
+        """
+        names = list_files(self.spark, self.path).where(reduce(operator.or_, map(feeds_dataset, datasets)))
+        return read_files(names.repartition(self.spark.sparkContext.defaultParallelism, "file_path"), self.path)
+
+    def arrivals(self, dataset: str, max_files_per_batch: int = 100_000, max_file_age: str = "36500d") -> DataFrame:
+        """A dataset's files as a stream. Subfolders, such as the ever-growing archive, are not listed.
+
+        Files whose names Spark's stream cannot take are first renamed, and come under their old
+        names. The stream remembers the names within `max_file_age` of the newest file and passes
+        over older ones, so shorten it only where no file is copied in with an old modification time.
+        """
+        stand_in = "replace(replace(replace(file_path, '%', '%25'), ':', '%3A'), '_COPYING_', '_COPYING%5F')"
+        odd = list_files(self.spark, self.path).where(F.col("file_path").rlike(_UNSTREAMABLE))
+        in_the_way = odd.where(feeds_dataset(dataset) | F.col("file_path").contains(":"))
+        move_files(in_the_way.withColumn("new_path", F.expr(f"'{_ESCAPED}' || {stand_in}")).repartition(1), self.path)
+
+        # Without the recursive lookup, one name with a glob character makes the stream read the other
+        # files of its batch twice. The filter on file metadata keeps subfolders from being opened.
+        files = self.spark.readStream.load(
+            f"{self.path}/*{NAME_PIECES[dataset][0]}*",
+            "binaryFile",
+            "path string, modificationTime timestamp, length bigint, content binary",
+            pathGlobFilter=f"*{NAME_PIECES[dataset][1]}*",
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=max_files_per_batch,
+            maxFileAge=max_file_age,
+        )
+        depth = len(re.findall("/+", Storage(self.spark).qualified(self.path).rstrip("/") + "/"))
+        restored = f"url_decode(replace(substring(name, {len(_ESCAPED) + 1}), '+', '%2B'))"
+        return (
+            files.where(f"regexp_count(_metadata.file_path, '/+') = {depth}")
+            .selectExpr("substring_index(path, '/', -1) AS name", "string(content) AS content")
+            .selectExpr(f"IF(startswith(name, '{_ESCAPED}'), nvl(try_{restored}, name), name) AS file_path", "content")
+        )
 
     def move(self, moves: DataFrame) -> None:
         """Move each `file_path` into its `subfolder`: all of them, if need be after a restart."""
@@ -93,14 +122,5 @@ class LandingFolder:
         self._journal.resume()
 
     def _move_listed(self, listing: str, _note: str) -> None:
-        move_files(self.spark.read.schema("file_path string, subfolder string").parquet(listing), self.path)
-
-    def _whole_files(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        # Without the recursive lookup, one name with a glob character makes a stream read the other
-        # files of its batch twice. The filter on file metadata keeps subfolders from being opened.
-        files = reader.load(path, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json*", recursiveFileLookup=True)
-        prefix = Storage(self.spark).qualified(self.path).rstrip("/") + "/"
-        depth = len(re.findall("/+", prefix))
-        return files.where(f"regexp_count(_metadata.file_path, '/+') = {depth}").selectExpr(
-            "substring_index(path, '/', -1) AS file_path", "string(content) AS content"
-        )
+        moves = self.spark.read.schema("file_path string, subfolder string").parquet(listing)
+        move_files(moves.selectExpr("file_path", "subfolder || '/' || file_path AS new_path"), self.path)

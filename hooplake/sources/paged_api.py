@@ -26,7 +26,7 @@ from hooplake.functions.documents import announced_pages, page_envelope
 from hooplake.operators.joins import join_groups
 from hooplake.operators.ranking import first_per_key
 from hooplake.operators.shape import union_batches
-from hooplake.workspace import materialize, small_frame
+from hooplake.workspace import materialize, small_frame, written
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -117,50 +117,74 @@ def download(
     per_page: int = 100,
     calls_per_minute: int = 60,
     lanes: int = 6,
-    probes: int = 3,
+    first_page: int = 1,
+    patience: float = 600,
+    max_pages: int = 1_000_000,
     skip_failed: bool = True,
     run_no: int = 1,
     not_before: float = 0.0,
 ) -> DataFrame:
     """Fetch every page of each download once, and return the log of requests and answers.
 
-    `downloads` has the `DOWNLOAD_KEY` columns. Page 1 tells how many pages follow; if it fails, the
-    next is asked, up to page `probes`. A failed page is logged and not retried, or raises
-    FailedPageError unless `skip_failed`. The log is checkpointed, so reading it asks nothing again.
+    `downloads` has the `DOWNLOAD_KEY` columns. The log counts pages from 1, and the source from
+    `first_page`. Any good page tells how many there are, and the greatest total is followed. Until one
+    does, page after page is asked, with pauses that double up to a minute. A total above `max_pages`
+    cannot be true and is not followed.
+    A download that has no total after `patience` seconds of pauses is given up, and all its rows name
+    its `download_failure`: 'no_total' or 'impossible_total'. The other downloads are not held up.
+
+    A failed page is logged and not retried, or raises FailedPageError unless `skip_failed`. The log
+    is checkpointed, so reading it asks nothing again.
     """
     lanes = min(lanes, calls_per_minute)
     gap = math.ceil(60_000 / (calls_per_minute // lanes)) / 1000
     logs: list[DataFrame] = []
 
+    def fetch(request: dict, answer: Callable[[dict], Answer] = source.fetch) -> Answer:
+        return answer({**request, "page": request["page"] + first_page - 1})
+
     def ask(requests: DataFrame) -> DataFrame:
         nonlocal not_before
-        lane = partial(_run_lane, source.fetch, source.wait_until, not_before, gap)
+        lane = partial(_run_lane, fetch, source.wait_until, not_before, gap)
         prepared = source.prepare(requests).withColumn("per_page", F.lit(per_page))
         answered = prepared.repartition(lanes).mapInArrow(lane, _ANSWERED).withColumn("envelope", page_envelope())
-        verdict = {"total": announced_pages(F.col("envelope")), "failed": F.isnull("envelope")}
+        verdict = {"announced": announced_pages(F.col("envelope")), "failed": F.isnull("envelope")}
         logs.append(log := materialize(answered.withColumns(verdict).drop("envelope")))
         first_failure = f"min(struct({', '.join(PAGE_KEY)}, http_status, error)) FILTER (WHERE failed)"
         last_call, failure = log.selectExpr("max(asked_at)", first_failure).first()
         if failure and not skip_failed:
             raise FailedPageError(str(failure.asDict()))
         not_before = last_call or not_before
-        return log
-
-    unsized = downloads.select(*DOWNLOAD_KEY).distinct()
-    for page in range(1, probes + 1):
-        unsized = ask(unsized.withColumn("page", F.lit(page))).where("total IS NULL").select(*DOWNLOAD_KEY)
-        if unsized.isEmpty():
-            break
-    sized = union_batches(logs).where("total > page")
-    ask(sized.selectExpr(*DOWNLOAD_KEY, "explode(sequence(page + 1, int(total))) AS page"))
-
-    return union_batches(logs).selectExpr(
+        total = f"int(IF(announced <= {max_pages}, greatest(announced, 0), NULL))"
+        return log.selectExpr(*PAGE_KEY, total, "announced")
+
+    # Per download: the last `page` asked, the `total` to follow, and the greatest one `announced`.
+    unknown = ["0 AS page", "int(NULL) AS total", "bigint(NULL) AS announced"]
+    progress = downloads.selectExpr(*DOWNLOAD_KEY, *unknown).distinct()
+    probing, pause, paused = True, gap, 0.0
+    while True:
+        through = f"coalesce(total, page + {int(probing)})"
+        pages = f"explode(sequence(page + 1, {through})) AS page"
+        answers = ask(progress.where(f"page < {through}").selectExpr(*DOWNLOAD_KEY, pages))
+        greatest = (F.max(name).alias(name) for name in ("page", "total", "announced"))
+        progress = written(progress.union(answers).groupBy(*DOWNLOAD_KEY).agg(*greatest), "downloads")
+        unsized, unfinished = progress.selectExpr("count_if(total IS NULL)", "count_if(page < total)").first()
+        probing = not unfinished
+        if probing:
+            if not unsized or paused >= patience:
+                break
+            not_before, paused, pause = not_before + pause, paused + pause, min(2 * pause, 60)
+
+    reason = "nvl2(announced, 'impossible_total', 'no_total') AS download_failure"
+    given_up = progress.where("total IS NULL").selectExpr(*DOWNLOAD_KEY, reason)
+    return join_groups(union_batches(logs), given_up, DOWNLOAD_KEY, "left").selectExpr(
         f"xxhash64({', '.join(PAGE_KEY)}, {run_no}) AS request_id",
         *DOWNLOAD_KEY,
         f"{run_no} AS run_no",
         "page",
         "timestampadd(MILLISECOND, bigint(asked_at * 1000 + 0.5), TIMESTAMP_NTZ '1970-01-01') AS requested_at",
         *Answer._fields,
+        "download_failure",
     )
 
 

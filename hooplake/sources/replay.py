@@ -2,30 +2,26 @@
 
 from collections.abc import Iterator
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.operators.skew import max_group_rows
 from hooplake.sources.file_tasks import write_files
 from hooplake.sources.landing import LandingFolder
 from hooplake.sources.storage import Storage
+from hooplake.workspace import small_frame
 
 
 def restore_files(archive: DataFrame, landing: LandingFolder) -> None:
     """Put archived files back into a landing folder.
 
-    Names that Hadoop would hide or reject, or that would lead out of the folder, are escaped with
-    '%'; `archived_path` undoes that.
+    A part of a path that is empty, '.' or '..' gets a leading '%', so that nothing leaves the folder.
     """
-    encoded = "replace(replace(file_path, '%', '%25'), ':', '%3A')"
-    escaped = f"regexp_replace({encoded}, '(?<=^|/)[._/]|_COPYING_', '%$0')"
+    escaped = F.regexp_replace("file_path", r"(?<=^|/)\.{0,2}(?=/|\z)", "%$0")
     Storage(landing.spark).make_folder(landing.path)
-    write_files(archive.withColumn("file_path", F.expr(escaped)), landing.path)
-
-
-def archived_path() -> Column:
-    """The path that a restored file's `file_path` had in the archive."""
-    return F.expr("replace(replace(regexp_replace(file_path, '%([._/])', '$1'), '%3A', ':'), '%25', '%')")
+    write_files(archive.withColumn("file_path", escaped), landing.path)
 
 
 def restore_day_by_day(archive: DataFrame, landing: LandingFolder) -> Iterator[date]:
@@ -36,6 +32,17 @@ def restore_day_by_day(archive: DataFrame, landing: LandingFolder) -> Iterator[d
         yield day
 
 
+def as_loaded(versions: DataFrame) -> DataFrame:
+    """Lay history rows out as their loads wrote them: no task, and so no file, holds rows of two loads."""
+    rows_per_task = max_group_rows(versions.sparkSession)
+    loads = versions.groupBy("ingestion_date").agg(F.ceil(F.count("*") / rows_per_task)).collect()
+    firsts = [0, *accumulate(tasks for _, tasks in loads)]
+    shares = [(*load, first) for load, first in zip(loads, firsts)]
+    tasks = small_frame(versions.sparkSession, shares, "ingestion_date timestamp_ntz, _tasks int, _first int")
+    task = F.col("_first") + F.pmod(F.hash("id", "player_id", "game_id"), "_tasks")
+    return versions.join(tasks, "ingestion_date").repartitionById(max(firsts[-1], 1), task).select(*versions.columns)
+
+
 def scattered(waves: int, *columns: str) -> Column:
     """A wave for each row that follows no order in the data."""
     return F.pmod(F.xxhash64(*columns), F.lit(waves))

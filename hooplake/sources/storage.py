@@ -1,10 +1,18 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How many files a folder holds, and their bytes."""
+
+    files: int
+    size: int
+
+
 class Storage:
     """Single paths on any file system that the session's Hadoop configuration can reach."""
 
@@ -36,6 +44,11 @@ class Storage:
         entries = file_system.listStatus(location) if file_system.exists(location) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def usage(self, folder: str) -> Usage:
+        file_system, location = self._locate(folder)
+        summary = file_system.getContentSummary(location)
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def make_folder(self, folder: str) -> None:
         file_system, location = self._locate(folder)
         file_system.mkdirs(location)

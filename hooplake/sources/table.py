@@ -3,14 +3,16 @@
 import operator
 import uuid
 from collections.abc import Collection, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from hooplake.functions.keys import quoted
 from hooplake.sources.journal import Journal
-from hooplake.sources.storage import Storage
+from hooplake.sources.storage import Storage, Usage
 from hooplake.workspace import small_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,19 +43,42 @@ class Table:
         self._storage = Storage(spark)
         self._journal = Journal(spark, f"{self.path}/_journal", self._publish)
 
+    def with_schema(self, schema: StructType) -> "Table":
+        """The same folder under another schema. Files that lack one of its columns read null there."""
+        return Table(self.spark, self.path, schema, self.partition_by, self._format)
+
+    def widened(self) -> "Table":
+        """The same folder with every column that any of its files has, the declared ones first."""
+        if not self._subfolders(self.path):
+            return self
+        found = self.spark.read.load(self.path, self._format, mergeSchema=True).schema
+        return self.with_schema(StructType([*self.schema, *(f for f in found if f.name not in self.schema.names)]))
+
     def exists(self) -> bool:
         return self._storage.exists(self.path)
 
     def holds(self, partition: Partition) -> bool:
         return self._storage.exists(f"{self.path}/{self._subfolder(partition)}")
 
+    def partitions(self) -> list[Partition]:
+        """The stored partitions."""
+        return [self._partition(subfolder) for subfolder in self._subfolders(self.path)]
+
+    def usage(self) -> dict[Partition, Usage]:
+        """The files and bytes of each stored partition."""
+        return {p: self._storage.usage(f"{self.path}/{self._subfolder(p)}") for p in self.partitions()}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong in."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
     def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Those of `rows` that belong in one of `partitions`."""
-        return rows.where(_any_of([self._is_partition(partition) for partition in partitions]))
+        return rows.where(self.belongs_in(partitions))
+
+    def belongs_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of `partitions`."""
+        return _any_of([self._is_partition(partition) for partition in partitions])
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in declared column order. No table gives no rows."""
@@ -73,39 +98,34 @@ class Table:
         """Add rows, creating the table if there is none."""
         self._writer(rows).mode("append").save(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, for rows that a rerun can compute again."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make `rows`, which may derive from this table, the whole content of `partitions`.
 
-        Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
-        else. They are therefore staged first, and `recover` completes an interrupted swap.
+        The rows are written once, to a staging folder, and then moved into place. `recover` completes
+        an interrupted swap. The partitions that they replace are kept below `_replaced`.
         """
         if partitions:
-            self._journal.run(self._writer(rows).save, "\n".join(map(self._subfolder, partitions)))
+            self._journal.run(self._writer(rows).save, "\n".join(map(self._subfolder, filter(self.holds, partitions))))
 
     def recover(self) -> None:
         """Complete an interrupted `rewrite`. A writer calls this before it reads the table."""
         self._journal.resume()
 
-    def _publish(self, staged: str, subfolders: str) -> None:
-        self.overwrite(self._load(staged))
-        # Spark only replaces partitions for which it has rows. One that has none left is set aside.
-        for subfolder in subfolders.splitlines():
-            stored = f"{self.path}/{subfolder}"
-            if self._storage.exists(stored) and not self._storage.exists(f"{staged}/{subfolder}"):
-                self._storage.move(stored, f"{self.path}/_emptied/{uuid.uuid4().hex}/{subfolder}")
+    def _publish(self, staged: str, outgoing: str) -> None:
+        aside = f"{self.path}/_replaced/{staged.rpartition('/')[2]}"
+        for subfolder in outgoing.splitlines():
+            if not self._storage.exists(f"{aside}/{subfolder}"):
+                self._storage.move(f"{self.path}/{subfolder}", f"{aside}/{subfolder}")
+        for subfolder in self._subfolders(staged):
+            self._storage.move(f"{staged}/{subfolder}", f"{self.path}/{subfolder}")
 
     def _load(self, path: str) -> DataFrame:
         if not self._storage.has_match(f"{path}/{self.partition_by[0]}=*"):
             return self._no_rows()
-        return self.spark.read.load(path, self._format, self.schema).selectExpr(*self.schema.names)
+        return self.spark.read.load(path, self._format, self.schema).selectExpr(*map(quoted, self.schema.names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        conformed = rows.selectExpr(*self.schema.names)
+        conformed = rows.selectExpr(*map(quoted, self.schema.names))
         return conformed.write.format(self._format).partitionBy(*self.partition_by)
 
     def _no_rows(self) -> DataFrame:
@@ -119,6 +139,21 @@ class Table:
         pairs = zip(self.partition_by, partition, strict=True)
         return "/".join(f"{name}={NULL_PARTITION if v is None else v}" for name, v in pairs)
 
+    def _partition(self, subfolder: str) -> Partition:
+        def value(name: str, text: str) -> int | date | None:
+            parse = date.fromisoformat if self.schema[name].dataType == DateType() else int
+            return None if text == NULL_PARTITION else parse(text)
+
+        return tuple(value(*part.split("=")) for part in subfolder.split("/"))
+
+    def _subfolders(self, root: str) -> list[str]:
+        """The partition folders below `root`."""
+        found = [""]
+        for column in self.partition_by:
+            below = ((parent, name) for parent in found for name in self._storage.folder_names(root + parent))
+            found = [f"{parent}/{name}" for parent, name in below if name.startswith(f"{column}=")]
+        return [subfolder.removeprefix("/") for subfolder in found]
+
 
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced OR, because a chain over years of days would overflow the planner's stack."""

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hooplake.workspace import is_local
+
 STATE_TUNING = {
     # State on disk instead of on the heap, uploaded as changes, and in one store per join partition.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,15 +21,17 @@ STATE_TUNING = {
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A copy of the session in which to read a stream that keeps state. `spark` itself is unchanged.
 
-    Its own settings win over `STATE_TUNING`. Spark never merges state partitions and commits each
-    one in every batch, so the copy has at most one per core.
+    Its own settings win over `STATE_TUNING`, and so does its number of shuffle partitions, which a
+    checkpoint keeps for good. Only a single machine that has set none gets one partition per core,
+    because Spark never merges state partitions and commits each one in every batch.
     """
     session = spark.newSession()
-    for name, value in {**STATE_TUNING, **spark.conf.getAll}.items():
+    defaults = dict(STATE_TUNING)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in {**defaults, **spark.conf.getAll}.items():
         if name in STATE_TUNING or spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 

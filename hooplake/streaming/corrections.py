@@ -1,8 +1,8 @@
 """Totals over the newest version of each key, kept up while versions arrive in any order.
 
-A streaming aggregation cannot feed a second one with retractions, so each batch does it with joins:
-it finds the keys whose newest version changes, logs the new version as +1 and the replaced one as
--1, and adds the signed contributions to the stored totals.
+Spark's state store remembers each key's versions. For the keys that a batch touches, the version
+that now counts is added and the one that counted before is taken back. The sums of these signed
+amounts are appended to the stored totals, so a batch costs what it holds, however much came before.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hooplake.operators.joins import join_groups
-from hooplake.operators.shape import union_batches
+from hooplake.operators.skew import thin_to_first
 from hooplake.sources.table import Table
 
+# Increments are folded into one once there are this many, and the later ones outweigh the first.
+# That keeps reading cheap, and the work of folding proportional to what was appended.
+FOLD_FROM_BATCHES = 32
+
 
 class CorrectedTotals:
-    """A stored table of totals, fed by a stream of `versions`, with all its state below `folder`.
+    """Stored totals, fed by a stream of `versions`, with all their state below `folder`.
 
     Of a `key`'s versions, the one with the smallest `precedence` (SQL expressions) counts.
     `contribute` maps versions row by row to the `group` columns and integer amounts, passing `sign`
-    through. `finish` adds derived columns to the totals. The first group column partitions the table.
+    through. `finish` adds derived columns to the totals.
     """
 
     def __init__(
@@ -35,59 +38,60 @@ class CorrectedTotals:
         contribute: Callable[[DataFrame], DataFrame],
         finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ):
-        spark = versions.sparkSession
-        self._versions = versions
         self._folder = folder
-        self._key = key
-        self._precedence = precedence
         self._group = group
-        self._contribute = contribute
         self._finish = finish
-        logged = versions.selectExpr("*", "1 AS sign", "0L AS batch_id")
-        self._log = Table(spark, f"{folder}/changes", logged.schema, ["batch_id"])
-        nothing = self._signed_amounts(self._log.read([]))
-        self._amounts = [name for name in nothing.columns if name not in group]
-        totals = finish(nothing.selectExpr("*", "0L AS batch_id"))
-        self.table = Table(spark, f"{folder}/totals", totals.schema, group[:1])
+        rows = contribute(_signed_changes(versions, key, precedence))
+        amounts = [f"sign * bigint({name}) AS {name}" for name in rows.columns if name not in (*group, "sign")]
+        self._amounts = rows.selectExpr(*group, "bigint(sign) AS n_versions", *amounts)
+        schema = self._amounts.selectExpr("*", "0L AS batch_id").schema
+        self.increments = Table(versions.sparkSession, f"{folder}/totals", schema, ["batch_id"])
 
     def writer(self) -> DataStreamWriter:
-        """The stream that keeps the table up to date, not yet started."""
-        writer = self._versions.writeStream.foreachBatch(self.apply)
+        """The stream that keeps the totals up to date, not yet started."""
+        writer = self._amounts.writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", f"{self._folder}/progress")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Repeating the last batch, whole or from the middle, changes nothing."""
-        self.table.recover()
-        if not self.table.read().where(F.col("batch_id") == batch_id).isEmpty():
-            return
-        self._log.overwrite(self._changes(batch, batch_id))
-        amounts = self._signed_amounts(self._log.read([(batch_id,)]))
-        partitions = self.table.partitions_of(amounts)
-        updated = (
-            amounts.union(self.table.read(partitions).selectExpr(*amounts.columns))
-            .groupBy(*self._group)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in self._amounts))
-            .where("n_versions > 0")
-        )
-        self.table.rewrite(partitions, self._finish(updated.selectExpr("*", f"{batch_id}L AS batch_id")))
-
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The versions that this batch makes current (+1) and those that they replace (-1)."""
-        logged = self._log.read().where(f"batch_id < {batch_id} AND sign = 1")
-        challenged = join_groups(logged, batch.select(*self._key).distinct(), self._key, "left_semi")
-        rivals = union_batches([challenged, batch])
-        values = [name for name in batch.columns if name not in self._key]
-        newest = f"min_by(struct({', '.join(values)}), struct({', '.join(self._precedence)}, batch_id IS NULL))"
-        return (
-            rivals.groupBy(*self._key)
-            .agg(F.expr(f"{newest} FILTER (WHERE batch_id IS NOT NULL) AS before"), F.expr(f"{newest} AS after"))
-            .where("NOT before <=> after")
-            .selectExpr(*self._key, "stack(2, -1, before, 1, after) AS (sign, version)")
-            .where("version IS NOT NULL")
-            .selectExpr(*self._key, "version.*", "sign", f"{batch_id}L AS batch_id")
-        )
+    def read(self) -> DataFrame:
+        """The totals after the last stored batch. A group that has lost all its versions has no row."""
+        return self._finish(self._summed(self.increments.read()).where("n_versions > 0"))
+
+    def _store(self, amounts: DataFrame, batch_id: int) -> None:
+        """A repeated batch replaces its own increment, which is never among those folded."""
+        self.increments.recover()
+        if batch_id % FOLD_FROM_BATCHES == 0:
+            self._fold(before=batch_id)
+        self.increments.rewrite([(batch_id,)], self._summed(amounts).withColumn("batch_id", F.lit(batch_id)))
 
-    def _signed_amounts(self, changes: DataFrame) -> DataFrame:
-        rows = self._contribute(changes)
-        amounts = [f"sign * bigint({name}) AS {name}" for name in rows.columns if name not in (*self._group, "sign")]
-        return rows.selectExpr(*self._group, "bigint(sign) AS n_versions", *amounts)
+    def _fold(self, before: int) -> None:
+        sizes = {batch: usage.size for batch, usage in self.increments.usage().items() if batch < (before,)}
+        if sizes and sum(sizes.values()) >= 2 * sizes[min(sizes)]:
+            folded = self._summed(self.increments.read(sizes)).where("n_versions > 0")
+            self.increments.rewrite(sizes, folded.withColumn("batch_id", F.lit(max(sizes)[0])))
+
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        names = [name for name in self._amounts.columns if name not in self._group]
+        return amounts.groupBy(*self._group).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+
+
+def _signed_changes(versions: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The versions that each batch makes current (`sign` 1) and those that they replace (-1)."""
+    ranks = {f"_rank_{number}": F.expr(rule) for number, rule in enumerate(precedence)}
+    values = [name for name in versions.columns if name not in key]
+    # In a stream, the current time is that of the batch, also in a replay. It tells new versions from old.
+    return (
+        thin_to_first(versions.withColumns(ranks), key, list(ranks))
+        .select(*key, F.struct(*ranks, *values).alias("version"), F.current_timestamp().alias("arrived"))
+        .groupBy(*key)
+        .agg(F.expr("collect_list(struct(version, arrived)) AS seen"))
+        .withColumn("now", F.current_timestamp())
+        .selectExpr(
+            *key,
+            "array_min(filter(seen, entry -> entry.arrived != now).version) AS before",
+            "array_min(seen.version) AS after",
+        )
+        .where("NOT before <=> after")
+        .selectExpr(*key, "stack(2, -1, before, 1, after) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .selectExpr(*key, *(f"version.{name}" for name in values), "sign")
+    )

@@ -1,7 +1,5 @@
 """Streams that bring data in: landed files, record versions, and the health of the downloads."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,16 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from hooplake.functions.documents import page_envelope
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.ranking import first_per_key
-from hooplake.operators.skew import frequent_keys, thin_repeats
+from hooplake.operators.skew import thin_repeats
 from hooplake.plans.silver.batch import STAT_COLUMNS, as_history_rows, listed_teams, typed_stats
-from hooplake.sources.landing import LandingFolder, file_records
+from hooplake.sources.landing import LandingFolder, file_records, parse_files
 from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
 from hooplake.workspace import LoopState
 
-# Any player beyond the busiest thousand has under a thousandth of the rows, and is joined unsplit.
-MAX_BUSY_PLAYERS = 1000
-SHARDS_PER_BUSY_PLAYER = 256
+# How many join keys each player's stats are dealt to. Each listing is kept once per key.
+SHARDS_PER_PLAYER = 8
 
 
 def ingest_files(landing: LandingFolder, dataset: str, raw_path: str, checkpoint: str) -> DataStreamWriter:
@@ -26,20 +23,19 @@ def ingest_files(landing: LandingFolder, dataset: str, raw_path: str, checkpoint
 
     The checkpoint remembers the files that were read, so nothing has to be moved or deleted.
     """
-    records = file_records(landing.arrivals(), dataset)
+    records = file_records(parse_files(landing.arrivals(dataset), [dataset]), dataset)
     return records.writeStream.format("parquet").options(path=raw_path, checkpointLocation=checkpoint)
 
 
-def paired_records(stats: DataFrame, players: DataFrame, busy_players: Sequence[str] = ()) -> DataFrame:
+def paired_records(stats: DataFrame, players: DataFrame, shards: int = SHARDS_PER_PLAYER) -> DataFrame:
     """Join two streams of records within their snapshot day, giving a stream of history rows.
 
     Each stream must deliver its days in ascending order. Records then wait in the join only until
     both streams have moved on to a later day. Spark does not split hot keys in a streaming join, so
-    the stats of `busy_players` are dealt to many keys and their listings are copied to each.
+    every player's stats are dealt to `shards` keys and their listings are copied to each.
     """
     # Days are counted from the year 1, because a new stream takes anything before 1970 for late.
     day = F.expr("timestamp_seconds(86400L * (1 + datediff(snapshot_date, DATE '0001-01-01')))")
-    shards = F.when(F.col("player_id").isin(list(busy_players)), SHARDS_PER_BUSY_PLAYER).otherwise(1)
 
     def by_day(rows: DataFrame) -> DataFrame:
         return thin_repeats(rows).withColumn("day", day).withWatermark("day", "1 hour")
@@ -49,32 +45,31 @@ def paired_records(stats: DataFrame, players: DataFrame, busy_players: Sequence[
         by_day(listed_teams(players))
         .drop("snapshot_date")
         .dropDuplicates()
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
     return as_history_rows(lines.join(teams, ["day", "player_id", "shard"]))
 
 
 def store_versions(
-    stats: DataFrame, players: DataFrame, history: Table, checkpoint: str, sized_like: DataFrame | None = None
+    stats: DataFrame, players: DataFrame, history: Table, checkpoint: str, shards: int = SHARDS_PER_PLAYER
 ) -> DataStreamWriter:
     """Append each new version among the `paired_records` to the history once.
 
-    The busy players are those of `sized_like`, by default the history itself, at the first start.
-    They are kept with the checkpoint, because the join's state depends on them.
+    The join's state depends on `shards`, so it is kept with the checkpoint, and another value raises ValueError.
     """
-    storage, busy_path = Storage(history.spark), f"{checkpoint}/busy_players"
-    if not storage.exists(f"{busy_path}/_SUCCESS"):
-        frequent = frequent_keys(history.read() if sized_like is None else sized_like, ["player_id"])
-        frequent.orderBy(F.desc("sightings")).limit(MAX_BUSY_PLAYERS).write.mode("append").parquet(busy_path)
-    busy = history.spark.read.schema("player_id string").parquet(busy_path).collect()
-    versions = paired_records(stats, players, [player_id for (player_id,) in busy])
+    storage = Storage(history.spark)
+    if other := set(storage.folder_names(f"{checkpoint}/shards")) - {str(shards)}:
+        raise ValueError(f"this stream was started with {other.pop()} shards per player")
+    storage.make_folder(f"{checkpoint}/shards/{shards}")
+    versions = paired_records(stats, players, shards)
     arrivals = LoopState(history.spark, "arrived-versions")
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
         arrived = arrivals.advance(batch)
-        if not (seasons := history.partitions_of(arrived)):
+        if arrived.isEmpty():
             return
-        stored = history.read({(None,), *seasons})
+        history.recover()
+        stored = history.read()
         # Rows of one day that differ despite one fingerprint all stay, as they do in a batch load.
         known = F.expr(
             """new.hashed = old.hashed AND (

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hooplake.operators.ranking import first_per_key
 from hooplake.plans.gold.players import PLAYER_SEASON
-from hooplake.plans.silver.batch import typed_stats
 from hooplake.plans.silver.history import history_table
 from hooplake.schemas import STAT_RECORD
 from hooplake.sources.inputs import read_history, read_input, read_snapshots
 from hooplake.sources.landing import LandingFolder
-from hooplake.sources.replay import TableReplay, archived_path, chronological, restore_files, scattered
+from hooplake.sources.replay import TableReplay, chronological, restore_files, scattered
 from hooplake.streaming import ingest, seasons
 from hooplake.streaming.control import drain, stateful_session
 from hooplake.workspace import concurrently, scratch_folder
@@ -32,7 +31,7 @@ def stream_ingest_once(spark: SparkSession, data_dir: str, waves: int = WAVES) -
         restore_files(archive.where(wave_of_file == wave), landing)
         drain(ingest.ingest_files(landing, "stats", f"{folder}/raw", f"{folder}/progress"))
     raw = spark.read.schema(f"file_path string, record {STAT_RECORD}").parquet(f"{folder}/raw")
-    return raw.groupBy(archived_path().alias("file_path")).agg(
+    return raw.groupBy("file_path").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("record.id").alias("n_ids"),
         F.sum("record.pts").alias("total_pts"),
@@ -53,9 +52,7 @@ def stream_silver_versions(spark: SparkSession, data_dir: str, waves: int = WAVE
     )
     history = history_table(spark, f"{folder}/history")
     session = stateful_session(spark)
-    writer = ingest.store_versions(
-        stats.stream(session), players.stream(session), history, f"{folder}/progress", typed_stats(stat_records)
-    )
+    writer = ingest.store_versions(stats.stream(session), players.stream(session), history, f"{folder}/progress")
     _play(writer, waves, stats, players)
     stored = history.read().select("hashed", "id", "source_key", "ingestion_date")
     return first_per_key(stored, ["hashed"], [F.asc_nulls_last("id"), F.asc("source_key")])
@@ -65,18 +62,18 @@ def stream_player_gold(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     """The live player table after the whole history has streamed in, in no particular order."""
     folder = scratch_folder(spark, "live-players")
     replay = _shuffled(read_history(spark, data_dir).select(*seasons.PLAYER_INPUT), waves, folder)
-    live = seasons.live_player_stats(replay.stream(), folder)
+    live = seasons.live_player_stats(replay.stream(stateful_session(spark)), folder)
     _play(live.writer(), waves, replay)
-    return live.table.read().select(*PLAYER_SEASON, "gp", "mpg", "ppg", "per")
+    return live.read().select(*PLAYER_SEASON, "gp", "mpg", "ppg", "per")
 
 
 def stream_team_wins(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The live standings after the whole history has streamed in, in no particular order."""
     folder = scratch_folder(spark, "live-standings")
     replay = _shuffled(read_history(spark, data_dir).select(*seasons.GAME_INPUT), waves, folder)
-    live = seasons.live_standings(replay.stream(), folder)
+    live = seasons.live_standings(replay.stream(stateful_session(spark)), folder)
     _play(live.writer(), waves, replay)
-    return live.table.read().select("game_season", "team_id", "wins", "losses")
+    return live.read().select("game_season", "team_id", "wins", "losses")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,12 +17,17 @@ from hooplake.sources.storage import Storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hooplake-")
     if not context.getCheckpointDir():
@@ -80,3 +86,10 @@ class LoopState:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, but as Parquet: for a result that is read often or a few columns at a time."""
     return LoopState(df.sparkSession, purpose).advance(df)
+
+
+def saved_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table to a new folder of its name, side by side, and return them as saved."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}

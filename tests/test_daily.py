@@ -10,11 +10,14 @@ from hooplake.cli import LOAD_REFUSED, PAGES_MISSING, main
 from hooplake.plans.bronze.snapshots import SnapshotStore
 from hooplake.plans.daily.lake import Lake, refresh
 from hooplake.plans.daily.queries import daily_refresh_end_to_end
+from hooplake.plans.gold.players import player_season_stats
+from hooplake.plans.gold.teams import team_season_stats
+from hooplake.plans.silver.batch import with_identity
 from hooplake.sources.paged_api import Answer, PageSource
 from hooplake.sources.table import Table
 from hooplake.statements import statement
 from tests.compare import assert_same_rows, duck, rows
-from tests.samples import arrow_table, day, frame, listing, page_body, request_log, stat
+from tests.samples import arrow_table, day, frame, history, line, listing, page_body, request_log, scoreline, stat
 
 
 def day_by_day_in_sql(data_dir):
@@ -84,6 +87,34 @@ def test_a_day_that_was_landed_but_not_loaded_is_caught_up_with_the_next(spark,
     assert [report.ingestion_date.day for report in refresh(spark, str(tmp_path), day(2), log)] == [1, 2]
 
 
+def test_only_changed_seasons_are_rebuilt_and_the_tables_equal_a_full_rebuild(spark, tmp_path, monkeypatch):
+    def recording(versions):
+        read.append({season for (season,) in rows(versions.select("game_season").distinct())})
+        return player_season_stats(versions)
+
+    read, lake = [], Lake(spark, str(tmp_path))
+    monkeypatch.setattr("hooplake.plans.daily.lake.player_season_stats", recording)
+    winners = [
+        line(n, n, game_season=2019, pts=n, team_id=str(n), team_full_name=f"Team {n}", **scoreline(str(n), 9, "0", 1))
+        for n in range(1, 7)
+    ]
+    loads = [
+        [*winners, line(9, 20, game_season=2021, **scoreline("8", 9, "0", 1)), line(1, 30)],
+        [line(1, 31, load=2, pts=1)],
+        [],
+        # A second name lets team 1 take two of the top five places of 2019.
+        [line(1, 32, load=3, team_full_name="Renamed")],
+        [line(1, 30, load=4, game_season=2022)],
+    ]
+    for lines in loads:
+        lake.history.append(with_identity(history(spark, *lines)))
+        lake.publish_season_tables()
+    assert read == [{2019, 2021, 2023}, {2023}, {2019, 2023}, {2022, 2023}]
+    assert_same_rows(rows(lake.player_stats.read()), rows(player_season_stats(lake.history.read())))
+    assert_same_rows(rows(lake.team_stats.read()), rows(team_season_stats(lake.history.read())))
+    assert not list(tmp_path.glob("gold/*_repeated_keys"))
+
+
 def test_a_second_download_on_one_day_corrects_the_first(spark, tmp_path, monkeypatch):
     def answering(**bodies):
         return lambda _url: PageSource(lambda request: Answer(200, None, bodies[request["endpoint"]]))
@@ -100,7 +131,7 @@ def test_a_second_download_on_one_day_corrects_the_first(spark, tmp_path, monkey
     assert rows(lake.player_stats.read(), "ppg") == [(12.0,)]
 
     monkeypatch.setattr(cli, "http_source", answering(stats="", players=""))
-    assert main(fetch, spark) == PAGES_MISSING
+    assert main([*fetch, "--patience", "0.01"], spark) == PAGES_MISSING
 
 
 def test_files_are_loaded_and_reported_from_the_command_line(spark, tmp_path):
@@ -113,6 +144,7 @@ def test_files_are_loaded_and_reported_from_the_command_line(spark, tmp_path):
     assert main(["watch", *root, *landing, "--once"], spark) == 0
     assert spark.read.parquet(str(tmp_path / "lake" / "raw" / "stats")).count() == 10
     assert main(["load-files", *root, *landing], spark) == 0
+    assert main(["compact", *root], spark) == 0
     report = ["report", *root, "--season", "2023", "--team", "Team 1"]
     assert main([*report, "--player", "Player 2", "--out", str(tmp_path / "out")], spark) == 0
     saved = {path.name: pq.read_table(path) for path in (tmp_path / "out").iterdir()}
@@ -121,6 +153,11 @@ def test_files_are_loaded_and_reported_from_the_command_line(spark, tmp_path):
         "roster": 2,
         "benchmarks": 3,
         "career": 1,
+        "summary": 2,
+        "correlation": 64,
+        "qualified": 2,
+        "team_choice": 1,
+        "player_choice": 2,
     }
     assert saved["inefficient_players"]["player"].to_pylist() == ["Player 1"]
 
@@ -141,6 +178,7 @@ def test_a_refused_load_shows_in_the_exit_status(spark, tmp_path):
     assert main(command, spark) == LOAD_REFUSED
     assert (tmp_path / "bronze" / "refused").exists()
     assert not (tmp_path / "silver").exists()
+    assert not (tmp_path / "gold").exists()
 
 
 def test_any_query_runs_by_name(spark, small_dir, capsys):

@@ -9,9 +9,17 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from hooplake.plans.bronze.pages import completeness
-from hooplake.plans.bronze.queries import paged_api_download
-from hooplake.sources.paged_api import FailedPageError, download, http_source, recorded_source, wanted_downloads
-from tests.compare import rows, sql_frame
+from hooplake.plans.bronze.queries import backfill_download, paged_api_download
+from hooplake.sources.paged_api import (
+    Answer,
+    FailedPageError,
+    PageSource,
+    download,
+    http_source,
+    recorded_source,
+    wanted_downloads,
+)
+from tests.compare import duck, rows, sql_frame
 from tests.samples import day, frame, page_body, request_log
 
 
@@ -61,11 +69,52 @@ def test_parallel_lanes_together_keep_the_limit_in_every_window(spark, lanes):
     assert rows(completeness(log), "n_records", "n_ids", "is_complete") == [(200, 200, True)]
 
 
-def test_a_failed_first_page_does_not_lose_the_download(spark):
-    pages = [{"page": page, "body": page_body([{"id": page}], 4)} for page in (2, 3, 4)]
-    log = replayed(spark, {"http_status": 500}, *pages, {"feed": "down", "http_status": 502})
-    assert rows(log.where("feed = 'alpha'"), "page", "http_status") == [(1, 500), (2, 200), (3, 200), (4, 200)]
-    assert rows(log.where("feed = 'down'"), "page") == [(1,), (2,), (3,)]
+def test_a_burst_of_refusals_loses_only_its_own_pages_and_a_dead_source_is_reported(spark):
+    refused = [{"page": page, "http_status": 429} for page in (1, 2, 3)]
+    good = [{"page": page, "body": page_body([{"id": page}], 10)} for page in range(4, 11)]
+    log = replayed(spark, *refused, *good, {"feed": "down", "http_status": 502}, patience=100)
+    assert rows(log.where("feed = 'alpha'"), "page", "http_status", "download_failure") == [
+        (page, 429 if page < 4 else 200, None) for page in range(1, 11)
+    ]
+    dead = log.where("feed = 'down'").orderBy("page").collect()
+    assert {row.download_failure for row in dead} == {"no_total"}
+    pauses = [later.requested_at - earlier.requested_at for earlier, later in zip(dead, dead[1:])]
+    assert len(pauses) == 5 and pauses == sorted(set(pauses))
+
+
+def test_a_growing_total_is_followed_and_an_impossible_one_stops_no_other_feed(spark):
+    totals = {"growing": [2, 4, 4, 4], "glitch": [3_000_000_000, 2], "absurd": [3_000_000_000]}
+    pages = [
+        {"feed": feed, "page": page, "body": page_body([], total)}
+        for feed, announced in totals.items()
+        for page, total in enumerate(announced, start=1)
+    ]
+    answered = replayed(spark, *pages, patience=1).where("http_status = 200")
+    assert set(rows(answered.groupBy("feed", "download_failure").count())) == {
+        ("growing", None, 4),
+        ("glitch", None, 2),
+        ("absurd", "impossible_total", 1),
+    }
+
+
+def test_a_source_may_count_its_pages_from_zero(spark):
+    source = PageSource(lambda request: Answer(200, str(request["page"]), '{"data": [], "meta": {"total_pages": 2}}'))
+    log = download(wanted_downloads(spark, ["a"], [], day(1)), source, calls_per_minute=60_000, first_page=0)
+    assert rows(log, "page", "error") == [(1, "0"), (2, "1")]
+    assert rows(completeness(log), "is_complete") == [(True,)]
+
+
+def test_the_backfill_gets_every_page_that_its_last_runs_got(spark, medium_dir):
+    log = backfill_download(spark, medium_dir)
+    recorded = duck(medium_dir).execute(
+        """SELECT feed, endpoint, season, greatest(page, 1) FROM backfill_pages
+           QUALIFY run_no = max(run_no) OVER (PARTITION BY feed, endpoint, season) AND http_status < 400
+               AND CASE WHEN json_valid(body) THEN json_type(body, 'data') = 'ARRAY' END"""
+    )
+    good = set(recorded.fetchall())
+    assert len(good) > 50
+    assert good <= set(rows(log.where("NOT skipped"), "feed", "endpoint", "season", "page"))
+    assert_within_limit([row.requested_at for row in log.collect()], calls=60, seconds=60)
 
 
 def test_a_failed_page_can_stop_the_download(spark):

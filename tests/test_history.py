@@ -62,7 +62,6 @@ def test_the_load_report_counts_repeated_rows_and_bad_hashes(spark):
     (report,) = check_loads(sound.union(sound).union(unhashed))
     assert (report.n_rows, report.n_ids, report.accepted) == (5, 2, False)
     assert (report.repeated_rows, report.repeated_hashes, report.null_hashes) == (2, 2, 1)
-    assert report.seasons == [2022, 2023]
 
 
 def test_a_version_is_stored_once_ever_and_a_replay_adds_nothing(spark, history):
@@ -106,3 +105,22 @@ def test_a_backlog_keeps_the_newest_record_and_no_older_one_stands_in(spark, his
     days = {1: [stat(1, pts=1), stat(2), stat(3, pts=3)], 2: [stat(1, pts=2), stat(2, player=9)]}
     merge_backlog(history, build_backlog_batch(*snapshots(spark, days)))
     assert rows(history.read(), "id", "pts") == [("1", 2), ("3", 3)]
+    assert history.read().select("ingestion_date").distinct().count() == 1
+
+
+def test_a_backlog_after_a_trade_is_a_newer_load_than_the_days_it_covers(spark, history):
+    merge_loads(history, batch(spark, {1: [stat(1)]}))
+    merge_backlog(history, build_backlog_batch(*snapshots(spark, {1: [stat(1)]}, [listing(1, team=2)]), midnight(9)))
+    assert rows(history.read(), "ingestion_date", "team_full_name_current") == [
+        (midnight(1), "Team 1"),
+        (midnight(9), "Team 2"),
+    ]
+
+
+def test_a_fingerprint_stored_under_another_season_is_known(spark, history, tmp_path):
+    moved = {**stat(1), "game": {**stat(1)["game"], "period": 2023, "season": None}}
+    merge_loads(history, batch(spark, {1: [stat(1)]}))
+    merge_loads(history, batch(spark, {2: [moved]}))
+    quarantine = history_table(spark, str(tmp_path / "quarantine"))
+    assert rows(merge_loads_with_quarantine(history, quarantine, batch(spark, {3: [moved]})), "outcome") == [("known",)]
+    assert rows(history.read(), "game_season") == [(2023,)]

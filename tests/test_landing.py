@@ -1,17 +1,25 @@
 """The daily file load. The broken files are made up for the tests."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hooplake.operators.shape import field_paths
 from hooplake.plans.bronze.files import scan_pending
+from hooplake.plans.silver.batch import with_identity
+from hooplake.plans.silver.extras import listed_extras
 from hooplake.plans.silver.files import load_landed_files
 from hooplake.plans.silver.history import history_table
+from hooplake.plans.silver.queries import silver_load_open_schema
+from hooplake.schemas import STAT_RECORD
 from hooplake.sources import landing as landing_module
 from hooplake.sources.landing import LandingFolder, scan_json
 from hooplake.sources.replay import restore_files
-from tests.compare import rows
+from tests.compare import duck, rows, sql_frame
 from tests.samples import day, frame, listing, midnight, stat
 
 
@@ -48,12 +56,72 @@ def test_a_load_archives_what_it_read_and_sets_broken_files_aside(landing, histo
     assert history.read().count() == 1
 
 
-def test_unfinished_uploads_are_left_alone(landing, history):
-    uploads = [".season.json", "_season.json", "season.json._COPYING_"]
-    for name in uploads:
-        Path(landing.path, name).write_text("[")
-    assert load_landed_files(landing, history, day(1)) == []
-    assert names(landing) == uploads
+def test_files_load_under_any_name_and_those_passed_over_are_listed(landing, history):
+    odd_names = ["%41 [1]*season.json", ".season.json", "_a-season.json", "season-10:30.json", "season.json._COPYING_"]
+    for n, name in enumerate(odd_names):
+        Path(landing.path, name).write_text(json.dumps([stat(n, game=n)]))
+    drop_off(landing, _player=[listing(1)], SEASON=[stat(9)])
+    load_landed_files(landing, history, day(1))
+    assert history.read().count() == len(odd_names)
+    assert names(landing, "processed") == sorted([*odd_names, "_player.json"])
+    assert rows(landing.listing()) == [("SEASON.json", "ignored")]
+
+
+def test_a_scan_opens_only_the_files_of_its_dataset(landing):
+    drop_off(landing, season=[stat(1)], player=[listing(1)], empty_player="")
+    assert rows(landing.contents(["players"]), "file_path") == [("empty_player.json",), ("player.json",)]
+
+
+def test_gaining_changing_and_losing_an_extra_adds_a_version(landing, history):
+    game = {**stat(1)["game"], "venue": {"city name": "Zürich", "roof": None}}
+    days = [
+        [stat(1), stat(2, note="a")],
+        [{**stat(1), "game": game, "tags": [1, 2], "Z": True}, stat(2, note="b", empty={}, nothing=None)],
+        [{"Z": True, "tags": [1, 2], **stat(1), "game": game}, stat(2), stat(3, hashed="x", PTS=1)],
+        [stat(4, note="a"), stat(4, note="b", refused=1)],
+    ]
+    for n, records in enumerate(days, start=1):
+        drop_off(landing, season=records, player=[{**listing(1), "agent": "none"}])
+        load_landed_files(landing, history, day(n), zone="America/Edmonton", keep_extras=True)
+    stored = history.widened().read()
+    assert set(rows(stored.select("id", "ingestion_date", listed_extras(stored)))) == {
+        (id_, midnight(n) - timedelta(hours=7), extras)
+        for id_, n, extras in [
+            ("1", 1, None),
+            ("2", 1, "note=a"),
+            ("1", 2, "Z=true|game_venue_city name=Zürich|tags=[1,2]"),
+            ("2", 2, "note=b"),
+            ("2", 3, None),
+            ("3", 3, "extra_PTS=1|extra_hashed=x"),
+        ]
+    }
+    assert names(landing, "refused") == ["player.json", "season.json"]
+    rehashed = with_identity(stored.withColumnRenamed("hashed", "stored_hash"))
+    assert rehashed.where(F.expr("hashed = stored_hash") != listed_extras(stored).isNull()).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_the_open_load_lists_the_undeclared_leaves_of_its_records(spark, request, folder):
+    def leaves(value, path=()):
+        if isinstance(value, dict):
+            return [leaf for key, inner in value.items() for leaf in leaves(inner, (*path, key))]
+        text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return [] if value is None or path in declared else [("_".join(path), text)]
+
+    data_dir = request.getfixturevalue(folder)
+    declared = set(field_paths(StructType.fromDDL(STAT_RECORD), leaves_only=False))
+    readable = set(sql_frame(data_dir, "landing_json_scan")["file_path"])
+    sent = {
+        (str(record.get("id")), landed.date(), "|".join(map("=".join, sorted(leaves(record)))) or None)
+        for path, landed, content in duck(data_dir).execute("FROM landing_files").fetchall()
+        if path in readable
+        for record in json.loads(content)
+    }
+    stored = silver_load_open_schema(spark, data_dir).collect()
+    assert any(row.extras for row in stored)
+    assert {(str(row.id), row.ingestion_date.date() + timedelta(days=1), row.extras) for row in stored} <= sent
+    assert {row.id for row in stored} <= set(sql_frame(data_dir, "silver_load_files")["id"])
+    assert len({row.hashed for row in stored}) == len(stored)
 
 
 def test_archiving_never_replaces_an_earlier_file(landing, history):

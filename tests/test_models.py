@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hooplake.plans.audits.lines import obeys_rules
 from hooplake.plans.models import queries
-from hooplake.plans.models.anomalies import unusual_lines
+from hooplake.plans.models.anomalies import WATCHED_STATS, unusual_lines
 from hooplake.plans.models.forecast import forecast_efficiency
 from hooplake.plans.models.metrics import principal_components
 from hooplake.plans.models.players import ROLE_METRICS, STYLE_METRICS, archetypes
 from hooplake.plans.models.teams import elo_ratings, home_win_odds
 from hooplake.plans.reports.players import CORE_METRICS
+from hooplake.plans.silver.versions import current_lines
 from hooplake.schemas import COUNTING_STATS
 from hooplake.sources.inputs import read_history
 from tests.compare import assert_same_rows, rows, sql_frame
@@ -247,3 +249,32 @@ def test_planted_entry_errors_are_flagged_and_little_else(spark):
 
     flagged = rows(unusual_lines(history(spark, *lines.values())), "player_id", "game_id", "stat")
     assert flagged == [(str(player), "0", next(iter(error))) for player, error in planted.items()]
+
+
+def test_errors_planted_in_every_watched_stat_of_the_league_are_found(spark, medium_dir, tmp_path):
+    # Made-up entry errors. Each adds 45 events in a way that keeps the line's arithmetic sound.
+    errors = {stat: {stat: 45} for stat in WATCHED_STATS} | {
+        "pts": {"pts": 90, "fgm": 45, "fga": 45},
+        "oreb": {"oreb": 45, "reb": 45},
+        "dreb": {"dreb": 45, "reb": 45},
+    }
+    league = read_history(spark, medium_dir)
+    sound = current_lines(league).dropna(subset=COUNTING_STATS).where(obeys_rules() & F.expr("min BETWEEN 10 AND 25"))
+    victims = sound.orderBy(F.xxhash64("id")).limit(3 * len(errors)).collect()
+    planted = {(row.id, row.ingestion_date): stat for row, stat in zip(victims, 3 * WATCHED_STATS, strict=True)}
+    versions = [row.asDict() for row in league.collect()]
+    for version in versions:
+        for name, surplus in errors.get(planted.get((version["id"], version["ingestion_date"])), {}).items():
+            version[name] += surplus
+
+    flagged = set(rows(queries.unusual_stat_lines(spark, write_inputs(tmp_path, stat_history=versions)), "id", "stat"))
+    assert flagged >= {(id_, stat) for (id_, _), stat in planted.items()}
+    assert len(flagged) < len(planted) + 0.005 * len(versions)
+
+
+def test_without_limits_on_what_a_line_teaches_a_wild_entry_hides_or_frames_others(spark):
+    lines = [line(player, game) for player in (1, 2) for game in range(1, 100)]
+    versions = history(spark, *lines, line(1, 0, ast=1_000_000), line(2, 0, ast=40))
+    assert rows(unusual_lines(versions), "player_id", "game_id") == [("1", "0"), ("2", "0")]
+    assert rows(unusual_lines(versions, max_learned_deviance=float("inf")), "player_id") == [("1",)]
+    assert unusual_lines(versions, max_learned_rate=float("inf")).where("player_id = '1'").count() == 100

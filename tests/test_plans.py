@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from hooplake.catalog import all_queries
 from hooplake.operators.ordering import with_position
-from hooplake.operators.skew import GROUP_ROWS_SETTING, thin_repeats
-from hooplake.plans.gold.players import PLAYER_COLUMNS, player_season_stats
+from hooplake.operators.skew import GROUP_ROWS_SETTING, LaidOut, thin_repeats
+from hooplake.plans.gold.players import PLAYER_COLUMNS, one_season_stats, player_season_stats
 from hooplake.plans.gold.publish import season_table
 from hooplake.plans.reports.players import roster_efficiency
 from hooplake.plans.silver.versions import current_lines_by
 from hooplake.sources.inputs import read_history
+from tests.compare import rows
+from tests.samples import history, line
 
 QUERIES = all_queries()
 
@@ -60,6 +62,28 @@ def test_a_report_reads_one_season_and_pushes_its_filters_down(spark, small_dir,
     assert re.search(r"PushedFilters: .*GreaterThan\(mpg,2.0\).*EqualTo\(team_full_name_current,Team 1\)", plan)
 
 
+@pytest.mark.parametrize("name", ["qualified_players", "active_player_summary", "team_vs_benchmarks"])
+def test_a_one_season_report_reads_no_stats_of_other_seasons(spark, odd_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, odd_dir), "formatted")
+    scans = re.findall(r"Scan parquet.*?ReadSchema: \S+", plan, re.DOTALL)
+    with_stats = [scan for scan in scans if re.search(r"ReadSchema: \S*(min|pts):int", scan)]
+    assert with_stats and all("EqualTo(game_season,2023)" in scan for scan in with_stats)
+
+
+def test_a_line_that_moved_to_another_season_stays_out_of_a_one_season_report(spark):
+    versions = history(spark, line(1, 1), line(1, 2), line(1, 2, load=2, game_season=None))
+    assert rows(one_season_stats(versions, 2023), "game_season", "gp") == [(2023, 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["below_median_players", "deviation_thresholds", "efficiency_season_change", "team_benchmark_gaps"]
+)
+def test_no_join_is_shuffled_by_season_alone(spark, medium_dir, plan_of, setting, name):
+    with setting("spark.sql.autoBroadcastJoinThreshold", "8k"):
+        plan = plan_of(QUERIES[name](spark, medium_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.fixture
 def hot_player(spark, setting):
     """30,000 versions, a third of them one player's."""
@@ -82,6 +106,14 @@ def test_a_hot_players_window_is_spread_over_all_tasks(hot_player):
     assert largest_partition(in_order) < 5000
 
 
+def test_laid_out_rows_are_joined_where_they_lie_with_a_hot_key_spread(hot_player, plan_of, setting):
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = LaidOut(hot_player, ["player_id"]).join(hot_player.select("player_id").distinct())
+        assert re.search(r"SortMergeJoin.*\n.*Sort .*\n.*Filter.*\n.*FileScan.*Bucketed: true", plan_of(joined))
+        assert joined.count() == 30_000
+        assert largest_partition(joined) < 10_000
+
+
 def test_copies_are_thinned_without_a_shuffle(spark, plan_of):
     thinned = thin_repeats(spark.range(0, 8000, 1, 4).selectExpr("IF(id % 2 = 0, 'a', NULL) AS x"))
     assert sorted(map(str, (row.x for row in thinned.collect()))) == ["None"] * 4 + ["a"] * 4

@@ -10,7 +10,7 @@ from hooplake.plans.silver.history import history_table
 from hooplake.sources.landing import LandingFolder
 from hooplake.sources.replay import TableReplay
 from hooplake.sources.table import Table
-from hooplake.streaming import ingest, seasons
+from hooplake.streaming import corrections, ingest, seasons
 from hooplake.streaming.control import drain, stateful_session
 from tests.compare import rows
 from tests.samples import frame, line, listing, midnight, page_body, request_log, scoreline, snapshot, stat
@@ -51,7 +51,7 @@ def test_a_stateful_session_keeps_the_callers_choices_and_leaves_the_caller_alon
     with setting("spark.sql.shuffle.partitions", 5000), setting(join_format, 2):
         session = stateful_session(spark)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert int(session.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert session.conf.get(join_format) == "2"
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
@@ -59,11 +59,13 @@ def test_a_stateful_session_keeps_the_callers_choices_and_leaves_the_caller_alon
 def test_each_file_is_consumed_once_across_restarts(spark, tmp_path):
     (tmp_path / "in" / "processed").mkdir(parents=True)
     landing = LandingFolder(spark, str(tmp_path / "in"))
-    for files in ({"a-season.json": 1, "b[1]-season.json": 2, "processed/c-season.json": 9}, {}, {"d-season.json": 3}):
+    first = {"a-season.json": 1, "b[1]-season.json": 2, "_c+%41-season.json": 3}
+    later = {"d-season-10:30.json": 4}
+    for files in ({}, {**first, "processed/season.json": 8, "notes:old.txt": 9}, {}, later):
         for name, id_ in files.items():
             (tmp_path / "in" / name).write_text(json.dumps([stat(id_)]))
         drain(ingest.ingest_files(landing, "stats", str(tmp_path / "raw"), str(tmp_path / "progress")))
-    assert rows(spark.read.parquet(str(tmp_path / "raw")), "record.id") == [(1,), (2,), (3,)]
+    assert rows(spark.read.parquet(str(tmp_path / "raw")), "file_path", "record.id") == sorted((first | later).items())
 
 
 def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_and_stop_after, tmp_path):
@@ -76,7 +78,7 @@ def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_a
     shown = ["player_id", "game_season", "gp", "ppg"]
     versions.deliver(0)
     drain(live.writer())
-    assert set(rows(live.table.read(), *shown)) == {
+    assert set(rows(live.read(), *shown)) == {
         ("1", 2023, 1, 10),
         ("2", None, 1, 22),
         ("3", 2023, 1, 22),
@@ -84,10 +86,9 @@ def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_a
     }
 
     versions.deliver(1)
-    drain_and_stop_after(live.writer(), "overwrite")
     drain_and_stop_after(live.writer(), "rewrite")
     drain(live.writer())
-    assert set(rows(live.table.read(), *shown)) == {
+    assert set(rows(live.read(), *shown)) == {
         ("1", 2023, 1, 10),
         ("2", 2023, 1, 22),
         ("3", 2023, 1, None),
@@ -95,6 +96,36 @@ def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_a
     }
 
 
+def test_a_batch_touches_only_its_own_keys_and_increments_get_folded(replay, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr(corrections, "FOLD_FROM_BATCHES", 8)
+    waves = [[line(1, game), line(2, game), line(2, game - 1, load=2, pts=0)] for game in range(1, 21)]
+    versions = replay("stat_history", *waves)
+    live = seasons.live_player_stats(versions.stream(), str(tmp_path / "live"))
+    read_before, touched = Table.read, []
+    with monkeypatch.context() as patch, setting("spark.sql.shuffle.partitions", 1):
+        patch.setattr(Table, "read", lambda *arguments: touched.append("fold") or read_before(*arguments))
+        stream = live.writer().start()
+        for wave in range(len(waves)):
+            versions.deliver(wave)
+            stream.processAllAvailable()
+        stream.stop()
+    batches = [batch for batch in stream.recentProgress if batch.numInputRows]
+    assert [(batch.numInputRows, batch.stateOperators[0].numRowsUpdated) for batch in batches] == [(3, 3)] * 20
+    assert touched == ["fold"] * 2
+    assert sorted(live.increments.partitions()) == [(15,), (16,), (17,), (18,), (19,)]
+    assert rows(live.read(), "player_id", "gp", "ppg") == [("1", 20, 22), ("2", 21, 22 / 21)]
+
+
+def test_a_hot_player_is_spread_over_the_join_from_the_first_batch(spark, setting):
+    stats = frame(spark, "stat_records", snapshot(1, *(stat(n, game=n) for n in range(800))))
+    players = frame(spark, "player_records", snapshot(1, listing(1)))
+    with setting("spark.sql.adaptive.enabled", False), setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        paired = ingest.paired_records(stats, players, shards=32)
+        per_task = rows(paired.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(n for (n,) in per_task) == 800
+    assert max(per_task) < (250,)
+
+
 def test_a_corrected_score_takes_back_the_earlier_result(replay, tmp_path):
     waves = [
         [line(1, 1), line(2, 1)],
@@ -106,7 +137,7 @@ def test_a_corrected_score_takes_back_the_earlier_result(replay, tmp_path):
     for wave, expected in enumerate([[("1", 1, 0), ("2", 0, 1)], [("1", 0, 1), ("2", 1, 0)], []]):
         versions.deliver(wave)
         drain(live.writer())
-        assert rows(live.table.read(), "team_id", "wins", "losses") == expected
+        assert rows(live.read(), "team_id", "wins", "losses") == expected
 
 
 def test_stats_wait_for_their_players_and_a_stop_doubles_no_version(spark, replay, drain_and_stop_after, tmp_path):

@@ -1,6 +1,5 @@
 """Stored tables, their merges, and what a stop in the middle of a write leaves behind."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -71,14 +70,26 @@ def test_a_row_that_changes_partition_leaves_the_old_one_even_if_that_empties_it
     assert rows(table.read()) == [(1, "a", 1), (1, "b", 1), (2, "c", 1), (2, "d", 5)]
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(table, tmp_path, monkeypatch):
-    def stop_with_the_old_partition_gone(self, _rows):
-        Path(self.path, "season=1").rename(tmp_path / "swapped-out")
-        raise InterruptedError
+def test_an_upsert_reads_only_the_keys_of_other_partitions(spark, table):
+    # Values that cannot be read as the declared integers, so that any look at them fails.
+    small_frame(spark, [("z", "unreadable")], "key string, value string").write.parquet(f"{table.path}/season=9")
+    assert upsert(table, (1, "b", 2)) == [(1,)]
+
+
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing_and_the_staged_files_are_moved_in(table, monkeypatch):
+    move = Storage.move
+
+    def stop_with_the_old_partition_gone(self, source, target):
+        move(self, source, target)
+        if "_replaced" in target:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "overwrite", stop_with_the_old_partition_gone)
+        patch.setattr(Storage, "move", stop_with_the_old_partition_gone)
         upsert(table, (1, "b", 2))
+    staged = {file.name for file in data_files(f"{table.path}/_journal")}
+    table.recover()
+    assert {file.name for file in data_files(f"{table.path}/season=1")} == staged
 
     upsert(table, (1, "b", 3))
     upsert(table, (2, "c", 4))
