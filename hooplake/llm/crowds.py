@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import bounds_of, segment_sums
-from hooplake.llm.corpus import stored
+from hooplake.llm.corpus import join_documents, stored
 from hooplake.llm.shingles import similar
 
 # One side of a tile holds about this many shingles. A document counts for at least a hundredth of that.
@@ -32,8 +32,9 @@ def hidden_links(
     regions = _contested(members)
     if regions.isEmpty():
         return None
-    involved = members.join(regions, "cell", "left_semi").drop("cell").distinct()
-    prefixes = stored(_rarest_shingles(stored(sets.join(involved, "doc_id"), "crowd-sets"), threshold), "prefixes")
+    involved = stored(members.join(regions, "cell", "left_semi").drop("cell").distinct(), "involved")
+    sets = stored(join_documents(sets, involved), "crowd-sets")
+    prefixes = stored(_rarest_shingles(sets, threshold), "prefixes")
     within_reach = similar(F.col("rest"), F.col("n_shingles"), F.col("smallest"), threshold)
     hopeful = stored(prefixes.join(_contested(prefixes), "cell").where(within_reach), "hopeful")
     strays = hopeful.where("component != main")
@@ -87,7 +88,7 @@ def _compare_in_tiles(
     seats = rivals.join(parts, "block").select(*document, "block", part(1), F.lit(False).alias("stray"))
     everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     seats = seats.union(blocks.join(parts, "block").select(*document, "block", everywhere, F.lit(True)))
-    tiles = seats.join(sets, "doc_id").groupBy("block", "part")
+    tiles = seats.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("block", "part")
     return tiles.applyInArrow(lambda tile: _tile_links(tile, threshold), "doc_id bigint, other bigint").distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm import lsh_forest
-from hooplake.llm.corpus import identified, stored
+from hooplake.llm.corpus import identified, join_documents, stored
 from hooplake.llm.crowds import hidden_links
 from hooplake.llm.shingles import similar, with_shingles
 from hooplake.operators.components import connected_components
@@ -34,7 +34,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
     distinct = stored(worded.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *alike), "distinct-sets")
 
     placed = lsh_forest.places(distinct)
-    suspects = docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    suspects = join_documents(docs, placed.select("doc_id"), "left_semi")
     sets = stored(with_shingles(suspects, width), "shingle-sets")
     links = stored(_confirmed(lsh_forest.candidates(placed), sets, exact), "links")
     components = connected_components(links, "doc_id", "other")
