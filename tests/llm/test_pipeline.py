@@ -26,7 +26,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, kind, medium_dir, o
     civil, stripped, distinct, mixed, packed = texts_after_each_stage(spark, docs, data_dir)
 
     assert civil.items() <= texts.items()
-    assert stripped == {doc: text for doc, (*_, text) in plain.without_frequent_lines(civil).items()}
+    lines = plain.without_frequent_lines(civil)
+    assert stripped == {doc: text for doc, (_, dropped, text) in lines.items() if plain.words(text) or not dropped}
     groups = plain.near_duplicates(stripped, Fraction(4, 5))
     assert distinct == {doc: stripped[doc] for doc, (*_, kept) in groups.items() if kept}
     assert mixed and mixed.items() <= distinct.items()

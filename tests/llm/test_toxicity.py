@@ -45,7 +45,8 @@ def test_smoothing_worked_by_hand():
 
 
 def test_unseen_inflections_count_length_does_not_and_the_end_of_a_long_text_is_read(spark):
-    texts = [f"{prose(n, 30)} {f'grobnak{n} zzurk' if n % 4 == 0 else ''} {prose(-n - 1, 30)}" for n in range(200)]
+    # The two words stand apart. One that only ever followed the other would be learned as part of a phrase.
+    texts = [prose(n, 60) if n % 4 else f"{prose(n, 30)} grobnak{n} {prose(-n - 1, 30)} zzurk ok" for n in range(200)]
     model = train_toxicity(corpus(spark, texts), marks(spark, "toxic", {n: int(n % 4 == 0) for n in range(200)}))
     rude = f"{prose('a', 40)} Grobnakish! "
     probes = [prose("a", 40), rude, rude * 500, prose("b", 100_000) + " zzurk" * 5000, None]
