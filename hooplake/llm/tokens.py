@@ -1,24 +1,24 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hooplake.llm.arrays import bounds_of, owners, ragged_range, sliced, texts_of
+from hooplake.llm.arrays import Texts, bounds_of, owners, ragged_range, sliced, span_hashes, texts_of, words_of
 from hooplake.llm.corpus import identified, whole_text
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
-_SLICE_BYTES = 1 << 21
-_WORDS_PER_CALL = 4096
+# A worker remembers up to 2 ** CACHE_BITS words with up to CACHED_IDS ids, in about 100 MB.
+CACHE_BITS = 22
+CACHED_IDS = 8_000_000
 
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -29,64 +29,112 @@ def tokenize_pieces(
 
     Returns `doc_id`, `piece` from 0, its `start` among the document's ids, its `length`, and its `ids`
     as little-endian unsigned 32-bit numbers. The tokenizer file is read where the application runs and
-    travels with the tasks. `by_word` encodes each distinct word once, which is many times faster. It
-    gives the same ids if the tokenizer splits at blanks and drops them, and must be off otherwise.
+    is broadcast. `by_word` remembers the ids of words, which is several times faster. It gives the
+    same ids if the tokenizer splits at blanks, drops them, and never joins a letter with a full stop
+    or comma after it. For other tokenizers it must be off.
 
     A null or empty text is one piece that holds only `end_id`. Null and repeated ids, other columns
     and empty tables are treated as the package describes.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    definition = Path(tokenizer_file).read_text("utf-8")
-    cut = partial(_pieces, definition=definition, max_length=max_length, end_id=end_id, by_word=by_word)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        kit = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
+    cut = partial(_pieces, kit=kit, max_length=max_length, end_id=end_id, by_word=by_word)
     return identified(docs, "text").select("doc_id", whole_text().alias("text")).mapInArrow(cut, _PIECES)
 
 
+class TextEncoder:
+    """Encodes one text at a time. A batch would start threads beside Spark's tasks, each with its own cache."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's bounds there."""
+        return self._each(texts.to_pylist())
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._ids(text) for text in texts]
+        return np.concatenate(ids), bounds_of([len(own) for own in ids])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+class WordEncoder(TextEncoder):
+    """Gives the tokenizer only the words that it has not seen lately.
+
+    The top bits of a word's 64-bit hash name its one slot, which holds the hash and the place of its ids.
+    """
+
+    def __init__(self, definition: str, cache_bits: int = CACHE_BITS, cached_ids: int = CACHED_IDS):
+        super().__init__(definition)
+        self._separator = self._ids(_SEPARATOR)
+        self._shift, self._limit = np.uint64(64 - cache_bits), cached_ids
+        self._slots = np.zeros(1 << cache_bits, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self._pool, self._used = np.empty(cached_ids, "<u4"), 0
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._used > self._limit:
+            self._slots[:], self._used = 0, 0
+        data, bounds = texts_of(texts)
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        after_letter = stops[(data[stops - 1] | 32) - np.uint8(ord("a")) < 26]
+        starts, ends, _ = words_of(Texts(data, np.concatenate([bounds, after_letter])))
+        hashes = span_hashes(data, starts, ends)
+        entries = self._slots.take((hashes >> self._shift).view(np.int64))
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        new, firsts, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        raw, spans = data.tobytes(), zip(starts[missed[firsts]].tolist(), ends[missed[firsts]].tolist(), strict=True)
+        entries[missed] = self._learn(new, [raw[start:end].decode() for start, end in spans])[numbers]
+
+        word_bounds = bounds_of(entries["count"])
+        places = np.repeat(entries["start"] - word_bounds[:-1], entries["count"]) + np.arange(word_bounds[-1])
+        return self._pool.take(places), word_bounds[np.searchsorted(starts, bounds)]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        entries = np.zeros(len(words), self._slots.dtype)
+        entries["hash"] = hashes
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = slice(at, at + _WORDS_PER_CALL)
+            ids, bounds = self._together(words[some])
+            if self._used + len(ids) > len(self._pool):
+                self._pool = np.resize(self._pool, (self._used + len(ids)) * 9 // 8)
+            self._pool[self._used : self._used + len(ids)] = ids
+            entries["start"][some], entries["count"][some] = self._used + bounds[:-1], np.diff(bounds)
+            self._used += len(ids)
+        self._slots[hashes >> self._shift] = entries
+        return entries
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in one call with a separator between them, unless one of them holds it too."""
+        ids = self._ids(f" {_SEPARATOR} ".join(words))
+        cuts = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(cuts) != len(words) - 1:
+            return self._each(words)
+        return np.delete(ids, cuts), np.append(0, np.append(cuts, len(ids)) - np.arange(len(words)))
+
+
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, max_length: int, end_id: int, by_word: bool
+    batches: Iterator[pa.RecordBatch], kit: Broadcast, max_length: int, end_id: int, by_word: bool
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, known = None, {}
-    for batch in sliced(batches, _SLICE_BYTES):
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
-        if by_word:
-            data, bounds = _encode_words(tokenizer, batch["text"], known)
-        else:
-            data, bounds = texts_of(pa.array(_encode(tokenizer, batch["text"].to_pylist()), pa.large_binary()))
-        ids = np.insert(data.view("<u4"), bounds[1:] // ID_BYTES, end_id)
-        totals = np.diff(bounds) // ID_BYTES + 1
+    for batch in sliced(batches):
+        # A worker keeps a broadcast value from task to task, and with it the encoder.
+        if "encoder" not in kit.value:
+            kit.value["encoder"] = (WordEncoder if by_word else TextEncoder)(kit.value["definition"])
+        ids, bounds = kit.value["encoder"].encode(batch["text"])
+        totals = np.diff(bounds) + 1
         counts = -(-totals // max_length)
         rows, numbers = owners(bounds_of(counts)), ragged_range(counts)
         lengths = np.minimum(totals[rows] - numbers * max_length, max_length)
-        buffers = [None, pa.py_buffer((ID_BYTES * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
+        offsets, ended = (ID_BYTES * bounds_of(lengths)).astype(np.int32), np.insert(ids, bounds[1:], end_id)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "piece": numbers.astype(np.int32),
                 "start": numbers * max_length,
                 "length": lengths,
-                "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+                "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, (offsets, ended))]),
             }
         )
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        array("I", encoding.ids).tobytes()
-        for at in range(0, len(texts), _WORDS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(texts[at : at + _WORDS_PER_CALL], add_special_tokens=False)
-    ]
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts as bytes, and each text's bounds there. `known` remembers words between calls."""
-    split = pc.ascii_split_whitespace(texts)
-    coded = pc.dictionary_encode(split.flatten())
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(known.get, words))
-    missing = [index for index, ids in enumerate(encoded) if ids is None]
-    for index, ids in zip(missing, _encode(tokenizer, [words[index] for index in missing]), strict=True):
-        encoded[index] = ids
-        if len(known) < CACHED_WORDS:
-            known[words[index]] = ids
-    data, word_bounds = texts_of(pa.array(encoded, pa.large_binary()).take(coded.indices))
-    return data, word_bounds[bounds_of(split.value_lengths().to_numpy())]

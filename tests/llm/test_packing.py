@@ -1,17 +1,22 @@
 import os
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hooplake.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
 from hooplake.llm.queries import packed_sequences
-from hooplake.llm.tokens import tokenize_pieces
+from hooplake.llm.tokens import WordEncoder, tokenize_pieces
 from tests.llm import plain
 from tests.llm.corpora import corpus, prose
 
+FRAGMENTS = ["word", "It", "'s", ".", ",", "!", "~", " ", "\n", "\u0301", "Σ", "7", "<|endoftext|>"]
+
 
 def test_pieces_match_plain_tokenizing_and_fill_their_sequences(spark, any_corpus, tokenizer):
     data_dir, texts = any_corpus
@@ -25,6 +30,19 @@ def test_pieces_match_plain_tokenizing_and_fill_their_sequences(spark, any_corpu
     assert len(fills) <= sum(fills) / 4096 + 2
 
 
+@pytest.fixture(scope="module")
+def forgetful_encoder(tokenizer_file):
+    return WordEncoder(Path(tokenizer_file).read_text("utf-8"), cache_bits=4, cached_ids=50)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+def test_remembering_words_changes_no_id(forgetful_encoder, tokenizer, texts):
+    ids, bounds = forgetful_encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest(lengths):
     def squares(gaps):
