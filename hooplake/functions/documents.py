@@ -23,6 +23,8 @@ _SEAL = 1 << 62 | secrets.randbits(62)
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
 _UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_FRACTION})'
+# A fraction that may not come back from a double as it was written. Most documents have none.
+_FRAGILE = rf"[:,\[]\s*+(?=-?\d++[.eE])(?!-?(?!0\.000)\d{{1,7}}\.(?:0|\d{{0,7}}[1-9])[\s,\]}}]){_FRACTION}"
 
 
 def is_object_array(text: Column | str) -> Column:
@@ -38,7 +40,8 @@ def object_array(text: Column | str, record_type: str) -> Column:
     mistyped text is parsed more than once.
     """
     text_fields = "|".join(sorted(set(re.findall(r"(\w+): string", record_type))))
-    exact = F.regexp_replace(text, rf'("(?:{text_fields})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("(?:{text_fields})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
+    exact = F.coalesce(F.when(F.rlike(text, F.lit(_FRAGILE)), quoted), text)
     lenient = F.when(is_object_array(text), F.from_json(exact, f"array<{record_type}>"))
     return F.coalesce(_flawless_objects(exact, record_type), lenient)
 
@@ -57,11 +60,12 @@ def page_envelope(http_status: str = "http_status", body: Column | str = "body")
 def page_records(http_status: str = "http_status", body: str = "body") -> Column:
     """The `data` of `page_envelope`, with every number spelled as in the body.
 
-    Fractions pass through the parser as sealed strings.
+    Where one is fragile, the fractions pass through the parser as sealed strings.
     """
     sealed = F.regexp_replace(body, _UP_TO_FRACTION, f'$1"{_SEAL}$2"')
     records = page_envelope(http_status, sealed)["data"]
-    return F.transform(records, lambda record: F.regexp_replace(record, f'"{_SEAL}([^"]*+)"|^{_SEAL}', "$1"))
+    unsealed = F.transform(records, lambda record: F.regexp_replace(record, f'"{_SEAL}([^"]*+)"|^{_SEAL}', "$1"))
+    return F.when(F.col(body).rlike(_FRAGILE), unsealed).otherwise(page_envelope(http_status, body)["data"])
 
 
 def announced_pages(envelope: Column) -> Column:

@@ -98,15 +98,23 @@ def group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "medi
     return route_by_key_size(df.select(*by, value).where(F.col(value).isNotNull()), by, whole, sliced)
 
 
-def with_group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
-    """Put the group's median of `value` beside each row."""
-    # Written down, the medians have a known size, so few groups do not make Spark shuffle `df` by them.
-    return join_groups(df, written(group_median(df, value, by, name), "medians"), by, "left")
+def with_group_median(
+    df: DataFrame, value: str, by: Sequence[str], name: str = "median", few_groups: bool = False
+) -> DataFrame:
+    """Put the group's median of `value` beside each row.
+
+    `few_groups` promises that their number does not grow with the data, so the medians are broadcast.
+    Otherwise they are written down, which lets Spark choose by their true size.
+    """
+    medians = group_median(df, value, by, name)
+    return join_groups(df, F.broadcast(medians) if few_groups else written(medians, "medians"), by, "left")
 
 
-def below_group_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:
+def below_group_median(
+    df: DataFrame, value: str, by: Sequence[str], name: str = "median", few_groups: bool = False
+) -> DataFrame:
     """The rows whose `value` is strictly below their group's median, which is added as `name`."""
-    return with_group_median(df, value, by, name).where(F.col(value) < F.col(name))
+    return with_group_median(df, value, by, name, few_groups).where(F.col(value) < F.col(name))
 
 
 def _counted_values(df: DataFrame, by: Sequence[str], value: str, order: Column) -> DataFrame:

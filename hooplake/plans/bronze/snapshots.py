@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from hooplake.functions.documents import page_records
 from hooplake.operators.joins import join_groups
 from hooplake.operators.merge import merge_insert_only, replace_partitions
-from hooplake.operators.shape import spread
-from hooplake.plans.bronze.pages import REQUEST_COLUMNS, failure_reason, last_runs
+from hooplake.plans.bronze.pages import judged_requests, last_runs
 from hooplake.schemas import RECORD_TYPES, ddl
 from hooplake.sources.landing import scan_json
 from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
-from hooplake.workspace import concurrently, small_frame, written
+from hooplake.workspace import concurrently, small_frame
 
 FOLDER_COLUMNS = {
     "stats": {"snapshot_date": "date", "season": "int"},
@@ -52,9 +51,8 @@ class SnapshotStore:
 
         Each download in `pages` replaces its own snapshot. Other feeds and days are left alone.
         """
-        wanted = pages.where(F.col("endpoint").isin(*datasets))
-        pages = written(spread(wanted).select(*REQUEST_COLUMNS, page_records().alias("records")), "parsed-pages")
-        failed = pages.where("records IS NULL").withColumn("reason", failure_reason(F.col("records")))
+        pages = pages.where(F.col("endpoint").isin(*datasets))
+        failed = judged_requests(pages).where("reason IS NOT NULL")
         concurrently(
             self._spark,
             partial(merge_insert_only, self.failed_pages, failed, ["run_date", "request_id"]),
@@ -90,7 +88,7 @@ class SnapshotStore:
         fresh = (
             last_runs(requests, download)
             .withColumn("opening", F.expr("""regexp_replace(to_json(struct(feed)), '[}]$', ',"record":')"""))
-            .withColumn("record", F.explode("records"))
+            .withColumn("record", F.explode(page_records()))
             .select(F.concat("opening", _as_json("record"), F.lit("}")).alias("value"), *folders)
         )
         partitions = lines.partitions_of(requests)

@@ -12,7 +12,9 @@ at any point, run the same day again.
 """
 
 import json
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,22 +72,22 @@ class Lake:
         if not (changed := _differing_seasons(files, last.get("files", []))):
             return
         history = self.history.read()
-        top_five = top_teams(history).select("game_season", "team_full_name")
-        cohort = [list(team) for team in top_five.collect()]
-        changed |= _differing_seasons(cohort, last.get("cohort", []))
-        if len(changed) < len(files):
-            changed, needed = seasons_affected(history, self.history.belongs_in(changed))
-            history = self.history.within(history, needed)
-
-        def upsert(table: Table, rows: DataFrame) -> None:
-            publish(table, table.within(rows, changed))
-
-        top_five = small_frame(self._spark, cohort, "game_season int, team_full_name string")
-        concurrently(
-            self._spark,
-            lambda: upsert(self.player_stats, player_season_stats(history)),
-            lambda: upsert(self.team_stats, team_season_stats(history, top_five)),
-        )
+
+        def rebuild(table: Table, seasons: set[Partition], build: Callable[[DataFrame], DataFrame]) -> None:
+            needed = seasons
+            if len(seasons) < len(files):
+                seasons, needed = seasons_affected(history, table.belongs_in(seasons))
+            publish(table, table.within(build(table.within(history, needed)), seasons))
+
+        def rebuild_teams() -> list[list]:
+            cohort = [list(team) for team in top_teams(history).select("game_season", "team_full_name").collect()]
+            top_five = small_frame(self._spark, cohort, "game_season int, team_full_name string")
+            shifted = _differing_seasons(cohort, last.get("cohort", []))
+            rebuild(self.team_stats, changed | shifted, partial(team_season_stats, cohort=top_five))
+            return cohort
+
+        rebuild_players = partial(rebuild, self.player_stats, changed, player_season_stats)
+        _, cohort = concurrently(self._spark, rebuild_players, rebuild_teams)
         draft = self._storage.working_folder(f"{self._published}_drafts")
         self._storage.write_text(f"{draft}/state.json", json.dumps({"files": files, "cohort": cohort}))
         self._storage.move(draft, f"{self._published}/{int(runs[-1]) + 1 if runs else 0:08}")

@@ -38,7 +38,8 @@ def replacements(whole_seasons: DataFrame, season: int, k: int = 3) -> DataFrame
     judged = whole_seasons.where(in_season(season) & is_qualified()).select(
         "game_season", "player_id", "per", *ROLE_METRICS
     )
-    profiled = with_group_median(with_profile(materialize(judged.dropna()), ROLE_METRICS), "per", ["game_season"])
+    profiles = with_profile(materialize(judged.dropna()), ROLE_METRICS)
+    profiled = with_group_median(profiles, "per", ["game_season"], few_groups=True)
     players = materialize(profiled.selectExpr("player_id AS id", "profile", "per < median AS seeks"))
     found = nearest_neighbours(players.where("seeks").drop("seeks"), players.where("NOT seeks").drop("seeks"), k)
     return found.withColumnRenamed("id", "player_id")

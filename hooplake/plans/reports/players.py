@@ -55,7 +55,7 @@ def qualified(stats: DataFrame, min_gp: int = MIN_GP, min_mpg: float = MIN_MPG)
 def below_median(stats: DataFrame) -> DataFrame:
     """The qualified players whose efficiency is strictly below `median_per`, their season's median."""
     judged = materialize(qualified(stats).select(*PLAYER_SEASON, "per", "mpg"))
-    return below_group_median(judged, "per", ["game_season"], "median_per")
+    return below_group_median(judged, "per", ["game_season"], "median_per", few_groups=True)
 
 
 def inefficient_players(stats: DataFrame, season: int, team: str) -> DataFrame:
@@ -111,7 +111,7 @@ def minutes_below_median(stats: DataFrame) -> DataFrame:
     team = ["game_season", "team_full_name_current"]
     judged = materialize(qualified(stats).selectExpr(*team, "per", "mpg * gp AS minutes"))
     return (
-        with_group_median(judged, "per", ["game_season"])
+        with_group_median(judged, "per", ["game_season"], few_groups=True)
         .groupBy(*team)
         .agg(
             F.count("*").alias("n_qualified"),

@@ -109,7 +109,7 @@ def test_only_changed_seasons_are_rebuilt_and_the_tables_equal_a_full_rebuild(sp
     for lines in loads:
         lake.history.append(with_identity(history(spark, *lines)))
         lake.publish_season_tables()
-    assert read == [{2019, 2021, 2023}, {2023}, {2019, 2023}, {2022, 2023}]
+    assert read == [{2019, 2021, 2023}, {2023}, {2023}, {2022, 2023}]
     assert_same_rows(rows(lake.player_stats.read()), rows(player_season_stats(lake.history.read())))
     assert_same_rows(rows(lake.team_stats.read()), rows(team_season_stats(lake.history.read())))
     assert not list(tmp_path.glob("gold/*_repeated_keys"))
