@@ -1,13 +1,13 @@
 """Connected components, by the alternating star operations of Kiveris et al. (2014).
 
 The number of passes grows with the logarithm of a component's size and not with its length. Every
-step is a minimum and a join, so no node's neighbours are ever gathered in one place.
+step is a minimum and a salted join, so no node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import join_groups
+from hooplake.operators.skew import HotKeys
 from hooplake.workspace import LoopState
 
 
@@ -19,26 +19,28 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         links = loop.advance(links.where("node != other").distinct())
         if _forms_stars(links):
             return links.withColumnRenamed("other", "root")
-        links = _small_star(_large_star(links))
+        hubs = HotKeys.sampled(_both_ways(links), ["node"])
+        links = _small_star(_large_star(links, hubs), hubs)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_smallest(links: DataFrame) -> DataFrame:
+def _with_smallest(links: DataFrame, hubs: HotKeys) -> DataFrame:
     smallest = links.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest"))
-    return join_groups(links, smallest, ["node"])
+    return hubs.join(links, smallest, spread_by="other")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    return _with_smallest(_both_ways(links)).where("other > node").selectExpr("other AS node", "smallest AS other")
+    larger = _with_smallest(_both_ways(links), hubs).where("other > node")
+    return larger.selectExpr("other AS node", "smallest AS other")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    return _with_smallest(links).selectExpr("explode(array(node, other)) AS node", "smallest AS other")
+    return _with_smallest(links, hubs).selectExpr("explode(array(node, other)) AS node", "smallest AS other")
 
 
 def _forms_stars(links: DataFrame) -> bool:

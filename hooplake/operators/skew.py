@@ -1,6 +1,8 @@
 """Telling the keys that are too frequent for one task from the rest, so that each kind takes its own route."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ DEFAULT_GROUP_ROWS = 100_000
 SIGHTINGS_AT_LIMIT = 100
 
 ROWS_PER_BUCKET = 2_000_000
+MAX_SALTED_KEYS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -63,6 +66,46 @@ def keeping_together(df: DataFrame, key: str, step: Step) -> DataFrame:
     return route_by_key_size(df, [key], lambda rows: step(rows.repartition(key)), step)
 
 
+class HotKeys:
+    """The keys with more rows than one task is given, for joins that deal those rows to several tasks.
+
+    `sizes` has the `keys` and, as `size`, their numbers of rows. Only hashes of the `MAX_SALTED_KEYS`
+    largest are collected. Any further key holds too small a share of the rows to delay a stage, and
+    is joined in one piece. The result of a join is the same whichever keys are taken for hot.
+    """
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str):
+        self._keys = list(keys)
+        limit = max_group_rows(sizes.sparkSession)
+        hot = sizes.where(F.col(size) > limit).select(F.xxhash64(*keys).alias("key"), F.col(size).alias("n"))
+        largest = hot.orderBy(F.desc("n")).take(MAX_SALTED_KEYS)
+        self._hashes = [row.key for row in largest]
+        # No more parts than any hot key has rows, so the copies never outnumber what they are joined with.
+        self._parts = min(math.ceil(largest[0].n / limit), largest[-1].n) if largest else 1
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """For rows whose keys have not been counted: all the `frequent_keys` are hot."""
+        rows_per_sighting = max(max_group_rows(rows.sparkSession) / SIGHTINGS_AT_LIMIT, 1)
+        sizes = frequent_keys(rows, keys).withColumn("_at_most", 2 * rows_per_sighting * F.col("sightings"))
+        return cls(sizes, keys, "_at_most")
+
+    def join(
+        self, rows: DataFrame, facts: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join on the keys and `also_on`. A hot key's `rows` are dealt by `spread_by`, and its `facts` copied.
+
+        `how` is "inner", "left", "left_semi" or "left_anti". The keys must have the same types on both sides.
+        """
+        on = [*self._keys, *also_on]
+        if self._parts == 1:
+            return rows.join(facts, on, how)
+        parts = F.when(F.xxhash64(*self._keys).isin(self._hashes), self._parts).otherwise(1)
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
+        copied = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 class LaidOut:
     """Rows stored by `keys` for many joins, each of which then shuffles only its other side.
 
