@@ -28,18 +28,23 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     `r` is null where it is undefined: with fewer than two rows, or if either column is constant.
     """
 
-    def cell(x: str, y: str) -> str:
-        # Both orders of a pair use the same aggregates, which Spark then computes once.
-        first, second = sorted([x, y])
-        n, xy, xx, yy = (f"regr_{name}({second}, {first})" for name in ("count", "sxy", "sxx", "syy"))
-        # Rounding can leave a constant column a spread in the last bits of its values.
-        noise = {name: f"{n} * pow(1E-14 * max(abs(double({name}))), 2)" for name in (first, second)}
-        r = "1D" if x == y else f"{xy} / sqrt({xx} * {yy})"
-        r = f"IF({xx} > {noise[first]} AND {yy} > {noise[second]}, {r}, NULL)"
-        return f"struct('{x}' AS metric_x, '{y}' AS metric_y, {n} AS n, {r} AS r)"
-
-    cells = ", ".join(cell(x, y) for x in columns for y in columns)
-    return df.selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
+    def sums(x: str, y: str) -> str:
+        centred = ", ".join(f"regr_{name}({y}, {x}) AS {name}" for name in ("sxy", "sxx", "syy"))
+        largest = f"max(abs(double({x}))) AS x_max, max(abs(double({y}))) AS y_max"
+        return f"struct('{x}' AS x, '{y}' AS y, regr_count({y}, {x}) AS n, {centred}, {largest})"
+
+    pairs = ", ".join(sums(x, y) for x, y in combinations_with_replacement(columns, 2))
+    # Rounding can leave a constant column a spread in the last bits of its values.
+    both_vary = "sxx > n * pow(1E-14 * x_max, 2) AND syy > n * pow(1E-14 * y_max, 2)"
+    return (
+        df.selectExpr(f"array({pairs}) AS pairs")
+        .selectExpr("inline(pairs)")
+        .selectExpr(
+            "inline(arrays_zip(array_distinct(array(x, y)), array_distinct(array(y, x)))) AS (metric_x, metric_y)",
+            "n",
+            f"IF({both_vary}, IF(x = y, 1D, sxy / sqrt(sxx * syy)), NULL) AS r",
+        )
+    )
 
 
 @dataclass(frozen=True)
