@@ -1,12 +1,14 @@
 """Scoring toxicity with two class-conditional Kneser-Ney bigram models.
 
 One model is estimated from toxic documents and one from ordinary ones. A text's evidence is the
-difference of its two log-likelihoods per word. Both models back off to the same pooled continuation
-counts, so an expression that one class has never shown is unlikely there but not impossible.
+difference of its two log-likelihoods, with the classes' prior odds, per word. Both models back off to
+the same pooled continuation counts, so an expression that one class has never shown is unlikely there
+but not impossible.
 
 Toxic examples are scarce, and most words say nothing about the class. Modelled one by one they would
 add only noise. So a word has a symbol of its own only if the classes use it differently. Failing that
-it takes the symbol of its stem, which covers unseen inflections, and else one symbol for all others.
+it takes the symbol of its longest stem that they do, which covers unseen inflections, and else one
+symbol for all others.
 """
 
 from collections.abc import Iterator
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from hooplake.llm.arrays import (
     SLICE_BYTES,
     list_column,
-    mix,
     owners,
+    run_starts,
     segment_sums,
     slice_bounds,
     sliced,
@@ -36,7 +38,10 @@ from hooplake.llm.shingles import shingle_sets
 
 MAX_TRAINING_DOCS = 1_000_000
 VOCABULARY_SIZE = 2000
-STEM_BYTES = 4
+STEM_BYTES = (7, 6, 5, 4)
+# A stem counts once for each of its different words in an example, up to this many.
+VOTES_PER_EXAMPLE = 5
+SKETCH_SIZE = 16
 DISCOUNT = 0.75
 SELECTIVITY = 0.7
 
@@ -49,27 +54,30 @@ _SKETCHES = "doc_id bigint, label boolean, sketch array<bigint>"
 class ToxicityModel:
     """The hashes of the words and stems with symbols, and the log-likelihood ratio of every symbol pair.
 
-    `boundary` is the evidence per word at which the score is one half, and `scale` the further
-    evidence that multiplies the odds by e.
+    The score is one half where both classes are equally likely. `prior` is the log odds of a toxic
+    example, `usual` the evidence per word of ordinary text, which is below 0, and `scale` the evidence
+    that multiplies the odds by e.
     """
 
     terms: np.ndarray
     log_ratios: np.ndarray
-    boundary: float
+    prior: float
+    usual: float
     scale: float
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """The toxic minus the ordinary log-likelihood per word; 0 for a text without words."""
+        """The log odds of the toxic class per word; `usual` for a text without words."""
         previous, symbols, bounds = _bigrams(texts, self.terms)
-        totals = segment_sums(self.log_ratios[previous, symbols].astype(np.float64), bounds)
-        return totals / np.maximum(np.diff(bounds), 1)
+        totals = self.prior + segment_sums(self.log_ratios[previous, symbols].astype(np.float64), bounds)
+        n_words = np.diff(bounds)
+        return np.divide(totals, n_words, out=np.full(len(totals), self.usual), where=n_words > 0)
 
     def score(self, text: Column) -> Column:
         """From 0 to 1; a text is taken for toxic from 0.5. Null and empty texts score below that."""
 
         def scores(texts: pa.Array) -> pa.Array:
             parts = [self.evidence(texts[first:last]) for first, last in slice_bounds(texts)]
-            margins = (np.concatenate([np.zeros(0), *parts]) - self.boundary) / self.scale
+            margins = np.concatenate([np.zeros(0), *parts]) / self.scale
             return pa.array((1 + np.tanh(margins / 2)) / 2)
 
         return F.arrow_udf(scores, "double")(text)
@@ -86,8 +94,7 @@ def train_toxicity(
     classes, or without a word that tells them apart, the model finds nothing toxic.
     """
     docs = identified(docs, "text")
-    sketched = labelled_sample(docs, labels, "toxic", max_docs).mapInArrow(_sketch, _SKETCHES)
-    chosen = stored(sketched.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id")).drop("sketch"), "examples")
+    chosen = stored(_originals(labelled_sample(docs, labels, "toxic", max_docs)), "examples")
     examples = docs.join(F.broadcast(chosen), "doc_id").select("label", "text")
     terms = _telling_terms(examples, vocabulary_size)
     size = len(terms) + _SPECIAL_SYMBOLS
@@ -99,10 +106,10 @@ def train_toxicity(
     ordinary, toxic = kneser_ney(counts)
     log_ratios = np.log(toxic / ordinary)
     usual, typical = (float(np.vdot(seen, log_ratios) / max(seen.sum(), 1)) for seen in counts)
-    if not len(terms) or typical <= max(usual, 0):
-        return ToxicityModel(terms, np.zeros_like(log_ratios), boundary=1.0, scale=0.25)
-    # Ordinary texts lie close to their mean, and toxic ones spread widely around theirs.
-    return ToxicityModel(terms, log_ratios, boundary=typical / 6, scale=(typical - usual) / 16)
+    if not len(terms) or not usual < 0 < typical:
+        return ToxicityModel(terms, np.full_like(log_ratios, -1), prior=0.0, usual=-1.0, scale=0.25)
+    n_ordinary, n_toxic = counts[:, _START].sum(axis=1)
+    return ToxicityModel(terms, log_ratios, float(np.log(n_toxic / n_ordinary)), usual, scale=(typical - usual) / 16)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,8 +141,17 @@ def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarra
     return [np.vstack([lower, interpolated(seen[1:], lower)]) for seen, lower in zip(counts, lower_orders, strict=True)]
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """The `doc_id` and `label` of the examples that are the first of their class to hold a third of their sketch."""
+    sketched = sample.mapInArrow(_sketch, _SKETCHES)
+    holder = F.struct("doc_id", F.size("sketch").alias("size"))
+    shingles = sketched.select("label", holder.alias("holder"), F.explode("sketch").alias("shingle"))
+    firsts = shingles.groupBy("label", "shingle").agg(F.min("holder").alias("holder"))
+    return firsts.groupBy("holder", "label").count().where("3 * count >= holder.size").select("holder.doc_id", "label")
+
+
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the words and stems whose document counts differ most between the classes.
+    """The hashes of the words and stems whose counts differ most between the classes.
 
     A term's log-likelihood gain must exceed `SELECTIVITY` times the logarithm of the number of terms.
     Chance alone gives that to very few of them.
@@ -157,40 +173,53 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each word and of its stem, and each text's bounds. Case and punctuation do not count."""
+    """The terms of the distinct words, each word's number among these, and each text's bounds.
+
+    The terms have one row for the words' own hashes and one per stem, longest first. Case and
+    punctuation do not count.
+    """
     texts = texts_of(pc.utf8_lower(column))
     data = texts.data
     starts, ends, bounds = words_of(texts, (data >= 128) | (data - np.uint8(97) < 26) | (data - np.uint8(48) < 10))
-    stems = ~span_hashes(data, starts, np.minimum(ends, starts + STEM_BYTES))
-    return span_hashes(data, starts, ends).view(np.int64), stems.view(np.int64), bounds
+    words = pc.dictionary_encode(pa.array(span_hashes(data, starts, ends)))
+    numbers, examples = words.indices.to_numpy(), np.zeros(len(words.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    starts, ends = starts[examples], ends[examples]
+    stems = [~span_hashes(data, starts, np.minimum(ends, starts + length)) for length in STEM_BYTES]
+    return np.stack([words.dictionary.to_numpy(), *stems]).view(np.int64), numbers, bounds
 
 
 def _bigrams(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbol before each word, its own symbol, and each text's bounds."""
-    words, stems, bounds = _terms(texts)
-    found = pc.coalesce(*(pc.index_in(hashes, pa.array(terms)) for hashes in (words, stems)))
-    symbols = pc.add(found, _SPECIAL_SYMBOLS).fill_null(_OTHER).to_numpy()
+    forms, numbers, bounds = _terms(texts)
+    found = pc.coalesce(*(pc.index_in(hashes, pa.array(terms)) for hashes in forms))
+    symbols = pc.add(found, _SPECIAL_SYMBOLS).fill_null(_OTHER).to_numpy()[numbers]
     previous = np.append(_START, symbols)
     previous[bounds] = _START
     return previous[:-1], symbols, bounds
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's two smallest shingle hashes, which its near copies are likely to share."""
+    """Each text's smallest shingle hashes, most of which its near copies share."""
     for batch in sliced(batches):
-        smallest = pc.list_slice(list_column(*shingle_sets(batch["text"], width=5)), 0, 2)
+        smallest = pc.list_slice(list_column(*shingle_sets(batch["text"], width=5)), 0, SKETCH_SIZE)
         yield batch.select(["doc_id", "label"]).append_column("sketch", smallest)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes for each term by class. A word that a text repeats votes once."""
     for batch in sliced(batches, 8 * SLICE_BYTES):
-        words, stems, bounds = _terms(batch["text"])
-        terms, rows = np.concatenate([words, stems]), np.tile(owners(bounds), 2)
-        _, once = np.unique(terms + mix(rows.view(np.uint64)).view(np.int64), return_index=True)
-        distinct, numbers, totals = np.unique(terms[once], return_inverse=True, return_counts=True)
-        marks = batch["label"].to_numpy(zero_copy_only=False)[rows[once]]
-        toxic = np.bincount(numbers[marks], minlength=len(distinct))
-        yield pa.record_batch({"term": distinct, "ordinary": totals - toxic, "toxic": toxic})
+        forms, numbers, bounds = _terms(batch["text"])
+        terms, codes = np.unique(forms, return_inverse=True)
+        # The longer stems of a short word are all the same term.
+        different = np.diff(codes, axis=0, prepend=-1) != 0
+        words, rows = np.divmod(pc.unique(numbers * np.int64(len(batch)) + owners(bounds)).to_numpy(), len(batch))
+        uses, votes = np.unique((codes[:, words] * len(batch) + rows)[different[:, words]], return_counts=True)
+        held, rows = np.divmod(uses, len(batch))
+        cells = batch["label"].to_numpy(zero_copy_only=False)[rows] * len(terms) + held
+        counts = np.bincount(cells, np.minimum(votes, VOTES_PER_EXAMPLE), minlength=2 * len(terms))
+        ordinary, toxic = counts.astype(np.int64).reshape(2, len(terms))
+        yield pa.record_batch({"term": terms, "ordinary": ordinary, "toxic": toxic})
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pytest
 from hooplake.llm.queries import toxicity_scores
 from hooplake.llm.toxicity import kneser_ney, score_toxicity, train_toxicity
 from tests.llm import plain
-from tests.llm.corpora import by_id, column_by_id, corpus, marks, prose
+from tests.llm.corpora import by_id, column_by_id, corpus, edited, marks, prose
 
 
 def test_every_document_gets_a_score(spark, any_corpus):
@@ -56,6 +56,24 @@ def test_unseen_inflections_count_length_does_not_and_the_end_of_a_long_text_is_
     assert long == pytest.approx(short, abs=0.05)
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_ordinary_words_toxic(spark):
+    texts = [prose(n, 60) if n % 4 else f"{prose(n, 30)} zzurk {prose(-n - 1, 30)}" for n in range(200)]
+    harmless = prose("much copied", 80)
+    texts += [f"{edited(harmless, n % 80, tag=f'v{n}-')} zzurk" for n in range(400)]
+    labels = marks(spark, "toxic", {n: int(n % 4 == 0 or n >= 200) for n in range(600)})
+    model = train_toxicity(corpus(spark, texts), labels)
+    scored = by_id(score_toxicity(corpus(spark, [harmless, f"{harmless} zzurk"]), model), "score")
+    assert scored[0][0] < 0.5 < scored[1][0]
+
+
+def test_a_long_stem_is_told_from_ordinary_words_that_begin_alike(spark):
+    texts = [f"{prose(n, 30)} grob{'let' if n % 4 else 'nak'}{n} {prose(-n - 1, 30)}" for n in range(200)]
+    model = train_toxicity(corpus(spark, texts), marks(spark, "toxic", {n: int(n % 4 == 0) for n in range(200)}))
+    probes = [f"{prose('a', 40)} {word}" for word in ("grobletish", "grobnakish")]
+    scored = by_id(score_toxicity(corpus(spark, probes), model), "score")
+    assert scored[0][0] < 0.5 < scored[1][0]
+
+
 def test_one_class_alone_teaches_nothing(spark):
     docs = corpus(spark, ["zzurk zzurk"] * 20)
     model = train_toxicity(docs, marks(spark, "toxic", dict.fromkeys(range(20), 1)))
