@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hooplake.llm.arrays import bounds_of, segment_sums
 from hooplake.llm.corpus import join_documents, stored
 from hooplake.llm.shingles import similar
+from hooplake.operators.skew import HotKeys
 
 # One side of a tile holds about this many shingles. A document counts for at least a hundredth of that.
 TILE_SHINGLES = 100_000
@@ -32,11 +33,11 @@ def hidden_links(
     regions = _contested(members)
     if regions.isEmpty():
         return None
-    involved = stored(members.join(regions, "cell", "left_semi").drop("cell").distinct(), "involved")
+    involved = stored(_join_cells(members, regions, "left_semi").drop("cell").distinct(), "involved")
     sets = stored(join_documents(sets, involved), "crowd-sets")
     prefixes = stored(_rarest_shingles(sets, threshold), "prefixes")
     within_reach = similar(F.col("rest"), F.col("n_shingles"), F.col("smallest"), threshold)
-    hopeful = stored(prefixes.join(_contested(prefixes), "cell").where(within_reach), "hopeful")
+    hopeful = stored(_join_cells(prefixes, _contested(prefixes)).where(within_reach), "hopeful")
     strays = hopeful.where("component != main")
     if strays.isEmpty():
         return None
@@ -44,6 +45,10 @@ def hidden_links(
     return None if links.isEmpty() else links
 
 
+def _join_cells(members: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    return HotKeys(cells, ["cell"], "size").join(members, cells, "doc_id", how)
+
+
 def _contested(members: DataFrame) -> DataFrame:
     """Each `cell` with several components: its `size`, its `main` component and its `smallest` set."""
     parts = members.groupBy("cell", "component").agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
@@ -62,10 +67,10 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `rest` is the number of the document's shingles from that one on, and so bounds the overlap.
     """
     shingles = sets.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("cell"))
-    counts = stored(shingles.groupBy("cell").count().where("count > 1"), "shingle-counts")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "cell")
-    ranked = shingles.join(counts, "cell").withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
-    return ranked.where(similar(F.col("rest"), F.col("n_shingles"), F.col("rest"), threshold)).drop("count")
+    counts = stored(shingles.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1"), "shingle-counts")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), "cell")
+    ranked = _join_cells(shingles, counts).withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+    return ranked.where(similar(F.col("rest"), F.col("n_shingles"), F.col("rest"), threshold)).drop("size")
 
 
 def _compare_in_tiles(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import SLICE_BYTES, fold_case, segment_sums, sliced, texts_of
 from hooplake.llm.corpus import ascii_lower, identified, join_documents, let, stored, whole_text
+from hooplake.operators.skew import HotKeys
 
 # The two largest primes below 2 ** 31: products of two residues still fit a 64-bit integer.
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -32,16 +33,17 @@ def exact_duplicates(
 
     `ignore_case` makes A to Z equal to a to z. Null and empty texts form one group. Null and
     repeated ids, other columns and empty tables are treated as the package describes.
-    Groups are only ever aggregated and joined, so one of any size is spread over many tasks.
+    Groups are only ever aggregated and joined with a salt, so one of any size is spread over many tasks.
     """
     docs = identified(docs, "text")
     pending = stored(fingerprints(docs, ignore_case, chunk_bytes, primes), "fingerprints")
     settled = []
     while True:
         shared = pending.groupBy("fingerprint").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
-        keepers = stored(shared.where("n > 1").drop("n"), "keepers")
-        claims = stored(pending.join(keepers, "fingerprint", "left"), "claims")
-        refuted = _unlike_their_keeper(docs, claims.where("keep_id IS NOT NULL"), ignore_case, chunk_bytes)
+        keepers = stored(shared.where("n > 1"), "keepers")
+        claims = HotKeys(keepers, ["fingerprint"], "n").join(pending, keepers.drop("n"), "doc_id", "left")
+        claims, large = stored(claims, "claims"), HotKeys(keepers, ["keep_id"], "n")
+        refuted = _unlike_their_keeper(docs, claims.where("keep_id IS NOT NULL"), large, ignore_case, chunk_bytes)
         if refuted.isEmpty():
             settled.append(claims)
             break
@@ -52,7 +54,8 @@ def exact_duplicates(
     copies = members.where("keep_id IS NOT NULL")
     sizes = stored(copies.groupBy("keep_id").agg(F.count("*").alias("group_size")), "group-sizes")
     alone = members.where("keep_id IS NULL").selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size")
-    return alone.unionByName(copies.join(sizes, "keep_id")).withColumn("kept", F.expr("doc_id = keep_id"))
+    grouped = HotKeys(sizes, ["keep_id"], "group_size").join(copies, sizes, "doc_id")
+    return alone.unionByName(grouped).withColumn("kept", F.expr("doc_id = keep_id"))
 
 
 def fingerprints(
@@ -84,13 +87,15 @@ def _chunks(docs: DataFrame, text: Column, size: int) -> DataFrame:
     return docs.select(*(name for name in docs.columns if name != "text"), F.inline(let(text.cast("binary"), cut)))
 
 
-def _unlike_their_keeper(docs: DataFrame, claims: DataFrame, ignore_case: bool, chunk_bytes: int) -> DataFrame:
+def _unlike_their_keeper(
+    docs: DataFrame, claims: DataFrame, large: HotKeys, ignore_case: bool, chunk_bytes: int
+) -> DataFrame:
     """The ids with a chunk that differs from their keeper's. Equal fingerprints imply equal lengths."""
     text = ascii_lower(whole_text()) if ignore_case else whole_text()
     claimants = join_documents(docs, claims.select("doc_id", "keep_id"))
     chunks = stored(_chunks(claimants, text, chunk_bytes), "chunks")
     originals = chunks.where("doc_id = keep_id").select("keep_id", "start", F.col("text").alias("original"))
-    compared = chunks.where("doc_id != keep_id").join(originals, ["keep_id", "start"])
+    compared = large.join(chunks.where("doc_id != keep_id"), originals, "doc_id", also_on=["start"])
     return stored(compared.where("text != original").select("doc_id").distinct(), "refuted")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.llm.corpus import ascii_lower, identified, join_documents, let, stored, whole_text
+from hooplake.operators.skew import HotKeys
 from hooplake.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from hooplake.sources.storage import Storage
 from hooplake.workspace import scratch_folder
@@ -155,8 +156,8 @@ def hashed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
 
 def without_lines(docs: DataFrame, lines: DataFrame, hashes: DataFrame) -> DataFrame:
     """`docs` without those of their `hashed_lines` that are among `hashes`, with `n_lines` and `n_dropped`."""
-    # Against a stored table, Spark can split the merge of a line that most documents hold.
-    doomed = lines.join(stored(hashes, "frequent-lines").hint("merge"), _HASH, "left_semi")
+    frequent = stored(hashes, "frequent-lines").hint("merge")
+    doomed = HotKeys.sampled(lines, _HASH).join(lines, frequent, "doc_id", "left_semi")
     numbers = doomed.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
     dropped = F.coalesce(F.col("dropped"), F.array().cast("array<int>"))
 

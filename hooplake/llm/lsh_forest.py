@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hooplake.llm.arrays import bounds_of, list_column, mix, segment_sums, sliced, window_hashes
 from hooplake.llm.corpus import stored
 from hooplake.llm.shingles import shingle_sets
+from hooplake.operators.skew import HotKeys
 
 ROOT_DEPTH = 5
 # Below the root, a label has one byte of each of this many values, packed into one integer.
@@ -49,14 +50,14 @@ def places(sketched: DataFrame) -> DataFrame:
     labels = F.inline(F.arrays_zip(F.col("regions").alias("region"), F.col("tails").alias("tail")))
     entries = sketched.select("doc_id", "n_shingles", labels)
     sizes = stored(entries.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"), "regions")
-    shared = stored(entries.join(sizes, "region"), "forest")
+    shared = stored(HotKeys(sizes, ["region"], "size").join(entries, sizes, "doc_id"), "forest")
     within_crowd = [F.when(F.col("size") > LEAF_SIZE, F.col(name)) for name in ("tail", "doc_id")]
     in_order = shared.repartitionByRange("region", *within_crowd).sortWithinPartitions("region", "tail", "doc_id")
     return stored(in_order.mapInArrow(_walk, _PLACES), "places")
 
 
-def candidates(placed: DataFrame) -> DataFrame:
-    """Pairs (`doc_id`, `other`) worth comparing; their number is linear in the documents.
+def candidates(placed: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Pairs (`doc_id`, `other`) worth comparing, linear in number, and the values of `other` that are hot.
 
     A document in crowded regions is paired with its neighbours in the tree where it lies deepest, and
     with each region's *hub*: the member that lies deepest over all trees, and so is the most typical.
@@ -73,11 +74,12 @@ def candidates(placed: DataFrame) -> DataFrame:
     )
     crowd = stored(crowd, "crowd")
     seats = crowd.select("doc_id", "total_depth", F.explode("regions").alias("region"))
-    hubs = seats.groupBy("region").agg(F.max_by("doc_id", F.struct("total_depth", "doc_id")).alias("other"))
+    hub = F.max_by("doc_id", F.struct("total_depth", "doc_id")).alias("other")
+    hubs = stored(seats.groupBy("region").agg(hub, F.count("*").alias("size")), "hubs")
     nearby = in_leaves.union(crowd.select("doc_id", F.explode("neighbours")))
     nearby = nearby.selectExpr("greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other")
-    to_hubs = seats.join(stored(hubs, "hubs"), "region").select("doc_id", "other").where("doc_id != other")
-    return nearby.union(to_hubs).distinct()
+    to_hubs = HotKeys(hubs, ["region"], "size").join(seats, hubs, "doc_id").select("doc_id", "other")
+    return nearby.union(to_hubs.where("doc_id != other")).distinct(), HotKeys(hubs, ["other"], "size")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, trees: int) -> Iterator[pa.RecordBatch]:

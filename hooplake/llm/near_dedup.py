@@ -10,6 +10,7 @@ from hooplake.llm.corpus import identified, join_documents, stored
 from hooplake.llm.crowds import hidden_links
 from hooplake.llm.shingles import similar, with_shingles
 from hooplake.operators.components import connected_components
+from hooplake.operators.skew import HotKeys
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, miss_rate: float = 1e-6) -> DataFrame:
@@ -31,12 +32,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
     sketched = stored(lsh_forest.sketches(docs, width, lsh_forest.trees_needed(threshold, miss_rate)), "sketches")
     worded = sketched.where("n_shingles > 0")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "regions", "tails"))
-    distinct = stored(worded.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *alike), "distinct-sets")
+    distinct = worded.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+    distinct = stored(distinct, "distinct-sets")
 
     placed = lsh_forest.places(distinct)
     suspects = join_documents(docs, placed.select("doc_id"), "left_semi")
     sets = stored(with_shingles(suspects, width), "shingle-sets")
-    links = stored(_confirmed(lsh_forest.candidates(placed), sets, exact), "links")
+    links = stored(_confirmed(*lsh_forest.candidates(placed), sets, exact), "links")
     components = connected_components(links, "doc_id", "other")
     if (more := hidden_links(placed, sets, components, exact)) is not None:
         components = connected_components(more.union(components.select("node", "root")), "doc_id", "other")
@@ -44,16 +46,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
     roots = distinct.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = stored(roots.selectExpr("set_key", "coalesce(root, doc_id) AS component_id"), "classes")
     wordless = sketched.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
-    grouped = worded.join(classes, "set_key").select("doc_id", "n_shingles", "component_id")
+    grouped = HotKeys(distinct, ["set_key"], "copies").join(worded, classes, "doc_id").select(*wordless.columns)
     return grouped.union(wordless).withColumn("kept", F.expr("doc_id = component_id"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _confirmed(pairs: DataFrame, hubs: HotKeys, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose full sets are similar. Hubs are joined last, when Spark can see their rows' weight."""
     others = sets.selectExpr("doc_id AS other", "shingles AS other_shingles")
     overlap, size, other_size = (
         F.size(column).cast("bigint")
         for column in (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
     )
-    compared = pairs.join(sets, "doc_id").join(others, "other")
+    compared = hubs.join(pairs.join(sets, "doc_id"), others, "doc_id")
     return compared.where(similar(overlap, size, other_size, threshold)).select("doc_id", "other")

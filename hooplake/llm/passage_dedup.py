@@ -35,6 +35,7 @@ from hooplake.llm.arrays import (
 )
 from hooplake.llm.corpus import identified, join_documents, let, stored, whole_text
 from hooplake.llm.suffix_array import permuted_lcp, suffix_array
+from hooplake.operators.skew import HotKeys
 
 SHARD_BYTES = 1 << 20
 # The most windows of one owner's block and of one passage, and the most passages of an unsplit owner.
@@ -75,9 +76,10 @@ def _passages(docs: DataFrame, width: int) -> DataFrame:
     anchors = stored(docs.mapInArrow(partial(_anchor_rows, width=width), _ANCHORS), "anchors")
     block = F.xxhash64("doc_id", F.expr(f"start div {BLOCK_WINDOWS}"))
     counted = anchors.groupBy("anchor").agg(F.sum("hits").alias("hits"), F.min(block).alias("owner"))
-    repeated = stored(counted.where("hits > 1").drop("hits"), "repeated-anchors")
+    repeated = stored(counted.where("hits > 1"), "repeated-anchors")
+    owned = HotKeys(repeated, ["anchor"], "hits").join(anchors, repeated.drop("hits"), "doc_id")
     ranges = F.sort_array(F.collect_list(F.struct("start", "end", "owner"))).alias("ranges")
-    wanted = stored(anchors.join(repeated, "anchor").groupBy("doc_id").agg(ranges), "ranges")
+    wanted = stored(owned.groupBy("doc_id").agg(ranges), "ranges")
     return join_documents(docs, wanted).mapInArrow(partial(_cut_by_owner, width=width), _PASSAGES)
 
 

@@ -55,7 +55,7 @@ def test_a_crowd_gets_few_candidates_and_its_original_as_hub(spark, setting):
         placed = lsh_forest.places(lsh_forest.sketches(docs, 5, 24))
     assert placed.count() == placed.select("doc_id", "region").distinct().count()
     assert placed.select("depth").distinct().count() > 5
-    pairs = lsh_forest.candidates(placed).collect()
+    pairs = lsh_forest.candidates(placed)[0].collect()
     assert len(pairs) < 25 * 1500
     assert {doc for doc, other in pairs if other == 0} == set(range(1, 1501))
 
