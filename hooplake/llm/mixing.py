@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import fold_case, owners, sliced, span_hashes, texts_of, words_of
 from hooplake.llm.corpus import identified, stored, uniform
-from hooplake.workspace import small_frame
+from hooplake.operators.skew import HotKeys, max_group_rows
+from hooplake.workspace import LoopState, small_frame
 
 TOPICS = 8
 CONTENT_WORD_BYTES = 7
@@ -29,12 +30,10 @@ TOLERANCE = 1e-9
 class Tempered:
     """Target shares in proportion to each value's tokens to the power `exponent`.
 
-    1 keeps the corpus's shares, and 0 makes them equal. Null is a value like any other. All values
-    but the `max_values` largest share one target, which bounds the table that is raked.
+    1 keeps the corpus's shares, and 0 makes them equal. Null is a value like any other.
     """
 
     exponent: float
-    max_values: int = 100
 
 
 # Either relative weights by value, with 0 for the values that are not named, or a rule.
@@ -61,25 +60,26 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], budget: float
     warning says how far off they are. The draw depends only on `seed` and `doc_id`.
 
     Null or negative token counts are 0. Null and repeated ids, other columns and empty tables are
-    treated as the package describes. Only the cells are collected, and the targets bound their number.
+    treated as the package describes. Every value has a target of its own. Cells that fit one task are
+    raked in memory, and more than that by Spark, to the same rates.
     """
     if not 0 < budget <= 1:
         raise ValueError("the budget must be above 0 and at most 1")
+    for name, target in targets.items():
+        if not isinstance(target, Tempered) and (min(target.values(), default=0) < 0 or not any(target.values())):
+            raise ValueError(f"the weights of {name} must not be negative or all zero")
     tokens = F.greatest(F.col("n_tokens"), F.lit(0)).cast("bigint")
     docs = stored(identified(docs, *targets, "n_tokens").withColumn("n_tokens", tokens), "profiles")
-    total = docs.agg(F.sum("n_tokens")).first()[0] or 0
-    weights = {name: _weights(docs, name, target, total) for name, target in targets.items()}
-    cell = F.array(*(_level(F.col(name), values) for name, (values, _) in weights.items()))
-    cells = docs.groupBy(cell.alias("levels")).agg(F.sum("n_tokens").alias("tokens")).orderBy("levels").collect()
-
-    levels = np.array([row.levels for row in cells], np.int64).reshape(-1, len(targets))
-    sizes = np.array([row.tokens for row in cells], np.float64)
-    rates = rake(sizes, levels.T, [shares for _, shares in weights.values()], budget * total)
-    table = small_frame(docs.sparkSession, zip(levels.tolist(), rates.tolist()), "levels array<int>, rate double")
-    draw = uniform(F.lit("mixing"), F.lit(seed), docs["doc_id"])
-    return docs.join(F.broadcast(table), cell == table["levels"]).select(
-        *(docs[name] for name in docs.columns), table["rate"].alias("probability"), (draw < table["rate"]).alias("kept")
-    )
+    placed = docs.withColumn("_cell", F.array(*(F.col(name).cast("string") for name in targets)))
+    cells = stored(placed.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")), "cells")
+    n_cells, total = cells.selectExpr("count(*)", "zeroifnull(sum(tokens))").first()
+    if n_cells <= max_group_rows(docs.sparkSession):
+        rated = placed.join(F.broadcast(_rake_in_memory(cells, list(targets.values()), budget * total)), "_cell")
+    else:
+        rates = _rake_in_spark(cells, list(targets.values()), budget * total)
+        rated = HotKeys(cells, ["_cell"], "docs").join(placed, rates, "doc_id")
+    draw, rate = uniform(F.lit("mixing"), F.lit(seed), F.col("doc_id")), F.col("_rate")
+    return rated.select(*docs.columns, rate.alias("probability"), (draw < rate).alias("kept"))
 
 
 def rake(sizes: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], total: float) -> np.ndarray:
@@ -98,16 +98,71 @@ def rake(sizes: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.n
         worst = 0.0
         for level, goal in zip(levels, goals, strict=True):
             reached = np.bincount(level, sizes * np.minimum(products, 1), len(goal))
-            worst = max(worst, np.abs(reached - goal).max() / max(total, 1))
+            worst = max(worst, np.abs(reached - goal).max(initial=0) / max(total, 1))
             factors = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
             products = np.minimum(products * factors[level], 1 / TOLERANCE)
         if worst < TOLERANCE:
             break
-    if worst > 1e-3:
-        warnings.warn(f"the targets conflict: a share is off by {worst:.1%} of the sample", stacklevel=2)
+    _report_conflict(worst)
     return np.minimum(products, 1)
 
 
+def _rake_in_memory(cells: DataFrame, targets: Sequence[Target], total: float) -> DataFrame:
+    """Each `_cell` with its `_rate`, for a table that is small enough to be collected."""
+    rows = cells.orderBy("_cell").collect()
+    sizes, levels, weights = np.array([row.tokens for row in rows], np.float64), [], []
+    for dimension, target in enumerate(targets):
+        places: dict[str | None, int] = {}
+        levels.append(np.array([places.setdefault(row["_cell"][dimension], len(places)) for row in rows], np.int64))
+        if isinstance(target, Tempered):
+            weights.append(np.maximum(np.bincount(levels[-1], sizes), TOLERANCE) ** target.exponent)
+        else:
+            named = _by_text(target)
+            weights.append(np.array([named.get(value, 0.0) for value in places]))
+    rates = zip((row["_cell"] for row in rows), rake(sizes, levels, weights, total).tolist(), strict=True)
+    return small_frame(cells.sparkSession, rates, "_cell array<string>, _rate double")
+
+
+def _rake_in_spark(cells: DataFrame, targets: Sequence[Target], total: float) -> DataFrame:
+    """The steps of `rake` on a table of any size, with one aggregation and join per dimension and sweep."""
+    # A value is joined on as an array of one, in which null equals null.
+    values = [F.slice("_cell", dimension + 1, 1) for dimension in range(len(targets))]
+    weights = [_weight(target, value[0], F.lit(1)) for target, value in zip(targets, values, strict=True)]
+    wanted = (F.array_min(F.array(*weights)) > 0).cast("double")
+    cells = cells.withColumn("size", F.col("tokens") * wanted)
+    available = cells.agg(F.sum("size")).first()[0]
+    total = min(total, available)
+
+    dimensions = []
+    for target, value in zip(targets, values, strict=True):
+        sums = F.sum("tokens").alias("tokens"), F.sum("size").alias("available"), F.count("*").alias("cells")
+        margins = cells.groupBy(value.alias("value")).agg(*sums)
+        margins = stored(margins.withColumn("weight", _weight(target, F.col("value")[0], F.col("tokens"))), "margins")
+        dimensions.append((value, _fill_in_spark(margins, total), HotKeys(margins, ["value"], "cells")))
+
+    state, progress = LoopState(cells.sparkSession, "raked-cells"), LoopState(cells.sparkSession, "raked-margins")
+    raked = cells.select("_cell", "size", (wanted * (total / available if total else 1.0)).alias("product"))
+    scaled = F.least(F.col("product") * F.col("factor"), F.lit(1 / TOLERANCE)).alias("product")
+    for _ in range(MAX_SWEEPS):
+        worst = 0.0
+        for value, goals, hot in dimensions:
+            keyed = raked.withColumn("value", value)
+            reached = keyed.groupBy("value").agg(F.expr("sum(size * least(product, 1)) AS reached"))
+            margins = progress.advance(reached.join(goals, "value"))
+            worst = max(worst, margins.selectExpr("max(abs(reached - goal))").first()[0] / max(total, 1))
+            factors = margins.selectExpr("value", "IF(reached > 0, goal / reached, 1) AS factor")
+            raked = state.advance(hot.join(keyed, factors, "_cell").select("_cell", "size", scaled))
+        if worst < TOLERANCE:
+            break
+    _report_conflict(worst)
+    return raked.selectExpr("_cell", "least(product, 1) AS _rate")
+
+
+def _report_conflict(worst: float) -> None:
+    if worst > 1e-3:
+        warnings.warn(f"the targets conflict: a share is off by {worst:.1%} of the sample", stacklevel=3)
+
+
 def _fill(weights: np.ndarray, available: np.ndarray, total: float) -> np.ndarray:
     """Divide `total` by `weights`, giving no value more than is `available` of it."""
     exhausted = available <= 0
@@ -119,17 +174,29 @@ def _fill(weights: np.ndarray, available: np.ndarray, total: float) -> np.ndarra
         exhausted |= goals > available
 
 
-def _weights(docs: DataFrame, name: str, target: Target, total: int) -> tuple[list[str | None], np.ndarray]:
-    """The values with a target of their own, and the weights: first that of all other values, then theirs."""
-    if not isinstance(target, Tempered):
-        if min(target.values(), default=0) < 0 or not any(target.values()):
-            raise ValueError(f"the weights of {name} must not be negative or all zero")
-        return [None if value is None else str(value) for value in target], np.array([0.0, *target.values()])
-    sums = docs.groupBy(F.col(name).cast("string").alias("value")).agg(F.sum("n_tokens").alias("n"))
-    largest = sums.orderBy(F.desc("n"), "value").limit(target.max_values).collect()
-    tokens = np.array([row.n for row in largest], np.float64)
-    tokens = np.append(total - tokens.sum(), tokens)
-    return [row.value for row in largest], np.maximum(tokens, TOLERANCE) ** target.exponent
+def _fill_in_spark(margins: DataFrame, total: float) -> DataFrame:
+    """Each `value` with the `goal` that `_fill` gives it, from its `weight` and what is `available` of it."""
+    weight, available = F.col("weight"), F.col("available")
+    per_weight = 0.0
+    while True:
+        exhausted = available <= weight * per_weight
+        given, open_weight = margins.agg(F.sum(F.when(exhausted, available)), F.sum(F.when(~exhausted, weight))).first()
+        raised = (total - (given or 0)) / open_weight if open_weight else 0.0
+        if raised <= per_weight:
+            return margins.select("value", F.least(available, weight * per_weight).alias("goal"))
+        per_weight = raised
+
+
+def _weight(target: Target, value: Column, tokens: Column) -> Column:
+    """The relative weight of a `value` that has so many `tokens`."""
+    if isinstance(target, Tempered):
+        return F.greatest(tokens, F.lit(TOLERANCE)) ** target.exponent
+    named = _by_text(target)
+    return F.get(F.lit([0.0, *named.values()]), _level(value, list(named)))
+
+
+def _by_text(weights: Mapping[str | None, float]) -> dict[str | None, float]:
+    return {None if value is None else str(value): float(weight) for value, weight in weights.items()}
 
 
 def _level(value: Column, values: list[str | None]) -> Column:

@@ -5,6 +5,7 @@ import pytest
 
 from hooplake.llm.mixing import Tempered, mix_to_targets, rake
 from hooplake.llm.queries import MIX_BUDGET, MIX_TARGETS, source_mixture
+from hooplake.operators.skew import GROUP_ROWS_SETTING
 from tests.llm import plain
 from tests.llm.corpora import by_id
 
@@ -58,9 +59,29 @@ def test_the_sample_meets_named_targets_and_does_not_depend_on_partitioning(prof
     assert sorted(mix_to_targets(profiles.repartition(3), targets, budget=0.2).collect()) == sorted(rows)
 
 
-def test_values_beyond_the_largest_share_one_target(profiles):
-    rows = mix_to_targets(profiles, {"source": Tempered(0, max_values=1)}, budget=0.5).collect()
-    assert shares(tokens_by(rows, "source", lambda row: row.probability))["web"] == pytest.approx(0.5)
+@pytest.mark.parametrize("rows_per_task", [100_000, 500])
+def test_each_of_thousands_of_small_sources_has_its_own_target(spark, setting, rows_per_task):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id < 1000, 'hot', string(id)) AS source", "50 AS n_tokens")
+    with setting(GROUP_ROWS_SETTING, rows_per_task):
+        mixed = by_id(mix_to_targets(docs, {"source": Tempered(0.5)}, budget=0.6), "probability")
+    small = 0.6 * 3000 / (2000 + 1000**0.5)
+    assert [mixed[doc][0] for doc in range(3000)] == pytest.approx([small / 1000**0.5] * 1000 + [small] * 2000)
+
+
+def test_cells_beyond_one_task_are_raked_to_the_same_rates(spark, setting):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id < 300 THEN 'web' WHEN id < 306 THEN 'scarce' WHEN id < 420 THEN 'spam' END AS source",
+        "nullif(id % 3, 0) AS topic",
+        "50 + id % 3 AS n_tokens",
+    )
+    targets = {"source": {"web": 3, "scarce": 1, None: 2}, "topic": Tempered(0.5)}
+    in_memory = mix_to_targets(docs, targets, budget=0.3).orderBy("doc_id").collect()
+    with setting(GROUP_ROWS_SETTING, 3):
+        in_spark = mix_to_targets(docs, targets, budget=0.3).orderBy("doc_id").collect()
+    assert [row.probability for row in in_spark] == pytest.approx([row.probability for row in in_memory])
+    assert [row.kept for row in in_spark] == [row.kept for row in in_memory]
+    assert (in_spark[300].probability, in_spark[400].probability) == pytest.approx((1, 0))
 
 
 def test_raking_keeps_the_odds_ratio_of_the_table():
