@@ -13,13 +13,13 @@ from hooplake.llm.line_dedup import drop_frequent_lines
 from hooplake.llm.mixing import mix_to_targets, profile_documents
 from hooplake.llm.near_dedup import near_duplicates
 from hooplake.llm.queries import MIX_BUDGET, MIX_TARGETS, held_out, packing_plan
-from hooplake.llm.toxicity import train_toxicity
+from hooplake.llm.toxicity import score_toxicity, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts stay, and all do without labels."""
     model = train_toxicity(docs, read_labels(spark, sf_dir).where(~held_out()))
-    return _documents(docs).where(model.score(F.col("text")) < 0.5)
+    return _kept(docs, score_toxicity(docs, model).withColumn("kept", F.col("score") < 0.5))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

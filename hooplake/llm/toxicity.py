@@ -9,11 +9,15 @@ Toxic examples are scarce, and most words say nothing about the class. Modelled
 add only noise. So a word has a symbol of its own only if the classes use it differently. Failing that
 it takes the symbol of its longest stem that they do, which covers unseen inflections, and else one
 symbol for all others.
+
+The number of symbols has no bound. While all their pairs fit one task, the models are a matrix that
+travels with the tasks. Beyond that they are sparse tables that texts are joined with, to the same scores.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +27,21 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import (
     SLICE_BYTES,
+    bounds_of,
     list_column,
     owners,
     run_starts,
     segment_sums,
-    slice_bounds,
     sliced,
     span_hashes,
     texts_of,
     words_of,
 )
-from hooplake.llm.corpus import identified, labelled_sample, stored
+from hooplake.llm.corpus import FILTER_WORDS, identified, labelled_sample, stored
 from hooplake.llm.shingles import shingle_sets
+from hooplake.operators.skew import HotKeys, max_group_rows
 
 MAX_TRAINING_DOCS = 1_000_000
-VOCABULARY_SIZE = 2000
 STEM_BYTES = (7, 6, 5, 4)
 # A stem counts once for each of its different words in an example, up to this many.
 VOTES_PER_EXAMPLE = 5
@@ -47,77 +51,136 @@ SELECTIVITY = 0.7
 
 _OTHER, _START = 0, 1
 _SPECIAL_SYMBOLS = 2
+_CLASSES = ("ordinary", "toxic")
 _SKETCHES = "doc_id bigint, label boolean, sketch array<bigint>"
+_PAIRS = "doc_id bigint, previous bigint, symbol bigint, n bigint, forms array<bigint>"
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of the words and stems with symbols, and the log-likelihood ratio of every symbol pair.
-
-    The score is one half where both classes are equally likely. `prior` is the log odds of a toxic
-    example, `usual` the evidence per word of ordinary text, which is below 0, and `scale` the evidence
-    that multiplies the odds by e.
-    """
+class BigramMatrix:
+    """The hashes of a few words and stems with symbols, and the log-likelihood ratio of every symbol pair."""
 
     terms: np.ndarray
     log_ratios: np.ndarray
-    prior: float
-    usual: float
-    scale: float
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
-        """The log odds of the toxic class per word; `usual` for a text without words."""
-        previous, symbols, bounds = _bigrams(texts, self.terms)
-        totals = self.prior + segment_sums(self.log_ratios[previous, symbols].astype(np.float64), bounds)
-        n_words = np.diff(bounds)
-        return np.divide(totals, n_words, out=np.full(len(totals), self.usual), where=n_words > 0)
+    @classmethod
+    def counted(cls, examples: DataFrame, telling: DataFrame) -> Self:
+        """The models of the labelled `examples`, with a symbol for each `term` of `telling`."""
+        terms = np.sort(np.array([row.term for row in telling.collect()], np.int64))
+        size = len(terms) + _SPECIAL_SYMBOLS
+        partial_counts = examples.mapInArrow(partial(_count_bigrams, terms=terms), "cell bigint, n bigint")
+        summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros((2, size, size))
+        counts.ravel()[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+        ordinary, toxic = kneser_ney(counts)
+        return cls(terms, np.log(toxic / ordinary))
+
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` with its `n_words` and the `log_ratio` of its two likelihoods, without a shuffle."""
 
-    def score(self, text: Column) -> Column:
-        """From 0 to 1; a text is taken for toxic from 0.5. Null and empty texts score below that."""
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches):
+                previous, symbols, bounds = _bigrams(batch["text"], self.terms)
+                totals = segment_sums(self.log_ratios[previous, symbols], bounds)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": np.diff(bounds), "log_ratio": totals})
 
-        def scores(texts: pa.Array) -> pa.Array:
-            parts = [self.evidence(texts[first:last]) for first, last in slice_bounds(texts)]
-            margins = np.concatenate([np.zeros(0), *parts]) / self.scale
-            return pa.array((1 + np.tanh(margins / 2)) / 2)
+        return docs.select("doc_id", "text").mapInArrow(sums, "doc_id bigint, n_words bigint, log_ratio double")
 
-        return F.arrow_udf(scores, "double")(text)
 
+@dataclass(frozen=True)
+class BigramTables:
+    """The models of `kneser_ney` for any number of terms. A term's hash is its symbol.
+
+    For each class, `counts` has the pairs that were seen, `contexts` how often a symbol was followed and
+    by how many different ones, and `lower` each symbol's probability in the lower order.
+    """
+
+    terms: DataFrame
+    counts: DataFrame
+    contexts: DataFrame
+    lower: DataFrame
+
+    @classmethod
+    def counted(cls, examples: DataFrame, telling: DataFrame) -> Self:
+        """The models of the labelled `examples`, with a symbol for each `term` of `telling`."""
+        # With its class for an id, all the examples of a class count as one document.
+        pairs = _symbol_pairs(examples.selectExpr("bigint(label) AS doc_id", "text"), telling).where("n > 0")
+        by_class = [F.expr(f"sum(IF(doc_id = {label}, n, 0)) AS {name}") for label, name in enumerate(_CLASSES)]
+        counts = stored(pairs.groupBy("previous", "symbol").agg(*by_class), "bigram-counts")
+
+        continuations = [F.expr(f"sum(IF(previous = {_OTHER}, {name}, least({name}, 1))) {name}") for name in _CLASSES]
+        followers = counts.groupBy("symbol").agg(F.count("*").alias("pooled"), *continuations)
+        symbols = telling.union(telling.sparkSession.range(_SPECIAL_SYMBOLS)).toDF("symbol")
+        followers = stored(symbols.join(followers, "symbol", "left").fillna(0), "continuation-counts")
+        sums = followers.agg(F.count("*").alias("size"), *_totals("pooled", *_CLASSES)).first().asDict()
+        shared = _interpolated("pooled", 1 / F.col("size"))
+        lower = followers.withColumns({name: F.lit(value) for name, value in sums.items()}).select(
+            "symbol", *(_interpolated(name, shared).alias(f"{name}_lower") for name in _CLASSES)
+        )
+        counts = counts.where(F.col("previous") != _OTHER)
+        return cls(telling, counts, stored(counts.groupBy("previous").agg(*_totals(*_CLASSES)), "contexts"), lower)
+
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` with its `n_words` and the `log_ratio` of its two likelihoods."""
+        joined = pairs = _symbol_pairs(docs.select("doc_id", "text"), self.terms)
+        for table in (self.counts, self.contexts, self.lower):
+            keys = [name for name in ("previous", "symbol") if name in table.columns]
+            joined = HotKeys.sampled(pairs, keys).join(joined, table, "doc_id", "left")
+        ordinary, toxic = (_interpolated(name, F.col(f"{name}_lower")) for name in _CLASSES)
+        log_ratio = _steady_sum(F.col("n") * F.log(toxic / ordinary))
+        return joined.fillna(0).groupBy("doc_id").agg(F.sum("n").alias("n_words"), log_ratio.alias("log_ratio"))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two classes' bigram models, or None if nothing tells them apart, and how evidence becomes a score.
+
+    The score is one half where both classes are equally likely. `prior` is the log odds of a toxic
+    example, `usual` the evidence per word of ordinary text, which is below 0, and `scale` the evidence
+    that multiplies the odds by e.
+    """
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, vocabulary_size: int = VOCABULARY_SIZE
-) -> ToxicityModel:
+    bigrams: BigramMatrix | BigramTables | None = None
+    prior: float = 0.0
+    usual: float = -1.0
+    scale: float = 0.25
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
     """Count the whole texts of the documents that `labels.toxic` marks as 0 or 1, `max_docs` of them at most.
 
     Copies and near copies count once, or the words of one much-copied text would pass for those of
-    its class. The counts are summed by Spark. What is collected and later sent to the tasks has at
-    most one entry per pair of symbols, so `vocabulary_size` bounds it. Without examples of both
-    classes, or without a word that tells them apart, the model finds nothing toxic.
+    its class. The counts are summed by Spark, and every term that tells the classes apart is kept.
+    Without examples of both classes, or without such a term, the model finds nothing toxic.
     """
     docs = identified(docs, "text")
-    chosen = stored(_originals(labelled_sample(docs, labels, "toxic", max_docs)), "examples")
-    examples = docs.join(F.broadcast(chosen), "doc_id").select("label", "text")
-    terms = _telling_terms(examples, vocabulary_size)
-    size = len(terms) + _SPECIAL_SYMBOLS
-    partial_counts = examples.mapInArrow(partial(_count_bigrams, terms=terms), "cell bigint, n bigint")
-    summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, size, size), np.float32)
-    counts.ravel()[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-
-    ordinary, toxic = kneser_ney(counts)
-    log_ratios = np.log(toxic / ordinary)
-    usual, typical = (float(np.vdot(seen, log_ratios) / max(seen.sum(), 1)) for seen in counts)
-    if not len(terms) or not usual < 0 < typical:
-        return ToxicityModel(terms, np.full_like(log_ratios, -1), prior=0.0, usual=-1.0, scale=0.25)
-    n_ordinary, n_toxic = counts[:, _START].sum(axis=1)
-    return ToxicityModel(terms, log_ratios, float(np.log(n_toxic / n_ordinary)), usual, scale=(typical - usual) / 16)
+    chosen = F.broadcast(stored(_originals(labelled_sample(docs, labels, "toxic", max_docs)), "examples"))
+    examples = docs.join(chosen, "doc_id")
+    telling = _telling_terms(examples)
+    if not (n_terms := telling.count()):
+        return ToxicityModel()
+    fits = (n_terms + _SPECIAL_SYMBOLS) ** 2 <= max_group_rows(docs.sparkSession)
+    bigrams = (BigramMatrix if fits else BigramTables).counted(examples, telling)
+
+    weighed = bigrams.weigh(examples).where("n_words > 0").join(chosen, "doc_id")
+    classes = weighed.groupBy("label").agg(F.count("*"), _steady_sum(F.col("log_ratio")) / F.sum("n_words")).collect()
+    (_, n_ordinary, usual), (_, n_toxic, typical) = sorted(classes)
+    if not usual < 0 < typical:
+        return ToxicityModel()
+    return ToxicityModel(bigrams, float(np.log(n_toxic / n_ordinary)), usual, scale=(typical - usual) / 16)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each `doc_id` with the `score` of its whole text, without a shuffle. Equal texts score alike.
+    """Each `doc_id` with the `score` of its whole text, from 0 to 1. Equal texts score alike.
 
+    A text is taken for toxic from 0.5. Null and empty texts score below that.
     Null and repeated ids, other columns and empty tables are treated as the package describes.
     """
-    return identified(docs, "text").select("doc_id", model.score(F.col("text")).alias("score"))
+    rows, evidence = identified(docs, "text"), F.lit(model.usual)
+    if model.bigrams:
+        rows = model.bigrams.weigh(rows)
+        evidence = F.coalesce(F.try_divide(model.prior + F.col("log_ratio"), "n_words"), evidence)
+    return rows.select("doc_id", ((1 + F.tanh(evidence / model.scale / 2)) / 2).alias("score"))
 
 
 def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarray]:
@@ -141,6 +204,46 @@ def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarra
     return [np.vstack([lower, interpolated(seen[1:], lower)]) for seen, lower in zip(counts, lower_orders, strict=True)]
 
 
+def _totals(*names: str) -> list[Column]:
+    """For each column of counts, their sum and how many of them are above 0."""
+    sums = [F.sum(name).alias(f"{name}_total") for name in names]
+    return [*sums, *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in names)]
+
+
+def _interpolated(name: str, lower: Column) -> Column:
+    """The smoothed probability of the count in column `name`, which stands beside its `_totals`."""
+    total = F.col(f"{name}_total")
+    freed = DISCOUNT * F.col(f"{name}_kinds") + (total == 0).cast("double")
+    return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + freed * lower) / F.greatest(total, F.lit(1))
+
+
+def _steady_sum(values: Column) -> Column:
+    """A sum that does not depend on the order of the rows."""
+    return F.sum(values.cast("decimal(28, 12)")).cast("double")
+
+
+def _symbol_pairs(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often, as `n`, each `doc_id` has a `symbol` after a `previous` one. A pair may take several rows.
+
+    A bit filter of the terms, which `FILTER_WORDS` bounds, lets the tasks guess each word's symbol and add
+    up the pairs before any shuffle. A join with the terms then puts the wrong guesses right.
+    """
+    slot = F.expr(f"pmod(shiftright(term, 6), {FILTER_WORDS}) AS slot")
+    masks = terms.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, int(term & 63))) AS mask")).toArrow()
+    guess = partial(_guess_pairs, slots=masks["slot"].to_numpy(), masks=masks["mask"].to_numpy())
+    guessed = stored(docs.mapInArrow(guess, _PAIRS).withColumn("row", F.monotonically_increasing_id()), "bigrams")
+
+    forms = guessed.select("symbol", F.posexplode("forms").alias("place", "term")).distinct()
+    known = forms.join(terms.withColumn("known", F.lit(True)), "term", "left")
+    meant = known.groupBy("symbol").agg(F.expr(f"nvl(min_by(term, place) FILTER (WHERE known), {_OTHER}) AS meant"))
+    wrong = stored(meant.where("meant != symbol"), "wrong-guesses")
+    pairs = guessed.drop("forms")
+    for name in ("previous", "symbol"):
+        pairs = HotKeys.sampled(guessed, [name]).join(pairs, wrong.toDF(name, "meant"), "row", "left")
+        pairs = pairs.withColumn(name, F.coalesce("meant", name)).drop("meant")
+    return pairs.drop("row")
+
+
 def _originals(sample: DataFrame) -> DataFrame:
     """The `doc_id` and `label` of the examples that are the first of their class to hold a third of their sketch."""
     sketched = sample.mapInArrow(_sketch, _SKETCHES)
@@ -150,8 +253,8 @@ def _originals(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("holder", "label").count().where("3 * count >= holder.size").select("holder.doc_id", "label")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the words and stems whose counts differ most between the classes.
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """The hash, as `term`, of every word and stem whose counts differ between the classes.
 
     A term's log-likelihood gain must exceed `SELECTIVITY` times the logarithm of the number of terms.
     Chance alone gives that to very few of them.
@@ -161,15 +264,14 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     counts = stored(partial_counts.groupBy("term").agg(*sums), "term-counts")
     ordinary, toxic, n_terms = counts.agg(*sums, F.count("*")).first()
     if not ordinary or not toxic:
-        return np.zeros(0, np.int64)
+        return counts.select("term").where(F.lit(False))
 
     def gain(name: str, total: int) -> Column:
         expected = (F.col("ordinary") + F.col("toxic")) * (total / (ordinary + toxic))
         return F.zeroifnull(F.col(name) * F.log(F.col(name) / expected))
 
     ranked = counts.select("term", (gain("ordinary", ordinary) + gain("toxic", toxic)).alias("gain"))
-    telling = ranked.where(F.col("gain") > SELECTIVITY * float(np.log(n_terms)))
-    return np.array([row.term for row in telling.orderBy(F.desc("gain"), "term").take(limit)], np.int64)
+    return stored(ranked.where(F.col("gain") > SELECTIVITY * float(np.log(n_terms))).select("term"), "telling-terms")
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,6 +301,35 @@ def _bigrams(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return previous[:-1], symbols, bounds
 
 
+def _guess_pairs(batches: Iterator[pa.RecordBatch], slots: np.ndarray, masks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's counted pairs, with a word's first term that passes the filter for its symbol.
+
+    One row per symbol and slice lists, as `forms`, all that pass. A text without words has a pair counted 0 times.
+    """
+    bits = np.zeros(FILTER_WORDS, np.int64)
+    bits[slots] = masks
+    for batch in sliced(batches):
+        forms, numbers, bounds = _terms(batch["text"])
+        passing = (bits[(forms >> 6) % FILTER_WORDS] >> (forms & 63)) & 1 == 1
+        guesses = np.select(list(passing), list(forms), _OTHER)
+        symbols, codes = np.unique(np.append(guesses, _START), return_inverse=True)
+        current, rows = codes[numbers], owners(bounds)
+        previous = np.append(codes[-1], current)
+        previous[bounds] = codes[-1]
+        kinds = pc.dictionary_encode(pa.array(previous[:-1] * len(symbols) + current))
+        keys = rows * len(kinds.dictionary) + kinds.indices.to_numpy()
+        _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+        firsts = np.sort(np.unique(current[at], return_index=True)[1])
+        words, lengths = numbers[at[firsts]], np.zeros(len(at), np.int64)
+        lengths[firsts] = passing[:, words].sum(axis=0)
+        listed = list_column(forms.T[words][passing.T[words]], bounds_of(lengths))
+        columns = [batch["doc_id"].take(rows[at]), symbols[previous[at]], symbols[current[at]], counts, listed]
+        yield (pairs := pa.record_batch(columns, ["doc_id", "previous", "symbol", "n", "forms"]))
+        if wordless := batch["doc_id"].filter(np.diff(bounds) == 0).to_pylist():
+            blanks = [{"doc_id": doc, "previous": _START, "symbol": _OTHER, "n": 0} for doc in wordless]
+            yield pa.RecordBatch.from_pylist(blanks, pairs.schema)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's smallest shingle hashes, most of which its near copies share."""
     for batch in sliced(batches):

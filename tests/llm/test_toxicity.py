@@ -7,6 +7,7 @@ import pytest
 
 from hooplake.llm.queries import toxicity_scores
 from hooplake.llm.toxicity import kneser_ney, score_toxicity, train_toxicity
+from hooplake.operators.skew import GROUP_ROWS_SETTING
 from tests.llm import plain
 from tests.llm.corpora import by_id, column_by_id, corpus, edited, marks, prose
 
@@ -74,6 +75,33 @@ def test_a_long_stem_is_told_from_ordinary_words_that_begin_alike(spark):
     assert scored[0][0] < 0.5 < scored[1][0]
 
 
+def test_a_rare_toxic_word_counts_beside_thousands_of_more_telling_ones(spark):
+    def words(letter, seed):
+        return " ".join(f"{letter}{n:03x}" for n in np.random.default_rng(seed).permutation(1100))
+
+    texts = [words("k", n) if n % 2 else words("q", n) + " zzurk" * 20 * (n < 40) for n in range(80)]
+    model = train_toxicity(corpus(spark, texts), marks(spark, "toxic", {n: 1 - n % 2 for n in range(80)}))
+    scored = by_id(score_toxicity(corpus(spark, ["zzurk " * 10, "neutral " * 10]), model), "score")
+    assert scored[0][0] > max(0.5, scored[1][0] + 0.1)
+
+
+@pytest.mark.parametrize("filter_words", [1 << 20, 1])
+def test_tables_score_like_the_matrix_however_full_their_filter_is(spark, setting, monkeypatch, filter_words):
+    monkeypatch.setattr("hooplake.llm.toxicity.FILTER_WORDS", filter_words)
+    middles = [f"grobnak{n} zzurk" if n % 4 == 0 else "kindly" if n % 2 else "" for n in range(200)]
+    texts = [f"{prose(n, 20)} {middle} {prose(-n - 1, 20)}" for n, middle in enumerate(middles)]
+    docs = corpus(spark, [*texts, None, "", "zzurk grobnakish kindly zzurk zzurk", "Kindly!"])
+    labels = marks(spark, "toxic", {n: int(n % 4 == 0) for n in range(202)})
+
+    def scores():
+        return {doc: score for doc, score in score_toxicity(docs, train_toxicity(docs, labels)).collect()}
+
+    by_matrix = scores()
+    assert by_matrix[1] < 0.5 < by_matrix[0]
+    with setting(GROUP_ROWS_SETTING, 50):
+        assert scores() == pytest.approx(by_matrix)
+
+
 def test_one_class_alone_teaches_nothing(spark):
     docs = corpus(spark, ["zzurk zzurk"] * 20)
     model = train_toxicity(docs, marks(spark, "toxic", dict.fromkeys(range(20), 1)))
