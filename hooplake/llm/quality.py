@@ -14,10 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import (
+    SLICE_BYTES,
     Texts,
     Words,
     bounds_of,
@@ -62,7 +64,7 @@ FEATURES = (
 _ASSESSMENT = """
     doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     boilerplate_lines array<bigint>, content_share double"""
-_EXAMPLES = "doc_id bigint, text_hash bigint, line bigint, line_hash bigint, good boolean, features array<double>"
+_EXAMPLES = "doc_id bigint, line bigint, line_hash bigint, good boolean, features array<double>"
 
 
 class Lines(NamedTuple):
@@ -80,17 +82,16 @@ def train_line_model(
 ) -> ChainModel:
     """Fit the field on at most `max_lines` lines of at most `max_docs` documents that `labels.quality` marks.
 
+    Whether one of them recurs is counted over all of `docs`, labelled or not.
     Only the features of those lines are collected. Without labels, the model takes every line for content.
     """
-    sample = labelled_sample(identified(docs, "text"), labels, "quality", max_docs)
-    lines = stored(sample.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_examples, _EXAMPLES), "examples")
-    texts = lines.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("texts"))
-    boilerplate = (~F.col("good") | (F.col("texts") >= RECURRING_TEXTS)).cast("int").alias("boilerplate")
-    marked = lines.join(stored(texts, "recurring-lines"), "line_hash").select("doc_id", "line", "features", boilerplate)
-    rows = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(max_lines).toArrow()
+    docs = identified(docs, "text")
+    lines = stored(labelled_sample(docs, labels, "quality", max_docs).mapInArrow(_examples, _EXAMPLES), "examples")
+    rows = lines.orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(max_lines).toArrow()
+    boilerplate = ~rows["good"].to_numpy() | _recurring(docs, rows["line_hash"].to_numpy())
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     bounds = np.append(run_starts(rows["doc_id"].to_numpy()), len(rows))
-    return fit_chain_model(features, bounds, rows["boilerplate"].to_numpy())
+    return fit_chain_model(features, bounds, boilerplate.astype(np.int32))
 
 
 def assess_quality(docs: DataFrame, model: ChainModel, min_content_share: float = 0.25) -> DataFrame:
@@ -120,18 +121,41 @@ def _assess(batches: Iterator[pa.RecordBatch], model: ChainModel) -> Iterator[pa
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         lines = measure_lines(texts_of(batch["text"]))
-        docs = batch.select(["doc_id", "text_hash", "label"]).take(owners(lines.bounds))
+        docs = batch.select(["doc_id", "label"]).take(owners(lines.bounds))
         features = pa.FixedSizeListArray.from_arrays(lines.features.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
         yield pa.record_batch(
-            [docs["doc_id"], docs["text_hash"], lines.numbers, lines.hashes.view(np.int64), docs["label"], features],
-            ["doc_id", "text_hash", "line", "line_hash", "good", "features"],
+            [docs["doc_id"], lines.numbers, lines.hashes.view(np.int64), docs["label"], features],
+            ["doc_id", "line", "line_hash", "good", "features"],
         )
 
 
+def _recurring(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
+    """Which of the lines with these `hashes` stand in at least `RECURRING_TEXTS` different texts."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    sightings = texts.mapInArrow(partial(_sightings, wanted=np.unique(hashes)), "line_hash bigint, text_hash bigint")
+    counts = sightings.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("texts"))
+    return np.isin(hashes, counts.where(F.col("texts") >= RECURRING_TEXTS).toArrow()["line_hash"].to_numpy())
+
+
+def _sightings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, 8 * SLICE_BYTES):
+        texts = texts_of(batch["text"])
+        edges = _line_edges(texts)
+        starts, ends = edges[:-1], edges[1:]
+        hashes = span_hashes(texts.data, starts, ends - (texts.data[ends - 1] == 10)).view(np.int64)
+        holders = batch["text_hash"].take(owners(np.searchsorted(starts, texts.bounds)))
+        yield pa.record_batch({"line_hash": hashes, "text_hash": holders}).filter(pc.is_in(hashes, pa.array(wanted)))
+
+
+def _line_edges(texts: Texts) -> np.ndarray:
+    """Where each line begins, and where the last one ends."""
+    return np.union1d(np.flatnonzero(texts.data == 10) + 1, texts.bounds)
+
+
 def measure_lines(texts: Texts) -> Lines:
     """The counts and the `FEATURES` of every line that has a word."""
     data, words = texts.data, words_of(texts)
-    edges = np.union1d(np.flatnonzero(data == 10) + 1, texts.bounds)
+    edges = _line_edges(texts)
     word_edges = np.searchsorted(words.starts, edges)
     worded = np.flatnonzero(np.diff(word_edges))
     starts, ends = edges[worded], edges[worded + 1]

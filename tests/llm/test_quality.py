@@ -70,3 +70,15 @@ def test_menus_and_footers_are_learned_from_recurring_lines(spark):
     unseen = [f"Start | About us | Jobs\n\n{prose('a', 50)}.\nImprint 2023", f"{menu}\n{prose('b', 30)}."]
     assessed = by_id(assess_quality(corpus(spark, unseen), model), "boilerplate_lines", "kept")
     assert assessed == {0: ([0, 3], True), 1: (list(range(60)), False)}
+
+
+@pytest.mark.parametrize(("different_texts", "boilerplate"), [(5, [0, 2]), (4, [])])
+def test_lines_recur_in_unlabelled_texts_too_and_copies_count_once(spark, different_texts, boilerplate):
+    pages = [
+        f"Home | News | Site {site}\n{prose(f'{site}-{n % different_texts}', 50)}.\n(c) 2024 Site {site}"
+        for n in range(5)
+        for site in range(30)
+    ]
+    model = train_line_model(corpus(spark, pages), marks(spark, "quality", dict.fromkeys(range(30), 1)))
+    unseen = corpus(spark, [f"Start | About us | Jobs\n{prose('a', 50)}.\nImprint 2023"])
+    assert by_id(assess_quality(unseen, model), "boilerplate_lines") == {0: (boilerplate,)}
