@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.documents import announced_pages, page_envelope
 from hooplake.operators.joins import join_groups
+from hooplake.operators.ordering import with_position
+from hooplake.operators.ranking import first_per_key
 from hooplake.sources.paged_api import DOWNLOAD_KEY, PAGE_KEY
-from hooplake.workspace import materialize
+from hooplake.workspace import materialize, written
 
 REQUEST_COLUMNS = ("request_id", *DOWNLOAD_KEY, "run_no", "page", "http_status")
 
@@ -66,6 +68,59 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     return ends.select(*DOWNLOAD_KEY, first_page.alias("first_page"), "last_page").where("first_page <= last_page")
 
 
+def planned_rerun(
+    pages: DataFrame, calls_per_minute: int = 60, probes: int = 14, max_pages: int = 1_000_000
+) -> DataFrame:
+    """The pages that `download` would ask of each logged download, with the last answers that they got.
+
+    A download is given up if none of its first `probes` pages announces a total of `max_pages` or less.
+    The defaults are those of `download`, whose patience lasts for that many pages. `requested_at` is when
+    a call is due, if the calls follow the log's last one at an even pace, lowest pages first.
+    """
+    parsed = pages.withColumn("envelope", page_envelope()).select(
+        *REQUEST_COLUMNS,
+        F.array_size("envelope.data").alias("n_records"),
+        announced_pages(F.col("envelope")).alias("announced"),
+    )
+    parsed = parsed.withColumn("page", F.expr("IF(page = 0, 1, page)"))
+    preference = [F.desc_nulls_last("run_no"), F.isnull("n_records").asc(), F.desc("request_id")]
+    answers = written(first_per_key(parsed, PAGE_KEY, preference), "last-answers")
+
+    asked = join_groups(_pages_to_ask(answers, probes, max_pages), answers, PAGE_KEY, "left")
+    # All downloads share the rate limit, so they wait in one queue.
+    queued = written(asked.withColumn("queue", F.lit(0)), "asked-pages")
+    numbered = with_position(queued, ["queue"], [F.col(name) for name in ("page", *DOWNLOAD_KEY)], "place")
+    start = pages.selectExpr("nvl(max(requested_at), TIMESTAMP_NTZ '1970-01-01') AS start")
+    return numbered.crossJoin(F.broadcast(start)).selectExpr(
+        *PAGE_KEY,
+        f"timestampadd(MILLISECOND, place * ceil(60000 / {calls_per_minute}), start) AS requested_at",
+        "http_status",
+        "zeroifnull(n_records) AS n_records",
+        "n_records IS NULL AS skipped",
+        "download_failure",
+    )
+
+
+def _pages_to_ask(answers: DataFrame, probes: int, max_pages: int) -> DataFrame:
+    """Each download's pages from 1 to the total that they lead to, with its `download_failure` if there is none."""
+    so_far = Window.partitionBy(*DOWNLOAD_KEY).orderBy("page")
+    totals = answers.where(f"page >= 1 AND announced <= {max_pages}").select(
+        *DOWNLOAD_KEY,
+        F.min("page").over(so_far).alias("first_page"),
+        F.lead("page").over(so_far).alias("next_page"),
+        F.max(F.greatest("page", "announced")).over(so_far).cast("int").alias("reach"),
+    )
+    # A total can grow until the next page that announces one lies beyond it.
+    settled = totals.where(f"first_page <= {probes} AND (next_page IS NULL OR next_page > reach)")
+    ends = settled.groupBy(*DOWNLOAD_KEY).agg(F.min("reach").alias("last_page"))
+    reason = f"IF(any(page BETWEEN 1 AND {probes} AND announced IS NOT NULL), 'impossible_total', 'no_total') AS reason"
+    return join_groups(answers.groupBy(*DOWNLOAD_KEY).agg(F.expr(reason)), ends, DOWNLOAD_KEY, "left").selectExpr(
+        *DOWNLOAD_KEY,
+        f"explode(sequence(1, nvl(last_page, {probes}))) AS page",
+        "IF(last_page IS NULL, reason, NULL) AS download_failure",
+    )
+
+
 def _answers_and_totals(pages: DataFrame, *further: Column) -> tuple[DataFrame, DataFrame]:
     """The last runs' requests with the `good_page` that each supplied, and each download's `total_pages`."""
     good_page = F.expr("CASE WHEN envelope IS NOT NULL THEN IF(page = 0, 1, page) END AS good_page")

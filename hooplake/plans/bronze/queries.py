@@ -28,7 +28,7 @@ def paged_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a backfill's long downloads again, through bursts of refusals and totals that grow or cannot be true."""
-    return _replayed_downloads(read_input(spark, data_dir, "backfill_pages"))
+    return pages.planned_rerun(read_input(spark, data_dir, "backfill_pages"))
 
 
 def bronze_land_stats(spark: SparkSession, data_dir: str) -> DataFrame:

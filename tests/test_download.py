@@ -8,7 +8,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from hooplake.plans.bronze.pages import completeness
+from hooplake.plans.bronze.pages import completeness, planned_rerun
 from hooplake.plans.bronze.queries import backfill_download, paged_api_download
 from hooplake.sources.paged_api import (
     Answer,
@@ -117,6 +117,33 @@ def test_the_backfill_gets_every_page_that_its_last_runs_got(spark, medium_dir):
     assert_within_limit([row.requested_at for row in log.collect()], calls=60, seconds=60)
 
 
+def test_the_backfill_needs_no_lanes_and_its_calls_are_due_at_an_even_pace(spark, medium_dir, monkeypatch):
+    monkeypatch.delattr("hooplake.sources.paged_api._run_lane")
+    times = sorted(row.requested_at for row in backfill_download(spark, medium_dir).collect())
+    assert {(later - earlier).total_seconds() for earlier, later in zip(times, times[1:])} == {1}
+
+
+def test_a_planned_rerun_asks_the_pages_that_the_lanes_ask(spark):
+    totals = {
+        "growing": {0: 2, 2: 4, 4: 5, 7: 9},
+        "shrinking": {1: 3, 2: 1},
+        "empty": {1: 0, 2: 5},
+        "glitch": {1: 3_000_000_000, 2: 3},
+        "absurd": {1: 3_000_000_000},
+        "just in time": {14: 16},
+        "too late": {15: 16},
+    }
+    pages = [
+        {"feed": feed, "page": page, "body": page_body([], total)}
+        for feed, announced in totals.items()
+        for page, total in announced.items()
+    ]
+    pages.append({"feed": "shrinking", "page": 2, "run_no": 2, "http_status": 429})
+    columns = ("feed", "page", "http_status", "download_failure")
+    planned = planned_rerun(frame(spark, "api_pages", request_log(*pages)))
+    assert rows(planned, *columns) == rows(replayed(spark, *pages), *columns)
+
+
 def test_a_failed_page_can_stop_the_download(spark):
     with pytest.raises(FailedPageError, match="'page': 2"):
         replayed(spark, {"body": page_body([], 2)}, {"page": 2, "body": '{"data": ['}, skip_failed=False)
