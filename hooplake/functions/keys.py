@@ -31,3 +31,8 @@ def row_fingerprint(columns: Iterable[str], null_safe: bool = False) -> Column:
     """
     text = F.to_json(F.struct(*columns)) if null_safe else composite_key(*columns)
     return F.sha2(text, 256)
+
+
+def digest(fingerprint: str = "hashed") -> Column:
+    """A hex fingerprint's 32 bytes as `digest`. They compare and sort like the text, and are half as much to move."""
+    return F.unhex(fingerprint).alias("digest")

@@ -11,7 +11,7 @@ from hooplake.operators.skew import max_group_rows
 from hooplake.sources.file_tasks import write_files
 from hooplake.sources.landing import LandingFolder
 from hooplake.sources.storage import Storage
-from hooplake.workspace import small_frame
+from hooplake.workspace import COMPACT_PARQUET, WRITE_TUNING, default_settings, small_frame
 
 
 def restore_files(archive: DataFrame, landing: LandingFolder) -> None:
@@ -67,7 +67,8 @@ class TableReplay:
         self._schema = rows.schema
         self._waiting = f"{folder}/waiting"
         self._delivered = f"{folder}/delivered"
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting)
+        with default_settings(self._spark, WRITE_TUNING):
+            rows.withColumn("wave", wave).write.options(**COMPACT_PARQUET).partitionBy("wave").parquet(self._waiting)
         Storage(self._spark).make_folder(self._delivered)
 
     def stream(self, session: SparkSession | None = None) -> DataFrame:

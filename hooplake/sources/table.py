@@ -4,16 +4,16 @@ import operator
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from hooplake.functions.keys import quoted
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage, Usage
-from hooplake.workspace import small_frame
+from hooplake.workspace import COMPACT_PARQUET, WRITE_TUNING, default_settings, small_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +40,7 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._format = file_format
+        self._options = COMPACT_PARQUET if file_format == "parquet" else {}
         self._storage = Storage(spark)
         self._journal = Journal(spark, f"{self.path}/_journal", self._publish)
 
@@ -91,12 +92,12 @@ class Table:
     def create(self, rows: DataFrame) -> None:
         """Write a new table. It appears under its path only once it is complete."""
         draft = f"{self.path}.draft-{uuid.uuid4().hex}"
-        self._writer(rows).save(draft)
+        self._write(rows, draft)
         self._storage.move(draft, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if there is none."""
-        self._writer(rows).mode("append").save(self.path)
+        self._write(rows, self.path, "append")
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make `rows`, which may derive from this table, the whole content of `partitions`.
@@ -105,7 +106,8 @@ class Table:
         an interrupted swap. The partitions that they replace are kept below `_replaced`.
         """
         if partitions:
-            self._journal.run(self._writer(rows).save, "\n".join(map(self._subfolder, filter(self.holds, partitions))))
+            outgoing = "\n".join(map(self._subfolder, filter(self.holds, partitions)))
+            self._journal.run(partial(self._write, rows), outgoing)
 
     def recover(self) -> None:
         """Complete an interrupted `rewrite`. A writer calls this before it reads the table."""
@@ -124,9 +126,10 @@ class Table:
             return self._no_rows()
         return self.spark.read.load(path, self._format, self.schema).selectExpr(*map(quoted, self.schema.names))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
         conformed = rows.selectExpr(*map(quoted, self.schema.names))
-        return conformed.write.format(self._format).partitionBy(*self.partition_by)
+        with default_settings(rows.sparkSession, WRITE_TUNING):
+            conformed.write.save(path, self._format, mode, self.partition_by, **self._options)
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self.spark, [], self.schema.toDDL())

@@ -1,20 +1,23 @@
 """Streams that bring data in: landed files, record versions, and the health of the downloads."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hooplake.functions.documents import page_envelope
+from hooplake.functions.keys import digest
 from hooplake.operators.merge import merge_upsert
 from hooplake.operators.ranking import first_per_key
+from hooplake.operators.shape import union_batches
 from hooplake.operators.skew import thin_repeats
+from hooplake.operators.staging import ROW, StagedRows
 from hooplake.plans.silver.batch import STAT_COLUMNS, as_history_rows, listed_teams, typed_stats
 from hooplake.sources.landing import LandingFolder, file_records, parse_files
-from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
-from hooplake.workspace import LoopState
+from hooplake.workspace import COMPACT_PARQUET, LoopState
 
-# How many join keys each player's stats are dealt to. Each listing is kept once per key.
+# A player with this share of a batch's stats has them dealt to this many join keys.
+HOT_SHARE = 0.01
 SHARDS_PER_PLAYER = 8
 
 
@@ -28,59 +31,81 @@ def ingest_files(landing: LandingFolder, dataset: str, raw_path: str, checkpoint
 
 
 def paired_records(stats: DataFrame, players: DataFrame, shards: int = SHARDS_PER_PLAYER) -> DataFrame:
-    """Join two streams of records within their snapshot day, giving a stream of history rows.
+    """Join the records that two streams have delivered within their snapshot day, giving history rows.
 
-    Each stream must deliver its days in ascending order. Records then wait in the join only until
-    both streams have moved on to a later day. Spark does not split hot keys in a streaming join, so
-    every player's stats are dealt to `shards` keys and their listings are copied to each.
+    The stats of the most frequent players are dealt to `shards` keys, and their listings are copied to each.
     """
-    # Days are counted from the year 1, because a new stream takes anything before 1970 for late.
-    day = F.expr("timestamp_seconds(86400L * (1 + datediff(snapshot_date, DATE '0001-01-01')))")
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return thin_repeats(rows).withColumn("day", day).withWatermark("day", "1 hour")
-
-    lines = by_day(typed_stats(stats)).withColumn("shard", F.pmod(F.hash(*STAT_COLUMNS), shards))
-    teams = (
-        by_day(listed_teams(players))
-        .drop("snapshot_date")
-        .dropDuplicates()
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    return as_history_rows(lines.join(teams, ["day", "player_id", "shard"]))
+    typed = typed_stats(stats).where("player_id IS NOT NULL")
+    frequent = typed.stat.freqItems(["player_id"], HOT_SHARE).first()[0]
+    parts = F.when(F.col("player_id").isin(frequent), shards).otherwise(1)
+    lines = thin_repeats(typed).withColumn("shard", F.pmod(F.hash(*STAT_COLUMNS), parts))
+    teams = listed_teams(players).distinct().withColumn("shard", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return as_history_rows(lines.join(teams.hint("shuffle_hash"), ["snapshot_date", "player_id", "shard"]))
 
 
 def store_versions(
     stats: DataFrame, players: DataFrame, history: Table, checkpoint: str, shards: int = SHARDS_PER_PLAYER
 ) -> DataStreamWriter:
-    """Append each new version among the `paired_records` to the history once.
+    """Append each new version among the `paired_records` of two streams to the history once.
 
-    The join's state depends on `shards`, so it is kept with the checkpoint, and another value raises ValueError.
+    Each stream must deliver its days in ascending order. A whole day's records wait for their partners,
+    too many to put into a state store one by one, so they are kept in a table below `checkpoint`.
     """
-    storage = Storage(history.spark)
-    if other := set(storage.folder_names(f"{checkpoint}/shards")) - {str(shards)}:
-        raise ValueError(f"this stream was started with {other.pop()} shards per player")
-    storage.make_folder(f"{checkpoint}/shards/{shards}")
-    versions = paired_records(stats, players, shards)
-    arrivals = LoopState(history.spark, "arrived-versions")
-
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        arrived = arrivals.advance(batch)
-        if arrived.isEmpty():
-            return
-        history.recover()
-        stored = history.read()
-        # Rows of one day that differ despite one fingerprint all stay, as they do in a batch load.
-        known = F.expr(
-            """new.hashed = old.hashed AND (
-                old.ingestion_date < new.ingestion_date OR (old.id <=> new.id AND old.source_key = new.source_key))"""
-        )
-        first_day = F.rank().over(Window.partitionBy("hashed").orderBy("ingestion_date"))
-        unseen = arrived.alias("new").join(stored.alias("old"), known, "left_anti")
-        earliest = unseen.withColumn("_day", first_day).where("_day = 1")
-        history.append(first_per_key(earliest, ["hashed", "id", "source_key"], [F.asc("ingestion_date")]))
-
-    return versions.writeStream.foreachBatch(append_unseen).option("checkpointLocation", checkpoint)
+    dates = ["snapshot_date", "unix_date(snapshot_date) AS day"]
+    records = union_batches(
+        [
+            stats.selectExpr(*dates, "true AS is_stat", "record AS stat"),
+            players.selectExpr(*dates, "false AS is_stat", "record AS listing"),
+        ]
+    )
+    schema = records.selectExpr("*", "0L AS batch_id").schema
+    delivered = Table(history.spark, f"{checkpoint}/records", schema, ["batch_id"])
+    arrivals = LoopState(history.spark, "arrived-versions", COMPACT_PARQUET)
+
+    def pair_and_append(batch: DataFrame, batch_id: int) -> None:
+        delivered.recover()
+        delivered.rewrite([(batch_id,)], batch.withColumn("batch_id", F.lit(batch_id)))
+        if pairs := _new_pairs(delivered.read(), batch_id, shards):
+            _append_unseen(history, StagedRows(union_batches(pairs), arrivals))
+
+    return records.writeStream.foreachBatch(pair_and_append).option("checkpointLocation", checkpoint)
+
+
+def _new_pairs(delivered: DataFrame, batch_id: int, shards: int) -> list[DataFrame]:
+    """A batch's stats paired with all listings so far, and earlier stats with its listings. Other days are skipped."""
+    new, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+
+    def days(records: DataFrame) -> tuple[set[int], set[int]]:
+        found = records.select("is_stat", "day").dropna().distinct().collect()
+        return {day for is_stat, day in found if is_stat}, {day for is_stat, day in found if not is_stat}
+
+    def paired(stats_of: Column, listings_of: Column, on_days: set[int]) -> DataFrame:
+        records = delivered.where(F.col("day").isin(on_days))
+        stats = records.where(stats_of & F.col("is_stat")).selectExpr("snapshot_date", "stat AS record")
+        listings = records.where(listings_of & ~F.col("is_stat")).selectExpr("snapshot_date", "listing AS record")
+        return paired_records(stats, listings, shards)
+
+    stat_days, listing_days = days(delivered.where(new))
+    waiting_days, _ = days(delivered.where(earlier & F.col("day").isin(listing_days)))
+    due = [(new, new | earlier, stat_days), (earlier, new, waiting_days)]
+    return [paired(stats_of, listings_of, on_days) for stats_of, listings_of, on_days in due if on_days]
+
+
+def _append_unseen(history: Table, arrived: StagedRows) -> None:
+    if not arrived.count:
+        return
+    history.recover()
+    identity = [digest(), "id", "source_key", "ingestion_date"]
+    stored = history.read().select(*identity).hint("merge")
+    # Rows of one day that differ despite one fingerprint all stay, as they do in a batch load.
+    known = F.expr(
+        """new.digest = old.digest AND (
+            old.ingestion_date < new.ingestion_date OR (old.id <=> new.id AND old.source_key = new.source_key))"""
+    )
+    first_day = F.rank().over(Window.partitionBy("digest").orderBy("ingestion_date"))
+    unseen = arrived.rows.select(*identity, ROW).alias("new").join(stored.alias("old"), known, "left_anti")
+    earliest = unseen.withColumn("_day", first_day).where("_day = 1")
+    history.append(arrived.pick(first_per_key(earliest, ["digest", "id", "source_key"], [F.asc(ROW)])))
 
 
 def health_table(spark: SparkSession, path: str) -> Table:

@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -16,12 +18,53 @@ from hooplake.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+WRITE_TUNING = {
+    # With a file open for each partition, a task need not sort and spill its rows before it writes them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JIT never compiles longer methods, which fusing operators over wide rows would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Zstandard halves hex fingerprints, which Snappy cannot shorten. Every open file buffers one row group.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
+
+_settings_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those `settings` that the session has not set itself, until the last thread that uses them is done."""
+
+    def count_users(change: int) -> None:
+        with _settings_lock:
+            for name, value in settings.items():
+                counter = f"spark.hooplake.users.{name}"
+                users = int(spark.conf.get(counter, "0"))
+                if not users and (change < 0 or spark.conf.get(name, None) is not None):
+                    continue
+                if users + change:
+                    spark.conf.set(name, value)
+                    spark.conf.set(counter, users + change)
+                else:
+                    spark.conf.unset(name)
+                    spark.conf.unset(counter)
+
+    count_users(1)
+    try:
+        yield
+    finally:
+        count_users(-1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -67,8 +110,9 @@ class LoopState:
     size instead of an estimate that multiplies with every join. Only the newest pass is kept.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, options: Mapping[str, str] | None = None):
         self._spark = spark
+        self._options = options or {}
         self._storage = Storage(spark)
         self._folder = scratch_folder(spark, purpose)
         self._newest: str | None = None
@@ -76,7 +120,7 @@ class LoopState:
     def advance(self, df: DataFrame) -> DataFrame:
         """Store `df` as the new state. What the previous call returned can no longer be read."""
         path = self._storage.working_folder(self._folder)
-        df.write.parquet(path)
+        df.write.options(**self._options).parquet(path)
         if self._newest:
             self._storage.discard(self._newest)
         self._newest = path

@@ -156,6 +156,26 @@ def test_stats_wait_for_their_players_and_a_stop_doubles_no_version(spark, repla
     assert rows(history.read(), "id", "ingestion_date") == [("1", midnight(1)), ("2", midnight(5))]
 
 
+def test_records_meet_across_batches_without_a_state_store(spark, replay, tmp_path):
+    stats = replay("stat_records", snapshot(1, stat(1), stat(2, player=2)), snapshot(1, stat(1), stat(3)))
+    players = replay("player_records", snapshot(1, listing(1)), snapshot(1, listing(1, team=2), listing(2)))
+    history = history_table(spark, str(tmp_path / "history"))
+    writer = ingest.store_versions(stats.stream(), players.stream(), history, str(tmp_path / "progress"))
+    for wave in range(2):
+        stats.deliver(wave)
+        players.deliver(wave)
+        stream = writer.trigger(availableNow=True).start()
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+    assert rows(history.read(), "id", "team_full_name_current") == [
+        ("1", "Team 1"),
+        ("1", "Team 2"),
+        ("2", "Team 1"),
+        ("3", "Team 1"),
+        ("3", "Team 2"),
+    ]
+
+
 def test_a_late_request_tips_its_minute_over_the_limit_once(spark, replay, drain_and_stop_after, tmp_path):
     good = {"requested_at": midnight(1), "body": page_body([])}
     log = request_log(*[good] * 60, {**good, "requested_at": midnight(30)}, {**good, "http_status": 429})
