@@ -3,15 +3,18 @@
 Spark's state store remembers each key's versions. For the keys that a batch touches, the version
 that now counts is added and the one that counted before is taken back. The sums of these signed
 amounts are appended to the stored totals, so a batch costs what it holds, however much came before.
+
+A state store reads and writes key by key, which is slow if a batch brings a large share of all keys.
+For such bulk batches the versions are kept in a table instead, and compared in one sorted pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hooplake.operators.skew import thin_to_first
+from hooplake.operators.skew import route_by_key_size, thin_to_first
 from hooplake.sources.table import Table
 
 # Increments are folded into one once there are this many, and the later ones outweigh the first.
@@ -24,7 +27,9 @@ class CorrectedTotals:
 
     Of a `key`'s versions, the one with the smallest `precedence` (SQL expressions) counts.
     `contribute` maps versions row by row to the `group` columns and integer amounts, passing `sign`
-    through. `finish` adds derived columns to the totals.
+    through. `finish` adds derived columns to the totals. `bulk` suits a few large batches, as in a
+    backfill: each is much cheaper per row, but reads all earlier versions. A folder keeps the choice
+    of its first start, and the other one raises ValueError.
     """
 
     def __init__(
@@ -37,25 +42,49 @@ class CorrectedTotals:
         group: Sequence[str],
         contribute: Callable[[DataFrame], DataFrame],
         finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+        bulk: bool = False,
     ):
         self._folder = folder
         self._group = group
         self._finish = finish
-        rows = contribute(_signed_changes(versions, key, precedence))
-        amounts = [f"sign * bigint({name}) AS {name}" for name in rows.columns if name not in (*group, "sign")]
-        self._amounts = rows.selectExpr(*group, "bigint(sign) AS n_versions", *amounts)
-        schema = self._amounts.selectExpr("*", "0L AS batch_id").schema
-        self.increments = Table(versions.sparkSession, f"{folder}/totals", schema, ["batch_id"])
+        self._key = key
+        self._ranks = {f"_rank_{number}": F.expr(rule) for number, rule in enumerate(precedence)}
+        self._contribute = contribute
+        self._versions = versions
+        self._bulk = bulk
+        self._amounts = self._amounts_of(_signed_changes(versions, key, self._ranks))
+        self._arrived = self._by_batch(versions, "versions")
+        self.increments = self._by_batch(self._amounts, "totals")
 
     def writer(self) -> DataStreamWriter:
         """The stream that keeps the totals up to date, not yet started."""
-        writer = self._amounts.writeStream.outputMode("update").foreachBatch(self._store)
+        if self.increments.exists() and self._arrived.exists() != self._bulk:
+            raise ValueError(f"these totals were started with bulk={not self._bulk}")
+        if self._bulk:
+            writer = self._versions.writeStream.foreachBatch(self._compare_and_store)
+        else:
+            writer = self._amounts.writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", f"{self._folder}/progress")
 
     def read(self) -> DataFrame:
         """The totals after the last stored batch. A group that has lost all its versions has no row."""
         return self._finish(self._summed(self.increments.read()).where("n_versions > 0"))
 
+    def _by_batch(self, rows: DataFrame, name: str) -> Table:
+        schema = rows.selectExpr("*", "0L AS batch_id").schema
+        return Table(rows.sparkSession, f"{self._folder}/{name}", schema, ["batch_id"])
+
+    def _amounts_of(self, changes: DataFrame) -> DataFrame:
+        rows = self._contribute(changes)
+        amounts = [f"sign * bigint({name}) AS {name}" for name in rows.columns if name not in (*self._group, "sign")]
+        return rows.selectExpr(*self._group, "bigint(sign) AS n_versions", *amounts)
+
+    def _compare_and_store(self, batch: DataFrame, batch_id: int) -> None:
+        self._arrived.recover()
+        self._arrived.rewrite([(batch_id,)], batch.withColumn("batch_id", F.lit(batch_id)))
+        so_far = self._arrived.read().withColumn("_new", F.col("batch_id") == batch_id).drop("batch_id")
+        self._store(self._amounts_of(_changes_among(so_far, self._key, self._ranks)), batch_id)
+
     def _store(self, amounts: DataFrame, batch_id: int) -> None:
         """A repeated batch replaces its own increment, which is never among those folded."""
         self.increments.recover()
@@ -74,9 +103,8 @@ class CorrectedTotals:
         return amounts.groupBy(*self._group).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
 
 
-def _signed_changes(versions: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def _signed_changes(versions: DataFrame, key: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
     """The versions that each batch makes current (`sign` 1) and those that they replace (-1)."""
-    ranks = {f"_rank_{number}": F.expr(rule) for number, rule in enumerate(precedence)}
     values = [name for name in versions.columns if name not in key]
     # In a stream, the current time is that of the batch, also in a replay. It tells new versions from old.
     return (
@@ -95,3 +123,23 @@ def _signed_changes(versions: DataFrame, key: Sequence[str], precedence: Sequenc
         .where("version IS NOT NULL")
         .selectExpr(*key, *(f"version.{name}" for name in values), "sign")
     )
+
+
+def _changes_among(versions: DataFrame, key: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    """The `_signed_changes` of one batch, from all versions so far, of which its own are `_new`."""
+    values = [name for name in versions.columns if name not in (*key, "_new")]
+    in_order = Window.partitionBy(*key).orderBy(*ranks, *values, "_new")
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def compared(rows: DataFrame) -> DataFrame:
+        counts = {"_place": F.row_number().over(up_to_here), "_old": F.count_if(~F.col("_new")).over(up_to_here)}
+        changed = rows.withColumns(counts).where("IF(_new, _place = 1, _place > 1 AND _old = 1)")
+        return changed.selectExpr(*key, *values, "IF(_new, 1, -1) AS sign")
+
+    # Totals that are grouped by the key's first column are then summed where the rows are.
+    return route_by_key_size(
+        versions.withColumns(ranks),
+        key[:1],
+        lambda rows: compared(rows.repartition(key[0])),
+        lambda rows: compared(thin_to_first(rows, [*key, "_new"], list(ranks))),
+    )

@@ -20,6 +20,9 @@ from hooplake.workspace import concurrently, scratch_folder
 
 WAVES = 3
 
+# Up to this many waves, reading the earlier ones again takes only a few passes over the input.
+MAX_BULK_WAVES = 5
+
 
 def stream_ingest_once(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Consume each landed stat file once, and sum up what the raw table holds per file."""
@@ -62,7 +65,7 @@ def stream_player_gold(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     """The live player table after the whole history has streamed in, in no particular order."""
     folder = scratch_folder(spark, "live-players")
     replay = _shuffled(read_history(spark, data_dir).select(*seasons.PLAYER_INPUT), waves, folder)
-    live = seasons.live_player_stats(replay.stream(stateful_session(spark)), folder)
+    live = seasons.live_player_stats(replay.stream(stateful_session(spark)), folder, bulk=waves <= MAX_BULK_WAVES)
     _play(live.writer(), waves, replay)
     return live.read().select(*PLAYER_SEASON, "gp", "mpg", "ppg", "per")
 

@@ -19,8 +19,8 @@ PLAYER_INPUT = (
 GAME_INPUT = ("game_id", "id", "ingestion_date", "game_season", "game_status", *SCORELINE)
 
 
-def live_player_stats(history: DataFrame, folder: str) -> CorrectedTotals:
-    """Games, minutes, points and efficiency per player-season."""
+def live_player_stats(history: DataFrame, folder: str, bulk: bool = False) -> CorrectedTotals:
+    """Games, minutes, points and efficiency per player-season. `bulk` is as in `CorrectedTotals`."""
 
     def contribute(lines: DataFrame) -> DataFrame:
         # Counting the values given lets a total become null again when its last value is taken back.
@@ -45,6 +45,7 @@ def live_player_stats(history: DataFrame, folder: str) -> CorrectedTotals:
         group=PLAYER_SEASON,
         contribute=contribute,
         finish=finish,
+        bulk=bulk,
     )
 
 

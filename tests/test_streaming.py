@@ -96,6 +96,31 @@ def test_corrections_replace_what_they_correct_even_after_a_stop(replay, drain_a
     }
 
 
+@pytest.mark.parametrize("group_rows", [7, 100_000])
+def test_bulk_batches_are_corrected_without_a_state_store(replay, drain_and_stop_after, setting, tmp_path, group_rows):
+    versions = replay(
+        "stat_history",
+        [*(line(1, 1, load=n, pts=n) for n in range(2, 11)), line(2, 1, game_season=None), line(3, None), line(4, 1)],
+        [line(1, 1, pts=99), line(2, 1, load=3), line(3, None, load=2, pts=None), line(4, 1), line(4, 2, pts=2)],
+    )
+    live = seasons.live_player_stats(versions.stream(), str(tmp_path / "live"), bulk=True)
+    with setting("spark.hooplake.maxGroupRows", group_rows):
+        versions.deliver(0)
+        drain(live.writer())
+        versions.deliver(1)
+        drain_and_stop_after(live.writer(), "rewrite")
+        drain(live.writer())
+    assert rows(live.read(), "player_id", "game_season", "gp", "sum_pts") == [
+        ("1", 2023, 1, 10),
+        ("2", 2023, 1, 22),
+        ("3", 2023, 0, 0),
+        ("4", 2023, 2, 24),
+    ]
+    assert not (tmp_path / "live" / "progress" / "state").exists()
+    with pytest.raises(ValueError, match="bulk=True"):
+        seasons.live_player_stats(versions.stream(), str(tmp_path / "live")).writer()
+
+
 def test_a_batch_touches_only_its_own_keys_and_increments_get_folded(replay, tmp_path, monkeypatch, setting):
     monkeypatch.setattr(corrections, "FOLD_FROM_BATCHES", 8)
     waves = [[line(1, game), line(2, game), line(2, game - 1, load=2, pts=0)] for game in range(1, 21)]
