@@ -14,6 +14,7 @@ from hooplake.functions.keys import composite_key, row_fingerprint
 from hooplake.operators.joins import enrich
 from hooplake.operators.ranking import first_per_key
 from hooplake.operators.shape import conform_schema, flatten_nested
+from hooplake.operators.skew import route_by_key_size
 from hooplake.schemas import HISTORY_COLUMNS, VALUE_COLUMNS
 
 STAT_COLUMNS = {name: type_ for name, type_ in VALUE_COLUMNS.items() if name != "team_full_name_current"}
@@ -73,10 +74,20 @@ def build_batch(
     """Typed, de-duplicated history rows that carry each player's team of the snapshot day.
 
     Stats of players who are not listed that day drop out, unless `how` is "left". Repeats are
-    removed before the join, so a heavily repeated record collapses before any shuffle. `carry`
-    names further columns of `stats` to keep.
+    removed where the join has put them, so the stats are shuffled once. Only those of hot players
+    are removed first, so a heavily repeated record collapses before any shuffle. `carry` names
+    further columns of `stats` to keep.
     """
-    paired = enrich(typed_stats(stats, carry).distinct(), listed_teams(players), ["snapshot_date", "player_id"], how)
+    keys = ["snapshot_date", "player_id"]
+    typed = typed_stats(stats, carry)
+    # Spark takes a few fields of nested, compressed records for far smaller than they are, and would broadcast them.
+    teams = listed_teams(players).hint("shuffle_hash")
+    paired = route_by_key_size(
+        typed.where("player_id IS NOT NULL") if how == "inner" else typed,
+        keys,
+        lambda rows: enrich(rows, teams, keys, how).distinct(),
+        lambda rows: enrich(rows.distinct(), teams, keys, how),
+    )
     return as_history_rows(paired, at, zone, carry)
 
 

@@ -1,7 +1,8 @@
 """Adding loads to the stored history. A *load* is a batch's rows of one `ingestion_date`.
 
 Each policy gives the result of applying the loads one by one, oldest first, but works on all of
-them at once, so the stored table is read once however long the backlog is.
+them at once, so the stored table is read once however long the backlog is. What to add is settled on
+ids and fingerprints alone, so whole rows are not shuffled.
 """
 
 import logging
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.clock import ingestion_stamp
+from hooplake.functions.keys import digest
 from hooplake.operators.joins import join_groups
 from hooplake.operators.merge import merge_insert_only
 from hooplake.operators.ordering import with_position
 from hooplake.operators.quality import count_values, duplicate_keys, duplicate_rows, require_unique
+from hooplake.operators.staging import ROW, StagedRows
 from hooplake.plans.silver.batch import with_identity
 from hooplake.schemas import HISTORY_COLUMNS, ddl
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
-from hooplake.workspace import concurrently, materialize
+from hooplake.workspace import concurrently, materialize, written
 
 log = logging.getLogger(__name__)
 
@@ -58,17 +61,20 @@ def import_versions(history: Table, versions: DataFrame) -> None:
 
 def check_loads(batch: DataFrame) -> list[LoadReport]:
     """Check and log each load, oldest first. One in which an id occurs twice is not accepted."""
-    counts = batch.groupBy("ingestion_date").agg(
+    keys = batch.select(*ID_IN_LOAD, digest())
+    counts = keys.groupBy("ingestion_date").agg(
         F.count("*").alias("n_rows"),
         count_values("id").alias("n_ids"),
-        F.expr("count_if(hashed IS NULL) AS null_hashes"),
-        F.expr("count(hashed) - count(DISTINCT hashed) AS repeated_hashes"),
+        F.expr("count_if(digest IS NULL) AS null_hashes"),
+        F.expr("count(digest) - count(DISTINCT digest) AS repeated_hashes"),
     )
     loads = sorted(counts.collect())
     repeated_rows = {}
     # Equal rows have equal hashes, so whole rows are compared only if the hashes give cause.
     if any(load.null_hashes or load.repeated_hashes for load in loads):
-        surplus = duplicate_rows(batch).groupBy("ingestion_date").agg(F.expr("sum(copies - 1)"))
+        repeated_ids = written(duplicate_keys(batch, ID_IN_LOAD).drop("copies"), "repeated-ids")
+        suspects = join_groups(batch, repeated_ids, ID_IN_LOAD, "left_semi")
+        surplus = duplicate_rows(suspects).groupBy("ingestion_date").agg(F.expr("sum(copies - 1)"))
         repeated_rows = dict(surplus.collect())
     reports = [LoadReport(**load.asDict(), repeated_rows=repeated_rows.get(load.ingestion_date, 0)) for load in loads]
     for report in reports:
@@ -105,30 +111,18 @@ def merge_loads_with_quarantine(history: Table, quarantine: Table, batch: DataFr
 
     Returns the keys of each row with its `outcome`: 'quarantined', 'known' or 'inserted'.
     """
-    batch = materialize(batch)
-    # Outcomes are settled on the keys alone. Whole rows are fetched only for those that are written.
-    keys = batch.select(*ID_IN_LOAD, "source_key", "hashed")
-    stored = _stored_hashes(history).distinct().withColumn("stored", F.lit(True))
-    counted = join_groups(keys, duplicate_keys(keys, ID_IN_LOAD), ID_IN_LOAD, "left")
-    conflicting = F.expr("id IS NULL OR copies IS NOT NULL")
-    known = F.expr("stored OR ingestion_date > min(ingestion_date) OVER (PARTITION BY hashed)")
-    passed = counted.where(~conflicting).join(stored, "hashed", "left")
-    outcomes = materialize(
-        passed.select(*keys.columns, F.when(known, "known").otherwise("inserted").alias("outcome")).union(
-            counted.where(conflicting).select(*keys.columns, F.lit("quarantined"))
-        )
-    )
-
-    def rows_with(outcome: str) -> DataFrame:
-        chosen = outcomes.where(F.col("outcome") == outcome).select(*ID_IN_LOAD).distinct()
-        return join_groups(batch, chosen, ID_IN_LOAD, "left_semi")
-
+    staged = StagedRows(batch)
+    ids = staged.rows.select(*ID_IN_LOAD, ROW)
+    repeated = written(duplicate_keys(ids.where("id IS NOT NULL"), ID_IN_LOAD), "repeated-ids")
+    staged.flag("quarantined", join_groups(ids, repeated, ID_IN_LOAD, "left_semi").union(ids.where("id IS NULL")))
+    staged.flag("inserted", _first_unseen(history, staged.rows.where("NOT quarantined")))
     concurrently(
         history.spark,
-        lambda: history.append(rows_with("inserted")),
-        lambda: merge_insert_only(quarantine, rows_with("quarantined"), list(HISTORY_COLUMNS)),
+        lambda: history.append(staged.rows.where("inserted")),
+        lambda: merge_insert_only(quarantine, staged.rows.where("quarantined"), list(HISTORY_COLUMNS)),
     )
-    return outcomes
+    outcome = "CASE WHEN quarantined THEN 'quarantined' WHEN inserted THEN 'inserted' ELSE 'known' END AS outcome"
+    return staged.rows.selectExpr(*ID_IN_LOAD, "source_key", "hashed", outcome)
 
 
 def merge_loads_with_reverts(history: Table, batch: DataFrame) -> DataFrame:
@@ -170,6 +164,14 @@ def _changed_versions(stored: DataFrame, loads: DataFrame) -> DataFrame:
     return join_groups(loads, changed, ID_IN_LOAD)
 
 
+def _first_unseen(history: Table, rows: DataFrame) -> DataFrame:
+    """The `ROW` of each staged row whose fingerprint is neither stored nor in an older load."""
+    stored = _stored_hashes(history).select(digest())
+    unseen = rows.select(digest(), "ingestion_date", ROW).join(stored, "digest", "left_anti")
+    oldest_load = F.rank().over(Window.partitionBy("digest").orderBy("ingestion_date"))
+    return unseen.withColumn("_load", oldest_load).where("_load = 1").select(ROW)
+
+
 def _rows_of(batch: DataFrame, loads: Iterable[LoadReport]) -> DataFrame:
     return batch.where(F.col("ingestion_date").isin([ingestion_stamp(load.ingestion_date) for load in loads]))
 

@@ -15,7 +15,9 @@ from hooplake.plans.silver.history import (
     merge_loads_with_quarantine,
     merge_loads_with_reverts,
 )
+from hooplake.sources.table import Table
 from tests.compare import rows
+from tests.plans import exchanges, plan_text
 from tests.samples import frame, listing, midnight, snapshot, stat
 
 TAKEN_BACK = {1: [stat(1, pts=10)], 2: [stat(1, pts=12)], 3: [stat(1, pts=10)]}
@@ -26,6 +28,26 @@ def history(spark, tmp_path):
     return history_table(spark, str(tmp_path / "history"))
 
 
+@pytest.fixture
+def appended_plans(history, monkeypatch):
+    """The plans of the rows that are appended to the history."""
+    append, plans = Table.append, []
+
+    def record_and_append(table, added):
+        if table is history:
+            plans.append(plan_text(added))
+        append(table, added)
+
+    monkeypatch.setattr(Table, "append", record_and_append)
+    return plans
+
+
+@pytest.fixture
+def nothing_is_small(setting):
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 def snapshots(spark, days, listed=(listing(1),)):
     stats = [row for n, records in days.items() for row in snapshot(n, *records)]
     players = [row for n in days for row in snapshot(n, *listed)]
@@ -124,3 +146,20 @@ def test_a_fingerprint_stored_under_another_season_is_known(spark, history, tmp_
     quarantine = history_table(spark, str(tmp_path / "quarantine"))
     assert rows(merge_loads_with_quarantine(history, quarantine, batch(spark, {3: [moved]})), "outcome") == [("known",)]
     assert rows(history.read(), "game_season") == [(2023,)]
+
+
+def test_a_batch_shuffles_its_stats_once(spark, nothing_is_small):
+    assert sum("pts" in moved for moved in exchanges(plan_text(batch(spark, TAKEN_BACK)))) == 1
+
+
+def test_hot_and_ordinary_players_both_lose_their_repeats(spark, tiny_tasks):
+    records = [*[stat(1)] * 20, stat(2), *[stat(3, player=2)] * 2, *[stat(4, player=None)] * 20]
+    inputs = snapshots(spark, {1: records}, [listing(1), listing(2)])
+    assert rows(build_batch(*inputs), "id") == [("1",), ("2",), ("3",)]
+    assert rows(build_batch(*inputs, how="left"), "id") == [("1",), ("2",), ("3",), ("4",)]
+
+
+def test_quarantine_inserts_rows_without_shuffling_them(spark, history, tmp_path, appended_plans, nothing_is_small):
+    merge_loads_with_quarantine(history, history_table(spark, str(tmp_path / "quarantine")), batch(spark, TAKEN_BACK))
+    assert not any("pts" in moved for moved in exchanges(*appended_plans))
+    assert rows(history.read(), "pts") == [(10,), (12,)]
