@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.casts import lenient_cast
+from hooplake.functions.keys import digest
 from hooplake.operators.quality import require_unique, uniqueness
 from hooplake.plans.silver.batch import build_batch
 from hooplake.schemas import PERCENTAGES, SUMMED_STATS, VALUE_COLUMNS
@@ -68,13 +69,16 @@ def shared_fingerprints(versions: DataFrame) -> DataFrame:
         f"coalesce(octet_length({name}), -1)" if type_ == "string" else f"isnull({name})"
         for name, type_ in VALUE_COLUMNS.items()
     )
+    # Nearly all fingerprints of a task differ, so grouping them before the shuffle would only sort and spill them.
     return (
-        versions.groupBy(F.unhex("hashed").alias("hashed"))
+        versions.select(digest(), "source_key", F.expr(f"xxhash64({cuts}) AS variant"))
+        .repartition("digest")
+        .groupBy("digest")
         .agg(
             F.min("source_key").alias("source_key"),
-            F.expr(f"count(DISTINCT xxhash64({cuts})) AS n_variants"),
+            F.count_distinct("variant").alias("n_variants"),
             F.count("*").alias("n_rows"),
         )
         .where("n_variants > 1")
-        .withColumn("hashed", F.lower(F.hex("hashed")))
+        .selectExpr("lower(hex(digest)) AS hashed", "source_key", "n_variants", "n_rows")
     )

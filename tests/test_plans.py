@@ -14,6 +14,7 @@ from hooplake.plans.reports.players import roster_efficiency
 from hooplake.plans.silver.versions import current_lines_by
 from hooplake.sources.inputs import read_history
 from tests.compare import rows
+from tests.plans import exchanges
 from tests.samples import history, line
 
 QUERIES = all_queries()
@@ -48,6 +49,13 @@ def test_core_jobs_stay_in_the_jvm_and_force_no_broadcast(spark, small_dir, plan
         assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast", plan_of(QUERIES[name](spark, small_dir)))
 
 
+def test_blind_spots_shuffle_stats_and_fingerprints_once_each(spark, small_dir, plan_of, setting):
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        shuffles = exchanges(plan_of(QUERIES["fingerprint_blind_spots"](spark, small_dir), "formatted"))
+    assert sum("pts" in moved for moved in shuffles) == 1
+    assert [moved for moved in shuffles if "player_id" not in moved] == [{"digest", "source_key", "variant"}]
+
+
 def test_only_the_nested_fields_in_use_are_read(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["silver_batch"](spark, small_dir), "formatted")
     assert "ReadSchema: struct<snapshot_date:date,record:struct<id:bigint,team:struct<full_name:string>>>" in plan
