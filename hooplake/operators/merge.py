@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hooplake.operators.joins import join_groups
 from hooplake.operators.quality import require_unique
@@ -10,14 +10,19 @@ from hooplake.sources.table import Partition, Table
 
 
 def merge_insert_only(
-    table: Table, source: DataFrame, on: Sequence[str], within: Collection[Partition] | None = None
+    table: Table,
+    source: DataFrame,
+    on: Sequence[str],
+    within: Collection[Partition] | None = None,
+    among: Column | None = None,
 ) -> None:
     """Append the source rows whose key is not stored yet, so that a replay adds nothing.
 
-    `within` names the only partitions in which a match can lie.
+    `within` names the only partitions in which a match can lie, and `among` is a condition that every match meets.
     """
     table.recover()
-    table.append(join_groups(source, table.read(within).select(*on), on, "left_anti"))
+    stored = table.read(within) if among is None else table.read(within).where(among)
+    table.append(join_groups(source, stored.select(*on), on, "left_anti"))
 
 
 def merge_upsert(table: Table, source: DataFrame, on: Sequence[str], known_unique: bool = False) -> list[Partition]:

@@ -25,7 +25,7 @@ from hooplake.schemas import HISTORY_COLUMNS, ddl
 from hooplake.sources.journal import Journal
 from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
-from hooplake.workspace import concurrently, materialize, written
+from hooplake.workspace import COMPACT_PARQUET, concurrently, materialize, written
 
 log = logging.getLogger(__name__)
 
@@ -138,30 +138,36 @@ def merge_loads_with_reverts(history: Table, batch: DataFrame) -> DataFrame:
 
     def store(staged: str, marks: str) -> None:
         rows = history.spark.read.schema(history.schema).parquet(staged)
-        merge_insert_only(history, rows, ["id", "ingestion_date", "hashed"], history.partitions_of(rows))
+        stamps = [ingestion_stamp(stamp) for (stamp,) in rows.select("ingestion_date").distinct().collect()]
+        same_loads = F.col("ingestion_date").isin(stamps)
+        merge_insert_only(history, rows, ["id", "ingestion_date", "hashed"], history.partitions_of(rows), same_loads)
         for name in marks.splitlines():
             storage.make_folder(f"{history.path}/{name}")
 
     journal = Journal(history.spark, f"{history.path}/_load_journal", store)
     history.recover()
     journal.resume()
-    batch = materialize(batch)
-    due = [r for r in check_loads(batch) if r.accepted and not storage.exists(f"{history.path}/{mark(r)}")]
-    added = materialize(_changed_versions(history.read(), _rows_of(batch, due)))
+    pending = StagedRows(batch)
+    reports = check_loads(pending.rows.drop(ROW))
+    due = [report for report in reports if report.accepted and not storage.exists(f"{history.path}/{mark(report)}")]
+    changed = written(_changed_versions(history.read(), _rows_of(pending.rows, due)), "changed-versions")
+    pending.flag("is_revert", changed.where("is_revert"))
+    added = pending.pick(changed)
     if due:
-        journal.run(added.write.parquet, "\n".join(map(mark, due)))
+        journal.run(added.write.options(**COMPACT_PARQUET).parquet, "\n".join(map(mark, due)))
     return added
 
 
 def _changed_versions(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    sightings = stored.selectExpr(*ID_IN_LOAD, "hashed", "false AS pending").union(
-        loads.selectExpr(*ID_IN_LOAD, "hashed", "true")
+    """The `ROW` of each staged row that differs from its id's version before it, with `is_revert`."""
+    sightings = stored.select(*ID_IN_LOAD, digest(), F.lit(None).cast("bigint").alias(ROW)).union(
+        loads.select(*ID_IN_LOAD, digest(), ROW)
     )
-    order = [F.asc("pending"), F.asc("ingestion_date"), F.asc("hashed")]
-    in_turn = with_position(sightings, ["id"], order, "turn", lambda ids: {"newest": F.lag("hashed").over(ids)})
-    repeats = with_position(in_turn, ["id", "hashed"], order, "sighting", sized_like=sightings)
-    changed = repeats.where("pending AND NOT hashed <=> newest").selectExpr(*ID_IN_LOAD, "sighting > 1 AS is_revert")
-    return join_groups(loads, changed, ID_IN_LOAD)
+    pending = F.col(ROW).isNotNull()
+    order = [pending.asc(), F.asc("ingestion_date"), F.asc("digest")]
+    in_turn = with_position(sightings, ["id"], order, "turn", lambda ids: {"newest": F.lag("digest").over(ids)})
+    repeats = with_position(in_turn, ["id", "digest"], order, "sighting", sized_like=sightings)
+    return repeats.where(pending).where("NOT digest <=> newest").selectExpr(ROW, "sighting > 1 AS is_revert")
 
 
 def _first_unseen(history: Table, rows: DataFrame) -> DataFrame:

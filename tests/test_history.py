@@ -163,3 +163,11 @@ def test_quarantine_inserts_rows_without_shuffling_them(spark, history, tmp_path
     merge_loads_with_quarantine(history, history_table(spark, str(tmp_path / "quarantine")), batch(spark, TAKEN_BACK))
     assert not any("pts" in moved for moved in exchanges(*appended_plans))
     assert rows(history.read(), "pts") == [(10,), (12,)]
+
+
+def test_reverts_are_found_without_shuffling_rows_and_meet_only_their_own_loads(spark, history, appended_plans):
+    merge_loads(history, batch(spark, {n: TAKEN_BACK[n] for n in (1, 2)}))
+    added = merge_loads_with_reverts(history, batch(spark, {3: TAKEN_BACK[3]}))
+    assert not any("pts" in moved for moved in exchanges(plan_text(added)))
+    assert "EqualTo(ingestion_date,2024-01-03" in appended_plans[-1]
+    assert rows(added, "pts", "is_revert") == [(10, True)]
