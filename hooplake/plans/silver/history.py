@@ -90,12 +90,10 @@ def merge_loads(history: Table, batch: DataFrame) -> list[LoadReport]:
 
     A line that goes A, B, A keeps two versions; `merge_loads_with_reverts` would store three.
     """
-    batch = materialize(batch)
-    reports = check_loads(batch)
+    staged = StagedRows(batch)
+    reports = check_loads(staged.rows.drop(ROW))
     if accepted := [report for report in reports if report.accepted]:
-        oldest_load = F.rank().over(Window.partitionBy("hashed").orderBy("ingestion_date"))
-        unseen = _rows_of(batch, accepted).join(_stored_hashes(history), "hashed", "left_anti")
-        history.append(unseen.withColumn("_load", oldest_load).where("_load = 1"))
+        history.append(staged.pick(_first_unseen(history, _rows_of(staged.rows, accepted))))
     return reports
 
 

@@ -171,3 +171,10 @@ def test_reverts_are_found_without_shuffling_rows_and_meet_only_their_own_loads(
     assert not any("pts" in moved for moved in exchanges(plan_text(added)))
     assert "EqualTo(ingestion_date,2024-01-03" in appended_plans[-1]
     assert rows(added, "pts", "is_revert") == [(10, True)]
+
+
+def test_a_merge_shuffles_neither_stats_nor_hex_fingerprints(spark, history, appended_plans, nothing_is_small):
+    merge_loads(history, batch(spark, {1: TAKEN_BACK[1]}))
+    merge_loads(history, batch(spark, TAKEN_BACK))
+    assert not any({"pts", "hashed"} & moved for plan in appended_plans for moved in exchanges(plan))
+    assert rows(history.read(), "pts") == [(10,), (12,)]
