@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.clock import LEAGUE_OFFICE_ZONE
+from hooplake.functions.keys import digest
 from hooplake.operators.compaction import TARGET_FILE_BYTES, compact
 from hooplake.operators.joins import join_groups
 from hooplake.operators.ranking import preview
@@ -84,10 +85,10 @@ def history_compaction(spark: SparkSession, data_dir: str, target_bytes: int = T
     compact(table, target_bytes)
     usage = [(*season, before[season].files, *after) for season, after in table.usage().items()]
     files = small_frame(spark, usage, "game_season int, files_before bigint, files_after bigint, bytes_after bigint")
-    counts = table.read().groupBy("game_season").agg(
+    counts = table.read().select("game_season", "ingestion_date", digest()).groupBy("game_season").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("ingestion_date").alias("n_loads"),
-        F.count_distinct("hashed").alias("n_hashes"),
+        F.count_distinct("digest").alias("n_hashes"),
     )
     return join_groups(counts, files, ["game_season"])
 

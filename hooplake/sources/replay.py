@@ -39,7 +39,8 @@ def as_loaded(versions: DataFrame) -> DataFrame:
     firsts = [0, *accumulate(tasks for _, tasks in loads)]
     shares = [(*load, first) for load, first in zip(loads, firsts)]
     tasks = small_frame(versions.sparkSession, shares, "ingestion_date timestamp_ntz, _tasks int, _first int")
-    task = F.col("_first") + F.pmod(F.hash("id", "player_id", "game_id"), "_tasks")
+    # The lines of one game share most of their text, so they compress far better together.
+    task = F.col("_first") + F.pmod(F.hash(F.coalesce("game_id", "id", "player_id")), "_tasks")
     return versions.join(tasks, "ingestion_date").repartitionById(max(firsts[-1], 1), task).select(*versions.columns)
 
 

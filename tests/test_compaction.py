@@ -12,6 +12,7 @@ from hooplake.sources.storage import Storage
 from hooplake.sources.table import Table
 from hooplake.statements import statement
 from tests.compare import assert_same_rows, data_files, duck, rows
+from tests.samples import frame, line
 
 
 @pytest.fixture
@@ -40,6 +41,16 @@ def test_a_replayed_history_never_mixes_loads_in_a_file(spark, odd_dir, setting,
     assert {len(pq.ParquetFile(file).read()["ingestion_date"].unique()) for file in data_files(history.path)} == {1}
 
 
+def test_a_replayed_load_keeps_each_game_in_one_compressed_file(spark, setting, tmp_path):
+    history = history_table(spark, str(tmp_path / "history"))
+    versions = frame(spark, "stat_history", [line(player, game) for game in range(20) for player in range(10)])
+    with setting("spark.hooplake.maxGroupRows", 50):
+        import_versions(history, as_loaded(versions))
+    files = [pq.ParquetFile(file) for file in data_files(history.path)]
+    assert len(files) > 1 and sum(len(file.read()["game_id"].unique()) for file in files) == 20
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_a_large_season_keeps_several_files_and_compact_ones_are_not_written(table):
     before, untouched = rows(table.read()), data_files(f"{table.path}/season=__HIVE_DEFAULT_PARTITION__")
     assert compact(table, 100_000) == {(1,), (2,)}
