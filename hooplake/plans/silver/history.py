@@ -170,7 +170,8 @@ def _changed_versions(stored: DataFrame, loads: DataFrame) -> DataFrame:
 
 def _first_unseen(history: Table, rows: DataFrame) -> DataFrame:
     """The `ROW` of each staged row whose fingerprint is neither stored nor in an older load."""
-    stored = _stored_hashes(history).select(digest())
+    # Fingerprints are most of a history's bytes. Spark takes them for a small part, and would broadcast them.
+    stored = _stored_hashes(history).select(digest()).hint("merge")
     unseen = rows.select(digest(), "ingestion_date", ROW).join(stored, "digest", "left_anti")
     oldest_load = F.rank().over(Window.partitionBy("digest").orderBy("ingestion_date"))
     return unseen.withColumn("_load", oldest_load).where("_load = 1").select(ROW)

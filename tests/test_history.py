@@ -178,3 +178,11 @@ def test_a_merge_shuffles_neither_stats_nor_hex_fingerprints(spark, history, app
     merge_loads(history, batch(spark, TAKEN_BACK))
     assert not any({"pts", "hashed"} & moved for plan in appended_plans for moved in exchanges(plan))
     assert rows(history.read(), "pts") == [(10,), (12,)]
+
+
+def test_neither_listings_nor_stored_fingerprints_are_broadcast(spark, history, appended_plans):
+    loads = batch(spark, TAKEN_BACK)
+    assert not exchanges(plan_text(loads), "BroadcastExchange")
+    for _ in range(2):
+        merge_loads(history, loads)
+    assert not any({"hashed", "digest"} & moved for moved in exchanges(appended_plans[-1], "BroadcastExchange"))
