@@ -14,12 +14,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.sources.storage import Storage
+from hooplake.workspace import default_settings
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NAMES_PER_BATCH = 10_000
 
+# A row can be a whole file, so batches are bounded by their bytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` of every file directly in `folder`.
@@ -96,12 +100,13 @@ def _uri(spark: SparkSession, folder: str) -> str:
 
 def _for_each_row(rows: DataFrame, folder: str, action: Callable[..., None]) -> None:
     done = rows.mapInArrow(partial(_run_task, _uri(rows.sparkSession, folder), action), "files bigint")
-    done.write.format("noop").mode("append").save()
+    with default_settings(rows.sparkSession, _SMALL_BATCHES):
+        done.write.format("noop").mode("append").save()
 
 
 def _run_task(uri: str, action: Callable[..., None], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(uri)
     for batch in batches:
-        for row in batch.to_pylist():
-            action(file_system, root, **row)
+        for index in range(batch.num_rows):
+            action(file_system, root, **batch.slice(index, 1).to_pylist()[0])
         yield pa.record_batch({"files": [batch.num_rows]})
