@@ -36,12 +36,16 @@ FAILED_PAGE = """
     request_id bigint, feed string, endpoint string, season int, run_date date, run_no int,
     page int, http_status int, reason string"""
 
+# A gzip file is read by one task, so none may be large.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 class SnapshotStore:
-    """The raw layer under one root."""
+    """The raw layer under one root. A `compressed` one writes gzip files. Either kind reads both."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compressed: bool = False):
         self._spark = spark
+        self._options = _GZIP if compressed else {}
         self._root = root.rstrip("/")
         self._storage = Storage(spark)
         self.failed_pages = Table(spark, f"{self._root}/failed_pages", FAILED_PAGE, ["run_date"])
@@ -81,7 +85,8 @@ class SnapshotStore:
 
     def _land_dataset(self, pages: DataFrame, dataset: str) -> None:
         folders = FOLDER_COLUMNS[dataset]
-        lines = Table(self._spark, f"{self._root}/{dataset}", f"value string, {ddl(folders)}", folders, "text")
+        schema = f"value string, {ddl(folders)}"
+        lines = Table(self._spark, f"{self._root}/{dataset}", schema, folders, "text", self._options)
         lines.recover()
         download = ["feed", *folders]
         requests = pages.where(F.col("endpoint") == dataset).withColumnRenamed("run_date", "snapshot_date")

@@ -1,7 +1,7 @@
 """All stored layers under one root, and the daily run over them.
 
     <root>/requests/             the log of page requests and their answers
-    <root>/bronze/               raw snapshots and the log of failed pages
+    <root>/bronze/               raw snapshots, in gzip, and the log of failed pages
     <root>/silver/history/       every version of every line
     <root>/gold/player_stats/    the player-season table
     <root>/gold/team_stats/      the team-season table
@@ -44,7 +44,7 @@ class Lake:
         self._storage = Storage(spark)
         self._published = f"{root}/gold/published"
         self.request_log = Table(spark, f"{root}/requests", INPUT_SCHEMAS["api_pages"], ["run_date"])
-        self.snapshots = SnapshotStore(spark, f"{root}/bronze")
+        self.snapshots = SnapshotStore(spark, f"{root}/bronze", compressed=True)
         self.history = history_table(spark, f"{root}/silver/history")
         self.player_stats = season_table(spark, f"{root}/gold/player_stats", PLAYER_COLUMNS)
         self.team_stats = season_table(spark, f"{root}/gold/team_stats", TEAM_COLUMNS)

@@ -2,7 +2,7 @@
 
 import operator
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -25,6 +25,7 @@ class Table:
 
     A `Partition` is a tuple with one value for each partition column. Rows are never shuffled to
     their partition: every task writes its own share, so a large season is written by many tasks.
+    `options` are those of the format's writer.
     """
 
     def __init__(
@@ -34,19 +35,20 @@ class Table:
         schema: str | StructType,
         partition_by: Sequence[str],
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._format = file_format
-        self._options = COMPACT_PARQUET if file_format == "parquet" else {}
+        self._options = {**(COMPACT_PARQUET if file_format == "parquet" else {}), **(options or {})}
         self._storage = Storage(spark)
         self._journal = Journal(spark, f"{self.path}/_journal", self._publish)
 
     def with_schema(self, schema: StructType) -> "Table":
         """The same folder under another schema. Files that lack one of its columns read null there."""
-        return Table(self.spark, self.path, schema, self.partition_by, self._format)
+        return Table(self.spark, self.path, schema, self.partition_by, self._format, self._options)
 
     def widened(self) -> "Table":
         """The same folder with every column that any of its files has, the declared ones first."""

@@ -1,5 +1,6 @@
 """The daily run and the command line."""
 
+import gzip
 import json
 
 import pyarrow.parquet as pq
@@ -81,6 +82,18 @@ def test_a_day_can_be_run_again_after_a_stop_in_any_stage(spark, tmp_path, monke
     assert list((tmp_path / "bronze" / "processed").glob("20240102-*/stats/*/season=2023/part-*"))
 
 
+def test_the_lake_compresses_its_snapshots_and_still_reads_plain_ones(spark, tmp_path):
+    records = [stat(n, novel=[n]) for n in range(100)]
+    lake = Lake(spark, str(tmp_path))
+    lake.snapshots.land(frame(spark, "api_pages", request_log(*pages_of(1, *records))))
+    (file,) = (tmp_path / "bronze" / "stats").rglob("part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert [json.loads(stored)["record"] for stored in text.splitlines()] == records
+    assert 5 * file.stat().st_size < len(text)
+    SnapshotStore(spark, str(tmp_path / "bronze")).land(frame(spark, "api_pages", request_log(*pages_of(2, stat(1)))))
+    assert lake.snapshots.read("stats").where("record.pts = 22").count() == 101
+
+
 def test_a_day_that_was_landed_but_not_loaded_is_caught_up_with_the_next(spark, tmp_path):
     log = frame(spark, "api_pages", request_log(*pages_of(1, stat(1)), *pages_of(2, stat(2, game=2))))
     Lake(spark, str(tmp_path)).snapshots.land(log.where(f"run_date = '{day(1)}'"))
